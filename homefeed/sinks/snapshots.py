@@ -1,0 +1,65 @@
+"""A table that each micro-batch replaces as a whole."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from homefeed import storage
+from homefeed.operators.joins import broadcast_if_small
+from homefeed.sinks.tables import read_back
+
+
+class SnapshotTable:
+    """Writes each version to a new folder, `version=<number>_<batch>`, and reads the newest.
+
+    A version counts only once it is finished, so neither a reader nor a restarted job ever sees
+    half of one. Of the versions that this process wrote, the last `keep` stay.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, keep: int = 2):
+        self._spark = spark
+        self._path = path
+        self._schema = schema
+        self._keep = keep
+        self._own = storage.OwnFolders(spark)
+
+    def read(self) -> DataFrame:
+        return read_back(self._spark, self._folder(self._newest() or "none"), self._schema)
+
+    def holds(self, batch: str) -> bool:
+        """Whether the newest version came from this batch, which is then being replayed."""
+        newest = self._newest()
+        return newest is not None and newest.partition("_")[2] == batch
+
+    def split(self, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The stored rows that match one of the distinct `keys`, and those that do not.
+
+        Few keys are broadcast, so a small batch does not shuffle the table.
+        """
+        stored = self.read()
+        if self._newest() is None:
+            return stored, stored
+        keys = broadcast_if_small(keys)
+        return (
+            stored.join(keys, keys.columns, "left_semi"),
+            stored.join(keys, keys.columns, "left_anti"),
+        )
+
+    def write(self, rows: DataFrame, batch: str) -> str:
+        """Store `rows` as the newest version and return its folder."""
+        versions = self._versions()
+        number = int(versions[0].partition("_")[0]) + 1 if versions else 0
+        folder = self._own.claim(self._folder(f"{number:012d}_{batch}"))
+        rows.write.parquet(folder)
+        for version in versions[self._keep - 1 :]:
+            self._own.release(self._folder(version))
+        return folder
+
+    def _folder(self, version: str) -> str:
+        return f"{self._path}/version={version}"
+
+    def _versions(self) -> list[str]:
+        return sorted(storage.partition_values(self._spark, self._path, "version"), reverse=True)
+
+    def _newest(self) -> str | None:
+        finished = (v for v in self._versions() if storage.is_finished(self._spark, self._folder(v)))
+        return next(finished, None)
