@@ -1,6 +1,6 @@
 """What the models may know of a home, as numbers that no dirty value can make null or infinite."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from homefeed import schema
@@ -35,6 +35,14 @@ def has_plausible_price() -> Column:
     return F.col("price").between(*schema.PRICE_RANGE)
 
 
+def or_fallback(examples: DataFrame, label: str, value: float | str) -> DataFrame:
+    """The examples, or if there are none one blank home, from which a model learns a constant."""
+    if not examples.isEmpty():
+        return examples
+    blank = (F.lit(None).cast(field.dataType).alias(field.name) for field in examples.schema)
+    return examples.sparkSession.range(1).select(*blank).withColumn(label, F.lit(value))
+
+
 def within(value: Column, bounds: tuple[float, float]) -> Column:
     return F.when(value.between(*bounds), value)
 

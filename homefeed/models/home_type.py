@@ -7,7 +7,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from homefeed.models.features import has_plausible_price, size_features, within
+from homefeed.models.features import has_plausible_price, or_fallback, size_features, within
 from homefeed.schema import HOME_TYPES
 
 # Trees split a value below all real ones off by itself, so this marks a missing value.
@@ -25,7 +25,8 @@ class HomeTypeModel:
 
     @classmethod
     def fit(cls, listings: DataFrame, seed: int = 42) -> "HomeTypeModel":
-        """Learn from listings with a `known_type`; there must be at least one."""
+        """Learn from listings with a `known_type`."""
+        listings = or_fallback(listings, "known_type", HOME_TYPES[0])
         label = F.array_position(F.lit(list(HOME_TYPES)), F.col("known_type")) - 1
         # Naming the classes spares the learner a pass to count them.
         classes = {"ml_attr": {"type": "nominal", "vals": list(HOME_TYPES)}}

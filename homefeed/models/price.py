@@ -9,12 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from homefeed.functions.geo import grid_cell, is_on_globe
-from homefeed.models.features import size_features
+from homefeed.models.features import or_fallback, size_features
 from homefeed.operators.quantiles import exact_quantiles, interpolated
 from homefeed.schema import PRICE_RANGE
 
 _CELLS_PER_DEGREE = 10
 _RIDGE = 0.01
+_USUAL_PRICE = 1_500_000.0
 
 
 @dataclass(frozen=True)
@@ -29,10 +30,11 @@ class PriceModel:
 
     @classmethod
     def fit(cls, listings: DataFrame, hash_buckets: int = 1024) -> "PriceModel":
-        """Learn from listings with plausible prices; there must be at least one.
+        """Learn from listings with plausible prices.
 
         Up to about 4000 buckets take a single pass. Use more where there are many more places.
         """
+        listings = or_fallback(listings, "price", _USUAL_PRICE)
         learner = LinearRegression(labelCol="log_price", regParam=_RIDGE)
         examples = _with_features(listings, hash_buckets).withColumn("log_price", F.log("price"))
         return cls(learner.fit(examples))

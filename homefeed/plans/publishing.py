@@ -14,7 +14,7 @@ from homefeed.operators.publishing import (
 )
 from homefeed.schema import FIELD_BY_COLUMN, LISTING_COLUMNS
 from homefeed.sinks.tables import write_table
-from homefeed.sources.synthetic import draft_numbers, synthetic_drafts
+from homefeed.sources.synthetic import synthetic_drafts
 from homefeed.sources.tables import read_table
 from homefeed.sources.topics import FolderTopic
 from homefeed.storage import output_folder
@@ -99,7 +99,7 @@ def generate_listings(
     if count is None:
         count = read_table(spark, data_dir, "listing_drafts").count()
     cities = read_table(spark, data_dir, "cities")
-    listings = complete_drafts(synthetic_drafts(draft_numbers(spark, count), cities, seed))
+    listings = complete_drafts(synthetic_drafts(cities, count, seed))
     stored = write_table(
         listings.select(F.col("draft_id").alias("row_no"), *LISTING_COLUMNS),
         f"{output_folder(spark, out_dir)}/listings",

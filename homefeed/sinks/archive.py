@@ -3,21 +3,24 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from homefeed import storage
 from homefeed.functions.json_text import single_line
 from homefeed.functions.times import date_parts, utc_day
 from homefeed.operators.messages import classify_messages
 from homefeed.schema import TABLE_SCHEMAS
-from homefeed.sinks.tables import append_batch, partition_writer, read_back
+from homefeed.sinks.tables import append_batch, empty_table, partition_writer, read_back
 
 DATE_FOLDERS = ("year", "month", "day")
-DATED_LINE_SCHEMA = "year int, month int, day int, line string"
 
+_DATED_LINE_SCHEMA = "year int, month int, day int, line string"
 _REJECT_SCHEMA = "msg_partition bigint, msg_offset bigint, verdict string, payload binary"
 
 
 def read_dated_lines(spark: SparkSession, path: str) -> DataFrame:
     """The JSON lines under `year=`, `month=` and `day=` folders. Filters on those skip folders."""
-    return read_back(spark, path, DATED_LINE_SCHEMA, "text")
+    if not storage.partition_values(spark, path, "year"):
+        return empty_table(spark, _DATED_LINE_SCHEMA)
+    return spark.read.schema(_DATED_LINE_SCHEMA).text(path).select(*DATE_FOLDERS, "line")
 
 
 class RawArchive:

@@ -6,7 +6,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
 from homefeed import storage
 from homefeed.operators.joins import join_null_safe
@@ -16,14 +16,17 @@ def _struct(schema: StructType | str) -> StructType:
     return StructType.fromDDL(schema) if isinstance(schema, str) else schema
 
 
-def read_back(
-    spark: SparkSession, path: str, schema: StructType | str, file_format: str = "parquet"
-) -> DataFrame:
+def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """No rows, in a form that lets the optimizer drop the joins and unions that read them."""
+    return spark.range(0).select(F.inline(F.lit(None).cast(ArrayType(_struct(schema))))).limit(0)
+
+
+def read_back(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """The table at `path` with the columns of `schema`; empty if nothing was written there."""
     schema = _struct(schema)
     if not storage.exists(spark, path):
-        return spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema))
-    return spark.read.schema(schema).format(file_format).load(path).select(*schema.names)
+        return empty_table(spark, schema)
+    return spark.read.schema(schema).parquet(path).select(*schema.names)
 
 
 @contextmanager

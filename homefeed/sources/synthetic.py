@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from datetime import UTC, datetime, timedelta
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -78,47 +78,42 @@ class _Draws:
 
 
 def synthetic_drafts(
-    numbers: DataFrame,
-    cities: DataFrame,
-    seed: int = 42,
-    start: datetime = START,
-    step: timedelta = STEP,
+    cities: DataFrame, count: int, seed: int = 42, start: datetime = START, step: timedelta = STEP
 ) -> DataFrame:
-    """One listing draft for each `draft_id` in a table or stream, created `step` apart.
+    """A table of `count` listing drafts, created `step` apart and numbered from 0."""
+    created_at = F.timestamp_micros(F.unix_micros(F.lit(start)) + F.col("id") * micros(step))
+    ticks = cities.sparkSession.range(count).withColumn("created_at", created_at)
+    return _drafts(ticks.withColumnRenamed("id", "draft_id"), cities, seed)
 
-    Fields are drawn independently, so like real input they may contradict each other.
-    """
+
+def live_drafts(cities: DataFrame, per_batch: int = 1, seed: int = 42) -> DataFrame:
+    """An endless stream of drafts, each created at the time of its batch."""
+    source = cities.sparkSession.readStream.format("rate-micro-batch")
+    ticks = source.load(rowsPerBatch=per_batch).select(
+        F.col("value").alias("draft_id"), F.current_timestamp().alias("created_at")
+    )
+    return _drafts(ticks, cities, seed)
+
+
+def _drafts(ticks: DataFrame, cities: DataFrame, seed: int) -> DataFrame:
+    """Fields are drawn independently, so like real input they may contradict each other."""
     city_count = cities.count()
     if not city_count:
         raise ValueError("synthetic listings need at least one city")
     draw = _Draws(seed)
-    created_at = F.timestamp_micros(F.unix_micros(F.lit(start)) + F.col("draft_id") * micros(step))
-    seeds = numbers.select(
-        "draft_id",
-        created_at.alias("created_at"),
-        draw.integer("city", 0, city_count - 1).alias("city_no"),
-        draw.integer("bedrooms", *schema.BEDROOM_RANGE).cast("int").alias("bedrooms"),
-    )
-    drafts = seeds.join(broadcast_if_small(_numbered(cities)), "city_no").withColumns(
+    seeds = ticks.withColumns(
         {
-            **{column: F.lit(value) for column, value in _CONSTANTS.items()},
-            **_home(draw),
-            **_offer(draw),
+            "city_no": draw.integer("city", 0, city_count - 1),
+            "bedrooms": draw.integer("bedrooms", *schema.BEDROOM_RANGE),
         }
     )
+    constants = {column: F.lit(value) for column, value in _CONSTANTS.items()}
+    drafts = seeds.join(broadcast_if_small(_numbered(cities)), "city_no").withColumns(
+        {**constants, **_home(draw), **_offer(draw)}
+    )
     return drafts.to(StructType.fromDDL(schema.TABLE_SCHEMAS["listing_drafts"]))
 
 
-def draft_numbers(spark: SparkSession, count: int) -> DataFrame:
-    return spark.range(count).toDF("draft_id")
-
-
-def endless_draft_numbers(spark: SparkSession, per_batch: int = 1) -> DataFrame:
-    """A stream of draft ids that goes on where its checkpoint left off."""
-    ticks = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", per_batch).load()
-    return ticks.select(F.col("value").alias("draft_id"))
-
-
 def _numbered(cities: DataFrame) -> DataFrame:
     in_order = F.sort_array(F.collect_list(F.struct("city", "zipcode", "latitude", "longitude")))
     numbered = cities.agg(in_order.alias("cities")).select(F.posexplode("cities"))
