@@ -4,6 +4,7 @@ import time
 import pytest
 
 from homefeed.session import build_session
+from tests.tables import CITIES, write_awkward_tables, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -32,6 +33,17 @@ def large_tables() -> str:
     return f"{os.environ['TEST_DATA_DIR']}/sf0.1"
 
 
+@pytest.fixture(scope="session")
+def awkward_tables(tmp_path_factory) -> str:
+    return write_awkward_tables(str(tmp_path_factory.mktemp("awkward")))
+
+
+@pytest.fixture(scope="session")
+def empty_tables(tmp_path_factory) -> str:
+    """No rows but the city list."""
+    return write_tables(str(tmp_path_factory.mktemp("empty")), cities=CITIES)
+
+
 @pytest.fixture
 def folder(tmp_path) -> str:
     return str(tmp_path)
