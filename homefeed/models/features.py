@@ -52,11 +52,11 @@ def size_features() -> dict[str, Column]:
     known_bedrooms = within(F.col("bedrooms"), schema.BEDROOM_RANGE)
     known_area = within(F.col("living_area"), schema.LIVING_AREA_RANGE)
     bedrooms = F.coalesce(known_bedrooms, known_area / _AREA_PER_BEDROOM, F.lit(_USUAL_BEDROOMS))
-    most_bathrooms = schema.BEDROOM_RANGE[1] + schema.SPARE_BATHROOMS
+    bathrooms = within(F.col("bathrooms"), (1, schema.BEDROOM_RANGE[1] + schema.SPARE_BATHROOMS))
     acres = within(lot_acres(F.col("lot_area_value"), F.col("lot_area_unit")), _PLAUSIBLE_ACRES)
     return {
         "log_area": F.log(F.coalesce(known_area, bedrooms * _AREA_PER_BEDROOM)),
         "log_bedrooms": F.log(bedrooms),
-        "log_bathrooms": F.log(F.coalesce(within(F.col("bathrooms"), (1, most_bathrooms)), bedrooms)),
+        "log_bathrooms": F.log(F.coalesce(bathrooms, bedrooms)),
         "log_acres": F.log(F.coalesce(acres, F.lit(_USUAL_ACRES))),
     }

@@ -68,9 +68,9 @@ def _levels(
     matrix = np.zeros((len(days), len(days)))
     matrix[first, second] = matrix[second, first] = -counts[tied]
     matrix[np.diag_indices_from(matrix)] = -matrix.sum(axis=1)
-    totals = np.bincount(second, growth[tied], len(days)) - np.bincount(first, growth[tied], len(days))
+    gained, lost = (np.bincount(day, growth[tied], len(days)) for day in (second, first))
 
     free = days != base
     levels = np.zeros(len(days))
-    levels[free] = np.linalg.solve(matrix[np.ix_(free, free)], totals[free])
+    levels[free] = np.linalg.solve(matrix[np.ix_(free, free)], (gained - lost)[free])
     return dict(zip(days.tolist(), levels.tolist(), strict=True))

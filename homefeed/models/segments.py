@@ -57,7 +57,8 @@ class Segments:
             return cls([0.0] * 3, [0.0] * 3, [[0.0] * 3])
         point = cls(means, deviations, [])._point()
         limit = F.lit(_FARTHEST_DEVIATION)
-        cell = [F.round(F.greatest(-limit, F.least(limit, x)) * _CELLS_PER_DEVIATION) for x in point]
+        bounded = (F.greatest(-limit, F.least(limit, axis)) for axis in point)
+        cell = [F.round(axis * _CELLS_PER_DEVIATION) for axis in bounded]
         _, weights, cell_means = _group_means(listings, F.array(*cell), point)
         centres = _best_start(cell_means, weights, count, np.random.default_rng(seed))
 

@@ -7,7 +7,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from homefeed.functions.numbers import floor_div, is_finite
-from homefeed.functions.times import DAY, HOUR, micros, period_number, shifted
+from homefeed.functions.times import DAY, HOUR, MINUTE, micros, period_number, shifted
+from homefeed.operators.grouping import last_per_key
 from homefeed.operators.running import max_before, with_running
 
 BASELINE_SPAN = 7 * DAY
@@ -18,12 +19,17 @@ SILENCE_SPAN = 2 * HOUR
 _BEFORE_ALL_ARRIVALS = -(2**62)
 
 
-def price_candidates(events: DataFrame, last_prices: DataFrame) -> DataFrame:
-    """New events after the remembered `last_prices`, one per listing and event time.
+def last_prices(prices: DataFrame) -> DataFrame:
+    """Each listing's newest `event_time` and the `price` it had then."""
+    return last_per_key(prices, ["zpid"], ["event_time"], ["event_time", "price"])
+
+
+def price_candidates(events: DataFrame, known_prices: DataFrame) -> DataFrame:
+    """New events after the last of the `known_prices`, one per listing and event time.
 
     Of the rows with one event time only the first to arrive can be news, so repeats end here.
     """
-    remembered = last_prices.withColumn("arrival", F.lit(_BEFORE_ALL_ARRIVALS))
+    remembered = last_prices(known_prices).withColumn("arrival", F.lit(_BEFORE_ALL_ARRIVALS))
     arrived = events.withColumn("arrival", F.unix_micros("arrived_at"))
     first = F.min(F.struct("arrival", "event_id", "city", "price")).alias("first")
     return (
@@ -41,7 +47,7 @@ def price_drops(candidates: DataFrame, percent: int = 5) -> DataFrame:
         keys=["zpid"],
         position=F.col("arrival"),
         tie_break="event_id",
-        slice_width=micros(HOUR),
+        slice_width=micros(MINUTE),
         values={"last": max_before(F.struct("event_time", "price"))},
     )
     price, previous = F.col("price"), F.col("last.price")
@@ -118,35 +124,36 @@ def relistings(events: DataFrame, span: timedelta = RELISTING_SPAN) -> DataFrame
 
     `events` are distinct and have `is_new`. No pairs are formed: the match is either the latest
     earlier sighting at the address or, if that has the same zpid, its rival, the latest one before
-    it with a different zpid. Both are found within each hour and then across hours, so a busy
+    it with a different zpid. Both are found within each minute and then across minutes, so a busy
     address is never sorted in one task.
     """
     sightings = events.select(
         "address",
         "is_new",
-        period_number("event_time", HOUR).alias("hour"),
+        period_number("event_time", MINUTE).alias("minute"),
         F.unix_micros("event_time").alias("instant"),
         F.struct("event_time", "event_id", "zpid", "price").alias("sighting"),
     )
-    within_hour = _with_rival(sightings, ["address", "hour"])
-    hour_ends = (
-        within_hour.groupBy("address", "hour")
+    minute = ["address", "minute"]
+    within_minute = _with_rival(sightings, minute)
+    minute_ends = (
+        within_minute.groupBy(*minute)
         .agg(F.max(F.struct("sighting", "rival")).alias("end"))
-        .select("address", "hour", F.explode(F.array("end.sighting", "end.rival")).alias("sighting"))
+        .select(*minute, F.explode(F.array("end.sighting", "end.rival")).alias("sighting"))
         .where(F.col("sighting").isNotNull())
     )
-    from_earlier_hours = (
-        _with_rival(hour_ends, ["address"])
-        .select("address", "hour", _latest_before("hour", ["address"]).alias("far"))
+    from_earlier_minutes = (
+        _with_rival(minute_ends, ["address"])
+        .select(*minute, _latest_before("minute", ["address"]).alias("far"))
         .where(F.col("far").isNotNull())
         .distinct()
     )
-    compared = within_hour.withColumn("near", _latest_before("instant", ["address", "hour"])).join(
-        from_earlier_hours, ["address", "hour"], "left"
+    compared = within_minute.withColumn("near", _latest_before("instant", minute)).join(
+        from_earlier_minutes, minute, "left"
     )
 
     own, match = F.col("sighting"), F.col("match")
-    options = [F.col(f"{side}.{role}") for side in ("near", "far") for role in ("sighting", "rival")]
+    options = [F.col(side)[role] for side in ("near", "far") for role in ("sighting", "rival")]
     latest_other = F.greatest(*(F.when(other["zpid"] != own["zpid"], other) for other in options))
     both_finite = is_finite(own["price"]) & is_finite(match["price"])
     return (

@@ -72,12 +72,14 @@ def match_addresses(events: DataFrame) -> DataFrame:
     blocks = descriptions.select(
         F.col("zpid").alias("node"), "street", F.explode(_blocks()).alias("block")
     )
-    ends = {"least": (F.min, F.col("node")), "greatest": (F.max, F.col("node"))}
-    shared = with_group_totals(blocks, ["block"], "node", ends).where(
-        F.col("least") != F.col("greatest")
-    )
-    members = shared.withColumn("variant", F.explode(one_typo_variants(F.col("street")))).select(
-        "node", F.struct("block", "variant").alias("key")
+    # Nearly all blocks hold one listing, and only the others are worth their spelling variants.
+    # Stored, they reach the join as a plain table, so Spark can split a crowded block there.
+    listing = F.xxhash64("node")
+    shared = blocks.groupBy("block").agg((F.min(listing) != F.max(listing)).alias("is_shared"))
+    members = (
+        blocks.join(materialize(shared.where("is_shared"), "blocks"), "block", "left_semi")
+        .withColumn("variant", F.explode(one_typo_variants(F.col("street"))))
+        .select("node", F.struct("block", "variant").alias("key"))
     )
     spellings = descriptions.groupBy("zpid").agg(F.min("street_address").alias("street_address"))
     return _sized_groups(links_by_shared_key(members)).join(spellings, "zpid")
@@ -86,10 +88,10 @@ def match_addresses(events: DataFrame) -> DataFrame:
 def _descriptions(events: DataFrame) -> DataFrame:
     """The different ways in which each listing was ever described, with the street taken apart."""
     line = F.col("street_address")
-    columns = ["street_address", "unit", "zipcode", "latitude", "longitude", "living_area", "bedrooms"]
+    place = ["street_address", "unit", "zipcode", "latitude", "longitude"]
     return (
         events.where(F.col("zpid").isNotNull() & (F.col("living_area") > 0))
-        .select("zpid", *columns)
+        .select("zpid", *place, "living_area", "bedrooms")
         .distinct()
         .withColumns(
             {
@@ -104,14 +106,14 @@ def _descriptions(events: DataFrame) -> DataFrame:
 
 
 def _blocks() -> Column:
-    """The keys, street name aside, of which a match must share one."""
+    """Hashes of the keys, street name aside, of which a match must share one."""
     latitude, longitude = F.col("latitude"), F.col("longitude")
     is_placed = is_on_globe(latitude, longitude) & ((latitude != 0) | (longitude != 0))
     unit = F.coalesce(F.nullif(F.col("unit"), F.lit("")), "mark")
     size = F.col("living_area"), F.col("bedrooms")
 
     def block(rule: str, *parts: Column) -> Column:
-        return F.concat_ws("|", F.lit(rule), "number", *(part.cast("string") for part in parts))
+        return F.xxhash64(F.lit(rule), "number", *parts)
 
     # Of four grids shifted along the diagonal, each of the three axes can part a near pair in one.
     axes = [latitude / _NEAR_DEGREES, longitude / _NEAR_DEGREES, F.log(size[0]) / _NEAR_LOG_AREA]

@@ -14,10 +14,15 @@ def salt(*columns: Column | str) -> Column:
     return F.pmod(F.xxhash64(*columns), F.lit(SALTS))
 
 
-def broadcast_if_small(rows: DataFrame, limit: int = BROADCAST_BYTES) -> DataFrame:
-    """Measure `rows` and mark them for broadcast if they fit; else the join will shuffle."""
+def is_small(rows: DataFrame, limit: int = BROADCAST_BYTES) -> bool:
+    """Measure whether `rows`, written out as text, take at most `limit` bytes."""
     size = rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
-    return F.broadcast(rows) if (size or 0) <= limit else rows
+    return (size or 0) <= limit
+
+
+def broadcast_if_small(rows: DataFrame, limit: int = BROADCAST_BYTES) -> DataFrame:
+    """Mark `rows` for broadcast if they fit; else the join will shuffle."""
+    return F.broadcast(rows) if is_small(rows, limit) else rows
 
 
 def join_null_safe(

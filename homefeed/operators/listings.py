@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from homefeed.functions.numbers import is_positive, positive_or_null
-from homefeed.functions.times import HOUR, micros, utc_day
+from homefeed.functions.times import MINUTE, micros, utc_day
 from homefeed.operators.grouping import last_per_key
 from homefeed.operators.running import count_before, max_before, min_after, with_running
 
@@ -48,7 +48,7 @@ def price_history(events: DataFrame) -> DataFrame:
     along_time = {
         "keys": ["zpid"],
         "position": F.unix_micros("event_time"),
-        "slice_width": micros(HOUR),
+        "slice_width": micros(MINUTE),
     }
     previous = max_before(F.struct("event_time", "price"))
     changes = (

@@ -57,7 +57,8 @@ def dear_zones(
         .agg(F.count("*").alias("listings"), F.count_if(F.col("price") > above).alias("dear"))
     )
     dear = counted.where(2 * F.col("dear") > F.col("listings"))
-    cells = materialize(dear.select(F.struct("cell_row", "cell_col").alias("node"), "listings"), "cells")
+    node = F.struct("cell_row", "cell_col").alias("node")
+    cells = materialize(dear.select(node, "listings"), "cells")
 
     def moved(rows: int, columns: int) -> Column:
         return F.struct(

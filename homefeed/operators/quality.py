@@ -122,7 +122,8 @@ def _cell(number: int, field: schema.Field) -> Column:
     value = F.unix_micros(field.column) if field.type == "timestamp" else F.col(field.column)
     slot = {"string": "text", "double": "real"}.get(field.type, "whole")
     slots = {"text": "string", "whole": "bigint", "real": "double"}
-    return F.struct(
-        F.lit(number).alias("number"),
-        *((value if name == slot else F.lit(None)).cast(t).alias(name) for name, t in slots.items()),
+    filled = (
+        (value if name == slot else F.lit(None)).cast(slot_type).alias(name)
+        for name, slot_type in slots.items()
     )
+    return F.struct(F.lit(number).alias("number"), *filled)

@@ -43,9 +43,10 @@ def listing_flow_end_to_end(
     await_all(*start_flow(draft_messages(drafts), topic, archive, index, runner))
 
     totals = ("total_living_area", "total_bedrooms")
+    archived = decode_lines(archive.lines(), ["city"])
     stages = _stacked(
         _tagged(drafts, "published", utc_day("created_at"), "city"),
-        _tagged(decode_lines(archive.lines(), ["city"]), "archived", F.make_date(*DATE_FOLDERS), "city"),
+        _tagged(archived, "archived", F.make_date(*DATE_FOLDERS), "city"),
         _tagged(index.read(), "indexed_windows", utc_day("time_window.start_at"), "city", *totals),
     )
     return stages.groupBy("day", "city").agg(
@@ -75,4 +76,5 @@ def live_topic_to_search_index(
         _tagged(archive.rejects(), "rejected", F.make_date(*DATE_FOLDERS)),
         _tagged(index.read(), "indexed_windows", utc_day("time_window.start_at")),
     )
-    return stages.groupBy("day").agg(*_counts("published", "archived", "rejected", "indexed_windows"))
+    counts = _counts("published", "archived", "rejected", "indexed_windows")
+    return stages.groupBy("day").agg(*counts)

@@ -24,7 +24,7 @@ def latest_listing_upsert(
     deliveries = Deliveries.weekly(_events(spark, data_dir))
     for _ in deliveries:
         await_all(table.start(deliveries.stream(), StreamRunner(f"{out}/checkpoints")))
-    return table.read().select(
+    return table.read(
         "zpid", "event_id", "event_time", "city", "home_type", "price", "broker_name", "first_seen"
     )
 
@@ -47,7 +47,8 @@ def approx_distinct_listings(
 ) -> DataFrame:
     """Store a sketch of each city's listings per day; estimate days, weeks and all from those."""
     daily = sketches.daily_listing_sketches(_events(spark, data_dir))
-    return sketches.distinct_listings(write_table(daily, f"{output_folder(spark, out_dir)}/sketches"))
+    stored = write_table(daily, f"{output_folder(spark, out_dir)}/sketches")
+    return sketches.distinct_listings(stored)
 
 
 def approx_frequent_senders(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,8 @@ from homefeed.operators.listings import current_listings
 from homefeed.operators.rollups import MEASURE_INPUTS
 from homefeed.sources.tables import read_table
 
+_SIZED_PRICES = (*market.SEGMENT, "price", "living_area")
+
 
 def _listings(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     return current_listings(read_table(spark, data_dir, "listing_events"), *columns)
@@ -20,12 +22,12 @@ def market_cube(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def city_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact price quartiles per city and home type, which a few very dear homes cannot distort."""
-    return market.price_quartiles(_listings(spark, data_dir, *market.SEGMENT, "price", "living_area"))
+    return market.price_quartiles(_listings(spark, data_dir, *_SIZED_PRICES))
 
 
 def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Listings whose price per square foot is far from their city's and type's, as typos are."""
-    return market.outlying_prices(_listings(spark, data_dir, *market.SEGMENT, "price", "living_area"))
+    return market.outlying_prices(_listings(spark, data_dir, *_SIZED_PRICES))
 
 
 def price_band_mix(spark: SparkSession, data_dir: str) -> DataFrame:

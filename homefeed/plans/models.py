@@ -61,7 +61,9 @@ def stream_bargain_scoring(
     return scores.read()
 
 
-def home_type_imputation(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def home_type_imputation(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Predict the type of listings that lack a proper one, and of held-out ones as a check."""
     out = output_folder(spark, out_dir)
     listings = current_listings(_events(spark, data_dir), "price", "unit", *HOME_INPUTS)
@@ -86,7 +88,7 @@ def market_segments(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 
 def repeat_listing_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A daily price index from listings seen on several days, free of shifts in the mix of homes."""
+    """A daily price index from listings seen on several days, whatever the mix of homes."""
     return repeat_listing_index(_events(spark, data_dir))
 
 

@@ -64,7 +64,9 @@ def stream_relisting_matches(
     return matches.read()
 
 
-def stream_city_silence(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_city_silence(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """When each city's feed fell silent for over two hours, silences that go on included."""
     out = output_folder(spark, out_dir)
     report = monitors.SilenceReport(spark, f"{out}/silences")
@@ -85,12 +87,14 @@ def stream_city_reference_check(
     return check.diverted().select("msg_partition", "msg_offset", problem, "city")
 
 
-def stream_top_listings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_top_listings(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Replay the events week by week, keeping the three dearest listings per day and city."""
     out = output_folder(spark, out_dir)
     lists = TopListings(spark, f"{out}/top")
     events = read_table(spark, data_dir, "listing_events")
-    deliveries = Deliveries.weekly(events.select("arrived_at", "event_time", "city", "zpid", "price"))
+    deliveries = Deliveries.weekly(events.select("arrived_at", *lists.inputs))
     for _ in deliveries:
         await_all(lists.start(deliveries.stream(), _runner(out)))
     return lists.read()

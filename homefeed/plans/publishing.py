@@ -58,12 +58,16 @@ def listing_publish_job(
     topic = FolderTopic(f"{output_folder(spark, out_dir)}/topic")
     topic.publish(draft_messages(read_table(spark, data_dir, "listing_drafts"), link_base))
     sent = F.col("sent")
+    fields = (
+        sent[FIELD_BY_COLUMN[name].key].cast(sent_type).alias(name)
+        for name, sent_type in _SENT_TYPES.items()
+    )
     return (
         topic.read(spark)
         .select(_entries().alias("sent"))
         .select(
             sent["timestamp"].cast("bigint").alias("timestamp_ms"),
-            *(sent[FIELD_BY_COLUMN[name].key].cast(t).alias(name) for name, t in _SENT_TYPES.items()),
+            *fields,
             F.size(sent).alias("key_count"),
         )
     )
@@ -95,7 +99,7 @@ def generate_listings(
     count: int | None = None,
     seed: int = 42,
 ) -> DataFrame:
-    """Write reproducible synthetic listings for load tests, by default as many as there are drafts."""
+    """Write reproducible synthetic listings for load tests, by default one for each draft."""
     if count is None:
         count = read_table(spark, data_dir, "listing_drafts").count()
     cities = read_table(spark, data_dir, "cities")

@@ -26,7 +26,7 @@ def listing_validation_quarantine(
 
 
 def listing_standardize(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each event's proper city and its lot in acres, so that misspellings stop splitting rollups."""
+    """Each event's proper city and lot in acres, so that misspellings stop splitting rollups."""
     return standardize_listings(_events(spark, data_dir), read_table(spark, data_dir, "cities"))
 
 

@@ -34,8 +34,8 @@ def tumbling_window_assign(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def multi_grain_rollup(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The city rollup as tables by minute, hour and day, each built from the one before."""
-    out = output_folder(spark, out_dir)
-    minutes = write_table(rollups.period_subtotals(_events(spark, data_dir), MINUTE), f"{out}/minute")
+    out, events = output_folder(spark, out_dir), _events(spark, data_dir)
+    minutes = write_table(rollups.period_subtotals(events, MINUTE), f"{out}/minute")
     hours = write_table(rollups.coarsen(minutes, HOUR), f"{out}/hour")
     days = write_table(rollups.coarsen(hours, DAY), f"{out}/day")
     columns = ["period_start", "city", "listing_count", *rollups.MEASURES]
@@ -44,7 +44,9 @@ def multi_grain_rollup(spark: SparkSession, data_dir: str, out_dir: str | None =
     return reduce(DataFrame.unionByName, labelled)
 
 
-def late_rows_correction(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def late_rows_correction(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """The true figures of the windows that lose rows to the watermark; stores the lost rows."""
     marked = lateness.mark_lost_rows(_events(spark, data_dir))
     write_table(marked.where("is_lost").drop("is_lost"), f"{output_folder(spark, out_dir)}/lost")

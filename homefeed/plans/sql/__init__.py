@@ -21,7 +21,9 @@ _SHARED_VIEWS = (
 )
 _DECODED_FROM = {
     "decoded_messages": "SELECT * FROM message_texts",
-    "decoded_lines": "SELECT *, CASE WHEN json_valid(line) THEN line::JSON END AS doc FROM archive_lines",
+    "decoded_lines": (
+        "SELECT *, CASE WHEN json_valid(line) THEN line::JSON END AS doc FROM archive_lines"
+    ),
 }
 
 
@@ -36,11 +38,14 @@ def statement(name: str) -> str:
     views: list[str] = []
     for view in reversed(_SHARED_VIEWS):
         if any(re.search(rf"\b{view}\b", text) for text in (query, *views)):
-            body = _decoded(_DECODED_FROM[view]) if view in _DECODED_FROM else _read(f"views/{view}.sql")
-            views.insert(0, f"{view} AS (\n{body})")
+            views.insert(0, f"{view} AS (\n{_view(view)})")
     return f"WITH {', '.join(views)}\nSELECT * FROM (\n{query})" if views else query
 
 
+def _view(name: str) -> str:
+    return _decoded(_DECODED_FROM[name]) if name in _DECODED_FROM else _read(f"views/{name}.sql")
+
+
 def _read(file_name: str) -> str:
     return resources.files(__name__).joinpath(file_name).read_text(encoding="utf-8")
 

@@ -66,7 +66,9 @@ def city_rollup_stream_job(
     return indexed.unionByName(shown.withColumn("sink", F.lit("console")))
 
 
-def stream_rollup_append(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_rollup_append(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Append the topic's closed minutes to a plain table, for readers without a search index."""
     rollup = rollups.message_rollup(_messages(spark, data_dir))
     return _append(flatten_window(rollup), output_folder(spark, out_dir))
@@ -140,7 +142,7 @@ def stream_rollup_restart(
 def stream_daily_rollup_upsert(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Keep a daily city table by upserts, week by week, and replay the last week as after a crash."""
+    """Keep a daily city table by upserts, week by week; replay the last as after a crash."""
     out = output_folder(spark, out_dir)
     table = DailyRollup(spark, f"{out}/daily")
     deliveries = _weekly_events(spark, data_dir)

@@ -18,7 +18,9 @@ def _topic(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "topic_messages")
 
 
-def message_stream_scan(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def message_stream_scan(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Copy the topic, from its earliest offsets, to a table; list each message with its text."""
     out = output_folder(spark, out_dir)
     stream = stream_table(spark, data_dir, "topic_messages")

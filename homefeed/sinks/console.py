@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from homefeed.sinks.snapshots import SnapshotTable
+from homefeed.sinks.versions import SnapshotTable
 
 
 class ConsoleView:

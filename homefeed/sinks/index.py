@@ -44,7 +44,8 @@ def _replace_by_id(stored: DataFrame, changes: DataFrame) -> DataFrame:
         changes.withColumns({"revision": F.lit(1), "is_new": F.lit(True)})
     )
     content = [column for column in changes.columns if column != "doc_id"]
-    return last_per_key(both, ["doc_id"], ["is_new"], content, [F.sum("revision").alias("revision")])
+    revision = F.sum("revision").alias("revision")
+    return last_per_key(both, ["doc_id"], ["is_new"], content, [revision])
 
 
 @dataclass(frozen=True)

@@ -59,5 +59,8 @@ class ListingTable:
         return read_back(self._spark, self._loaded, "file_path string, load_no int")
 
     def _finished_loads(self) -> list[int]:
-        numbers = map(int, storage.partition_values(self._spark, self._loaded, "load_no"))
-        return [n for n in numbers if storage.is_finished(self._spark, f"{self._loaded}/load_no={n}")]
+        return [
+            int(number)
+            for number in storage.partition_values(self._spark, self._loaded, "load_no")
+            if storage.is_finished(self._spark, f"{self._loaded}/load_no={number}")
+        ]

@@ -2,6 +2,7 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -78,6 +79,10 @@ class OwnFolders:
             files.delete(location, True)
             self._made.remove(path)
 
+    def release_all_but(self, paths: Iterable[str]) -> None:
+        for path in self._made.difference(paths):
+            self.release(path)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may do without one."""

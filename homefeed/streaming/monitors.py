@@ -18,13 +18,12 @@ from homefeed.models.features import HOME_INPUTS, has_plausible_price
 from homefeed.models.price import PriceModel
 from homefeed.operators import alerts
 from homefeed.operators.cities import CITY_CHECK_INPUTS, check_against_cities
-from homefeed.operators.grouping import last_per_key
 from homefeed.operators.joins import broadcast_if_small
 from homefeed.operators.listings import dated_events, priced_events
 from homefeed.operators.messages import decode_listings
 from homefeed.schema import MESSAGE_SCHEMA
-from homefeed.sinks.snapshots import SnapshotTable
 from homefeed.sinks.tables import append_batch, cached, read_back
+from homefeed.sinks.versions import GrowingTable, SnapshotTable
 from homefeed.streaming.rollups import watermarked
 from homefeed.streaming.runner import StreamRunner
 
@@ -54,20 +53,20 @@ class PriceDropAlerts(_Findings):
     inputs = ("event_id", "arrived_at", "zpid", "event_time", "city", "price")
 
     def start(self, events: DataFrame, runner: StreamRunner) -> StreamingQuery:
-        last_prices = SnapshotTable(
+        last_prices = GrowingTable(
             self._spark,
             runner.state_folder("price-drops"),
             "zpid string, event_time timestamp, price double",
+            alerts.last_prices,
         )
 
         def handle(new: DataFrame, batch: str) -> None:
             if last_prices.holds(batch):
                 return
-            touched, untouched = last_prices.split(new.select("zpid").distinct())
-            with cached(alerts.price_candidates(new, touched)) as candidates:
+            remembered = last_prices.matching(new, "zpid")
+            with cached(alerts.price_candidates(new, remembered)) as candidates:
                 append_batch(alerts.price_drops(candidates), self._path, batch)
-                newest = last_per_key(candidates, ["zpid"], ["event_time"], ["event_time", "price"])
-                last_prices.write(newest.unionByName(untouched), batch)
+                last_prices.add(candidates.select(*remembered.columns), batch)
 
         return runner.each_batch("price-drops", priced_events(events).select(*self.inputs), handle)
 
@@ -127,24 +126,32 @@ class RelistingMatches(_Findings):
             .where(F.col("address") != "")
             .select("event_id", "zpid", "address", "event_time", "price")
         )
-        recent = SnapshotTable(self._spark, runner.state_folder("relistings"), sightings.schema)
 
         def within_memory(rows: DataFrame, seen: DataFrame) -> DataFrame:
             newest = seen.select(F.max("event_time")).scalar()
             is_recent = shifted("event_time", alerts.RELISTING_SPAN + lateness) >= newest
             return rows.where(F.coalesce(is_recent, F.lit(True)))
 
+        recent = GrowingTable(
+            self._spark,
+            runner.state_folder("relistings"),
+            sightings.schema,
+            merge=lambda rows: within_memory(rows, rows),
+        )
+
         def handle(arrived: DataFrame, batch: str) -> None:
             if recent.holds(batch):
                 return
-            remembered = recent.read()
-            both = remembered.withColumn("is_new", F.lit(False)).unionByName(
-                within_memory(arrived, remembered).withColumn("is_new", F.lit(True))
+            remembered = recent.matching(arrived, "address").withColumn("is_new", F.lit(False))
+            both = remembered.unionByName(arrived.withColumn("is_new", F.lit(True)))
+            once = (
+                within_memory(both, recent.read())
+                .groupBy(*sightings.columns)
+                .agg(F.bool_and("is_new").alias("is_new"))
             )
-            once = both.groupBy(*sightings.columns).agg(F.bool_and("is_new").alias("is_new"))
             with cached(once):
                 append_batch(alerts.relistings(once), self._path, batch)
-                recent.write(within_memory(once, once).drop("is_new"), batch)
+                recent.add(once.where("is_new").drop("is_new"), batch)
 
         return runner.each_batch("relistings", sightings, handle)
 
@@ -192,9 +199,11 @@ class CityCheck:
         routed = check_against_cities(readable, cities).select(
             *messages.columns, "city", "problems", route.alias("route")
         )
-        return runner.each_batch(
-            "city-check", routed, lambda rows, batch: append_batch(rows, self._path, batch, ["route"])
-        )
+
+        def store(rows: DataFrame, batch: str) -> None:
+            append_batch(rows, self._path, batch, ["route"])
+
+        return runner.each_batch("city-check", routed, store)
 
 
 class BargainScores(_Findings):
@@ -207,8 +216,9 @@ class BargainScores(_Findings):
 
     def start(self, messages: DataFrame, model: PriceModel, runner: StreamRunner) -> StreamingQuery:
         offers = decode_listings(messages, ["price", *HOME_INPUTS]).where(has_plausible_price())
-        is_bargain = F.col("price") < BARGAIN_SHARE * F.col("predicted_price")
+        price, predicted = F.col("price"), F.col("predicted_price")
+        is_bargain = (price < BARGAIN_SHARE * predicted).alias("is_bargain")
         scored = model.predict(offers).select(
-            "msg_partition", "msg_offset", "price", "predicted_price", is_bargain.alias("is_bargain")
+            "msg_partition", "msg_offset", price, predicted, is_bargain
         )
         return runner.append("bargains", scored, self._path)

@@ -81,6 +81,8 @@ def _stream_settings(spark: SparkSession, checkpoint: str) -> dict[str, str]:
             f"{_STREAMING_PACKAGE}.state.RocksDBStateStoreProvider"
         ),
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+        # Counting the rows in the store would cost a lookup for every write.
+        "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
         # Sessions are merged ahead of the shuffle, so that a busy key does not flood one task.
         "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
         # The first batch fixes the number of state stores for good: one per core, not 200.

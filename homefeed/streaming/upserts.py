@@ -5,13 +5,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from homefeed.functions.times import monday_of, utc_day, utc_week
-from homefeed.operators.listings import newest_states, priced_events
+from homefeed.operators.listings import EVENT_ORDER, newest_states, priced_events
 from homefeed.operators.market import dearest_listings
 from homefeed.operators.rollups import listing_count, measures
 from homefeed.operators.sketches import PRICE_PERCENTILES, daily_price_percentiles
 from homefeed.schema import MEASURE_SCHEMA, TABLE_SCHEMAS
-from homefeed.sinks.snapshots import SnapshotTable
-from homefeed.sinks.tables import UpsertTable, cached
+from homefeed.sinks.tables import UpsertTable
+from homefeed.sinks.versions import GrowingTable
 from homefeed.streaming.runner import StreamRunner
 
 
@@ -65,6 +65,7 @@ class TopListings(_DailyCityTable):
 
     name = "top-listings"
     columns = "place int, zpid string, top_price double"
+    inputs = ("event_time", "city", "zpid", "price")
 
     def start(self, events: DataFrame, runner: StreamRunner) -> StreamingQuery:
         def ranked(prices: DataFrame) -> DataFrame:
@@ -80,26 +81,27 @@ class TopListings(_DailyCityTable):
 
 
 class LatestListings:
-    """Each listing's newest event, whole, and when it was first seen.
+    """Each listing's newest event, whole, and when it was `first_seen`.
 
-    Listing numbers are random, so every batch touches all of the table and writes it anew. Run
-    this at a pace that suits the table's size.
+    Listing numbers are random, so a batch would touch every partition of a table that is updated
+    in place. It is stored beside the older rows instead, and merged with them as the table grows.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         schema = f"{TABLE_SCHEMAS['listing_events']}, first_seen timestamp"
-        self._table = SnapshotTable(spark, path, schema)
+        self._table = GrowingTable(spark, path, schema, newest_states)
 
-    def read(self) -> DataFrame:
-        return self._table.read()
+    def read(self, *columns: str) -> DataFrame:
+        """One row per listing. Name the `columns` you need, since only those are then shuffled."""
+        stored = self._table.read()
+        wanted = columns or stored.columns
+        needed = dict.fromkeys(["zpid", "first_seen", *EVENT_ORDER, *wanted])
+        return newest_states(stored.select(*needed)).select(*wanted)
 
     def start(self, events: DataFrame, runner: StreamRunner) -> StreamingQuery:
         return runner.each_batch("latest-listings", events, self.merge)
 
     def merge(self, events: DataFrame, batch: str) -> None:
-        if self._table.holds(batch):
-            return
-        new = events.where(F.col("zpid").isNotNull()).withColumn("first_seen", F.col("event_time"))
-        with cached(new.select("zpid").distinct()) as keys:
-            touched, untouched = self._table.split(keys)
-            self._table.write(newest_states(touched.unionByName(new)).unionByName(untouched), batch)
+        if not self._table.holds(batch):
+            numbered = events.where(F.col("zpid").isNotNull())
+            self._table.add(numbered.withColumn("first_seen", F.col("event_time")), batch)

@@ -17,6 +17,8 @@ def spark():
         # Far from UTC and with summer time, so that any use of the session's zone shows.
         "spark.sql.session.timeZone": "America/Los_Angeles",
         "spark.driver.memory": "4g",
+        # These queries end before the optimizing compiler would pay off.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")

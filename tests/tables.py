@@ -117,6 +117,11 @@ class _AwkwardValues(random.Random):
         {"timestamp": str(NEW_YEAR_MS)}, {"City": "Other"}, {"listingSubType": {"is_FSBA": True}},
         {"_damage": "x"}, {"_reached_end": 1}, {"": None}, {"naïve key": []},
     )
+    MISSPELT_CITIES = (None, "", " alder bay ", "Pen\u0303a Alta", "\tAlder Bay")
+    OPEN_HOUSES = (
+        None, "Sat. 4pm-6pm", "Sun. 12am-12pm", "Mon. 9pm-5pm", "Tue. 5pm-5pm", "Wed. 11am-1pm",
+        "Sat. 12pm-1pm", "sat. 4pm-6pm", "Sat. 04pm-6pm", "Sat. 7pm-6pm\n", "x 11pm-10pm",
+    )
 
     def mostly(self, usual, *rare):
         return self.choice(rare) if self.random() < 0.15 else usual
@@ -133,38 +138,36 @@ class _AwkwardValues(random.Random):
         home = self.randint(1, 400)
         street = f"{home} Oak  St"
         price = self.choice((400_000, 655_400, 950_000, 1_000_000, 3_000_000, 3_000_001, 9_000_000))
+        number = str(19_000_000 + self.choice((0, home, home)))
+        north, east = (city[axis] + self.uniform(-0.03, 0.03) for axis in ("latitude", "longitude"))
+        estimate = price * self.choice((95, 100, 105, 110)) // 100
+        area = bedrooms * self.choice((400, 650, 800))
+        broker = f"B{self.choice((0, 0, *range(8)))}"
         return {
-            "zpid": self.mostly(str(19_000_000 + self.choice((0, home, home))), None, "", "007", "é"),
+            "zpid": self.mostly(number, None, "", "007", "é"),
             "home_status": "FOR_SALE",
             "street_address": self.mostly(street, None, ""),
             "address": self.mostly(f"{self.choice((0, home, home))} Oak St", None, "", "p/1"),
             "img_src": self.mostly(f"p/{self.randint(1, 3000)}", None, ""),
-            "city": self.mostly(city["city"], None, "", " alder bay ", "Peña Alta", "\tAlder Bay"),
+            "city": self.mostly(city["city"], *self.MISSPELT_CITIES),
             "zipcode": self.mostly(city["zipcode"], None, "90001-1234", "9"),
-            "latitude": self.mostly(
-                city["latitude"] + self.uniform(-0.03, 0.03), None, math.nan, 0.0, -0.0, 90.0, 91.0, 34.05
-            ),
-            "longitude": self.mostly(
-                city["longitude"] + self.uniform(-0.03, 0.03), None, math.inf, 0.0, -180.0, -118.0
-            ),
+            "latitude": self.mostly(north, None, math.nan, 0.0, -0.0, 90.0, 91.0, 34.05),
+            "longitude": self.mostly(east, None, math.inf, 0.0, -180.0, -118.0),
             "home_type": self.mostly(self.choice(HOME_TYPES[:2]), None, "", "condo"),
             "price": float(self.mostly(price, 0, -5, 0.5, 1e8, 1e11, 1e30, math.nan, math.inf)),
-            "zestimate": self.mostly(price * self.choice((95, 100, 105, 110)) // 100, None, 0, INT_MAX),
+            "zestimate": self.mostly(estimate, None, 0, INT_MAX),
             "rent_zestimate": self.mostly(int(price * 0.004), None, 1),
             "tax_assessed_value": self.mostly(int(price * 0.7), None),
             "lot_area_value": self.mostly(0.25, None, 43560.0, math.nan, 0.0, -0.0),
             "lot_area_unit": self.mostly("acres", None, "sqft", "Acres"),
             "bedrooms": self.mostly(bedrooms, None, 0, 13, INT_MAX, -INT_MAX - 1),
             "bathrooms": self.mostly(bedrooms + 2, None, 0, INT_MAX),
-            "living_area": self.mostly(bedrooms * self.choice((400, 650, 800)), None, 0, 1, INT_MAX),
+            "living_area": self.mostly(area, None, 0, 1, INT_MAX),
             "days_on_site": self.choice((None, -1, 0, 29, 30, 90, 179, 180, INT_MAX)),
-            "broker_name": self.mostly(f"B{self.choice((0, 0, *range(8)))}", None, 'A "q"\n🏠', "ｚ"),
+            "broker_name": self.mostly(broker, None, 'A "q"\n🏠', "ｚ"),
             "price_change": self.choice((None, 0, -5000, 7000, -INT_MAX - 1)),
             "date_price_changed": self.choice((None, NEW_YEAR_MS, NEW_YEAR_MS + 1, -1)),
-            "open_house": self.choice(
-                (None, "Sat. 4pm-6pm", "Sun. 12am-12pm", "Mon. 9pm-5pm", "Tue. 5pm-5pm", "Wed. 11am-1pm")
-                + ("Sat. 12pm-1pm", "sat. 4pm-6pm", "Sat. 04pm-6pm", "Sat. 7pm-6pm\n", "x 11pm-10pm")
-            ),
+            "open_house": self.choice(self.OPEN_HOUSES),
             "is_open_house": self.choice((None, True, False)),
             "has_image": self.choice((None, True, False)),
         }
@@ -194,7 +197,8 @@ class _AwkwardValues(random.Random):
         listing = self.listing()
         listing["event_time"] = math.floor(self.instant().timestamp() * 1000)
         words = {"nan": "NaN", "inf": "Infinity"}
-        record = {f.key: words.get(repr(listing.get(f.column)), listing.get(f.column)) for f in FIELDS}
+        values = {field.key: listing.get(field.column) for field in FIELDS}
+        record = {key: words.get(repr(value), value) for key, value in values.items()}
         if self.random() < 0.04:
             record[self.choice(("City", "CITY"))] = record.pop("city")
         if self.random() < 0.25:
@@ -219,7 +223,8 @@ class _AwkwardValues(random.Random):
         for number in range(count):
             content = self.choice((self.content(), self.choice(sent[-90:]), self.choice(sent)))
             text = (content or b"").decode(errors="replace").replace("\n", "").replace("\r", "")
-            day = self.mostly(self.choice(("2023/11/30", "2023/12/1")), "2023/2/30", "x", "2024/1/1/2")
+            real_day = self.choice(("2023/11/30", "2023/12/1"))
+            day = self.mostly(real_day, "2023/2/30", "x", "2024/1/1/2")
             path = f"/raw/{day}/listings.{self.randint(1, 30)}.json"
             rows.append({"file_path": path, "line_no": number + 1, "line": text})
         return rows
@@ -227,9 +232,10 @@ class _AwkwardValues(random.Random):
     def document(self) -> dict:
         start = self.instant().replace(second=0, microsecond=0)
         window = {"start_at": start, "end_at": start + timedelta(minutes=1)}
+        partial_windows = ({**window, "start_at": None}, {"start_at": start})
         return {
             "indexed_at": at(self.randint(0, 2)),
-            "time_window": self.mostly(window, None, {**window, "start_at": None}, {"start_at": start}),
+            "time_window": self.mostly(window, None, *partial_windows),
             "city": self.choice(("Alder Bay", "Alder Bay", "", "none", None)),
             "average_price": self.choice((None, math.nan, math.inf, 1.0, 2.0, 2.0)),
             "total_living_area": self.mostly(2**40, None),

@@ -1,23 +1,34 @@
 """Every plan that has a plain SQL statement returns exactly the rows of that statement."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from homefeed.plans import catalog, sql
 from tests.compare import assert_matches_sql
 
-STATED_PLANS = sql.statement_names()
-
 
-@pytest.mark.parametrize("name", STATED_PLANS)
-def test_on_stored_tables(spark, small_tables, name):
-    assert_matches_sql(catalog()[name](spark, small_tables), small_tables, sql.statement(name))
+@pytest.fixture(scope="module")
+def comparisons(request, spark):
+    """The selected cases, run a few at a time, since each keeps little more than one core busy."""
 
+    def compare(name: str, data_dir: str) -> None:
+        assert_matches_sql(catalog()[name](spark, data_dir), data_dir, sql.statement(name))
 
-@pytest.mark.parametrize("name", STATED_PLANS)
-def test_on_ties_boundaries_and_extreme_values(spark, awkward_tables, name):
-    assert_matches_sql(catalog()[name](spark, awkward_tables), awkward_tables, sql.statement(name))
+    selected = [
+        (item.callspec.params["name"], item.callspec.params["tables"])
+        for item in request.session.items
+        if item.module is request.module
+    ]
+    with ThreadPoolExecutor(4) as pool:
+        yield {
+            (name, tables): pool.submit(compare, name, request.getfixturevalue(tables))
+            for name, tables in selected
+        }
+        pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", STATED_PLANS)
-def test_on_empty_tables(spark, empty_tables, name):
-    assert_matches_sql(catalog()[name](spark, empty_tables), empty_tables, sql.statement(name))
+@pytest.mark.parametrize("tables", ["small_tables", "awkward_tables", "empty_tables"])
+@pytest.mark.parametrize("name", sql.statement_names())
+def test_plan_matches_its_statement(comparisons, name, tables):
+    comparisons[name, tables].result()
