@@ -7,7 +7,10 @@ folder. Streaming commands handle what is there and end, or run without end if g
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+import signal
+import threading
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,13 +42,30 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig()
     logging.getLogger("homefeed").setLevel(logging.INFO)
     spark = build_session(options.master)
-    await_all(*options.start(spark, options))
+    queries = options.start(spark, options)
+    with _stop_request() as stop:
+        await_all(*queries, stop=stop)
+
+
+@contextmanager
+def _stop_request() -> Iterator[threading.Event]:
+    """An event that Ctrl-C or a termination signal sets, in place of breaking into a Spark call."""
+    stop = threading.Event()
+    signals = (signal.SIGINT, signal.SIGTERM)
+    handlers = {number: signal.signal(number, lambda *_: stop.set()) for number in signals}
+    try:
+        yield stop
+    finally:
+        for number, handler in handlers.items():
+            signal.signal(number, handler)
 
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> list[StreamingQuery]:
     plan = catalog()[options.plan]
     stores_tables = "out_dir" in inspect.signature(plan).parameters
-    result = plan(spark, options.data, **({"out_dir": options.out} if stores_tables else {}))
+    if options.out and not stores_tables:
+        raise SystemExit(f"{options.plan} stores no tables; use --result to keep its rows")
+    result = plan(spark, options.data, **({"out_dir": options.out} if options.out else {}))
     if options.result:
         result = write_table(result, options.result)
     result.show(options.rows, truncate=False)
@@ -72,7 +92,9 @@ def _archive(spark: SparkSession, options: argparse.Namespace) -> list[Streaming
 
 def _rollup(spark: SparkSession, options: argparse.Namespace) -> list[StreamingQuery]:
     messages = open_topic(options.topic).stream(spark)
-    rollup = rollups.message_rollup(messages, options.window, options.lateness, options.time_unit)
+    rollup = rollups.message_rollup(
+        messages, options.window, options.lateness, options.time_unit, options.max_lead
+    )
     index = open_index(spark, options.index)
     return rollups.start_rollup_job(rollup, index, _console(spark, options), _runner(options))
 
@@ -174,6 +196,9 @@ def _parser() -> argparse.ArgumentParser:
     rollup.add_argument("--window", type=_seconds, default="60", metavar="SECONDS")
     rollup.add_argument("--lateness", type=_seconds, default="60", metavar="SECONDS")
     rollup.add_argument("--time-unit", choices=sorted(TIME_UNITS), default="millis")
+    rollup.add_argument(
+        "--max-lead", type=_seconds, metavar="SECONDS", help="distrust clocks further ahead"
+    )
     everything = (stream, sending, archiving, indexing, shown)
     command("flow", _flow, "publish, archive and roll up together", *everything)
     return parser

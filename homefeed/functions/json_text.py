@@ -25,6 +25,11 @@ def parse_object(text: Column, types: dict[str, str]) -> Column:
     return F.from_json(text, schema, _PARSER_OPTIONS)
 
 
+def value_of(text: Column, key: str, spark_type: str = "string") -> Column:
+    """One key of a JSON object. As a string, a value of another type is its JSON text."""
+    return parse_object(text, {key: spark_type})[key]
+
+
 def evaluated_once(value: Column) -> Column:
     """Keep a costly value from being copied into the filters that later read it.
 
@@ -41,7 +46,7 @@ def is_json_value(text: Column) -> Column:
     value is sound, and skips over the value without building it.
     """
     wrapped = F.concat(F.lit('{"value":'), text, F.lit(',"_reached_end":true}'))
-    return parse_object(wrapped, {"_reached_end": "boolean"})["_reached_end"].isNotNull()
+    return value_of(wrapped, "_reached_end", "boolean").isNotNull()
 
 
 def opens_with(text: Column, bracket: str) -> Column:
@@ -68,4 +73,6 @@ def json_type_of_schema(schema: Column) -> Column:
 
 def single_line(text: Column) -> Column:
     """The text with a space for each line break, which leaves the meaning of JSON as it is."""
-    return F.replace(F.replace(text, F.lit("\r"), F.lit(" ")), F.lit("\n"), F.lit(" "))
+    # Few texts have one, and looking is much cheaper than replacing.
+    has_break = text.contains("\n") | text.contains("\r")
+    return F.when(has_break, F.regexp_replace(text, r"[\r\n]", " ")).otherwise(text)

@@ -14,6 +14,10 @@ DAY = timedelta(days=1)
 # 9999-12-31 23:59:59.999 UTC, the last instant that a message may name.
 _LAST_EPOCH_MILLI = 253_402_300_799_999
 
+# Epoch numbers: the unit, the bound below which a number is in that unit, and its microseconds.
+_EPOCH_UNITS = (("seconds", 10**11, 1_000_000), ("millis", 10**14, 1_000), ("micros", 10**17, 1))
+_ISO_INSTANT = r"\A(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d{1,6})?Z\z"
+
 
 def micros(span: timedelta) -> int:
     return span // timedelta(microseconds=1)
@@ -29,6 +33,23 @@ def from_epoch_millis(millis: Column) -> Column:
     return F.when(millis.between(0, _LAST_EPOCH_MILLI), F.timestamp_millis(millis))
 
 
+def guessed_time(number: Column, text: Column) -> Column:
+    """A struct of `unit` and `instant` for an epoch `number` of any unit, or else for ISO `text`.
+
+    The unit is told from the size of the number. Null if neither names an instant.
+    """
+
+    def reading(applies: Column, unit: str, instant: Column) -> Column:
+        return F.when(applies, F.struct(F.lit(unit).alias("unit"), instant.alias("instant")))
+
+    epochs = (
+        reading(number.between(0, bound - 1), unit, F.timestamp_micros(number * in_micros))
+        for unit, bound, in_micros in _EPOCH_UNITS
+    )
+    iso = F.regexp_substr(text, F.lit(_ISO_INSTANT)).try_cast("timestamp")
+    return F.coalesce(*epochs, reading(iso.isNotNull(), "iso", iso))
+
+
 def shifted(instant: Column | str, span: timedelta) -> Column:
     """The instant moved by elapsed time, whatever clocks do in between."""
     return F.timestamp_micros(F.unix_micros(instant) + micros(span))

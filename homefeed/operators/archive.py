@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from homefeed.functions.json_text import evaluated_once, is_json_value
 from homefeed.functions.times import utc_day
 from homefeed.operators.grouping import last_per_key
+from homefeed.operators.joins import broadcast_if_small
 from homefeed.operators.listings import dated_events
 from homefeed.operators.messages import decode_listings
 from homefeed.operators.rollups import MEASURE_INPUTS, ROLLUP_INPUTS, listing_count, measures
@@ -73,8 +74,8 @@ def reconcile_by_day(counts: DataFrame) -> DataFrame:
 
 
 def unarchived_messages(messages: DataFrame, counts: DataFrame) -> DataFrame:
-    """The messages, whole, of the events that the archive lacks."""
-    missing = counts.where(F.col("lines") == 0).select(*EVENT_KEY)
+    """The messages, whole, of the events that the archive lacks. Few such need no shuffle."""
+    missing = broadcast_if_small(counts.where(F.col("lines") == 0).select(*EVENT_KEY))
     decoded = dated_events(decode_listings(messages, EVENT_KEY))
     return decoded.join(missing, list(EVENT_KEY), "left_semi").select(*messages.columns)
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from homefeed.functions.listing_fields import lot_acres
 from homefeed.operators.joins import broadcast_if_small
 from homefeed.schema import CITY_REACH_DEGREES
+from homefeed.storage import materialize
 
 CITY_CHECK_INPUTS = ("city", "zipcode", "latitude", "longitude")
 
@@ -32,6 +33,13 @@ def _name_key(name: str) -> Column:
     return F.lower(composed(F.trim(name)))
 
 
+def _known_spellings(events: DataFrame, cities: DataFrame) -> DataFrame:
+    """Each `city` text of the events that spells a listed city, with that city's `name`."""
+    names = cities.groupBy(_name_key("city").alias("name_key")).agg(F.min("city").alias("name"))
+    spellings = events.select("city").distinct().withColumn("name_key", _name_key("city"))
+    return materialize(spellings.join(names, "name_key").select("city", "name"), "spellings")
+
+
 def _cell(degrees: Column) -> Column:
     return F.floor(degrees * _CELLS_PER_DEGREE)
 
@@ -50,7 +58,7 @@ def _centres_by_cell(cities: DataFrame) -> DataFrame:
 def standardize_listings(events: DataFrame, cities: DataFrame) -> DataFrame:
     """Each distinct event's proper city, by name, else zip code, else position; and its acres."""
     zip_key = F.substring("zipcode", 1, 5).alias("zip_key")
-    by_name = cities.groupBy(_name_key("city").alias("name_key")).agg(F.min("city").alias("name"))
+    by_name = _known_spellings(events, cities)
     by_zip = cities.groupBy(zip_key).agg(F.min("city").alias("zip"))
 
     def ranked(centre: Column) -> Column:
@@ -66,16 +74,16 @@ def standardize_listings(events: DataFrame, cities: DataFrame) -> DataFrame:
     matched_by = F.coalesce(*(F.when(city.isNotNull(), way) for way, city in ways.items()))
     keyed = events.select(
         "event_id",
+        "city",
         "latitude",
         "longitude",
         lot_acres(F.col("lot_area_value"), F.col("lot_area_unit")).alias("lot_acres"),
-        _name_key("city").alias("name_key"),
         zip_key,
         _cell(F.col("latitude")).alias("cell_row"),
         _cell(F.col("longitude")).alias("cell_col"),
     )
     return (
-        keyed.join(broadcast_if_small(by_name), "name_key", "left")
+        keyed.join(broadcast_if_small(by_name), "city", "left")
         .join(broadcast_if_small(by_zip), "zip_key", "left")
         .join(broadcast_if_small(_centres_by_cell(cities)), ["cell_row", "cell_col"], "left")
         .select(

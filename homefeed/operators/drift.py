@@ -1,5 +1,7 @@
 """Seeing where senders depart from the wire format, and recovering what that loses."""
 
+from datetime import timedelta
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -7,17 +9,16 @@ from homefeed.functions.json_text import (
     evaluated_once,
     json_type,
     json_type_of_schema,
-    parse_object,
     utf8_text,
+    value_of,
 )
-from homefeed.functions.times import MINUTE, shifted
+from homefeed.functions.times import MINUTE, guessed_time, shifted
 from homefeed.operators.messages import decode_listings
 from homefeed.operators.rollups import MEASURE_INPUTS
 from homefeed.schema import FIELD_BY_COLUMN, FIELDS
 
-# Epoch numbers: the unit, the bound below which a number is in that unit, and its microseconds.
-_EPOCH_UNITS = (("seconds", 10**11, 1_000_000), ("millis", 10**14, 1_000), ("micros", 10**17, 1))
-_ISO_INSTANT = r"\A(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d{1,6})?Z\z"
+MAX_LEAD = MINUTE
+
 _PLAIN_NUMBER = r"\A-?\d+(\.\d+)?\z"
 _MISCASED_CITY_KEYS = ("City", "CITY")
 
@@ -48,34 +49,35 @@ def key_usage(messages: DataFrame) -> DataFrame:
     )
 
 
-def repair_event_times(messages: DataFrame) -> DataFrame:
-    """Add `time_unit`, `event_time` and `is_ahead`, telling the unit from the size of the value.
+def _is_ahead(max_lead: timedelta) -> Column:
+    return F.col("event_time") > shifted("arrived_at", max_lead)
+
+
+def repair_event_times(messages: DataFrame, max_lead: timedelta = MAX_LEAD) -> DataFrame:
+    """Add `time_unit`, `event_time` and `is_ahead`, whichever way the timestamp is written.
 
-    A message without a usable timestamp gets its arrival time. One that is over a minute ahead of
-    its arrival would make punctual messages count as late.
+    A message without a usable timestamp gets its arrival time. One that is over `max_lead` ahead
+    of its arrival would make punctual messages count as late.
     """
-    text = utf8_text(F.col("payload"))
-    number, iso = F.col("_number"), F.col("_iso")
-    as_text = F.when(number.isNull(), parse_object(text, {"timestamp": "string"})["timestamp"])
-    read = messages.withColumn(
-        "_number", evaluated_once(parse_object(text, {"timestamp": "bigint"})["timestamp"])
-    ).withColumn("_iso", F.regexp_substr(as_text, F.lit(_ISO_INSTANT)).try_cast("timestamp"))
-
-    def reading(unit: str, instant: Column) -> Column:
-        return F.struct(F.lit(unit).alias("time_unit"), instant.alias("event_time"))
-
-    best = F.when(iso.isNotNull(), reading("iso", iso))
-    for unit, bound, in_micros in _EPOCH_UNITS:
-        instant = F.timestamp_micros(number * in_micros)
-        best = best.when((number >= 0) & (number < bound), reading(unit, instant))
-    best = best.otherwise(reading("none", F.col("arrived_at")))
+    text, key = utf8_text(F.col("payload")), FIELD_BY_COLUMN["event_time"].key
     return (
-        read.withColumn("_best", best)
-        .select(*messages.columns, "_best.*")
-        .withColumn("is_ahead", F.col("event_time") > shifted("arrived_at", MINUTE))
+        messages.withColumn("_number", evaluated_once(value_of(text, key, "bigint")))
+        .withColumn("_sent", guessed_time(F.col("_number"), value_of(text, key)))
+        .select(
+            *messages.columns,
+            F.coalesce("_sent.unit", F.lit("none")).alias("time_unit"),
+            F.coalesce("_sent.instant", "arrived_at").alias("event_time"),
+        )
+        .withColumn("is_ahead", _is_ahead(max_lead))
     )
 
 
+def set_back_fast_clocks(events: DataFrame, max_lead: timedelta = MAX_LEAD) -> DataFrame:
+    """Give each event that is over `max_lead` ahead of its arrival the time of that arrival."""
+    trusted = F.when(_is_ahead(max_lead), F.col("arrived_at")).otherwise(F.col("event_time"))
+    return events.withColumn("event_time", trusted)
+
+
 def rescue_fields(messages: DataFrame) -> DataFrame:
     """One row per message and rollup input that strict decoding loses but a person could read.
 

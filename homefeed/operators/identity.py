@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from homefeed.functions.geo import is_on_globe
+from homefeed.functions.numbers import is_positive
 from homefeed.functions.streets import (
     house_number,
     one_typo_variants,
@@ -11,6 +12,7 @@ from homefeed.functions.streets import (
     unit_in_street,
     unit_label,
 )
+from homefeed.functions.times import utc_day
 from homefeed.operators.components import connected_components, links_by_shared_key
 from homefeed.operators.joins import with_group_totals
 from homefeed.storage import materialize
@@ -29,19 +31,21 @@ def _sized_groups(links: DataFrame) -> DataFrame:
     )
 
 
-def property_groups(events: DataFrame) -> DataFrame:
-    """Every zpid with the id and size of its property, following shared addresses and photos."""
-    numbered = events.where(F.col("zpid").isNotNull())
+def _links_by_address_or_photo(events: DataFrame) -> DataFrame:
     clues = F.array(
         *(
             F.struct(F.lit(kind).alias("kind"), F.col(column).alias("text"))
             for kind, column in enumerate(("address", "img_src"))
         )
     )
-    members = numbered.select(F.col("zpid").alias("node"), F.explode(clues).alias("key")).where(
-        F.col("key.text") != ""
-    )
-    groups = _sized_groups(links_by_shared_key(members))
+    members = events.select(F.col("zpid").alias("node"), F.explode(clues).alias("key"))
+    return links_by_shared_key(members.where(F.col("key.text") != ""))
+
+
+def property_groups(events: DataFrame) -> DataFrame:
+    """Every zpid with the id and size of its property, following shared addresses and photos."""
+    numbered = events.where(F.col("zpid").isNotNull())
+    groups = _sized_groups(_links_by_address_or_photo(numbered))
     return (
         numbered.select("zpid")
         .distinct()
@@ -54,6 +58,36 @@ def property_groups(events: DataFrame) -> DataFrame:
     )
 
 
+def relisting_histories(events: DataFrame) -> DataFrame:
+    """For each property with several zpids, the time on the market and prices across them all.
+
+    A new number starts a listing's age and price history afresh. `days_hidden` is the time from
+    the first sighting to that of the newest number. Events count by arrival, since a single wrong
+    clock would spoil the span.
+    """
+    numbered = events.where(F.col("zpid").isNotNull())
+    offer = F.when(is_positive(F.col("price")), F.struct("arrived_at", "event_id", "price"))
+    listings = numbered.groupBy(F.col("zpid").alias("node")).agg(
+        utc_day(F.min("arrived_at")).alias("first_day"),
+        utc_day(F.max("arrived_at")).alias("last_day"),
+        F.min(offer).alias("first_offer"),
+        F.max(offer).alias("last_offer"),
+    )
+    first_seen = F.min("first_day")
+    return (
+        listings.join(connected_components(_links_by_address_or_photo(numbered)), "node")
+        .groupBy(F.col("component").alias("property_id"))
+        .agg(
+            F.count("*").alias("listings"),
+            first_seen.alias("first_seen"),
+            F.date_diff(F.max("last_day"), first_seen).alias("days_on_market"),
+            F.date_diff(F.max("first_day"), first_seen).alias("days_hidden"),
+            F.min("first_offer")["price"].alias("first_price"),
+            F.max("last_offer")["price"].alias("last_price"),
+        )
+    )
+
+
 def match_addresses(events: DataFrame) -> DataFrame:
     """The zpids that describe the same home as another, with the id and size of that property.
 

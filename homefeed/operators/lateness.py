@@ -21,6 +21,7 @@ from homefeed.operators.joins import broadcast_if_small
 from homefeed.operators.quantiles import exact_quantiles, nearest_rank
 from homefeed.operators.rollups import measures
 from homefeed.operators.running import max_before, with_running
+from homefeed.storage import materialize
 
 CANDIDATE_DELAYS = (MINUTE, 10 * MINUTE, HOUR, 6 * HOUR, DAY)
 
@@ -104,12 +105,11 @@ def watermark_losses(
 def mark_lost_rows(events: DataFrame, delay: timedelta = MINUTE) -> DataFrame:
     """Add `is_lost`: whether the row's minute was closed before its weekly delivery began."""
     delivered = _timed(events).withColumn("_week", utc_week("arrived_at"))
+    weeks = delivered.groupBy("_week").agg(F.max("event_time").alias("newest"))
+    # This window needs no partition, as it sees one row per week.
     earlier_weeks = Window.orderBy("_week").rowsBetween(Window.unboundedPreceding, -1)
-    frontiers = (
-        delivered.groupBy("_week")
-        .agg(F.max("event_time").alias("newest"))
-        .select("_week", F.max("newest").over(earlier_weeks).alias("_frontier"))
-    )
+    frontier = F.max("newest").over(earlier_weeks).alias("_frontier")
+    frontiers = materialize(weeks.select("_week", frontier), "frontiers")
     is_lost = _is_closed(period_end("event_time", MINUTE), F.col("_frontier"), delay)
     return delivered.join(broadcast_if_small(frontiers), "_week").select(
         *events.columns, is_lost.alias("is_lost")

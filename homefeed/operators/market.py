@@ -13,6 +13,7 @@ from homefeed.operators.joins import join_null_safe, join_salted
 from homefeed.operators.quantiles import exact_quantiles, interpolated
 from homefeed.operators.rollups import MEASURES, added_subtotals, subtotals, with_means
 from homefeed.schema import PRICE_BANDS, PRICE_RANGE
+from homefeed.storage import materialize
 
 SEGMENT = ("city", "home_type")
 AGE_STEPS = (0, 30, 60, 90, 180)
@@ -60,11 +61,9 @@ def price_quartiles(listings: DataFrame) -> DataFrame:
 def outlying_prices(listings: DataFrame, spreads: float = 3.0, least_group: int = 8) -> DataFrame:
     """Listings whose price per square foot is over `spreads` interquartile ranges out."""
     value, q1, q3 = F.col("price_per_sqft"), F.col("q1"), F.col("q3")
-    measured = (
-        _with_price_per_sqft(listings)
-        .where(value.isNotNull())
-        .select("zpid", F.struct(*SEGMENT).alias("segment"), value)
-    )
+    sized = _with_price_per_sqft(listings).where(value.isNotNull())
+    segment = F.struct(*SEGMENT).alias("segment")
+    measured = materialize(sized.select("zpid", segment, value), "measured")
     large_enough = measured.groupBy("segment").count().where(F.col("count") >= least_group)
     quartiles = exact_quantiles(
         measured,

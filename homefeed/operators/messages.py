@@ -15,12 +15,13 @@ from homefeed.functions.json_text import (
     opens_with,
     parse_object,
     utf8_text,
+    value_of,
 )
-from homefeed.functions.times import from_epoch_millis
+from homefeed.functions.times import from_epoch_millis, guessed_time
 from homefeed.schema import FIELD_BY_COLUMN, LISTING_COLUMNS, Field
 
 # The wire type of the timestamp, by the way senders write it.
-TIME_UNITS = {"millis": "bigint", "native": "timestamp"}
+TIME_UNITS = {"millis": "bigint", "native": "timestamp", "auto": "bigint"}
 
 WELL_FORMED_VERDICTS = ("object", "array", "scalar")
 
@@ -47,9 +48,10 @@ def decode_listings(
     object in UTF-8 is unreadable and nulls them all. Either makes the message corrupt, unless it
     is null or empty. Ask only for the columns you need, since the parser skips the others.
 
-    `time_unit` is 'millis' for epoch milliseconds, or 'native' for epoch seconds and ISO text.
-    Milliseconds read as 'native' land in the far future and would push a watermark past all real
-    rows. `renamed_keys` maps a column to its key for senders that spell it differently.
+    `time_unit` is 'millis' for epoch milliseconds, 'native' for epoch seconds and ISO text, or
+    'auto' for senders that mix these and microseconds. Milliseconds read as 'native' land in the
+    far future and would push a watermark past all real rows. `renamed_keys` maps a column to its
+    key for senders that spell it differently.
     """
     if time_unit not in TIME_UNITS:
         raise ValueError(f"time_unit must be one of {sorted(TIME_UNITS)}, not {time_unit!r}")
@@ -59,11 +61,11 @@ def decode_listings(
     record = F.col("_record")
 
     values = {field.column: record[field.key] for field in fields}
-    if "event_time" in values and time_unit == "millis":
-        values["event_time"] = from_epoch_millis(values["event_time"])
     faults = [record.isNull(), record[DAMAGE_FIELD].isNotNull()]
     for field in fields:
-        if field.type == "double":
+        if field.type == "timestamp":
+            values[field.column] = _instant(record[field.key], text, field.key, time_unit)
+        elif field.type == "double":
             mistyped = _is_foreign_infinity(record[field.key], text, field.key)
             values[field.column] = F.when(~mistyped, record[field.key])
             faults.append(mistyped)
@@ -79,9 +81,15 @@ def decode_listings(
     )
 
 
+def _instant(value: Column, text: Column, key: str, time_unit: str) -> Column:
+    if time_unit == "auto":
+        return guessed_time(value, value_of(text, key))["instant"]
+    return from_epoch_millis(value) if time_unit == "millis" else value
+
+
 def _is_foreign_infinity(value: Column, text: Column, key: str) -> Column:
     """Only an infinite value costs a second look at the text."""
-    as_written = parse_object(text, {key: "string"})[key]
+    as_written = value_of(text, key)
     return F.when(F.abs(value) == math.inf, as_written.isin(*_FOREIGN_INFINITIES)).otherwise(False)
 
 

@@ -3,11 +3,13 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from homefeed.functions.times import HOUR, period_start
 from homefeed.operators.grouping import last_per_key
 from homefeed.operators.joins import broadcast_if_small
 from homefeed.operators.running import max_before, with_running
 
 _OFFSETS_PER_SLICE = 1 << 16
+_READER = ("group_name", "msg_partition")
 
 
 def offset_gaps(messages: DataFrame) -> DataFrame:
@@ -30,10 +32,10 @@ def offset_gaps(messages: DataFrame) -> DataFrame:
     )
 
 
-def latest_commits(commits: DataFrame) -> DataFrame:
-    """Each group's `next_offset` per partition. The latest commit counts, even if it rewinds."""
-    keys = ["group_name", "msg_partition"]
-    return last_per_key(commits, keys, ["committed_at", "next_offset"], ["next_offset"])
+def latest_commits(commits: DataFrame, *keys: str) -> DataFrame:
+    """Each group's `next_offset` per partition and `keys`. The latest counts, even a rewind."""
+    order = ["committed_at", "next_offset"]
+    return last_per_key(commits, [*_READER, *keys], order, ["next_offset"])
 
 
 def unread_messages(messages: DataFrame, positions: DataFrame) -> DataFrame:
@@ -70,7 +72,7 @@ def consumer_lag(messages: DataFrame, commits: DataFrame) -> DataFrame:
         messages.select("msg_partition")
         .distinct()
         .withColumn("group_name", every_group)
-        .join(positions, ["group_name", "msg_partition"], "left")
+        .join(positions, list(_READER), "left")
     )
     ahead = Window.partitionBy("msg_partition").orderBy(F.desc_nulls_last("next_offset"))
     return (
@@ -85,3 +87,31 @@ def consumer_lag(messages: DataFrame, commits: DataFrame) -> DataFrame:
         )
         .where(F.col("group_name").isNotNull())
     )
+
+
+def hourly_lag(messages: DataFrame, commits: DataFrame) -> DataFrame:
+    """How many offsets each group was behind at the end of each hour, per partition that it reads.
+
+    An hour has a row if a message arrived or the group committed, from the partition's first
+    message on. Ahead of its first commit, a group stands at that message.
+    """
+    arrivals = messages.groupBy(
+        "msg_partition", period_start("arrived_at", HOUR).alias("hour_start")
+    ).agg(F.min("msg_offset").alias("first"), F.max("msg_offset").alias("last"))
+    hourly = commits.withColumn("hour_start", period_start("committed_at", HOUR))
+    so_far = Window.partitionBy(*_READER).orderBy("hour_start")
+    position = F.greatest("next_offset", "first_offset")
+    return (
+        arrivals.join(commits.select(*_READER).distinct(), "msg_partition")
+        .join(latest_commits(hourly, "hour_start"), [*_READER, "hour_start"], "full")
+        .select(
+            *_READER,
+            "hour_start",
+            F.min("first").over(so_far).alias("first_offset"),
+            (F.max("last").over(so_far) + 1).alias("end_offset"),
+            F.last("next_offset", ignorenulls=True).over(so_far).alias("next_offset"),
+        )
+        .where(F.col("end_offset").isNotNull())
+        .withColumn("offsets_behind", F.greatest(F.col("end_offset") - position, F.lit(0)))
+        .drop("first_offset")
+    )

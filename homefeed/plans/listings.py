@@ -61,6 +61,11 @@ def property_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return identity.property_groups(_events(spark, data_dir))
 
 
+def relisted_homes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Homes listed under several numbers, with the age and price change that relisting hides."""
+    return identity.relisting_histories(_events(spark, data_dir))
+
+
 def fuzzy_address_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     """Listings of one home however its address is spelt, by street, unit, position and size."""
     return identity.match_addresses(_events(spark, data_dir))

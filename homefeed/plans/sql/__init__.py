@@ -13,11 +13,13 @@ from homefeed.schema import FIELDS, Field
 _SHARED_VIEWS = (
     "stored_events",
     "current_listings",
+    "property_groups",
     "stored_documents",
     "completed_drafts",
     "message_texts",
     "decoded_messages",
     "decoded_lines",
+    "guessed_times",
 )
 _DECODED_FROM = {
     "decoded_messages": "SELECT * FROM message_texts",

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from homefeed.functions.times import HOUR, MINUTE
 from homefeed.operators.documents import flatten_documents
+from homefeed.operators.drift import MAX_LEAD
 from homefeed.operators.messages import decode_listings
 from homefeed.operators.rollups import (
     MEASURE_INPUTS,
@@ -74,6 +75,14 @@ def stream_rollup_append(
     return _append(flatten_window(rollup), output_folder(spark, out_dir))
 
 
+def stream_rollup_guarded(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """The closed minutes, safe from timestamps in the wrong unit and from clocks that run ahead."""
+    rollup = rollups.message_rollup(_messages(spark, data_dir), time_unit="auto", max_lead=MAX_LEAD)
+    return _append(flatten_window(rollup), output_folder(spark, out_dir))
+
+
 def stream_rollup_complete(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:

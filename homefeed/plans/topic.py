@@ -87,3 +87,9 @@ def consumer_group_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many messages and bytes each consumer group has yet to read, per partition."""
     commits = read_table(spark, data_dir, "offset_commits")
     return offsets.consumer_lag(_topic(spark, data_dir), commits)
+
+
+def consumer_lag_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each group's lag hour by hour, to see when it stalled, rewound or caught up."""
+    commits = read_table(spark, data_dir, "offset_commits")
+    return offsets.hourly_lag(_topic(spark, data_dir), commits)

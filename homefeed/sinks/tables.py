@@ -96,16 +96,20 @@ class UpsertTable:
     ) -> None:
         """Store `combine(stored rows of the touched partitions, changes)` in their place."""
         staged = f"{self._path}/_staged/{batch or uuid.uuid4().hex}"
+        is_staged = storage.is_finished(self._spark, staged)
+        if not is_staged and not storage.partition_values(self._spark, self._path, self._partition):
+            # An empty table has nothing to lose.
+            self._replace(combine(empty_table(self._spark, self._schema), changes))
+            return
         with cached(changes):
             touched = [row[0] for row in changes.select(self._partition).distinct().collect()]
             if not touched:
                 return
-            if not storage.is_finished(self._spark, staged):
+            if not is_staged:
                 stored = self.read().where(F.col(self._partition).isin(touched))
                 merged = combine(stored, changes).select(*self._schema.names)
                 merged.write.mode("overwrite").parquet(self._staging.claim(staged))
-        rows = in_few_files(read_back(self._spark, staged, self._schema), self._partition)
-        partition_writer(rows, [self._partition]).parquet(self._path)
+        self._replace(read_back(self._spark, staged, self._schema))
         self._staging.release(staged)
 
     def upsert(self, changes: DataFrame, keys: Sequence[str], batch: str | None = None) -> None:
@@ -115,3 +119,7 @@ class UpsertTable:
             return join_null_safe(stored, new.select(*keys), keys, "left_anti").unionByName(new)
 
         self.merge(changes, replace, batch)
+
+    def _replace(self, rows: DataFrame) -> None:
+        gathered = in_few_files(rows.select(*self._schema.names), self._partition)
+        partition_writer(gathered, [self._partition]).parquet(self._path)

@@ -14,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from homefeed.functions.times import MINUTE, interval
 from homefeed.operators.archive import decode_distinct
 from homefeed.operators.documents import rollup_documents
+from homefeed.operators.drift import set_back_fast_clocks
 from homefeed.operators.messages import decode_listings
 from homefeed.operators.rollups import (
     MEASURE_INPUTS,
@@ -44,9 +45,16 @@ def message_rollup(
     size: timedelta = MINUTE,
     lateness: timedelta = LATENESS,
     time_unit: str = "millis",
+    max_lead: timedelta | None = None,
 ) -> DataFrame:
-    """The measures per window and city, from raw messages."""
+    """The measures per window and city, from raw messages.
+
+    One clock far in the future would close every window before it, for good. With `max_lead`, a
+    message that is further ahead of its arrival counts at its arrival instead.
+    """
     events = decode_listings(messages, ROLLUP_INPUTS, time_unit=time_unit)
+    if max_lead is not None:
+        events = set_back_fast_clocks(events, max_lead)
     return window_rollup(watermarked(events, lateness), size)
 
 

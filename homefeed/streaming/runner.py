@@ -16,7 +16,10 @@ from homefeed.functions.times import interval
 BatchHandler = Callable[[DataFrame, str], None]
 
 _STREAMING_PACKAGE = "org.apache.spark.sql.execution.streaming"
+_QUERY_ID = "sql.streaming.queryId"
 _POLL_SECONDS = 0.05
+# A cluster may have only a few of its executors when a query starts.
+_LEAST_CLUSTER_STORES = 200
 _SETTINGS_LOCK = threading.Lock()
 
 
@@ -48,8 +51,10 @@ class StreamRunner:
         """
 
         def labelled(batch_rows: DataFrame, number: int) -> None:
-            context = batch_rows.sparkSession.sparkContext
-            handle(batch_rows, f"{context.getLocalProperty('sql.streaming.queryId')}-{number}")
+            query_id = batch_rows.sparkSession.sparkContext.getLocalProperty(_QUERY_ID)
+            if query_id is None:
+                raise RuntimeError("cannot tell batches apart; PYSPARK_PIN_THREAD must stay on")
+            handle(batch_rows, f"{query_id}-{number}")
 
         return self.start(name, rows, lambda writer: writer.foreachBatch(labelled), mode)
 
@@ -75,6 +80,8 @@ class StreamRunner:
 
 
 def _stream_settings(spark: SparkSession, checkpoint: str) -> dict[str, str]:
+    context = spark.sparkContext
+    least_stores = 1 if context.master.startswith("local") else _LEAST_CLUSTER_STORES
     settings = {
         # State lives on disk and not on the heap, and a batch uploads only what it changed.
         "spark.sql.streaming.stateStore.providerClass": (
@@ -85,8 +92,8 @@ def _stream_settings(spark: SparkSession, checkpoint: str) -> dict[str, str]:
         "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
         # Sessions are merged ahead of the shuffle, so that a busy key does not flood one task.
         "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
-        # The first batch fixes the number of state stores for good: one per core, not 200.
-        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
+        # The first batch fixes the number of state stores for good: one per core.
+        "spark.sql.shuffle.partitions": str(max(context.defaultParallelism, least_stores)),
     }
     if storage.is_local(spark, checkpoint):
         # On a local disk the default manager starts several processes for every rename.
@@ -110,11 +117,14 @@ def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
                 spark.conf.unset(key)
 
 
-def await_all(*queries: StreamingQuery) -> None:
-    """Wait until all queries have ended. If one fails, stop the others and raise its error."""
+def await_all(*queries: StreamingQuery, stop: threading.Event | None = None) -> None:
+    """Wait until all queries have ended, or end them once `stop` is set.
+
+    If one fails, the others are stopped and its error is raised.
+    """
     running = list(queries)
     try:
-        while running:
+        while running and not (stop and stop.is_set()):
             running = [query for query in running if not query.awaitTermination(_POLL_SECONDS)]
     finally:
         for query in running:

@@ -28,6 +28,11 @@ def test_run_stores_a_result(spark, run, awkward_tables, folder):
     assert spark.read.parquet(f"{folder}/links").count() == 300
 
 
+def test_an_output_folder_is_refused_where_it_would_stay_empty(run, awkward_tables, folder):
+    with pytest.raises(SystemExit, match="--result"):
+        run(f"run listing_url --data {awkward_tables} --out {folder}")
+
+
 def test_separate_jobs_share_a_topic(spark, run, awkward_tables, folder):
     job = f"--topic {folder}/topic --checkpoints {folder}/checkpoints"
     run(f"publish {job} --cities {awkward_tables}/cities.parquet --count 200")

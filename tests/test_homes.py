@@ -6,7 +6,8 @@ import random
 from homefeed.functions.geo import EARTH_RADIUS_METRES
 from homefeed.operators.comparables import nearest_homes
 from homefeed.operators.identity import match_addresses
-from tests.compare import assert_rows
+from homefeed.plans.listings import fuzzy_address_matching
+from tests.compare import assert_rows, connect
 from tests.tables import frame
 
 HOME = {
@@ -34,6 +35,10 @@ OTHER_HOMES = (
     {"street_address": None},
     {"living_area": None},
 )
+DIFFERENTLY_SPELT_WITH_ONE_PHOTO = """
+    SELECT DISTINCT a.zpid, b.zpid FROM listing_events a JOIN listing_events b USING (img_src)
+    WHERE a.zpid < b.zpid AND a.street_address <> b.street_address AND img_src <> ''
+"""
 
 
 def test_spellings_of_one_home_match_and_its_neighbours_do_not(spark):
@@ -46,6 +51,15 @@ def test_spellings_of_one_home_match_and_its_neighbours_do_not(spark):
     )
 
 
+def test_listings_that_share_a_photo_are_matched_without_looking_at_it(spark, large_tables):
+    matches = fuzzy_address_matching(spark, large_tables).collect()
+    property_of = {match.zpid: match.property_id for match in matches}
+    with connect(large_tables) as database:
+        pairs = database.sql(DIFFERENTLY_SPELT_WITH_ONE_PHOTO).fetchall()
+    found = [property_of.get(one, one) == property_of.get(other, other) for one, other in pairs]
+    assert sum(found) >= 0.95 * len(found) > 0
+
+
 def metres_between(here: dict, there: dict) -> float:
     north, east, other_north, other_east = (
         math.radians(home[axis]) for home in (here, there) for axis in ("latitude", "longitude")

@@ -86,6 +86,14 @@ def test_native_time_takes_seconds_and_iso_text(spark):
         decode_listings(topic, time_unit="hours")
 
 
+def test_automatic_time_takes_every_unit(spark):
+    seconds = NEW_YEAR_MS // 1000
+    stamps = [seconds, seconds * 10**3, seconds * 10**6, "2024-01-01T00:00:00Z", -1, "soon"]
+    topic = topic_of(spark, [json.dumps({"timestamp": stamp}).encode() for stamp in stamps])
+    decoded = decode_listings(topic, ["event_time"], time_unit="auto")
+    assert_rows(decoded.select("event_time"), [(naive(0),)] * 4 + [(None,)] * 2)
+
+
 def test_dotted_keys_are_flat_and_keys_can_be_renamed(spark):
     flat = payload(0, daysListed=4, **{"listingSubType.is_FSBA": True})
     nested = payload(0, daysOnSite=4, listingSubType={"is_FSBA": True})

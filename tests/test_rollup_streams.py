@@ -1,5 +1,7 @@
 """Watermarks, restarts and failures of the rollup job."""
 
+import threading
+
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
@@ -13,7 +15,7 @@ from homefeed.sinks.tables import read_back
 from homefeed.streaming import rollups
 from homefeed.streaming.runner import StreamRunner, await_all
 from tests.compare import assert_rows
-from tests.tables import Feed, messages_of, naive, payload
+from tests.tables import Feed, at, messages_of, naive, payload
 
 
 @pytest.fixture
@@ -52,6 +54,18 @@ def test_late_rows_miss_the_index_but_reach_the_console(spark, folder, feed, run
     assert_areas(console.read(), {0: 43, 60: 68, 120: 16, 180: 128})
 
 
+@pytest.mark.parametrize(("max_lead", "areas"), [(None, {0: 1}), (MINUTE, {0: 7})])
+def test_a_fast_clock_closes_all_windows_unless_it_is_set_back(
+    spark, folder, feed, runner, max_lead, areas
+):
+    rollup = flatten_window(rollups.message_rollup(feed.stream(), max_lead=max_lead))
+    for second, area, arrival in [(10, 1, 10), (10**8, 2, 20), (30, 4, 30), (200, 8, 200)]:
+        (message,) = messages_of([payload(second, livingArea=area)])
+        feed.add([{**message, "arrived_at": at(arrival)}])
+        await_all(runner.append("windows", rollup, f"{folder}/windows"))
+    assert_areas(read_back(spark, f"{folder}/windows", rollup.schema), areas)
+
+
 def test_a_batch_that_fails_after_its_write_leaves_no_doubles(spark, folder, feed, runner):
     index = FolderIndex(spark, f"{folder}/index")
 
@@ -81,6 +95,14 @@ def test_a_failing_output_stops_the_other(folder, feed):
     assert not healthy.isActive
 
 
+def test_endless_queries_end_on_request(folder, feed):
+    endless = StreamRunner(f"{folder}/checkpoints", every=MINUTE)
+    query, stop = endless.append("copy", feed.stream(), f"{folder}/copy"), threading.Event()
+    threading.Timer(1, stop.set).start()
+    await_all(query, stop=stop)
+    assert not query.isActive
+
+
 def test_a_retry_in_a_later_run_counts_once(spark, folder, feed, runner):
     rollup = flatten_window(rollups.deduplicated_rollup(feed.stream()))
     for events in ([(10, 1), (10, 1), (20, 2)], [(10, 1), (10, 4), (200, 8)]):
