@@ -27,6 +27,7 @@ from homefeed.sinks.console import ConsoleView
 from homefeed.sinks.index import open_index
 from homefeed.sinks.tables import write_table
 from homefeed.sources import synthetic
+from homefeed.sources.archive_files import read_archive_files
 from homefeed.sources.tables import stream_parquet
 from homefeed.sources.topics import open_topic
 from homefeed.streaming import flow, rollups
@@ -72,6 +73,15 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> list[StreamingQuer
     return []
 
 
+def _store(spark: SparkSession, options: argparse.Namespace) -> list[StreamingQuery]:
+    if options.topic:
+        table, rows = "topic_messages", open_topic(options.topic).read(spark)
+    else:
+        table, rows = "archive_lines", read_archive_files(spark, options.old_archive)
+    write_table(rows, f"{options.data}/{table}.parquet")
+    return []
+
+
 def _publish(spark: SparkSession, options: argparse.Namespace) -> list[StreamingQuery]:
     messages, topic = _outgoing(spark, options), open_topic(options.topic)
     if messages.isStreaming:
@@ -186,6 +196,11 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--data", required=True, help="folder of the input tables")
     run.add_argument("--out", help="folder for the tables that the plan stores")
     run.add_argument("--result", help="write the result to this new Parquet table")
+    store = command("store", _store, "store a topic or an old archive as an input of the plans")
+    store.add_argument("--data", required=True, help="folder of the input tables")
+    stored = store.add_mutually_exclusive_group(required=True)
+    stored.add_argument("--topic")
+    stored.add_argument("--old-archive", help="folder of JSON-lines files in year/month/day")
 
     command("publish", _publish, "send listings to the topic", stream, sending)
     command("print", _print, "print the topic's messages", stream, shown)

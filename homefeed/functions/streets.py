@@ -25,7 +25,7 @@ _SHORT_FORMS = {
     "west": "w",
 }
 _UNIT_WORD = r"(?:#|\b(?:apartment|apt|suite|ste|unit)\b)"
-_UNIT_AT_END = rf"{_UNIT_WORD}[\s.#]*([\p{{L}}\d-]+)\s*\z"
+_UNIT_AT_END = rf"{_UNIT_WORD}[\s.#]{{0,4}}([\p{{L}}\d-]{{1,12}})\s*+\z"
 _HOUSE_NUMBER = r"\A\s*(\d+[a-z]?)\b"
 _NOT_A_WORD = r"[^\p{L}\p{M}\d]+"
 

@@ -102,17 +102,26 @@ def match_addresses(events: DataFrame) -> DataFrame:
     Each of these is an equal key, so no pairs are compared and a crowded address costs no more
     than its rows. Matches chain into properties.
     """
-    descriptions = materialize(_descriptions(events), "descriptions")
+    street = F.col("street")
+    descriptions = materialize(_descriptions(events), "descriptions").where(street != "")
     blocks = descriptions.select(
-        F.col("zpid").alias("node"), "street", F.explode(_blocks()).alias("block")
+        F.col("zpid").alias("node"), street, F.explode(_blocks()).alias("block")
     )
-    # Nearly all blocks hold one listing, and only the others are worth their spelling variants.
-    # Stored, they reach the join as a plain table, so Spark can split a crowded block there.
-    listing = F.xxhash64("node")
-    shared = blocks.groupBy("block").agg((F.min(listing) != F.max(listing)).alias("is_shared"))
+
+    def varies(column: str) -> Column:
+        return F.min(F.xxhash64(column)) != F.max(F.xxhash64(column))
+
+    # Nearly all blocks hold one listing, and most others one spelling, which needs no variants.
+    # Stored, the shared blocks reach the join as a plain table, so Spark can split a crowded one.
+    shared = (
+        blocks.groupBy("block")
+        .agg(varies("node").alias("is_shared"), varies("street").alias("has_spellings"))
+        .where("is_shared")
+    )
+    variants = F.when(F.col("has_spellings"), one_typo_variants(street)).otherwise(F.array(street))
     members = (
-        blocks.join(materialize(shared.where("is_shared"), "blocks"), "block", "left_semi")
-        .withColumn("variant", F.explode(one_typo_variants(F.col("street"))))
+        blocks.join(materialize(shared, "blocks"), "block")
+        .withColumn("variant", F.explode(variants))
         .select("node", F.struct("block", "variant").alias("key"))
     )
     spellings = descriptions.groupBy("zpid").agg(F.min("street_address").alias("street_address"))
@@ -135,7 +144,6 @@ def _descriptions(events: DataFrame) -> DataFrame:
                 "mark": unit_in_street(line),
             }
         )
-        .where(F.col("street") != "")
     )
 
 

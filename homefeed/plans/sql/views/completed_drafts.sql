@@ -1,5 +1,5 @@
 SELECT * REPLACE (make_timestamp(epoch_us(created_at)) AS created_at),
-       floor(epoch_us(created_at) / 1000)::BIGINT AS timestamp_ms,
+       epoch_ms(date_trunc('millisecond', make_timestamp(epoch_us(created_at)))) AS timestamp_ms,
        street_address || ', ' || city || ', CA ' || zipcode AS address,
        'https://listings.example/homes/' || replace(street_address, ' ', '-')
          || '-' || city || '-CA-' || zipcode || '/' AS detail_url,

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from homefeed import storage
 from homefeed.functions.times import utc_day
 from homefeed.operators.archive import decode_lines
 from homefeed.schema import LISTING_COLUMNS, LISTING_SCHEMA, TABLE_SCHEMAS
 from homefeed.sinks.tables import in_few_files, partition_writer, read_back
+from homefeed.sinks.versions import GrowingTable
 
 _TABLE_SCHEMA = f"file_path string, line_no bigint, load_no int, event_date date, {LISTING_SCHEMA}"
 _QUARANTINE_SCHEMA = f"{TABLE_SCHEMAS['archive_lines']}, load_no int"
@@ -24,16 +24,13 @@ class ListingTable:
         self._spark = spark
         self._listings = f"{path}/listings"
         self._quarantine = f"{path}/quarantine"
-        self._loaded = f"{path}/loaded"
+        self._loaded = GrowingTable(spark, f"{path}/loaded", "file_path string, load_no int")
 
     def load(self, lines: DataFrame) -> int:
         """Take in the lines of the files that no earlier load has seen. Returns its number."""
-        done = self._finished_loads()
-        load_no = max(done, default=0) + 1
-        new = lines.withColumn("load_no", F.lit(load_no))
-        if done:
-            seen = self.loaded_files().where(F.col("load_no").isin(done))
-            new = new.join(seen.select("file_path"), "file_path", "left_anti")
+        load_no = self._loaded.version() + 1
+        unseen = lines.join(self.loaded_files(), "file_path", "left_anti")
+        new = unseen.withColumn("load_no", F.lit(load_no))
 
         listings = (
             decode_lines(new, LISTING_COLUMNS)
@@ -45,8 +42,7 @@ class ListingTable:
         partition_writer(by_date, ["event_date", "load_no"]).parquet(self._listings)
         undated = decode_lines(new, ["event_time"]).where(F.col("event_time").isNull())
         partition_writer(undated.select(*new.columns), ["load_no"]).parquet(self._quarantine)
-        files = new.select("file_path").distinct()
-        files.write.mode("overwrite").parquet(f"{self._loaded}/load_no={load_no}")
+        self._loaded.add(new.select("file_path", "load_no").distinct(), f"load-{load_no}")
         return load_no
 
     def listings(self) -> DataFrame:
@@ -56,11 +52,4 @@ class ListingTable:
         return read_back(self._spark, self._quarantine, _QUARANTINE_SCHEMA)
 
     def loaded_files(self) -> DataFrame:
-        return read_back(self._spark, self._loaded, "file_path string, load_no int")
-
-    def _finished_loads(self) -> list[int]:
-        return [
-            int(number)
-            for number in storage.partition_values(self._spark, self._loaded, "load_no")
-            if storage.is_finished(self._spark, f"{self._loaded}/load_no={number}")
-        ]
+        return self._loaded.read()

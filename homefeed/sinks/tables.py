@@ -83,7 +83,8 @@ class UpsertTable:
         self._path = path
         self._schema = _struct(schema)
         self._partition = partition
-        self._staging = storage.OwnFolders(spark)
+        self._staging = f"{path}/_staged"
+        self._own = storage.OwnFolders(spark)
 
     def read(self) -> DataFrame:
         return read_back(self._spark, self._path, self._schema)
@@ -95,22 +96,24 @@ class UpsertTable:
         batch: str | None = None,
     ) -> None:
         """Store `combine(stored rows of the touched partitions, changes)` in their place."""
-        staged = f"{self._path}/_staged/{batch or uuid.uuid4().hex}"
-        is_staged = storage.is_finished(self._spark, staged)
-        if not is_staged and not storage.partition_values(self._spark, self._path, self._partition):
+        staged = self._staged_copy(batch) if batch else None
+        if not staged and not storage.partition_values(self._spark, self._path, self._partition):
             # An empty table has nothing to lose.
             self._replace(combine(empty_table(self._spark, self._schema), changes))
             return
+        # As text, since dates from before 1582 do not survive the trip through Python.
+        partition = F.col(self._partition).cast("string")
         with cached(changes):
-            touched = [row[0] for row in changes.select(self._partition).distinct().collect()]
+            # A replay reads its changes too, since a stream stores its state only as they are read.
+            touched = [row[0] for row in changes.select(partition).distinct().collect()]
             if not touched:
                 return
-            if not is_staged:
-                stored = self.read().where(F.col(self._partition).isin(touched))
-                merged = combine(stored, changes).select(*self._schema.names)
-                merged.write.mode("overwrite").parquet(self._staging.claim(staged))
+            if not staged:
+                staged = self._own.claim(f"{self._staging}/attempt={uuid.uuid4().hex}_{batch}")
+                stored = self.read().where(partition.isin(touched))
+                combine(stored, changes).select(*self._schema.names).write.parquet(staged)
         self._replace(read_back(self._spark, staged, self._schema))
-        self._staging.release(staged)
+        self._own.release(staged)
 
     def upsert(self, changes: DataFrame, keys: Sequence[str], batch: str | None = None) -> None:
         """Replace the stored rows that share their `keys` with a change, and add the others."""
@@ -120,6 +123,14 @@ class UpsertTable:
 
         self.merge(changes, replace, batch)
 
+    def _staged_copy(self, batch: str) -> str | None:
+        """The merged partitions that an earlier attempt at this batch staged in full."""
+        for attempt in storage.partition_values(self._spark, self._staging, "attempt"):
+            folder = f"{self._staging}/attempt={attempt}"
+            if attempt.endswith(f"_{batch}") and storage.is_finished(self._spark, folder):
+                return folder
+        return None
+
     def _replace(self, rows: DataFrame) -> None:
         gathered = in_few_files(rows.select(*self._schema.names), self._partition)
         partition_writer(gathered, [self._partition]).parquet(self._path)

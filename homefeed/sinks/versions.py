@@ -29,6 +29,10 @@ class _VersionedTable(ABC):
     def read(self) -> DataFrame:
         return self._read(self._in_use().values())
 
+    def version(self) -> int:
+        """How many batches the table has taken."""
+        return max(self._in_use(), default=0)
+
     def holds(self, batch: str) -> bool:
         """Whether the newest version came from this batch, which is then being replayed."""
         folders = self._in_use()
@@ -87,14 +91,14 @@ class GrowingTable(_VersionedTable):
         spark: SparkSession,
         path: str,
         schema: StructType | str,
-        merge: Callable[[DataFrame], DataFrame],
+        merge: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     ):
         super().__init__(spark, path, schema)
         self._merge = merge
 
     def matching(self, others: DataFrame, key: str) -> DataFrame:
         """The stored rows whose `key` occurs in `others`. A small batch shuffles none of them."""
-        if not self._in_use():
+        if not self.version():
             return self.read()
         keys = others.select(key)
         wanted = F.broadcast(keys.distinct()) if is_small(keys) else keys.distinct()

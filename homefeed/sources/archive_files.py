@@ -5,13 +5,13 @@ from pyspark.sql import functions as F
 
 
 def read_archive_files(spark: SparkSession, root: str) -> DataFrame:
-    """`file_path`, `line_no` and `line` for the files under `<root>/raw/<year>/<month>/<day>/`.
+    """`file_path`, `line_no` and `line` for the files under `<root>/<year>/<month>/<day>/`.
 
-    Paths start at '/raw/' and lines count from 1. Those files are tiny, so each is read whole,
-    which numbers its lines without a shuffle.
+    Paths have '/raw' in place of `root`, and lines count from 1. Those files are tiny, so each is
+    read whole, which numbers its lines without a shuffle.
     """
-    files = spark.read.text(f"{root}/raw", wholetext=True, recursiveFileLookup=True)
-    path = F.regexp_extract("_metadata.file_path", r"\A.*(/raw/.*)\z", 1)
+    files = spark.read.text(f"{root}/*/*/*", wholetext=True)
+    path = F.concat(F.lit("/raw/"), F.substring_index("_metadata.file_path", "/", -4))
     lines = F.split(F.regexp_replace("value", r"\r?\n\z", ""), r"\r?\n")
     return files.select(path.alias("file_path"), F.posexplode(lines)).select(
         "file_path", (F.col("pos") + 1).cast("bigint").alias("line_no"), F.col("col").alias("line")

@@ -66,6 +66,11 @@ def write_tables(folder: str, **tables: list[dict]) -> str:
     return folder
 
 
+def stored_events(data_dir: str, *columns: str) -> list[dict]:
+    path = f"{data_dir}/listing_events.parquet"
+    return pq.read_table(path, columns=list(columns) or None).to_pylist()
+
+
 class Feed:
     """A folder that is read as a stream of one table's rows."""
 

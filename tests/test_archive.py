@@ -7,6 +7,7 @@ import pytest
 from homefeed.plans import archive as plans
 from homefeed.sinks.archive import CommitLog, RawArchive, read_dated_lines
 from homefeed.sinks.listing_table import ListingTable
+from homefeed.sinks.versions import GrowingTable
 from homefeed.sources.archive_files import read_archive_files
 from homefeed.streaming import flow
 from homefeed.streaming.runner import StreamRunner, await_all
@@ -77,6 +78,19 @@ def test_each_file_is_loaded_once(spark, folder):
     assert_rows(table.quarantine().select("line", "load_no"), [("{}", 1)])
 
 
+def test_a_load_that_died_is_replaced_by_the_next(spark, folder, monkeypatch):
+    def die(table, rows, batch):
+        raise ConnectionError
+
+    lines = frame(spark, "archive_lines", lines_of("/raw/2024/1/1/a", payload(0).decode(), "{}"))
+    table = ListingTable(spark, folder)
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(GrowingTable, "add", die)
+        table.load(lines)
+    assert table.load(lines) == 1
+    assert (table.listings().count(), table.quarantine().count()) == (1, 1)
+
+
 def test_messages_that_the_archive_lacks_are_stored_for_repair(spark, folder):
     kept, missed = payload(0, zpid=1), payload(0, zpid=2)
     data_dir = write_tables(
@@ -90,7 +104,7 @@ def test_messages_that_the_archive_lacks_are_stored_for_repair(spark, folder):
 
 
 def test_files_of_the_former_archiver_become_numbered_lines(spark, folder):
-    day = Path(folder, "raw/2023/12/1")
+    day = Path(folder, "2023/12/1")
     day.mkdir(parents=True)
     (day / "a.json").write_bytes(b'{}\r\n\n{"cut\n')
     expected = lines_of("/raw/2023/12/1/a.json", "{}", "", '{"cut')

@@ -6,6 +6,7 @@ from homefeed import cli
 from homefeed.plans import catalog
 from homefeed.sinks.archive import RawArchive
 from homefeed.sinks.index import FolderIndex
+from homefeed.sources.tables import read_table
 
 
 @pytest.fixture
@@ -41,6 +42,8 @@ def test_separate_jobs_share_a_topic(spark, run, awkward_tables, folder):
     assert "average_price" in run(f"rollup {job} --index {folder}/index")
     assert RawArchive(spark, f"{folder}/archive").lines().count() == 200
     assert not FolderIndex(spark, f"{folder}/index").read().isEmpty()
+    run(f"store --topic {folder}/topic --data {folder}/tables")
+    assert read_table(spark, f"{folder}/tables", "topic_messages").count() == 200
 
 
 def test_a_second_flow_publishes_nothing_again(spark, run, awkward_tables, folder):

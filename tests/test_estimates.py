@@ -1,32 +1,15 @@
 """Sketches against exact counts."""
 
+import math
+from collections import Counter, defaultdict
+from datetime import timedelta
+
 import pytest
 from pyspark.sql import functions as F
 
 from homefeed.operators import sketches
-from homefeed.plans import listings, sql, stream_rollups
-from tests.compare import connect
-from tests.tables import at
-
-DISTINCT_LISTINGS = """
-    WITH dated AS (
-      SELECT zpid, city, make_timestamp(epoch_us(event_time))::DATE AS day
-      FROM listing_events WHERE zpid IS NOT NULL AND event_time IS NOT NULL)
-    SELECT 'day', day, city, count(DISTINCT zpid) FROM dated GROUP BY ALL
-    UNION ALL
-    SELECT 'week', date_trunc('week', day)::DATE, city, count(DISTINCT zpid) FROM dated GROUP BY ALL
-    UNION ALL
-    SELECT 'all', NULL, NULL, count(DISTINCT zpid) FROM dated
-"""
-DAILY_PRICES = f"""
-    SELECT event_time::DATE, city, list(price) FROM ({sql.statement("flatten_listings")})
-    WHERE event_time IS NOT NULL AND isfinite(price) AND price > 0 GROUP BY ALL
-"""
-
-
-def exact(data_dir: str, statement: str) -> dict:
-    with connect(data_dir) as database:
-        return {row[:-1]: row[-1] for row in database.sql(statement).fetchall()}
+from homefeed.plans import listings, stream_rollups, topic
+from tests.tables import at, stored_events
 
 
 def assert_percentiles(row, prices: list[float]) -> None:
@@ -41,7 +24,14 @@ def assert_percentiles(row, prices: list[float]) -> None:
 @pytest.mark.parametrize("tables", ["large_tables", "awkward_tables"])
 def test_distinct_listings_are_within_five_percent(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
-    counts = exact(data_dir, DISTINCT_LISTINGS)
+    seen = defaultdict(set)
+    for event in stored_events(data_dir, "zpid", "event_time", "city"):
+        if event["zpid"] is not None and event["event_time"]:
+            day, city = event["event_time"].date(), event["city"]
+            monday = day - timedelta(days=day.weekday())
+            for group in (("day", day, city), ("week", monday, city), ("all", None, None)):
+                seen[group].add(event["zpid"])
+    counts = {group: len(numbers) for group, numbers in seen.items()}
     rows = listings.approx_distinct_listings(spark, data_dir).collect()
     assert {row[:-1]: row[-1] for row in rows} == pytest.approx(counts, rel=0.05, abs=2)
 
@@ -51,10 +41,10 @@ def test_frequent_senders_are_all_found_and_closely_counted(spark, request, tabl
     data_dir = request.getfixturevalue(tables)
     rows = listings.approx_frequent_senders(spark, data_dir).collect()
     for field in ("zpid", "broker_name"):
-        known = f"FROM listing_events WHERE {field} IS NOT NULL"
-        counts = exact(data_dir, f"SELECT {field}, count(*) {known} GROUP BY ALL")
-        total = sum(counts.values())
-        reported = {(row.field_value,): row for row in rows if row.field == field}
+        counts = Counter(event[field] for event in stored_events(data_dir, field))
+        del counts[None]
+        total = counts.total()
+        reported = {row.field_value: row for row in rows if row.field == field}
         assert {value for value, count in counts.items() if count >= total / 200} <= set(reported)
         for value, row in reported.items():
             assert row.total_rows == total
@@ -62,7 +52,10 @@ def test_frequent_senders_are_all_found_and_closely_counted(spark, request, tabl
 
 
 def test_streamed_percentiles_have_nearly_their_rank(spark, awkward_tables):
-    prices = exact(awkward_tables, DAILY_PRICES)
+    prices = defaultdict(list)
+    for sent in topic.flatten_listings(spark, awkward_tables).collect():
+        if sent.event_time and 0 < (sent.price or 0) < math.inf:
+            prices[sent.event_time.date(), sent.city].append(sent.price)
     rows = stream_rollups.stream_approx_price_percentiles(spark, awkward_tables).collect()
     assert len(rows) == len(prices)
     for row in rows:

@@ -2,13 +2,15 @@
 
 import math
 import random
+from collections import defaultdict
+from itertools import combinations
 
 from homefeed.functions.geo import EARTH_RADIUS_METRES
 from homefeed.operators.comparables import nearest_homes
 from homefeed.operators.identity import match_addresses
 from homefeed.plans.listings import fuzzy_address_matching
-from tests.compare import assert_rows, connect
-from tests.tables import frame
+from tests.compare import assert_rows
+from tests.tables import frame, stored_events
 
 HOME = {
     "street_address": "12 Juniper Street",
@@ -35,10 +37,6 @@ OTHER_HOMES = (
     {"street_address": None},
     {"living_area": None},
 )
-DIFFERENTLY_SPELT_WITH_ONE_PHOTO = """
-    SELECT DISTINCT a.zpid, b.zpid FROM listing_events a JOIN listing_events b USING (img_src)
-    WHERE a.zpid < b.zpid AND a.street_address <> b.street_address AND img_src <> ''
-"""
 
 
 def test_spellings_of_one_home_match_and_its_neighbours_do_not(spark):
@@ -54,8 +52,16 @@ def test_spellings_of_one_home_match_and_its_neighbours_do_not(spark):
 def test_listings_that_share_a_photo_are_matched_without_looking_at_it(spark, large_tables):
     matches = fuzzy_address_matching(spark, large_tables).collect()
     property_of = {match.zpid: match.property_id for match in matches}
-    with connect(large_tables) as database:
-        pairs = database.sql(DIFFERENTLY_SPELT_WITH_ONE_PHOTO).fetchall()
+    by_photo = defaultdict(set)
+    for event in stored_events(large_tables, "zpid", "street_address", "img_src"):
+        if all(event.values()):
+            by_photo[event["img_src"]].add((event["zpid"], event["street_address"]))
+    pairs = {
+        (one, other)
+        for listings in by_photo.values()
+        for (one, street), (other, other_street) in combinations(sorted(listings), 2)
+        if one != other and street != other_street
+    }
     found = [property_of.get(one, one) == property_of.get(other, other) for one, other in pairs]
     assert sum(found) >= 0.95 * len(found) > 0
 

@@ -79,7 +79,8 @@ def test_timestamps_are_milliseconds_from_1970_to_9999(spark):
 
 
 def test_native_time_takes_seconds_and_iso_text(spark):
-    topic = topic_of(spark, [b'{"timestamp": 1704067260}', b'{"timestamp": "2024-01-01T00:00:05Z"}'])
+    seconds, iso = b'{"timestamp": 1704067260}', b'{"timestamp": "2024-01-01T00:00:05Z"}'
+    topic = topic_of(spark, [seconds, iso])
     decoded = decode_listings(topic, ["event_time"], time_unit="native")
     assert_rows(decoded.select("event_time"), [(naive(60),), (naive(5),)])
     with pytest.raises(ValueError, match="time_unit"):

@@ -11,7 +11,7 @@ import pytest
 from homefeed.models.features import HOME_INPUTS, has_plausible_price, is_held_out
 from homefeed.models.price import PriceModel
 from homefeed.models.segments import SEGMENT_INPUTS, Segments, segmentable
-from homefeed.operators.listings import current_listings
+from homefeed.operators.listings import current_listings, dated_events
 from homefeed.plans import models
 from homefeed.schema import HOME_TYPES, PRICE_RANGE
 from homefeed.sources.tables import read_table
@@ -99,7 +99,7 @@ def test_segments_are_tight_ordered_and_repeatable(spark, large_tables, folder):
 def test_the_price_index_is_the_least_squares_solution(spark, awkward_tables):
     events = read_table(spark, awkward_tables, "listing_events").where(has_plausible_price())
     prices = defaultdict(dict)
-    for row in events.dropna(subset=["zpid", "event_time"]).sort("event_time", "event_id").collect():
+    for row in dated_events(events).sort("event_time", "event_id").collect():
         prices[row.zpid][row.event_time.date()] = row.price
     listings = Counter(day for by_day in prices.values() for day in by_day)
     days = sorted(listings)
@@ -107,10 +107,10 @@ def test_the_price_index_is_the_least_squares_solution(spark, awkward_tables):
     steps = [[(day == later) - (day == first) for day in days] for (first, _), (later, _) in pairs]
     growth = [math.log(later / first) for (_, first), (_, later) in pairs]
     levels = np.linalg.lstsq(steps, growth)[0]
-    base = levels[days.index(max(days, key=listings.get))]
+    index = 100 * np.exp(levels - levels[days.index(max(days, key=listings.get))])
     assert_rows(
         models.repeat_listing_price_index(spark, awkward_tables),
-        [(day, listings[day], 100 * math.exp(x - base)) for day, x in zip(days, levels, strict=True)],
+        [(day, listings[day], value) for day, value in zip(days, index, strict=True)],
     )
 
 

@@ -2,7 +2,6 @@
 
 from datetime import timedelta
 
-import pyarrow.parquet as pq
 import pytest
 
 from homefeed.plans import sql
@@ -11,7 +10,7 @@ from homefeed.streaming import monitors
 from homefeed.streaming.runner import StreamRunner, await_all
 from homefeed.streaming.upserts import LatestListings
 from tests.compare import assert_matches_sql, assert_rows
-from tests.tables import Feed, at, frame
+from tests.tables import Feed, at, frame, stored_events
 
 
 @pytest.fixture
@@ -26,7 +25,7 @@ def runner(folder):
 
 def in_time_order(data_dir: str, parts: int = 3) -> list[list[dict]]:
     """The stored events that have a time, cut between different instants."""
-    events = pq.read_table(f"{data_dir}/listing_events.parquet").to_pylist()
+    events = stored_events(data_dir)
     instants = sorted({event["event_time"] for event in events} - {None})
     part_of = {instant: place * parts // len(instants) for place, instant in enumerate(instants)}
     return [[e for e in events if part_of.get(e["event_time"]) == part] for part in range(parts)]

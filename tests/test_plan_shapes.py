@@ -46,7 +46,8 @@ def test_decoding_needs_no_shuffle_and_no_python(spark, small_tables, explained)
 
 
 def test_leaders_are_cut_down_ahead_of_the_shuffle(spark, small_tables, explained):
-    assert steps(explained(market.broker_market_share(spark, small_tables)), "WindowGroupLimit") == 2
+    plan = explained(market.broker_market_share(spark, small_tables))
+    assert steps(plan, "WindowGroupLimit") == 2
 
 
 def test_every_plan_says_what_it_does_and_needs_only_a_folder():

@@ -1,9 +1,11 @@
 """Stored tables under replays and crashes, and the folders that they live in."""
 
+import shutil
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from homefeed import storage
 from homefeed.sinks import tables
@@ -27,10 +29,17 @@ def test_an_upsert_rewrites_only_the_partitions_it_touches(spark, folder):
     assert set(Path(folder, "part=1").iterdir()) == untouched
 
 
+def test_an_upsert_finds_partitions_of_any_date(spark, folder):
+    days = spark.createDataFrame([("0002-01-07",), ("1582-10-11",)], "day string")
+    table = tables.UpsertTable(spark, folder, "key string, day date", "day")
+    for key in ("a", "b"):
+        table.upsert(days.select(F.lit(key).alias("key"), days.day.cast("date")), ["key", "day"])
+    assert table.read().count() == 4
+
+
 def test_a_replay_finishes_an_upsert_that_died_halfway(spark, folder, monkeypatch):
-    def die_after_emptying_the_partition(rows, partition_by):
-        for file in Path(folder, "part=1").iterdir():
-            file.unlink()
+    def die_after_dropping_the_partition(rows, partition_by):
+        shutil.rmtree(Path(folder, "part=1"))
         raise ConnectionError
 
     def upsert(rows, batch):
@@ -40,7 +49,7 @@ def test_a_replay_finishes_an_upsert_that_died_halfway(spark, folder, monkeypatc
 
     upsert([(1, "a", 1)], "first")
     with monkeypatch.context() as patch, pytest.raises(ConnectionError):
-        patch.setattr(tables, "partition_writer", die_after_emptying_the_partition)
+        patch.setattr(tables, "partition_writer", die_after_dropping_the_partition)
         upsert([(1, "b", 2)], "second")
     assert_rows(upsert([(1, "b", 2)], "second"), [(1, "a", 1), (1, "b", 2)])
 
