@@ -49,6 +49,42 @@ def unread_messages(messages: DataFrame, positions: DataFrame) -> DataFrame:
     )
 
 
+def progress_since(
+    positions: DataFrame, messages: DataFrame, commits: DataFrame, rejects: DataFrame
+) -> DataFrame:
+    """What an archiver has done in each partition since it resumed from `positions`.
+
+    `commits` tell how many `messages` each of them covers, and `rejects` which were not archived.
+    """
+    start = F.col("resumed_from")
+    starts = (
+        messages.select("msg_partition")
+        .distinct()
+        .join(positions.withColumnRenamed("next_offset", "resumed_from"), "msg_partition", "left")
+    )
+    # One row per commit or reject, each with the last offset that it covers.
+    records = commits.select(
+        "msg_partition", (F.col("next_offset") - 1).alias("msg_offset"), "messages"
+    ).unionByName(rejects.select("msg_partition", "msg_offset"), allowMissingColumns=True)
+    handled = (
+        records.join(starts, "msg_partition")
+        .where(start.isNull() | (F.col("msg_offset") >= start))
+        .groupBy("msg_partition")
+        .agg(
+            F.sum("messages").alias("handled"),
+            F.count_if(F.col("messages").isNull()).alias("rejected"),
+            (F.max("msg_offset") + 1).alias("reached"),
+        )
+    )
+    return starts.join(handled, "msg_partition", "left").select(
+        "msg_partition",
+        start,
+        F.zeroifnull(F.col("handled") - F.col("rejected")).alias("archived"),
+        F.zeroifnull("rejected").alias("rejected"),
+        F.coalesce("reached", start).alias("new_next_offset"),
+    )
+
+
 def consumer_lag(messages: DataFrame, commits: DataFrame) -> DataFrame:
     """What each consumer group has yet to read in each partition of the topic.
 

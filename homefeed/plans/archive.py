@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from homefeed.functions.times import MINUTE, date_parts, period_start, utc_day
 from homefeed.operators import archive
+from homefeed.operators.offsets import progress_since
 from homefeed.operators.rollups import listing_count, measures
 from homefeed.sinks.archive import CommitLog, RawArchive
 from homefeed.sinks.compaction import compact_archive
@@ -17,7 +18,11 @@ from homefeed.streaming.runner import StreamRunner, await_all
 
 
 def raw_archive_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Archive each well-formed message as a JSON line by arrival date, and return the archive."""
+    """Archive each well-formed message as a JSON line by arrival date, and return the archive.
+
+    One row per line, with the UTC `year`, `month` and `day` of its folder. Messages that are not
+    one JSON value become rejects in the same archive, and never stop the job.
+    """
     out = output_folder(spark, out_dir)
     raw = RawArchive(spark, f"{out}/archive")
     messages = stream_table(spark, data_dir, "topic_messages")
@@ -28,44 +33,19 @@ def raw_archive_job(spark: SparkSession, data_dir: str, out_dir: str | None = No
 def archive_resume_from_commits(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, group: str = "archiver"
 ) -> DataFrame:
-    """Take archiving over from a consumer group's last commits; account for each partition."""
+    """Take archiving over from a consumer group's last commits; account for each partition.
+
+    The group's latest commit counts, even if it rewinds, and a partition without one starts at its
+    first message. Returns where each partition resumed, how many messages were archived and
+    rejected, and the offset that was committed once their files were written.
+    """
     out = output_folder(spark, out_dir)
     raw, log = RawArchive(spark, f"{out}/archive"), CommitLog(spark, f"{out}/commits", group)
     positions = resume_points(log, read_table(spark, data_dir, "offset_commits"))
     messages = stream_table(spark, data_dir, "topic_messages")
     await_all(resume_archiver(messages, positions, raw, log, StreamRunner(f"{out}/checkpoints")))
-
-    start = F.col("resumed_from")
-    starts = (
-        read_table(spark, data_dir, "topic_messages")
-        .select("msg_partition")
-        .distinct()
-        .join(positions.withColumnRenamed("next_offset", "resumed_from"), "msg_partition", "left")
-    )
-    # One row per commit or reject, each with the last offset that it covers.
-    records = (
-        log.read()
-        .select("msg_partition", (F.col("next_offset") - 1).alias("msg_offset"), "messages")
-        .unionByName(raw.rejects().select("msg_partition", "msg_offset"), allowMissingColumns=True)
-    )
-    is_of_this_run = start.isNull() | (F.col("msg_offset") >= start)
-    handled = (
-        records.join(starts, "msg_partition")
-        .where(is_of_this_run)
-        .groupBy("msg_partition")
-        .agg(
-            F.sum("messages").alias("handled"),
-            F.count_if(F.col("messages").isNull()).alias("rejected"),
-            (F.max("msg_offset") + 1).alias("reached"),
-        )
-    )
-    return starts.join(handled, "msg_partition", "left").select(
-        "msg_partition",
-        start,
-        F.zeroifnull(F.col("handled") - F.col("rejected")).alias("archived"),
-        F.zeroifnull("rejected").alias("rejected"),
-        F.coalesce("reached", start).alias("new_next_offset"),
-    )
+    topic = read_table(spark, data_dir, "topic_messages")
+    return progress_since(positions, topic, log.read(), raw.rejects())
 
 
 def archive_partition_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,7 +58,10 @@ def archive_partition_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def archive_backfill_rollup(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Rebuild the minute rollup from the archive, identical lines once. Reruns replace dates."""
+    """Rebuild the minute rollup from the archive, identical lines once. Reruns replace dates.
+
+    For days that the topic no longer holds. Nothing is late here, and no minute is held back.
+    """
     events = archive.decode_distinct(read_table(spark, data_dir, "archive_lines"), "line")
     rollup = (
         events.where(F.col("event_time").isNotNull())
@@ -93,7 +76,11 @@ def archive_backfill_rollup(
 
 
 def archive_compaction(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Rewrite the archive as few files per day, without repeated and broken lines."""
+    """Rewrite the archive as few files per day, without repeated and broken lines.
+
+    Returns each day's files and lines before, and its broken, repeated and kept lines. Broken lines
+    are stored with their path and line number.
+    """
     out = output_folder(spark, out_dir)
     lines = read_table(spark, data_dir, "archive_lines")
     return compact_archive(lines, f"{out}/archive", f"{out}/broken")
@@ -105,7 +92,11 @@ def archive_to_listing_table(
     out_dir: str | None = None,
     first_folder: str = "/raw/2023/11/",
 ) -> DataFrame:
-    """Load the archive into a typed table: first one folder of it, then the files still new."""
+    """Load the archive into a typed table: first one folder of it, then the files still new.
+
+    Returns the main fields of each loaded line and the `load_no` that took it. Lines without an
+    event time go to a quarantine.
+    """
     lines = read_table(spark, data_dir, "archive_lines")
     table = ListingTable(spark, output_folder(spark, out_dir))
     table.load(lines.where(F.col("file_path").startswith(first_folder)))
@@ -129,7 +120,10 @@ def archive_to_listing_table(
 def archive_topic_reconcile(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Per day, the events that the archiver missed or wrote too often; stores the missed ones."""
+    """Per day, the events that the archiver missed or wrote too often; stores the missed ones.
+
+    An event is a pair of zpid and event time, since the archiver wrote the JSON text anew.
+    """
     messages = read_table(spark, data_dir, "topic_messages")
     lines = read_table(spark, data_dir, "archive_lines")
     counts = materialize(archive.event_counts(lines, messages), "event-counts")

@@ -35,7 +35,10 @@ def _counts(*stages: str) -> list[Column]:
 def listing_flow_end_to_end(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Take all drafts through topic, archive and index, and account for them per day and city."""
+    """Take all drafts through topic, archive and index, and account for them per day and city.
+
+    `published` always equals `archived`. The index lacks the last minutes, which are still open.
+    """
     out = output_folder(spark, out_dir)
     archive, index = RawArchive(spark, f"{out}/archive"), FolderIndex(spark, f"{out}/index")
     drafts = read_table(spark, data_dir, "listing_drafts")

@@ -17,7 +17,10 @@ from homefeed.streaming.runner import StreamRunner, await_all
 def index_documents_replay(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Index all closed minutes, then replay them from the start. Stable ids leave no doubles."""
+    """Index all closed minutes, then replay them from the start. Stable ids leave no doubles.
+
+    Returns the index: one document per closed minute and city.
+    """
     index = FolderIndex(spark, f"{output_folder(spark, out_dir)}/index")
     rollup = window_rollup(watermarked(stream_table(spark, data_dir, "listing_events")))
     for run in ("first-run", "replay"):
@@ -27,7 +30,10 @@ def index_documents_replay(
 
 
 def index_deduplicate(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Keep the newest document per window and city, and list the ids of the others to delete."""
+    """Keep the newest document per window and city, and list the ids of the others to delete.
+
+    Returns the kept documents, each with the `copies` it stands for and their different `versions`.
+    """
     out = output_folder(spark, out_dir)
     stored = read_table(spark, data_dir, "index_docs")
     kept = write_table(documents.deduplicate_documents(stored), f"{out}/index_docs.parquet")
@@ -39,7 +45,10 @@ def index_deduplicate(spark: SparkSession, data_dir: str, out_dir: str | None =
 def index_upsert_recomputed(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Move the old index to stable ids, then merge in the rollup as recomputed from the topic."""
+    """Move the old index to stable ids, then merge in the rollup as recomputed from the topic.
+
+    Returns the merged index. `action` tells whether a document was kept, updated or inserted.
+    """
     index = FolderIndex(spark, f"{output_folder(spark, out_dir)}/index")
     history = documents.newest_documents(read_table(spark, data_dir, "index_docs"))
     index.upsert(documents.as_documents(history, "history"))

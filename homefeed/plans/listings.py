@@ -18,7 +18,10 @@ def _events(spark: SparkSession, data_dir: str) -> DataFrame:
 def latest_listing_upsert(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Replay the events week by week into a table of each listing's newest state."""
+    """Replay the events week by week into a table of each listing's newest state.
+
+    All values come from the listing's newest event, so a late or replayed one changes nothing.
+    """
     out = output_folder(spark, out_dir)
     table = LatestListings(spark, f"{out}/latest")
     deliveries = Deliveries.weekly(_events(spark, data_dir))
@@ -32,32 +35,48 @@ def latest_listing_upsert(
 def listing_price_history(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Store each listing's prices as periods of validity, to look up what a home cost when."""
+    """Store each listing's prices as periods of validity, to look up what a home cost when.
+
+    One row per run of equal prices. `valid_to` is null for the price that still holds.
+    """
     history = listings.price_history(_events(spark, data_dir))
     return write_table(history, f"{output_folder(spark, out_dir)}/price_history")
 
 
 def active_inventory_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Homes on the market per day and city, each counted once however often it was sent."""
+    """Homes on the market per day and city, each counted once however often it was sent.
+
+    A listing stays on the market for seven days after an event, in the city and at the price last
+    seen.
+    """
     return listings.active_inventory(_events(spark, data_dir))
 
 
 def approx_distinct_listings(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Store a sketch of each city's listings per day; estimate days, weeks and all from those."""
+    """Store a sketch of each city's listings per day; estimate days, weeks and all from those.
+
+    One row per `level` ('day', 'week' or 'all'), period and city. The standard error is 0.8%.
+    """
     daily = sketches.daily_listing_sketches(_events(spark, data_dir))
     stored = write_table(daily, f"{output_folder(spark, out_dir)}/sketches")
     return sketches.distinct_listings(stored)
 
 
 def approx_frequent_senders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The listing numbers and brokers behind at least 0.5% of the events, in bounded memory."""
+    """The listing numbers and brokers behind at least 0.5% of the events, in bounded memory.
+
+    One row per field and value. `estimated_rows` is too high by at most 0.125% of `total_rows`.
+    """
     return sketches.frequent_values(_events(spark, data_dir), ["zpid", "broker_name"])
 
 
 def property_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One id for each physical home across its relistings, by shared addresses and photos."""
+    """One id for each physical home across its relistings, by shared addresses and photos.
+
+    One row per zpid. Links chain to any length, and a property's id is its least zpid.
+    """
     return identity.property_groups(_events(spark, data_dir))
 
 
@@ -67,5 +86,8 @@ def relisted_homes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fuzzy_address_matching(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Listings of one home however its address is spelt, by street, unit, position and size."""
+    """Listings of one home however its address is spelt, by street, unit, position and size.
+
+    One row per zpid that has a match, with its spelling and the id and size of its property.
+    """
     return identity.match_addresses(_events(spark, data_dir))

@@ -26,7 +26,10 @@ def city_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Listings whose price per square foot is far from their city's and type's, as typos are."""
+    """Listings whose price per square foot is far from their city's and type's, as typos are.
+
+    Far means over three interquartile ranges outside the quartiles, in a group of eight or more.
+    """
     return market.outlying_prices(_listings(spark, data_dir, *_SIZED_PRICES))
 
 
@@ -67,10 +70,17 @@ def geo_grid_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def high_price_zones(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Connected areas, across city borders, where most listings cost over three million."""
+    """Connected areas, across city borders, where most listings cost over three million.
+
+    One row per dear cell of a hundredth of a degree. Cells that touch by side or corner form a
+    zone.
+    """
     return maps.dear_zones(_listings(spark, data_dir, "latitude", "longitude", "price"))
 
 
 def nearest_comparables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each listing's five nearest homes of its type and bedroom count, as a basis for its price."""
+    """Each listing's five nearest homes of its type and bedroom count, as a basis for its price.
+
+    The search is exact and reaches 2 km, across city borders.
+    """
     return nearest_homes(_listings(spark, data_dir, *COMPARABLE_INPUTS))

@@ -36,7 +36,11 @@ def _report(scores: DataFrame, path: str) -> None:
 
 
 def price_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Learn asking prices from place and size, save the model and predict the held-out listings."""
+    """Learn asking prices from place and size, save the model and predict the held-out listings.
+
+    Listings whose zpid ends in 0 or 5 are held out. The stored `report` has their median log error
+    beside that of always predicting the median price.
+    """
     out = output_folder(spark, out_dir)
     homes = _priced_homes(spark, data_dir)
     training = homes.where(~is_held_out())
@@ -51,7 +55,10 @@ def price_model(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 def stream_bargain_scoring(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Score the topic with a price model from the stored listings; flag homes offered far below."""
+    """Score the topic with a price model from the stored listings; flag homes offered far below.
+
+    One row per plausibly priced message. A bargain costs under 70% of its predicted price.
+    """
     out = output_folder(spark, out_dir)
     PriceModel.fit(_priced_homes(spark, data_dir)).save(f"{out}/model")
     model = PriceModel.load(spark, f"{out}/model")
@@ -64,7 +71,11 @@ def stream_bargain_scoring(
 def home_type_imputation(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Predict the type of listings that lack a proper one, and of held-out ones as a check."""
+    """Predict the type of listings that lack a proper one, and of held-out ones as a check.
+
+    `known_type` is null where the type was lacking. The stored `report` has the held-out accuracy
+    beside that of always predicting the commonest type.
+    """
     out = output_folder(spark, out_dir)
     listings = current_listings(_events(spark, data_dir), "price", "unit", *HOME_INPUTS)
     homes = materialize(listings.withColumn("known_type", known_type()), "homes")
@@ -79,7 +90,11 @@ def home_type_imputation(
 
 
 def market_segments(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Split the listings into eight segments of like price and size; store scaling and centres."""
+    """Split the listings into eight segments of like price and size; store scaling and centres.
+
+    One row per listing with a plausible price and size. Segments are numbered by rising price, and
+    a rerun gives the same ones.
+    """
     listings = current_listings(_events(spark, data_dir), *SEGMENT_INPUTS)
     homes = materialize(segmentable(listings), "homes")
     segments = Segments.fit(homes)
@@ -88,11 +103,18 @@ def market_segments(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 
 def repeat_listing_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A daily price index from listings seen on several days, whatever the mix of homes."""
+    """A daily price index from listings seen on several days, whatever the mix of homes.
+
+    The index is 100 on the busiest day, and null on days that no repeat sighting ties to it.
+    """
     return repeat_listing_index(_events(spark, data_dir))
 
 
 def city_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Forecast each city's events for the last week, beside what came, to size the cluster."""
+    """Forecast each city's events for the last week, beside what came, to size the cluster.
+
+    Seven rows per listed city. The forecast never sees that week, and `last_week_events` is the
+    naive forecast that it has to beat.
+    """
     volumes = daily_volumes(_events(spark, data_dir))
     return forecast_last_week(volumes, read_table(spark, data_dir, "cities"))

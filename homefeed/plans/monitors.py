@@ -24,7 +24,10 @@ def _runner(out: str) -> StreamRunner:
 def stream_broker_sessions(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Each broker's finished upload sessions, which show bulk uploads and stuck feeds."""
+    """Each broker's finished upload sessions, which show bulk uploads and stuck feeds.
+
+    A pause of over ten minutes ends a session.
+    """
     out = output_folder(spark, out_dir)
     sessions = broker_sessions(_events(spark, data_dir))
     await_all(_runner(out).append("sessions", sessions, f"{out}/sessions"))
@@ -34,7 +37,10 @@ def stream_broker_sessions(
 def stream_price_drop_alerts(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Replay the events week by week and alert on each fall of 5% or more in a listing's price."""
+    """Replay the events week by week and alert on each fall of 5% or more in a listing's price.
+
+    Events count in order of arrival. One that is no newer than the last known price is ignored.
+    """
     out = output_folder(spark, out_dir)
     alerts = monitors.PriceDropAlerts(spark, f"{out}/alerts")
     events = read_table(spark, data_dir, "listing_events")
@@ -47,7 +53,10 @@ def stream_price_drop_alerts(
 def stream_price_spike_alerts(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Hours whose mean price is far from a city's week before, which often means bad input."""
+    """Hours whose mean price is far from a city's week before, which often means bad input.
+
+    Far means double or half, with at least three events in the hour and in the week.
+    """
     out = output_folder(spark, out_dir)
     alerts = monitors.PriceSpikeAlerts(spark, f"{out}/alerts")
     await_all(alerts.start(_events(spark, data_dir), _runner(out)))

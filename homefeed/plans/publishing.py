@@ -54,7 +54,10 @@ def _entries() -> Column:
 def listing_publish_job(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, link_base: str = LINK_BASE
 ) -> DataFrame:
-    """Publish every draft as a full message, and return what a consumer then finds in each."""
+    """Publish every draft as a full message, and return what a consumer then finds in each.
+
+    That is the timestamp, the derived fields with their inputs, and the number of keys.
+    """
     topic = FolderTopic(f"{output_folder(spark, out_dir)}/topic")
     topic.publish(draft_messages(read_table(spark, data_dir, "listing_drafts"), link_base))
     sent = F.col("sent")
@@ -76,7 +79,10 @@ def listing_publish_job(
 def republish_listing_events(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Refill a topic from stored events for a replay. Each message decodes to its event again."""
+    """Refill a topic from stored events for a replay. Each message decodes to its event again.
+
+    Returns each payload as read back, with its number of keys and of null values.
+    """
     topic = FolderTopic(f"{output_folder(spark, out_dir)}/topic", headers="event_id bigint")
     events = read_table(spark, data_dir, "listing_events")
     topic.publish(messages.encode_listings(events, keep=["event_id", "arrived_at"]))
@@ -99,7 +105,11 @@ def generate_listings(
     count: int | None = None,
     seed: int = 42,
 ) -> DataFrame:
-    """Write reproducible synthetic listings for load tests, by default one for each draft."""
+    """Write reproducible synthetic listings for load tests, by default one for each draft.
+
+    The table has all 44 fields; the main ones are returned. The same `seed` gives the same rows on
+    any cluster.
+    """
     if count is None:
         count = read_table(spark, data_dir, "listing_drafts").count()
     cities = read_table(spark, data_dir, "cities")

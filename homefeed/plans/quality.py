@@ -17,7 +17,10 @@ def _events(spark: SparkSession, data_dir: str) -> DataFrame:
 def listing_validation_quarantine(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Store the events within the publisher's ranges as one table, the rest with their reasons."""
+    """Store the events within the publisher's ranges as one table, the rest with their reasons.
+
+    Returns one row per event, with the names of its `failed_rules`.
+    """
     cities = read_table(spark, data_dir, "cities")
     checked = quality.validate_listings(_events(spark, data_dir), cities)
     routed = checked.withColumn("route", F.when(F.col("is_valid"), "valid").otherwise("quarantine"))
@@ -26,7 +29,10 @@ def listing_validation_quarantine(
 
 
 def listing_standardize(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each event's proper city and lot in acres, so that misspellings stop splitting rollups."""
+    """Each event's proper city and lot in acres, so that misspellings stop splitting rollups.
+
+    `matched_by` tells whether the name, the zip code or the position gave the city.
+    """
     return standardize_listings(_events(spark, data_dir), read_table(spark, data_dir, "cities"))
 
 
@@ -41,5 +47,5 @@ def listing_contradictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def listing_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Nulls, distinct values and text lengths of all 44 fields, to judge a feed before using it."""
+    """Nulls, distinct values and text lengths of all 44 fields, to assess a feed before use."""
     return quality.profile_fields(_events(spark, data_dir))

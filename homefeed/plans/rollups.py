@@ -47,7 +47,10 @@ def multi_grain_rollup(spark: SparkSession, data_dir: str, out_dir: str | None =
 def late_rows_correction(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """The true figures of the windows that lose rows to the watermark; stores the lost rows."""
+    """The true figures of the windows that lose rows to the watermark; stores the lost rows.
+
+    Events are taken to come in weekly deliveries, as `stream_rollup_late_data` replays them.
+    """
     marked = lateness.mark_lost_rows(_events(spark, data_dir))
     write_table(marked.where("is_lost").drop("is_lost"), f"{output_folder(spark, out_dir)}/lost")
     return lateness.corrected_windows(marked)
@@ -59,5 +62,8 @@ def arrival_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def watermark_delay_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many events each of five watermark delays would lose, before changing the job."""
+    """How many events each of five watermark delays would lose, before changing the job.
+
+    A row is lost if the events that arrived before it had already closed its minute.
+    """
     return lateness.watermark_losses(_events(spark, data_dir))

@@ -56,7 +56,12 @@ def _show(result: DataFrame, out: str) -> DataFrame:
 def city_rollup_stream_job(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """The main job: roll the topic up per minute and city, into the index and onto the console."""
+    """The main job: roll the topic up per minute and city, into the index and onto the console.
+
+    Returns what both hold in the end, marked by `sink`: the console has every minute, and the index
+    those that the watermark has closed. Each keeps its own checkpoint, and a failure of either ends
+    the job.
+    """
     out = output_folder(spark, out_dir)
     index = FolderIndex(spark, f"{out}/index")
     console = ConsoleView(spark, f"{out}/console", rollups.CONSOLE_SCHEMA)
@@ -78,7 +83,10 @@ def stream_rollup_append(
 def stream_rollup_guarded(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """The closed minutes, safe from timestamps in the wrong unit and from clocks that run ahead."""
+    """The closed minutes, safe from timestamps in the wrong unit and from clocks that run ahead.
+
+    A message that is over a minute ahead of its arrival counts at its arrival.
+    """
     rollup = rollups.message_rollup(_messages(spark, data_dir), time_unit="auto", max_lead=MAX_LEAD)
     return _append(flatten_window(rollup), output_folder(spark, out_dir))
 
@@ -119,7 +127,10 @@ def stream_sliding_city_rollup(
 def stream_rollup_late_data(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Replay the events week by week. Late rows join open minutes and miss closed ones."""
+    """Replay the events week by week. Late rows join open minutes and miss closed ones.
+
+    Returns the closed minutes. Each was written once, and its state was then freed.
+    """
     out = output_folder(spark, out_dir)
     deliveries = _weekly_events(spark, data_dir)
     rollup = flatten_window(window_rollup(rollups.watermarked(deliveries.stream())))
@@ -151,7 +162,10 @@ def stream_rollup_restart(
 def stream_daily_rollup_upsert(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Keep a daily city table by upserts, week by week; replay the last as after a crash."""
+    """Keep a daily city table by upserts, week by week; replay the last as after a crash.
+
+    No row is too late, so the table equals one pass over all events.
+    """
     out = output_folder(spark, out_dir)
     table = DailyRollup(spark, f"{out}/daily")
     deliveries = _weekly_events(spark, data_dir)
@@ -168,7 +182,10 @@ def stream_daily_rollup_upsert(
 def stream_approx_price_percentiles(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Approximate price percentiles per day and city from the topic, in bounded memory."""
+    """Approximate price percentiles per day and city from the topic, in bounded memory.
+
+    Each is a price that occurs in its group, off by at most a thousandth in rank.
+    """
     out = output_folder(spark, out_dir)
     table = DailyPercentiles(spark, f"{out}/percentiles")
     events = decode_listings(_messages(spark, data_dir), ["event_time", "city", "price"])

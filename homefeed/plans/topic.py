@@ -49,7 +49,11 @@ def flatten_listings(spark: SparkSession, data_dir: str) -> DataFrame:
 def split_malformed_messages(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Store well-formed JSON and rejects as two tables, bytes unchanged, and give each verdict."""
+    """Store well-formed JSON and rejects as two tables, bytes unchanged, and give each verdict.
+
+    The verdict is 'object', 'array' or 'scalar', or else 'missing', 'empty', 'not_utf8' or
+    'not_json'.
+    """
     route = F.when(F.col("is_well_formed"), "well_formed").otherwise("rejects")
     routed = messages.classify_messages(_topic(spark, data_dir)).withColumn("route", route)
     stored = write_table(routed, f"{output_folder(spark, out_dir)}/messages", ["route"])
@@ -63,7 +67,10 @@ def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def event_time_repair(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each message's event time whatever unit its sender used, and whether its clock is ahead."""
+    """Each message's event time whatever unit its sender used, and whether its clock is ahead.
+
+    `time_unit` is 'seconds', 'millis', 'micros', 'iso', or 'none' where the arrival stands in.
+    """
     return drift.repair_event_times(_topic(spark, data_dir)).select(
         *_POSITION,
         "time_unit",

@@ -85,7 +85,8 @@ class FolderTopic:
 
     Each writing task is a partition. Published rows may bring their own `arrived_at`, and further
     columns that `headers` declares. `extra_options` go to the file stream, as `maxBytesPerTrigger`
-    does to bound a batch. The topic takes one publisher at a time.
+    does to bound a batch. The topic takes one publisher at a time, and each send reads the offsets
+    of all earlier ones, so it suits large batches and not months of small ones.
     """
 
     path: str

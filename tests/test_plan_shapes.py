@@ -50,8 +50,10 @@ def test_leaders_are_cut_down_ahead_of_the_shuffle(spark, small_tables, explaine
     assert steps(plan, "WindowGroupLimit") == 2
 
 
-def test_every_plan_says_what_it_does_and_needs_only_a_folder():
-    for plan in catalog().values():
+def test_every_plan_is_documented_and_needs_only_a_folder(pytestconfig):
+    listed = (pytestconfig.rootpath / "PLANS.md").read_text(encoding="utf-8")
+    for name, plan in catalog().items():
         parameters = inspect.signature(plan).parameters.values()
         assert [p.name for p in parameters if p.default is p.empty] == ["spark", "data_dir"]
-        assert inspect.getdoc(plan)
+        assert f"`{name}`" in listed
+        assert inspect.getdoc(plan).splitlines()[0] in listed
