@@ -5,9 +5,11 @@ from pyspark.sql import functions as F
 
 from homefeed.functions.times import utc_day
 from homefeed.operators.archive import decode_lines
+from homefeed.operators.joins import broadcast_if_small, is_small
 from homefeed.schema import LISTING_COLUMNS, LISTING_SCHEMA, TABLE_SCHEMAS
 from homefeed.sinks.tables import in_few_files, partition_writer, read_back
 from homefeed.sinks.versions import GrowingTable
+from homefeed.storage import materialize
 
 _TABLE_SCHEMA = f"file_path string, line_no bigint, load_no int, event_date date, {LISTING_SCHEMA}"
 _QUARANTINE_SCHEMA = f"{TABLE_SCHEMAS['archive_lines']}, load_no int"
@@ -29,8 +31,7 @@ class ListingTable:
     def load(self, lines: DataFrame) -> int:
         """Take in the lines of the files that no earlier load has seen. Returns its number."""
         load_no = self._loaded.version() + 1
-        unseen = lines.join(self.loaded_files(), "file_path", "left_anti")
-        new = unseen.withColumn("load_no", F.lit(load_no))
+        new = self._unseen(lines).withColumn("load_no", F.lit(load_no))
 
         listings = (
             decode_lines(new, LISTING_COLUMNS)
@@ -53,3 +54,12 @@ class ListingTable:
 
     def loaded_files(self) -> DataFrame:
         return self._loaded.read()
+
+    def _unseen(self, lines: DataFrame) -> DataFrame:
+        """The lines of new files. They need no shuffle while the old or the new files are few."""
+        seen = self.loaded_files().select("file_path")
+        if is_small(seen):
+            return lines.join(F.broadcast(seen), "file_path", "left_anti")
+        files = lines.select("file_path").distinct()
+        new_files = materialize(files.join(seen, "file_path", "left_anti"), "new-files")
+        return lines.join(broadcast_if_small(new_files), "file_path", "left_semi")

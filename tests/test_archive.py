@@ -5,6 +5,7 @@ from pathlib import Path
 import pytest
 
 from homefeed.plans import archive as plans
+from homefeed.sinks import listing_table
 from homefeed.sinks.archive import CommitLog, RawArchive, read_dated_lines
 from homefeed.sinks.listing_table import ListingTable
 from homefeed.sinks.versions import GrowingTable
@@ -67,7 +68,9 @@ def test_compacting_twice_leaves_the_same_archive(spark, folder):
     assert_rows(broken, [("/raw/2023/12/1/a.json", 2)])
 
 
-def test_each_file_is_loaded_once(spark, folder):
+@pytest.mark.parametrize("few_are_loaded", [True, False])
+def test_each_file_is_loaded_once(spark, folder, monkeypatch, few_are_loaded):
+    monkeypatch.setattr(listing_table, "is_small", lambda files: few_are_loaded)
     first = lines_of("/raw/2024/1/1/a.json", payload(0).decode(), "{}")
     second = lines_of("/raw/2024/1/1/b.json", payload(0).decode())
     table = ListingTable(spark, folder)
