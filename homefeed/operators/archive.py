@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from homefeed.functions.json_text import evaluated_once, is_json_value
 from homefeed.functions.times import utc_day
 from homefeed.operators.grouping import last_per_key
-from homefeed.operators.joins import broadcast_if_small
+from homefeed.operators.joins import SALTS, broadcast_if_small, salt
 from homefeed.operators.listings import dated_events
 from homefeed.operators.messages import decode_listings
 from homefeed.operators.rollups import MEASURE_INPUTS, ROLLUP_INPUTS, listing_count, measures
@@ -73,11 +73,23 @@ def reconcile_by_day(counts: DataFrame) -> DataFrame:
     )
 
 
-def unarchived_messages(messages: DataFrame, counts: DataFrame) -> DataFrame:
-    """The messages, whole, of the events that the archive lacks. Few such need no shuffle."""
-    missing = broadcast_if_small(counts.where(F.col("lines") == 0).select(*EVENT_KEY))
-    decoded = dated_events(decode_listings(messages, EVENT_KEY))
-    return decoded.join(missing, list(EVENT_KEY), "left_semi").select(*messages.columns)
+def unarchived_messages(messages: DataFrame, counts: DataFrame, flood: int = 20_000) -> DataFrame:
+    """The messages, whole, of the events that the archive lacks.
+
+    Few such events need no shuffle. Where one is needed, the messages of an event that was sent
+    over `flood` times are spread by their offsets.
+    """
+    is_flood = F.col("messages") > flood
+    floods = counts.where(is_flood).select(*EVENT_KEY, "messages")
+    salted = (
+        dated_events(decode_listings(messages, EVENT_KEY))
+        .join(broadcast_if_small(floods), list(EVENT_KEY), "left")
+        .withColumn("_salt", F.when(is_flood, salt("msg_offset")).otherwise(0))
+    )
+    salts = F.sequence(F.lit(0), F.when(is_flood, SALTS - 1).otherwise(0))
+    missing = counts.where(F.col("lines") == 0).select(*EVENT_KEY, F.explode(salts).alias("_salt"))
+    found = salted.join(broadcast_if_small(missing), missing.columns, "left_semi")
+    return found.select(*messages.columns)
 
 
 def combined_daily_rollup(lines: DataFrame, messages: DataFrame) -> DataFrame:

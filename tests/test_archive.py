@@ -4,6 +4,7 @@ from pathlib import Path
 
 import pytest
 
+from homefeed.operators.archive import event_counts, unarchived_messages
 from homefeed.plans import archive as plans
 from homefeed.sinks import listing_table
 from homefeed.sinks.archive import CommitLog, RawArchive, read_dated_lines
@@ -106,6 +107,14 @@ def test_messages_that_the_archive_lacks_are_stored_for_repair(spark, folder):
     assert_rows(repair.select("msg_offset", "payload"), [(1, missed), (2, missed)])
 
 
+def test_spreading_a_flood_neither_loses_nor_adds_messages(spark):
+    archived, missed, single = (payload(0, zpid=number) for number in (1, 2, 3))
+    messages = frame(spark, "topic_messages", messages_of([archived] * 9 + [missed] * 9 + [single]))
+    lines = frame(spark, "archive_lines", lines_of("/raw/2024/1/1/a.json", archived.decode()))
+    repair = unarchived_messages(messages, event_counts(lines, messages), flood=2)
+    assert_rows(repair.select("msg_offset"), [(offset,) for offset in range(9, 19)])
+
+
 def test_files_of_the_former_archiver_become_numbered_lines(spark, folder):
     day = Path(folder, "2023/12/1")
     day.mkdir(parents=True)
