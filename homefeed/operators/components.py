@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from homefeed.operators.joins import join_salted, salt, with_group_totals
-from homefeed.storage import materialize
+from homefeed.storage import ScratchTable
 
 
 def links_by_shared_key(members: DataFrame) -> DataFrame:
@@ -38,9 +38,11 @@ def connected_components(links: DataFrame) -> DataFrame:
     downhill = links.where(F.col("node") != F.col("other")).select(
         F.greatest("node", "other").alias("node"), F.least("node", "other").alias("parent")
     )
-    edges = materialize(downhill.distinct(), "edges")
-    while not _is_star_forest(edges):
-        edges = materialize(_small_star(_large_star(edges)), "edges")
+    stored = ScratchTable(downhill.distinct(), "edges")
+    while not _is_star_forest(stored.rows):
+        earlier, stored = stored, ScratchTable(_small_star(_large_star(stored.rows)), "edges")
+        earlier.release()
+    edges = stored.rows
     roots = edges.select(F.col("parent").alias("node"), "parent").distinct()
     return edges.unionByName(roots).withColumnRenamed("parent", "component")
 

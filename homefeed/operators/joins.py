@@ -47,6 +47,15 @@ def join_salted(
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
+def join_lookup(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner"
+) -> DataFrame:
+    """Join `rows` to a `lookup` with one row per key: broadcast if it fits, and else salted."""
+    if is_small(lookup):
+        return rows.join(F.broadcast(lookup), list(keys), how)
+    return join_salted(rows, lookup, keys, spread_by, how)
+
+
 def with_group_totals(
     rows: DataFrame,
     keys: Sequence[str],

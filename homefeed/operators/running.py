@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from homefeed.functions.numbers import floor_div
+from homefeed.operators.joins import broadcast_if_small
+from homefeed.storage import materialize
 
 
 class Running(NamedTuple):
@@ -32,8 +34,12 @@ def min_after(value: Column) -> Running:
     return Running(value, F.min, F.least, looks_ahead=True)
 
 
+def sum_before(value: Column) -> Running:
+    return Running(value, F.sum, lambda near, far: F.zeroifnull(near) + F.zeroifnull(far))
+
+
 def count_before() -> Running:
-    return Running(F.lit(1), F.sum, lambda near, far: F.zeroifnull(near) + F.zeroifnull(far))
+    return sum_before(F.lit(1))
 
 
 def with_running(
@@ -53,27 +59,55 @@ def with_running(
     sliced = rows.withColumn("_position", position).withColumn(
         "_slice", floor_div(F.col("_position"), slice_width)
     )
-    far = {name: f"_far_{name}" for name in values}
+    order = ["_position", tie_break] if tie_break else ["_position"]
+    carried = _carried(sliced, keys, values)
+    return _over_slices(sliced, keys, order, values, carried).select(*rows.columns, *values)
+
+
+def with_running_by_rank(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], values: dict[str, Running]
+) -> DataFrame:
+    """Add `values`, taken along the columns in `order` within each combination of `keys`.
+
+    Slices hold about equally many rows, however the values crowd together. The price is a scratch
+    table, which fixes each row's slice. Keys must not be null. `order` is one integer column, or
+    several of any type that leave no ties.
+    """
+    ranged = rows.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id())
+    sliced = materialize(ranged, "slices")
+    carried = broadcast_if_small(materialize(_carried(sliced, keys, values), "carried"))
+    return _over_slices(sliced, keys, order, values, carried).select(*rows.columns, *values)
+
+
+def _carried(sliced: DataFrame, keys: Sequence[str], values: dict[str, Running]) -> DataFrame:
+    """What each slice takes over from the other slices of its key."""
+    far = {f"_far_{name}": run for name, run in values.items()}
     summaries = sliced.groupBy(*keys, "_slice").agg(
-        *(run.aggregate(run.value).alias(far[name]) for name, run in values.items())
+        *(run.aggregate(run.value).alias(name) for name, run in far.items())
     )
-    carried = summaries.withColumns(
+    return summaries.withColumns(
         {
-            far[name]: run.aggregate(F.col(far[name])).over(_one_side(run, keys, ["_slice"]))
-            for name, run in values.items()
+            name: run.aggregate(F.col(name)).over(_one_side(run, keys, ["_slice"]))
+            for name, run in far.items()
         }
-    ).dropna(how="all", subset=list(far.values()))
+    ).dropna(how="all", subset=list(far))
 
-    order = ["_position", tie_break] if tie_break else ["_position"]
+
+def _over_slices(
+    sliced: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    values: dict[str, Running],
+    carried: DataFrame,
+) -> DataFrame:
     combined = {
         name: run.combine(
             run.aggregate(run.value).over(_one_side(run, [*keys, "_slice"], order)),
-            F.col(far[name]),
+            F.col(f"_far_{name}"),
         )
         for name, run in values.items()
     }
-    joined = sliced.join(carried, [*keys, "_slice"], "left")
-    return joined.withColumns(combined).select(*rows.columns, *values)
+    return sliced.join(carried, [*keys, "_slice"], "left").withColumns(combined)
 
 
 def _one_side(run: Running, keys: Sequence[str], order: Sequence[str]) -> WindowSpec:

@@ -42,6 +42,13 @@ def partition_values(spark: SparkSession, path: str, column: str) -> list[str]:
     return [name.partition("=")[2] for name in names if name.startswith(f"{column}=")]
 
 
+def file_names(spark: SparkSession, path: str) -> list[str]:
+    """The names of the data files directly under `path`, without Spark's hidden ones."""
+    files, location = _locate(spark, path)
+    names = [status.getPath().getName() for status in files.listStatus(location)]
+    return sorted(name for name in names if not name.startswith(("_", ".")))
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     files, location = _locate(spark, path)
     files.mkdirs(location)
@@ -105,15 +112,27 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return path
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
-    """Compute `rows` once, into a scratch table that outlives any executor.
+class ScratchTable:
+    """`rows`, computed once into a new folder that outlives any executor.
 
     Unlike `checkpoint()`, a table tells the optimizer its true size and lets readers skip columns.
     """
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark, label)}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+
+    def __init__(self, rows: DataFrame, label: str):
+        self._spark = rows.sparkSession
+        self._folder = scratch_folder(self._spark, label)
+        rows.write.parquet(f"{self._folder}/rows")
+        self.rows = self._spark.read.schema(rows.schema).parquet(f"{self._folder}/rows")
+
+    def release(self) -> None:
+        """Free the space now. Nothing may read `rows` afterwards."""
+        files, location = _locate(self._spark, self._folder)
+        files.delete(location, True)
+
+
+def materialize(rows: DataFrame, label: str) -> DataFrame:
+    """Compute `rows` once, into a scratch table that lasts until the application ends."""
+    return ScratchTable(rows, label).rows
 
 
 def output_folder(spark: SparkSession, out_dir: str | None) -> str:
