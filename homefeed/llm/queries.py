@@ -7,9 +7,16 @@ from pyspark.sql import functions as F
 
 from homefeed.llm.bpe import encode_documents
 from homefeed.llm.exact_duplicates import exact_duplicates
+from homefeed.llm.language_id import fit_language_model, identify_languages
+from homefeed.llm.licences import known_licences, scan_licences
 from homefeed.llm.mixing import Mix, mix_sources
 from homefeed.llm.near_duplicates import near_duplicates
 from homefeed.llm.quality import quality_verdicts
+from homefeed.llm.sharding import hilbert_shards
+from homefeed.llm.text import is_held_out
+from homefeed.llm.warc_reader import read_archives, resolve_revisits
+from homefeed.llm.warc_writer import write_archives
+from homefeed.storage import output_folder
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,6 +33,54 @@ def standard_mix(docs: DataFrame) -> Mix:
     return mix_sources(docs, weights=(5, 2, 1), volume=1.5, max_epochs=2)
 
 
+def archived_pages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Archive `pages` as WARC files, read those back, and say what they hold for each page."""
+    path = f"{output_folder(spark, out_dir)}/warc"
+    write_archives(spark.read.parquet(f"{data_dir}/pages.parquet"), path)
+    measured = (
+        read_archives(spark, path)
+        .where(~F.col("record_type").eqNullSafe("warcinfo"))
+        .withColumns(
+            {
+                "payload_bytes": F.octet_length("payload").cast("bigint"),
+                "payload_digest": F.sha1("payload"),
+            }
+        )
+        .drop("payload")
+    )
+    return resolve_revisits(measured, ("payload_bytes", "payload_digest")).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "problem"
+    )
+
+
+def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document with the common licences and licence notices found in it."""
+    return scan_licences(read_documents(spark, data_dir), known_licences(spark)).drop("text_hash")
+
+
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's place in eight shards of equal count, clustered by language, source and size."""
+    content = F.coalesce("text", F.lit("")).cast("binary")
+    described = read_documents(spark, data_dir).select(
+        "doc_id",
+        "lang",
+        "source",
+        (F.octet_length(content).cast("bigint") + 1).alias("size"),
+        F.crc32(content).alias("text_crc32"),
+    )
+    sharded = hilbert_shards(described, ("lang", "source", "size"), 8, ties=("text_crc32", "doc_id"))
+    return sharded.select(
+        "doc_id",
+        "size",
+        "text_crc32",
+        F.lit("rows").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+        "curve_index",
+    )
+
+
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document with its group of near copies: three-word shingles, 85% similarity."""
     found = near_duplicates(read_documents(spark, data_dir), shingle_words=3, percent=85)
@@ -46,6 +101,15 @@ def token_digests(spark: SparkSession, data_dir: str, tokenizer_file: str | None
     )
 
 
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language, by a model that never saw the third that is held out."""
+    docs, held_out = read_documents(spark, data_dir), is_held_out(F.col("doc_id"))
+    model = fit_language_model(docs.where(~held_out))
+    return identify_languages(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "lang_pred", "score", F.size("spans").alias("n_spans")
+    )
+
+
 def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document with the one that stays for all that equal it but for white space."""
     return exact_duplicates(read_documents(spark, data_dir)).drop("text_hash")
