@@ -17,8 +17,8 @@ from homefeed.storage import materialize
 # These patterns see lower-case text. A wrapped line of a licence may start with "copyright" too.
 _LINE_START = r"(?m)^[^\p{L}\p{N}©(\n]*+"
 _COPYRIGHT = (
-    r"(?:copyright\b(?![^\p{L}\n]*+(?:notice|holder|owner|law|and\b|or\b))|©|\(c\) *\d{4}"
-    r"|all rights reserved\W*?$).*"
+    r"(?:copyright\b(?![^\p{L}\p{N}\n]*+(?:$|notice|holder|owner|law\b|and\b|or\b))"
+    r"|©|\(c\) *\d{4}|all rights reserved[^\p{L}\p{N}\n]*+$).*"
 )
 _LIST_MARKER = r"\(?(?:\d{1,2}|[a-z]|[ivx]{2,4})[.)](?=[ \t])"
 _NOT_WORDING = r"[^\p{L}\p{N}\n]+"
