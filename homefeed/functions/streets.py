@@ -1,73 +1,82 @@
 """Taking street lines apart, so that different spellings of one address compare as equal."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Street types and directions, and the short forms that the postal service uses for them.
-_SHORT_FORMS = {
+_STREET_TYPES = {
     "avenue": "ave",
+    "bend": "bnd",
     "boulevard": "blvd",
     "circle": "cir",
     "court": "ct",
     "drive": "dr",
     "highway": "hwy",
     "lane": "ln",
+    "loop": "loop",
     "parkway": "pkwy",
     "place": "pl",
     "road": "rd",
+    "row": "row",
     "square": "sq",
     "street": "st",
     "terrace": "ter",
     "trail": "trl",
-    "north": "n",
-    "east": "e",
-    "south": "s",
-    "west": "w",
+    "walk": "walk",
 }
-_UNIT_WORD = r"(?:#|\b(?:apartment|apt|suite|ste|unit)\b)"
-_UNIT_AT_END = rf"{_UNIT_WORD}[\s.#]{{0,4}}([\p{{L}}\d-]{{1,12}})\s*+\z"
-_HOUSE_NUMBER = r"\A\s*(\d+[a-z]?)\b"
-_NOT_A_WORD = r"[^\p{L}\p{M}\d]+"
+_DIRECTIONS = {"north": "n", "east": "e", "south": "s", "west": "w"}
+_UNIT_AT_END = r"(?:\A| )(?:(?:apartment|apt|suite|ste|unit|#) #?|#)([^ ]+)\z"
+_HOUSE_NUMBER = r"\A([0-9]+[a-z]?)(?: |\z)"
 
-# Spelling variants grow with the square of the length, and no real street name is longer.
-_LONGEST_FUZZY_NAME = 64
 
+def with_address_parts(listings: DataFrame) -> DataFrame:
+    """Add `number`, `direction`, `name` and `street_type`, and make `unit` a bare label.
 
-def house_number(street: Column) -> Column:
-    return F.regexp_extract(F.lower(street), _HOUSE_NUMBER, 1)
-
-
-def street_name(street: Column) -> Column:
-    """The line without house number, unit and punctuation, in lower case and with short forms."""
-    bare = F.regexp_replace(F.lower(street), f"{_HOUSE_NUMBER}|{_UNIT_AT_END}", "")
-    short = F.create_map(*(F.lit(word) for pair in _SHORT_FORMS.items() for word in pair))
-    words = F.array_remove(F.split(bare, _NOT_A_WORD), "")
-    shortened = F.transform(words, lambda word: F.coalesce(F.try_element_at(short, word), word))
-    return F.array_join(shortened, " ")
-
-
-def unit_label(unit: Column) -> Column:
-    """'4b' for 'Apt. 4-B', and empty text for no unit."""
-    label = F.regexp_replace(F.lower(unit), f"{_UNIT_WORD}|{_NOT_A_WORD}", "")
-    return F.coalesce(label, F.lit(""))
-
-
-def unit_in_street(street: Column) -> Column:
-    """The label of a unit that ends the street line, as in '12 Oak Ct #2'; else empty text."""
-    return unit_label(F.regexp_extract(F.lower(street), _UNIT_AT_END, 1))
-
-
-def one_typo_variants(name: Column) -> Column:
-    """The name, and the name without each one of its letters.
-
-    Two names that differ by a missing, wrong or swapped letter share a variant. Digits are never
-    dropped, which keeps 4th St and 5th St apart.
+    Case, points and commas are ignored. A part that is not given is null, or empty for the number
+    and name. The `unit` column outranks a unit that ends the street line. A type or direction is
+    taken off only if a word remains for the name.
+    """
+    line, rest = _plain(F.col("street_address")), F.col("_rest")
+    in_column = F.regexp_extract(_plain(F.col("unit")), r"#?([^ #][^ ]*)\z", 1)
+    in_line = F.regexp_extract(line, _UNIT_AT_END, 1)
+    without_unit = F.regexp_replace(line, _UNIT_AT_END, "")
+    parts = listings.withColumns(
+        {
+            "unit": F.coalesce(F.nullif(in_column, F.lit("")), F.nullif(in_line, F.lit(""))),
+            "number": F.regexp_extract(without_unit, _HOUSE_NUMBER, 1),
+            "_rest": F.split(F.regexp_replace(without_unit, _HOUSE_NUMBER, ""), " "),
+        }
+    )
+    for part, forms, place in (("street_type", _STREET_TYPES, -1), ("direction", _DIRECTIONS, 1)):
+        found = F.when(F.size(rest) > 1, _short_form(F.element_at(rest, place), forms))
+        others = F.slice(rest, 2 if place == 1 else 1, F.size(rest) - 1)
+        parts = parts.withColumn(part, found).withColumn(
+            "_rest", F.when(F.col(part).isNull(), rest).otherwise(others)
+        )
+    return parts.withColumn("name", F.array_join(rest, " ")).drop("_rest")
+
+
+def _plain(text: Column) -> Column:
+    bare = F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), "[.,]", "")
+    return F.trim(F.regexp_replace(bare, r"\s+", " "))
+
+
+def _short_form(word: Column, forms: dict[str, str]) -> Column:
+    spellings = {**forms, **{short: short for short in forms.values()}}
+    table = F.create_map(*(F.lit(text) for pair in spellings.items() for text in pair))
+    return F.try_element_at(table, word)
+
+
+def one_typo_keys(name: Column) -> Column:
+    """Hashes of the name, and of the name without each one of its letters.
+
+    Two names that differ by a missing, wrong or swapped letter share a key, and the keys take room
+    in proportion to the name. Digits are never dropped, which keeps 4th St and 5th St apart.
     """
 
     def without(place: Column) -> Column:
         rest = F.concat(F.left(name, place - 1), F.substr(name, place + 1))
-        return F.when(F.substr(name, place, F.lit(1)).rlike(r"\d"), name).otherwise(rest)
+        is_digit = F.substr(name, place, F.lit(1)).rlike(r"\d")
+        return F.xxhash64(F.when(is_digit, name).otherwise(rest))
 
-    places = F.sequence(F.lit(1), F.length(name) + 1)
-    variants = F.array_distinct(F.transform(places, without))
-    return F.when(F.length(name) <= _LONGEST_FUZZY_NAME, variants).otherwise(F.array(name))
+    return F.array_distinct(F.transform(F.sequence(F.lit(1), F.length(name) + 1), without))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from homefeed.functions.geo import cartesian_metres, great_circle_metres, is_on_globe, z_order
 from homefeed.functions.numbers import is_positive
 from homefeed.operators.grouping import top_per_key
-from homefeed.operators.joins import join_salted
+from homefeed.operators.joins import join_lookup, join_salted
 from homefeed.storage import materialize
 
 COMPARABLE_INPUTS = ("home_type", "bedrooms", "latitude", "longitude", "price")
@@ -26,6 +26,7 @@ _CELL = ("level", "cell_x", "cell_y", "cell_z")
 _LEVEL_RATIO = 4
 _FINEST_LEVEL = 8
 _ROUNDING_MARGIN_METRES = 1e-3
+_HOMES_PER_PART = 500
 
 
 def nearest_homes(listings: DataFrame, count: int = 5, reach_metres: float = 2000.0) -> DataFrame:
@@ -120,8 +121,22 @@ def _within_radius(candidates: DataFrame, reach_metres: float) -> DataFrame:
     may_be_near = sum(gap * gap for gap in gaps) <= margin * margin
     metres = great_circle_metres(_position(), F.col("other_position"))
     return (
-        probes.join(residents, [*_KIND, *_CELL])
+        _join_by_cell(probes, residents)
         .where(may_be_near)
         .select(*_SPOT, metres.alias("distance_m"), "comparable_zpid", "comparable_price")
         .where(F.col("distance_m") <= reach_metres)
     )
+
+
+def _join_by_cell(probes: DataFrame, residents: DataFrame) -> DataFrame:
+    """A coarse cell may hold a whole dense block. Such cells are dealt into parts, and each probe
+    looks into all parts. Homes in cells that no probe asks for are not shuffled at all."""
+    cell = [*_KIND, *_CELL]
+    sizes = residents.groupBy(*cell).agg(F.ceil(F.count("*") / _HOMES_PER_PART).alias("parts"))
+    asked = materialize(sizes.join(probes.select(*cell).distinct(), cell), "cells")
+    dealt = join_lookup(residents, asked, cell, "comparable_zpid").withColumn(
+        "part", F.pmod(F.xxhash64("comparable_zpid"), F.col("parts"))
+    )
+    every_part = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("parts") - 1))
+    asking = join_lookup(probes, asked, cell, "x").withColumn("part", every_part)
+    return asking.join(dealt, [*cell, "parts", "part"])

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from homefeed.operators import identity, listings, sketches
+from homefeed.operators import addresses, identity, listings, sketches
 from homefeed.sinks.tables import write_table
 from homefeed.sources.deliveries import Deliveries
 from homefeed.sources.tables import read_table
@@ -90,4 +90,12 @@ def fuzzy_address_matching(spark: SparkSession, data_dir: str) -> DataFrame:
 
     One row per zpid that has a match, with its spelling and the id and size of its property.
     """
-    return identity.match_addresses(_events(spark, data_dir))
+    return addresses.match_addresses(addresses.last_descriptions(_events(spark, data_dir)))
+
+
+def agent_listing_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hand-typed listings that describe one home, so that it is counted and shown once.
+
+    One row per zpid that has a match. Flats of one building and the two ends of a street stay apart.
+    """
+    return addresses.match_addresses(read_table(spark, data_dir, "agent_listings"))

@@ -101,6 +101,8 @@ LIVING_AREA_RANGE = (
 )
 LOT_ACRES_RANGE = (0.1, 8.0)
 CITY_REACH_DEGREES = 0.05
+LATITUDE_RANGE = (32, 42)
+LONGITUDE_RANGE = (-125, -114)
 
 LISTING_SCHEMA = ", ".join(f"{field.column} {field.type}" for field in FIELDS)
 MESSAGE_SCHEMA = "msg_partition bigint, msg_offset bigint, arrived_at timestamp, payload binary"
@@ -132,4 +134,8 @@ TABLE_SCHEMAS = {
         "group_name string, msg_partition bigint, next_offset bigint, committed_at timestamp"
     ),
     "cities": "city string, zipcode string, latitude double, longitude double",
+    "agent_listings": (
+        "zpid bigint, street_address string, unit string, city string, zipcode string, "
+        "latitude double, longitude double, bedrooms int, living_area int, img_src string"
+    ),
 }

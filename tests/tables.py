@@ -59,7 +59,7 @@ def frame(spark: SparkSession, table: str, rows: list[dict]) -> DataFrame:
 
 
 def write_tables(folder: str, **tables: list[dict]) -> str:
-    """Write all seven tables; those that are not given are empty."""
+    """Write all tables; those that are not given are empty."""
     Path(folder).mkdir(parents=True, exist_ok=True)
     for table in TABLE_SCHEMAS:
         pq.write_table(_arrow(table, tables.get(table, [])), f"{folder}/{table}.parquet")

@@ -58,17 +58,25 @@ def test_distances_cross_the_date_line(value_of):
     assert none == 0
 
 
-def test_street_lines_are_taken_apart(value_of):
-    line = F.lit(" 12B North Oak Avenue, Apt. 4-C")
-    assert value_of(
-        streets.house_number(line), streets.street_name(line), streets.unit_in_street(line)
-    ) == ("12b", "n oak ave", "4c")
+def test_street_lines_are_taken_apart(spark):
+    cases = [
+        (" 12B North Oak Avenue, Apt. 4-C", None, "12b", "n", "oak", "ave", "4-c"),
+        ("7 Old  Mill Rd. #2", "Unit #9", "7", None, "old mill", "rd", "9"),
+        ("North St # 3", " ", "", None, "north", "st", "3"),
+        ("5 Row", None, "5", None, "row", None, None),
+        (None, None, "", None, "", None, None),
+    ]
+    lines = spark.createDataFrame([case[:2] for case in cases], "street_address string, unit string")
+    parts = streets.with_address_parts(lines).select(
+        "street_address", "number", "direction", "name", "street_type", "unit"
+    )
+    assert list(map(tuple, parts.collect())) == [(case[0], *case[2:]) for case in cases]
 
 
 def test_a_typo_may_change_a_letter_but_not_a_digit(value_of):
     pairs = [("oak st", "aok st"), ("oak st", "oaks st"), ("oak st", "elm st"), ("4 st", "5 st")]
     overlaps = (
-        F.arrays_overlap(*(streets.one_typo_variants(F.lit(name)) for name in pair))
+        F.arrays_overlap(*(streets.one_typo_keys(F.lit(name)) for name in pair))
         for pair in pairs
     )
     assert value_of(*overlaps) == (True, True, False, False)

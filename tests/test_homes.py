@@ -2,13 +2,16 @@
 
 import math
 import random
+import re
 from collections import defaultdict
 from itertools import combinations
+from statistics import fmean
 
 from homefeed.functions.geo import EARTH_RADIUS_METRES
-from homefeed.operators.comparables import nearest_homes
-from homefeed.operators.identity import match_addresses
-from homefeed.plans.listings import fuzzy_address_matching
+from homefeed.operators import comparables
+from homefeed.operators.addresses import last_descriptions, match_addresses
+from homefeed.plans.listings import agent_listing_matches, fuzzy_address_matching
+from homefeed.sources.tables import read_table
 from tests.compare import assert_rows
 from tests.tables import frame, stored_events
 
@@ -27,43 +30,92 @@ SAME_HOME = (
     {"street_address": "12 Juniper St #2"},
     {"latitude": 0.0, "longitude": 0.0},
     {"latitude": math.nan, "longitude": None},
+    {"living_area": None, "bedrooms": None},
 )
 OTHER_HOMES = (
     {"street_address": "14 Juniper Street"},
     {"street_address": "12 Sycamore Street"},
-    {"unit": "Apt 4", "latitude": 34.0001},
     {"zipcode": "90002", "latitude": 35.0},
-    {"living_area": 4000},
     {"street_address": None},
-    {"living_area": None},
 )
 
 
+def homes_among(spark, changes: list[dict]) -> set[frozenset[int]]:
+    """The groups of places in `changes` that are matched."""
+    rows = [{"zpid": n, **HOME, **change} for n, change in enumerate(changes)]
+    groups = defaultdict(set)
+    for match in match_addresses(frame(spark, "agent_listings", rows)).collect():
+        groups[match.property_id].add(match.zpid)
+    return set(map(frozenset, groups.values()))
+
+
 def test_spellings_of_one_home_match_and_its_neighbours_do_not(spark):
     variants = [*SAME_HOME, *OTHER_HOMES]
     events = [{"zpid": f"{n:02}", **HOME, **change} for n, change in enumerate(variants)]
-    matches = match_addresses(frame(spark, "listing_events", [*events, *events, HOME]))
+    described = last_descriptions(frame(spark, "listing_events", [*events, *events, HOME]))
     assert_rows(
-        matches.drop("street_address"),
+        match_addresses(described).drop("street_address"),
         [(event["zpid"], "00", len(SAME_HOME)) for event in events[: len(SAME_HOME)]],
     )
 
 
-def test_listings_that_share_a_photo_are_matched_without_looking_at_it(spark, large_tables):
-    matches = fuzzy_address_matching(spark, large_tables).collect()
-    property_of = {match.zpid: match.property_id for match in matches}
-    by_photo = defaultdict(set)
-    for event in stored_events(large_tables, "zpid", "street_address", "img_src"):
-        if all(event.values()):
-            by_photo[event["img_src"]].add((event["zpid"], event["street_address"]))
+def test_near_misses_stay_apart_also_with_a_vaguer_listing_between_them(spark):
+    long_name, long_unit = "Juniper" * 12, "penthouse-north-east-wing"
+    homes = [
+        ["5 Elm St Apt 1", "5 Elm Street #1"],
+        ["5 Elm St Apt 2", {"street_address": "5 Elm St", "unit": "Unit 2"}],
+        ["5 Elm St"],
+        ["4 North Main St", "4 N Main Street"],
+        ["4 South Main St"],
+        ["4 Main St"],
+        ["6 Oak Ave"],
+        ["6 Oak Rd"],
+        ["7 Ash Ct", {"street_address": "7 Ash Ct", "living_area": 1560}],
+        [{"street_address": "7 Ash Ct", "living_area": 900}],
+        ["8 Fir Row"],
+        [{"street_address": "8 Fir Row", "latitude": 34.04}],
+        [{"street_address": "8 Fir Row", "latitude": None}],
+        [f"9 {long_name} Rd #{long_unit}", f"9 {long_name[:70]}x{long_name[71:]} Rd Ste {long_unit}"],
+        [f"9 {long_name} Rd #{long_unit}s"],
+        [{"street_address": "3 Yew Walk", "latitude": 0.0}] * 2,
+    ]
+    numbered = [(home, listing) for home, listings in enumerate(homes) for listing in listings]
+    changes = [c if isinstance(c, dict) else {"street_address": c} for _, c in numbered]
+    assert homes_among(spark, changes) == {
+        frozenset(place for place, (own, _) in enumerate(numbered) if own == home)
+        for home, listings in enumerate(homes)
+        if len(listings) > 1
+    }
+
+
+def photo_recall(matches, listings: list[dict]) -> float:
+    """The share of matched pairs among the differently spelt listings with one photo.
+
+    Photos of which the listings name different units are left out: those must not be matched.
+    """
+    property_of = {match.zpid: match.property_id for match in matches.collect()}
+    by_photo, units = defaultdict(set), defaultdict(set)
+    for row in listings:
+        if row["zpid"] and row["street_address"] and row["img_src"]:
+            by_photo[row["img_src"]].add((row["zpid"], row["street_address"]))
+            units[row["img_src"]].update(re.findall(r"#(\w+)", row["street_address"]))
     pairs = {
         (one, other)
-        for listings in by_photo.values()
-        for (one, street), (other, other_street) in combinations(sorted(listings), 2)
-        if one != other and street != other_street
+        for photo, spellings in by_photo.items()
+        for (one, street), (other, other_street) in combinations(sorted(spellings), 2)
+        if one != other and street != other_street and len(units[photo]) < 2
     }
-    found = [property_of.get(one, one) == property_of.get(other, other) for one, other in pairs]
-    assert sum(found) >= 0.95 * len(found) > 0
+    return fmean(property_of.get(one, one) == property_of.get(other, other) for one, other in pairs)
+
+
+def test_listings_that_share_a_photo_are_matched_without_looking_at_it(spark, large_tables):
+    events = stored_events(large_tables, "zpid", "street_address", "img_src")
+    assert photo_recall(fuzzy_address_matching(spark, large_tables), events) >= 0.95
+
+
+def test_hand_typed_listings_that_share_a_photo_are_matched(spark, large_tables):
+    listings = read_table(spark, large_tables, "agent_listings").toArrow().to_pylist()
+    assert photo_recall(agent_listing_matches(spark, large_tables), listings) >= 0.9
 
 
 def metres_between(here: dict, there: dict) -> float:
@@ -75,7 +127,8 @@ def metres_between(here: dict, there: dict) -> float:
     return 2 * EARTH_RADIUS_METRES * math.asin(half_chord)
 
 
-def test_the_nearest_homes_are_exact_at_any_density(spark):
+def test_the_nearest_homes_are_exact_at_any_density(spark, monkeypatch):
+    monkeypatch.setattr(comparables, "_HOMES_PER_PART", 7)
     draw = random.Random(5)
     # Centre and spread: one spot, a block, a town, open country, the date line and the pole.
     areas = [(34, -118, 0), (34, -118, 1e-4), (34, -118, 0.01), (34, -118, 0.2)]
@@ -97,6 +150,6 @@ def test_the_nearest_homes_are_exact_at_any_density(spark):
         ranked = sorted((metres_between(home, other), other["zpid"]) for other in alike)[:5]
         return [(home["zpid"], n, zpid) for n, (far, zpid) in enumerate(ranked, 1) if far <= 2000]
 
-    found = nearest_homes(frame(spark, "listing_events", homes))
+    found = comparables.nearest_homes(frame(spark, "listing_events", homes))
     expected = [match for home in homes for match in nearest(home)]
     assert_rows(found.select("zpid", "place", "comparable_zpid"), expected)
