@@ -1,27 +1,37 @@
 """A repeat-listing price index, after Bailey, Muth and Nourse (1963).
 
-Spark reduces all pairs of sightings to one count and one sum per pair of days. What is left to
-solve is a system with one unknown per day, whose size depends on the calendar and not on the data.
+Spark reduces all pairs of sightings to one count and one sum per pair of days. The normal equations
+have one unknown per day, and are solved by conjugate gradients. The driver holds only vectors over
+the days and each day's heaviest few pairs, which make a preconditioner. The other pairs, whose
+number may grow with the square of the days, stay in Spark.
 """
 
+from collections.abc import Callable
+
 import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from homefeed.models.features import has_plausible_price
+from homefeed.operators.components import connected_components
+from homefeed.operators.joins import broadcast_if_small
 from homefeed.operators.listings import daily_states
+from homefeed.storage import materialize
+
+HEAVY_PAIRS_PER_DAY = 32
+_TOLERANCE = 1e-12
 
-# Twenty years of days make a dense system of about 400 MB.
-_MOST_DAYS = 7_305
+Linear = Callable[[np.ndarray], np.ndarray]
 
 
-def repeat_listing_index(events: DataFrame) -> DataFrame:
+def repeat_listing_index(events: DataFrame, heavy_pairs: int = HEAVY_PAIRS_PER_DAY) -> DataFrame:
     """Per day, its `listings` and the least-squares price level, 100 on the busiest day.
 
     The level is null on days that no chain of repeat sightings ties to the busiest one.
+    `heavy_pairs` changes how fast the levels are found, not what they are.
     """
     by_day = Window.partitionBy("zpid").orderBy("day")
-    steps = (
+    steps = materialize(
         daily_states(events.where(has_plausible_price()), ["price"])
         .select(
             F.unix_date("day").alias("later"),
@@ -29,48 +39,81 @@ def repeat_listing_index(events: DataFrame) -> DataFrame:
             F.log(F.col("price") / F.lag("price").over(by_day)).alias("growth"),
         )
         .groupBy("later", "earlier")
-        .agg(F.count("*").alias("listings"), F.sum("growth").alias("growth"))
-        .toPandas()
+        .agg(F.count("*").alias("listings"), F.sum("growth").alias("growth")),
+        "day-pairs",
     )
-    listings = steps.groupby("later")["listings"].sum()
-    pairs = steps.dropna()
-    levels = {}
-    if len(listings):
-        levels = _levels(
-            int(listings.idxmax()),
-            *(pairs[name].to_numpy(dtype=int) for name in ("earlier", "later", "listings")),
-            pairs["growth"].to_numpy(),
-        )
-    rows = [(int(day), int(count), levels.get(day)) for day, count in listings.items()]
-    table = events.sparkSession.createDataFrame(rows, "day int, listings bigint, level double")
-    return table.select(
+    days = steps.groupBy(F.col("later").alias("day")).agg(F.sum("listings").alias("listings"))
+    busiest = days.orderBy(F.desc("listings"), "day").first()
+    levels = _levels(steps.dropna(), busiest.day, heavy_pairs) if busiest else []
+    table = events.sparkSession.createDataFrame(levels, "day int, level double")
+    return days.join(table, "day", "left").select(
         F.date_from_unix_date("day").alias("day"),
         "listings",
         (100 * F.exp("level")).alias("price_index"),
     )
 
 
-def _levels(
-    base: int, earlier: np.ndarray, later: np.ndarray, counts: np.ndarray, growth: np.ndarray
-) -> dict[int, float]:
-    """Solve the normal equations for the days that are tied to `base`."""
-    days = np.array([base])
-    while True:
-        tied = np.isin(earlier, days) | np.isin(later, days)
-        reached = np.unique(np.concatenate([days, earlier[tied], later[tied]]))
-        if len(reached) == len(days):
-            break
-        days = reached
-    if len(days) > _MOST_DAYS:
-        raise ValueError(f"a daily index over {len(days)} days is too long; split the period")
-
-    first, second = np.searchsorted(days, earlier[tied]), np.searchsorted(days, later[tied])
-    matrix = np.zeros((len(days), len(days)))
-    matrix[first, second] = matrix[second, first] = -counts[tied]
-    matrix[np.diag_indices_from(matrix)] = -matrix.sum(axis=1)
-    gained, lost = (np.bincount(day, growth[tied], len(days)) for day in (second, first))
-
-    free = days != base
-    levels = np.zeros(len(days))
-    levels[free] = np.linalg.solve(matrix[np.ix_(free, free)], (gained - lost)[free])
-    return dict(zip(days.tolist(), levels.tolist(), strict=True))
+def _levels(pairs: DataFrame, base: int, heavy_pairs: int) -> list[tuple[int, float]]:
+    """The level of each day that is tied to `base`."""
+    groups = connected_components(pairs.select(F.col("later").alias("node"), F.col("earlier").alias("other")))
+    own_group = groups.where(F.col("node") == base).select("component").scalar()
+    tied = groups.where(F.col("component") == own_group).select(F.col("node").alias("later"))
+    heaviest_first = Window.partitionBy("later").orderBy(F.desc("listings"), "earlier")
+    pairs = materialize(
+        pairs.join(tied, "later").withColumn("is_heavy", F.row_number().over(heaviest_first) <= heavy_pairs),
+        "tied-pairs",
+    )
+    totals = _both_ways(pairs).groupBy("day").agg(F.sum("listings"), F.sum("growth")).collect()
+    if not totals:
+        return [(base, 0.0)]
+    days, degrees, growth = map(np.array, zip(*sorted(totals), strict=True))
+    is_free = days != base
+
+    heavy = _both_ways(pairs.where("is_heavy")).select("day", "other", "listings").toPandas()
+    ends, others = (np.searchsorted(days, heavy[name]) for name in ("day", "other"))
+    weights, light = heavy["listings"].to_numpy(), _both_ways(pairs.where(~F.col("is_heavy")))
+
+    def times_heavy(levels: np.ndarray) -> np.ndarray:
+        return is_free * (degrees * levels - np.bincount(ends, weights * levels[others], len(days)))
+
+    def times_all(levels: np.ndarray) -> np.ndarray:
+        return times_heavy(levels) - is_free * _neighbour_sums(light, days, levels)
+
+    def precondition(residual: np.ndarray) -> np.ndarray:
+        return _conjugate_gradients(times_heavy, residual, lambda rest: rest / degrees)
+
+    levels = _conjugate_gradients(times_all, is_free * growth, precondition)
+    return list(zip(days.tolist(), levels.tolist(), strict=True))
+
+
+def _both_ways(pairs: DataFrame) -> DataFrame:
+    """Each pair as seen from each of its days, with the `growth` that leads to that day."""
+
+    def seen_from(day: str, other: str, sign: int) -> DataFrame:
+        growth = (sign * F.col("growth")).alias("growth")
+        return pairs.select(F.col(day).alias("day"), F.col(other).alias("other"), "listings", growth)
+
+    return seen_from("later", "earlier", 1).union(seen_from("earlier", "later", -1))
+
+
+def _neighbour_sums(pairs: DataFrame, days: np.ndarray, levels: np.ndarray) -> np.ndarray:
+    known = pairs.sparkSession.createDataFrame(
+        zip(days.tolist(), levels.tolist(), strict=True), "other int, level double"
+    )
+    weighted = F.sum(F.col("listings") * F.col("level")).alias("total")
+    sums = pairs.join(broadcast_if_small(known), "other").groupBy("day").agg(weighted).toPandas()
+    return np.bincount(np.searchsorted(days, sums["day"]), sums["total"], len(days))
+
+
+def _conjugate_gradients(times: Linear, target: np.ndarray, precondition: Linear) -> np.ndarray:
+    """The solution of `times(x) = target`, for a positive definite `times`."""
+    solution, residual, direction = np.zeros(len(target)), target, np.zeros(len(target))
+    earlier = 1.0
+    while np.linalg.norm(residual) > _TOLERANCE * np.linalg.norm(target):
+        guess = precondition(residual)
+        alignment = residual @ guess
+        direction = guess + alignment / earlier * direction
+        image = times(direction)
+        step = alignment / (direction @ image)
+        solution, residual, earlier = solution + step * direction, residual - step * image, alignment
+    return solution

@@ -5,6 +5,7 @@ other segments. Here the start comes from a fixed grid summary of the listings,
 enough to try many starts on, and Spark then refines the best one over all listings.
 """
 
+import itertools
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,7 +21,6 @@ SEGMENT_INPUTS = ("price", "living_area", "bedrooms")
 _CELLS_PER_DEVIATION = 6
 _FARTHEST_DEVIATION = 6.0
 _STARTS = 12
-_MOST_STEPS = 50
 _SETTLED_DEVIATIONS = 0.01
 # Rounding hides the order in which tasks added their sums.
 _DECIMALS = 9
@@ -40,11 +40,13 @@ def _raw_point() -> list[Column]:
 
 @dataclass(frozen=True)
 class Segments:
-    """The scaling of the three axes, and one centre per segment in scaled units."""
+    """The scaling of the three axes, one centre per segment in scaled units, and the `steps` over
+    all listings that it took for the centres to settle."""
 
     means: list[float]
     deviations: list[float]
     centres: list[list[float]]
+    steps: int = 0
 
     @classmethod
     def fit(cls, listings: DataFrame, count: int = 8, seed: int = 42) -> "Segments":
@@ -62,13 +64,14 @@ class Segments:
         _, weights, cell_means = _group_means(listings, F.array(*cell), point)
         centres = _best_start(cell_means, weights, count, np.random.default_rng(seed))
 
-        for _ in range(_MOST_STEPS):
+        # Every step lowers the spread within segments, so the centres must come to rest.
+        for step in itertools.count(1):
             nearest = cls(means, deviations, centres.tolist())._nearest()
             used, _, moved = _group_means(listings, nearest, point)
             assigned_by, centres = centres[used], moved
             if np.abs(moved - assigned_by).max() < _SETTLED_DEVIATIONS:
-                break
-        return cls(means, deviations, assigned_by[np.argsort(moved[:, 0], kind="stable")].tolist())
+                by_price = assigned_by[np.argsort(moved[:, 0], kind="stable")]
+                return cls(means, deviations, by_price.tolist(), step)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "Segments":
@@ -124,12 +127,14 @@ def _best_start(
         while len(centres) < count:
             pull = weights * _squared_distances(points, centres).min(axis=1)
             centres = np.vstack([centres, points[random.choice(len(points), p=pull / pull.sum())]])
-        for _ in range(_MOST_STEPS):
+        while True:
             nearest = _squared_distances(points, centres).argmin(axis=1)
             shares = np.eye(count)[nearest].T * weights
             sizes = shares.sum(axis=1, keepdims=True)
-            centres = np.divide(shares @ points, sizes, out=centres, where=sizes > 0)
-        return centres
+            moved = np.divide(shares @ points, sizes, out=centres.copy(), where=sizes > 0)
+            if np.allclose(moved, centres):
+                return moved
+            centres = moved
 
     runs = (run() for _ in range(_STARTS))
     return min(runs, key=lambda centres: weights @ _squared_distances(points, centres).min(axis=1))

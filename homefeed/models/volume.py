@@ -1,7 +1,8 @@
 """Each city's daily number of events, forecast a week ahead.
 
 Three simple forecasts are blended: the city's level times the weekday pattern of all cities, the
-city's own mean for that weekday, and its count a week before. Quiet cities do best on the first
+city's own mean for that weekday over all earlier weeks, the recent ones weighing most, and its
+count a week before. Quiet cities do best on the first
 and a changing feed on the last, so the blend is the one that did best on the week before.
 """
 
@@ -14,7 +15,8 @@ from homefeed.functions.times import utc_day
 from homefeed.storage import materialize
 
 _WEEK = 7
-_LEARNING_WEEKS = 6
+# What a week weighs against the one after it.
+_DECAY = 0.85
 
 # Weights of the pooled pattern, the city's own pattern and last week, the steadiest first.
 _BLENDS = ((1, 0, 0), (0.5, 0.5, 0), (0.5, 0, 0.5), (0, 1, 0), (0, 0.5, 0.5), (0, 0, 1))
@@ -53,29 +55,36 @@ def _simple_forecasts(
     volumes: DataFrame, cities: DataFrame, first_day: date | None, last_day: date | None
 ) -> DataFrame:
     """The three forecasts for each of the last two weeks, each from the weeks before it."""
-    days_back = F.explode(F.sequence(F.lit(0), F.lit(_WEEK * (_LEARNING_WEEKS + 2) - 1)))
+    days_back = F.explode(F.sequence(F.lit(0), F.lit(2 * _WEEK - 1)))
     calendar = (
         cities.select("city", days_back.alias("days_back"))
         .withColumn("day", F.date_sub(F.lit(last_day), "days_back"))
         .where(F.col("day").isNotNull())
-        .join(volumes, ["city", "day"], "left")
         .select(
             "city",
             "day",
             F.floor(F.col("days_back") / _WEEK).alias("weeks_back"),
             F.weekday("day").alias("weekday"),
-            F.zeroifnull("events").alias("events"),
         )
     )
-    # Days before the feed began say nothing about its volume.
-    observed = F.when(F.col("day") >= F.lit(first_day), F.col("events"))
-    same_weekday = Window.partitionBy("city", "weekday").orderBy("day")
-    with_own = calendar.withColumns(
-        {
-            "own": F.avg(observed).over(same_weekday.rowsBetween(-_LEARNING_WEEKS, -1)),
-            "last_week": F.lag("events", default=0).over(same_weekday),
-        }
-    ).where(F.col("weeks_back") <= 1)
+    history = volumes.select("city", F.weekday("day").alias("weekday"), "events", F.col("day").alias("seen"))
+    age = F.date_diff("day", "seen") / _WEEK
+
+    def total(is_counted: Column, weight: Column | int = 1) -> Column:
+        return F.zeroifnull(F.sum(F.when(is_counted, weight * F.col("events"))))
+
+    # Days without events count as 0, but days before the feed began say nothing about its volume.
+    weeks_seen = F.floor(F.date_diff("day", F.lit(first_day)) / _WEEK)
+    all_weights = F.when(weeks_seen > 0, (1 - F.pow(_DECAY, weeks_seen)) / (1 - _DECAY))
+    with_own = (
+        calendar.join(history, ["city", "weekday"], "left")
+        .groupBy(*calendar.columns)
+        .agg(
+            total(age == 0).alias("events"),
+            total(age == 1).alias("last_week"),
+            (total(age > 0, F.pow(_DECAY, age - 1)) / all_weights).alias("own"),
+        )
+    )
 
     def mean_own(*keys: str) -> Column:
         return F.avg("own").over(Window.partitionBy("weeks_back", *keys))

@@ -8,15 +8,17 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from homefeed.models import volume
 from homefeed.models.features import HOME_INPUTS, has_plausible_price, is_held_out
 from homefeed.models.price import PriceModel
+from homefeed.models.price_index import repeat_listing_index
 from homefeed.models.segments import SEGMENT_INPUTS, Segments, segmentable
 from homefeed.operators.listings import current_listings, dated_events
 from homefeed.plans import models
 from homefeed.schema import HOME_TYPES, PRICE_RANGE
 from homefeed.sources.tables import read_table
 from tests.compare import assert_rows
-from tests.tables import CITIES, at, write_tables
+from tests.tables import CITIES, at, frame, write_tables
 
 DAY_SECONDS = 86_400
 
@@ -141,3 +143,44 @@ def test_the_forecast_follows_the_weekdays_and_never_sees_its_own_week(spark, fo
         models.city_volume_forecast(spark, data_dir).drop("city", "day"),
         [(40, usual, float(usual)) for usual in counts[:7]] + [(0, 0, 0.0)] * 7,
     )
+
+
+def test_the_forecast_learns_from_weeks_long_past(spark, folder):
+    city = CITIES[0]["city"]
+    arrivals = [at(0)] * 50 + [at(20 * 7 * DAY_SECONDS)]
+    events = [{"event_id": n, "arrived_at": when, "city": city} for n, when in enumerate(arrivals)]
+    volumes = volume.daily_volumes(frame(spark, "listing_events", events))
+    days = {row.day for row in volumes.collect()}
+    forecasts = volume._simple_forecasts(volumes, frame(spark, "cities", CITIES[:1]), *sorted(days))
+    own = forecasts.where("events = 1").first().own
+    assert own == pytest.approx(50 * 0.85**19 / sum(0.85**age for age in range(20)))
+
+
+def test_the_price_index_spans_any_number_of_days(spark):
+    prices = [500_000.0 + 10 * day for day in range(7_400)]
+    events = [
+        {"event_id": day, "zpid": "a", "event_time": at(day * DAY_SECONDS), "price": price}
+        for day, price in enumerate(prices)
+    ]
+    index = repeat_listing_index(frame(spark, "listing_events", events)).orderBy("day").toPandas()
+    assert np.allclose(index.price_index, [100 * price / prices[0] for price in prices], rtol=1e-9)
+
+
+def test_the_price_index_is_the_same_with_most_pairs_left_in_spark(spark):
+    draw = np.random.default_rng(0)
+    sightings = zip(draw.integers(60, size=150), draw.integers(5, size=150), draw.random(150))
+    events = [
+        {"event_id": n, "zpid": str(zpid), "event_time": at(int(day) * DAY_SECONDS), "price": 5e5 * (1 + share)}
+        for n, (zpid, day, share) in enumerate(sightings)
+    ]
+    table = frame(spark, "listing_events", events)
+    assert_rows(repeat_listing_index(table, heavy_pairs=1), repeat_listing_index(table).collect())
+
+
+def test_segments_are_settled_when_fitting_ends(spark, small_tables):
+    homes = segmentable(listings_in(spark, small_tables, *SEGMENT_INPUTS)).cache()
+    segments = Segments.fit(homes)
+    table = segments.assign(homes).toPandas()
+    raw = np.column_stack([np.log(table.price), np.log(table.living_area), table.bedrooms])
+    means = pd.DataFrame((raw - segments.means) / segments.deviations).groupby(table.segment).mean()
+    assert segments.steps >= 1 and np.abs(means.to_numpy() - segments.centres).max() < 0.01
