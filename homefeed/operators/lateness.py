@@ -10,17 +10,16 @@ from homefeed.functions.times import (
     DAY,
     HOUR,
     MINUTE,
-    micros,
     period_end,
     period_start,
     shifted,
     utc_day,
     utc_week,
 )
-from homefeed.operators.joins import broadcast_if_small
+from homefeed.operators.joins import broadcast_if_small, join_lookup
 from homefeed.operators.quantiles import exact_quantiles, nearest_rank
 from homefeed.operators.rollups import measures
-from homefeed.operators.running import max_before, with_running
+from homefeed.operators.running import max_before, with_running_by_rank
 from homefeed.storage import materialize
 
 CANDIDATE_DELAYS = (MINUTE, 10 * MINUTE, HOUR, 6 * HOUR, DAY)
@@ -69,17 +68,22 @@ def watermark_losses(
 
     Each row is held against its frontier, the greatest event time of all that arrived before it.
     """
-    arrivals = (
+    arrivals = materialize(
         _timed(events)
-        .groupBy("arrived_at", period_end("event_time", MINUTE).alias("window_end"), "city")
+        .groupBy(
+            F.unix_micros("arrived_at").alias("arrival"),
+            period_end("event_time", MINUTE).alias("window_end"),
+            "city",
+        )
         .agg(F.count("*").alias("rows"), F.max("event_time").alias("newest"))
+        .withColumn("spread_by", F.xxhash64("window_end", "city")),
+        "arrivals",
     )
-    with_frontier = with_running(
-        arrivals,
-        keys=[],
-        position=F.unix_micros("arrived_at"),
-        slice_width=micros(MINUTE),
-        values={"frontier": max_before(F.col("newest"))},
+    # One row per instant, sliced by row count, so that neither a burst nor a bulk load crowds a task.
+    instants = arrivals.groupBy("arrival").agg(F.max("newest").alias("newest"))
+    frontiers = with_running_by_rank(instants, [], ["arrival"], {"frontier": max_before(F.col("newest"))})
+    with_frontier = join_lookup(
+        arrivals, materialize(frontiers.drop("newest"), "frontiers"), ["arrival"], "spread_by"
     )
     lost = {
         f"lost_{number}": F.when(
