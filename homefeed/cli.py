@@ -9,9 +9,10 @@ import inspect
 import logging
 import signal
 import threading
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -23,7 +24,8 @@ from homefeed.plans import catalog
 from homefeed.schema import TABLE_SCHEMAS
 from homefeed.session import build_session
 from homefeed.sinks.archive import CommitLog, RawArchive
-from homefeed.sinks.console import ConsoleView
+from homefeed.sinks.archive_rollup import ArchiveRollup
+from homefeed.sinks.console import ConsoleView, print_rows
 from homefeed.sinks.index import open_index
 from homefeed.sinks.tables import write_table
 from homefeed.sources import synthetic
@@ -102,9 +104,7 @@ def _archive(spark: SparkSession, options: argparse.Namespace) -> list[Streaming
 
 def _rollup(spark: SparkSession, options: argparse.Namespace) -> list[StreamingQuery]:
     messages = open_topic(options.topic).stream(spark)
-    rollup = rollups.message_rollup(
-        messages, options.window, options.lateness, options.time_unit, options.max_lead
-    )
+    rollup = _message_rollup(options)(messages)
     index = open_index(spark, options.index)
     return rollups.start_rollup_job(rollup, index, _console(spark, options), _runner(options))
 
@@ -122,6 +122,39 @@ def _flow(spark: SparkSession, options: argparse.Namespace) -> list[StreamingQue
         open_index(spark, options.index),
         _runner(options),
         _console(spark, options),
+        _message_rollup(options),
+    )
+
+
+def _ingest(spark: SparkSession, options: argparse.Namespace) -> list[StreamingQuery]:
+    messages = open_topic(options.topic).stream(spark)
+    return [flow.start_ingest(messages, dict(options.rename), options.table, _runner(options))]
+
+
+def _compact(spark: SparkSession, options: argparse.Namespace) -> list[StreamingQuery]:
+    print_rows(RawArchive(spark, options.archive).compact())
+    return []
+
+
+def _backfill(spark: SparkSession, options: argparse.Namespace) -> list[StreamingQuery]:
+    ArchiveRollup(spark, options.table).backfill(RawArchive(spark, options.archive).lines())
+    return []
+
+
+def _retract(spark: SparkSession, options: argparse.Namespace) -> list[StreamingQuery]:
+    archive = RawArchive(spark, options.archive)
+    print_rows(ArchiveRollup(spark, options.table).retract(archive, options.broker))
+    return []
+
+
+def _message_rollup(options: argparse.Namespace) -> Callable[[DataFrame], DataFrame]:
+    return partial(
+        rollups.message_rollup,
+        size=options.window,
+        lateness=options.lateness,
+        time_unit=options.time_unit,
+        max_lead=options.max_lead,
+        key_map=dict(options.rename),
     )
 
 
@@ -154,12 +187,17 @@ def _seconds(text: str) -> timedelta:
     return timedelta(seconds=float(text))
 
 
+def _second_source(text: str) -> tuple[str, list[str]]:
+    column, path = text.split("=", 1)
+    return column, path.split("/")
+
+
 def _parser() -> argparse.ArgumentParser:
     def shared() -> argparse.ArgumentParser:
         return argparse.ArgumentParser(add_help=False)
 
     shown = shared()
-    shown.add_argument("--rows", type=int, default=20, help="rows to print")
+    shown.add_argument("--rows", type=int, help="print only this many rows of each batch")
 
     stream = shared()
     stream.add_argument("--topic", required=True)
@@ -180,6 +218,25 @@ def _parser() -> argparse.ArgumentParser:
     indexing = shared()
     indexing.add_argument("--index", required=True)
     indexing.add_argument("--no-console", action="store_true", help="feed the index only")
+    indexing.add_argument("--window", type=_seconds, default="60", metavar="SECONDS")
+    indexing.add_argument("--lateness", type=_seconds, default="60", metavar="SECONDS")
+    indexing.add_argument("--time-unit", choices=sorted(TIME_UNITS), default="millis")
+    indexing.add_argument(
+        "--max-lead", type=_seconds, metavar="SECONDS", help="distrust clocks further ahead"
+    )
+
+    renaming = shared()
+    renaming.add_argument(
+        "--rename",
+        type=_second_source,
+        action="append",
+        default=[],
+        metavar="COLUMN=KEY[/INNER]",
+        help="where to read a column in messages that lack its own key",
+    )
+
+    table = shared()
+    table.add_argument("--table", required=True, help="folder of the Parquet table to keep")
 
     parser = argparse.ArgumentParser(prog="homefeed", description=__doc__)
     parser.add_argument("--master", help="Spark master, unless spark-submit names one")
@@ -191,7 +248,8 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     command("list", None, "list the ready-made plans")
-    run = command("run", _run, "run a plan over a folder of tables", shown)
+    run = command("run", _run, "run a plan over a folder of tables")
+    run.add_argument("--rows", type=int, default=20, help="rows to print")
     run.add_argument("plan", choices=sorted(catalog()), metavar="PLAN")
     run.add_argument("--data", required=True, help="folder of the input tables")
     run.add_argument("--out", help="folder for the tables that the plan stores")
@@ -207,13 +265,12 @@ def _parser() -> argparse.ArgumentParser:
     archive = command("archive", _archive, "archive the topic by arrival date", stream, archiving)
     archive.add_argument("--commits", help="Parquet offset commits to resume from")
     archive.add_argument("--group", default="archiver", help="whose commits to resume from")
-    rollup = command("rollup", _rollup, "roll the topic up into the index", stream, indexing, shown)
-    rollup.add_argument("--window", type=_seconds, default="60", metavar="SECONDS")
-    rollup.add_argument("--lateness", type=_seconds, default="60", metavar="SECONDS")
-    rollup.add_argument("--time-unit", choices=sorted(TIME_UNITS), default="millis")
-    rollup.add_argument(
-        "--max-lead", type=_seconds, metavar="SECONDS", help="distrust clocks further ahead"
-    )
-    everything = (stream, sending, archiving, indexing, shown)
-    command("flow", _flow, "publish, archive and roll up together", *everything)
+    command("compact", _compact, "drop an archive's repeated lines and merge its files", archiving)
+    command("backfill", _backfill, "roll an archive up by minute and city", archiving, table)
+    retract = command("retract", _retract, "take a broker out of an archive", archiving, table)
+    retract.add_argument("--broker", required=True, help="the exact name; its lines are deleted")
+    command("ingest", _ingest, "append the topic to a typed table", stream, renaming, table)
+    rolling_up = (stream, indexing, renaming, shown)
+    command("rollup", _rollup, "roll the topic up into the index", *rolling_up)
+    command("flow", _flow, "publish, archive and roll up together", *rolling_up, sending, archiving)
     return parser

@@ -1,5 +1,7 @@
 """Reading JSON out of bytes that may be anything."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -30,6 +32,17 @@ def value_of(text: Column, key: str, spark_type: str = "string") -> Column:
     return parse_object(text, {key: spark_type})[key]
 
 
+def value_at(text: Column, path: Sequence[str], spark_type: str) -> Column:
+    """Like `value_of`, for the key at the end of a path through nested objects."""
+    nested = StructType.fromDDL(f"value {spark_type}")[0].dataType
+    for key in reversed(path):
+        nested = StructType().add(key, nested)
+    value = F.from_json(text, nested, _PARSER_OPTIONS)
+    for key in path:
+        value = value[key]
+    return value
+
+
 def evaluated_once(value: Column) -> Column:
     """Keep a costly value from being copied into the filters that later read it.
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from homefeed.functions.json_text import evaluated_once, is_json_value
-from homefeed.functions.times import utc_day
+from homefeed.functions.times import MINUTE, period_start, utc_day
 from homefeed.operators.grouping import last_per_key
 from homefeed.operators.joins import SALTS, broadcast_if_small, salt
 from homefeed.operators.listings import dated_events
@@ -38,6 +38,25 @@ def decode_distinct(messages: DataFrame, payload: str = "payload") -> DataFrame:
     return decode_listings(messages, ROLLUP_INPUTS, payload=payload).select(digest, *ROLLUP_INPUTS)
 
 
+def minute_rollup(lines: DataFrame) -> DataFrame:
+    """The measures per `window_start` and city, with its `event_date`. Identical lines count once."""
+    return (
+        decode_distinct(lines, "line")
+        .where(F.col("event_time").isNotNull())
+        .distinct()
+        .groupBy(period_start("event_time", MINUTE).alias("window_start"), "city")
+        .agg(listing_count(), *measures())
+        .withColumn("event_date", utc_day("window_start"))
+    )
+
+
+def busiest_broker(lines: DataFrame) -> str | None:
+    """The broker that is named on the most lines; of several, the least name."""
+    counts = decode_lines(lines, ["broker_name"]).dropna(subset="broker_name").groupBy("broker_name")
+    top = counts.count().orderBy(F.desc("count"), "broker_name").first()
+    return top.broker_name if top else None
+
+
 def mark_broken(lines: DataFrame) -> DataFrame:
     """Add each line's folder `date`, and `is_broken` where it is not one JSON value."""
     return lines.withColumn("date", folder_day(F.col("file_path"))).withColumn(

@@ -1,12 +1,13 @@
 """Listings to and from JSON messages."""
 
 import math
-from collections.abc import Mapping, Sequence
-from functools import reduce
+from collections.abc import Callable, Mapping, Sequence
+from functools import partial, reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from homefeed.functions.json_text import (
     DAMAGE_FIELD,
@@ -15,7 +16,7 @@ from homefeed.functions.json_text import (
     opens_with,
     parse_object,
     utf8_text,
-    value_of,
+    value_at,
 )
 from homefeed.functions.times import from_epoch_millis, guessed_time
 from homefeed.schema import FIELD_BY_COLUMN, LISTING_COLUMNS, Field
@@ -23,6 +24,9 @@ from homefeed.schema import FIELD_BY_COLUMN, LISTING_COLUMNS, Field
 # The wire type of the timestamp, by the way senders write it.
 TIME_UNITS = {"millis": "bigint", "native": "timestamp", "auto": "bigint"}
 
+# A second source for some columns: a key, or the keys that lead to one inside nested objects.
+KeyMap = Mapping[str, str | Sequence[str]]
+
 WELL_FORMED_VERDICTS = ("object", "array", "scalar")
 
 # Spark's parser takes these for infinities. The wire format does not.
@@ -41,6 +45,7 @@ def decode_listings(
     payload: str = "payload",
     time_unit: str = "millis",
     renamed_keys: Mapping[str, str] | None = None,
+    key_map: KeyMap | None = None,
 ) -> DataFrame:
     """Add the listing `columns` of each message, plus `is_readable` and `is_corrupt`.
 
@@ -52,52 +57,94 @@ def decode_listings(
     'auto' for senders that mix these and microseconds. Milliseconds read as 'native' land in the
     far future and would push a watermark past all real rows. `renamed_keys` maps a column to its
     key for senders that spell it differently.
+
+    `key_map` is for topics that mix such senders with ordinary ones. A second source counts only
+    where the column's own key is absent, and `mapped_fields` says how many gave a value.
     """
     if time_unit not in TIME_UNITS:
         raise ValueError(f"time_unit must be one of {sorted(TIME_UNITS)}, not {time_unit!r}")
+    if unknown := set(key_map or ()) - set(LISTING_COLUMNS):
+        raise ValueError(f"the key map names unknown columns: {sorted(unknown)}")
     fields = _wire_fields(columns, renamed_keys)
-    types = {f.key: TIME_UNITS[time_unit] if f.type == "timestamp" else f.type for f in fields}
     text = utf8_text(F.col(payload))
     record = F.col("_record")
 
-    values = {field.column: record[field.key] for field in fields}
-    faults = [record.isNull(), record[DAMAGE_FIELD].isNotNull()]
+    values, faults = {}, [record.isNull(), record[DAMAGE_FIELD].isNotNull()]
     for field in fields:
-        if field.type == "timestamp":
-            values[field.column] = _instant(record[field.key], text, field.key, time_unit)
-        elif field.type == "double":
-            mistyped = _is_foreign_infinity(record[field.key], text, field.key)
-            values[field.column] = F.when(~mistyped, record[field.key])
-            faults.append(mistyped)
+        read = partial(value_at, text, [field.key])
+        values[field.column] = _typed(field, record[field.key], read, time_unit)
+        if field.type == "double":
+            faults.append(_is_foreign_infinity(record[field.key], read))
 
     is_sound = record.isNotNull() & record[DAMAGE_FIELD].isNull()
     is_readable = is_sound | (is_json_value(text) & opens_with(text, "{"))
     has_bytes = F.coalesce(F.octet_length(payload), F.lit(0)) > 0
-    return messages.withColumn("_record", evaluated_once(parse_object(text, types))).select(
+    types = {field.key: _wire_type(field, time_unit) for field in fields}
+    decoded = messages.withColumn("_record", evaluated_once(parse_object(text, types))).select(
         *messages.columns,
         *(value.alias(column) for column, value in values.items()),
         is_readable.alias("is_readable"),
         (has_bytes & reduce(or_, faults)).alias("is_corrupt"),
     )
+    if key_map is None:
+        return decoded
+    mapped = [field for field in fields if field.column in key_map]
+    seconds = {f.column: _second_value(f, key_map[f.column], text, time_unit) for f in mapped}
+    return _with_second_values(decoded, seconds)
+
 
+def _wire_type(field: Field, time_unit: str) -> str:
+    return TIME_UNITS[time_unit] if field.type == "timestamp" else field.type
 
-def _instant(value: Column, text: Column, key: str, time_unit: str) -> Column:
+
+def _typed(field: Field, value: Column, read: Callable[[str], Column], time_unit: str) -> Column:
+    """The field's value by the wire format. `read` parses it again, as another type."""
+    if field.type == "double":
+        return F.when(~_is_foreign_infinity(value, read), value)
+    if field.type != "timestamp" or time_unit == "native":
+        return value
     if time_unit == "auto":
-        return guessed_time(value, value_of(text, key))["instant"]
-    return from_epoch_millis(value) if time_unit == "millis" else value
+        return guessed_time(value, read("string"))["instant"]
+    return from_epoch_millis(value)
 
 
-def _is_foreign_infinity(value: Column, text: Column, key: str) -> Column:
+def _is_foreign_infinity(value: Column, read: Callable[[str], Column]) -> Column:
     """Only an infinite value costs a second look at the text."""
-    as_written = value_of(text, key)
-    return F.when(F.abs(value) == math.inf, as_written.isin(*_FOREIGN_INFINITIES)).otherwise(False)
+    is_foreign = read("string").isin(*_FOREIGN_INFINITIES)
+    return F.when(F.abs(value) == math.inf, is_foreign).otherwise(False)
+
+
+def _second_value(field: Field, source: str | Sequence[str], text: Column, time_unit: str) -> Column:
+    """Only a message that may hold the source, perhaps spelt with escapes, is parsed again."""
+    path = [source] if isinstance(source, str) else source
+    read = partial(value_at, text, path)
+    may_hold = text.contains(f'"{path[0]}"') | text.contains("\\")
+    is_absent = ~F.array_contains(F.json_object_keys(text), field.key)
+    value = _typed(field, read(_wire_type(field, time_unit)), read, time_unit)
+    return F.when(F.col("is_readable") & F.col(field.column).isNull() & may_hold & is_absent, value)
+
+
+def _with_second_values(decoded: DataFrame, seconds: dict[str, Column]) -> DataFrame:
+    if not seconds:
+        return decoded.withColumn("mapped_fields", F.lit(0))
+    found = F.struct(*(value.alias(column) for column, value in seconds.items()))
+    second = F.col("_second")
+    filled = {column: F.coalesce(column, second[column]) for column in seconds}
+    count = sum(second[column].isNotNull().cast("int") for column in seconds)
+    return (
+        decoded.withColumn("_second", evaluated_once(found))
+        .withColumns({**filled, "mapped_fields": count})
+        .drop("_second")
+    )
 
 
 def encode_listings(
     listings: DataFrame, keep: Sequence[str] = (), renamed_keys: Mapping[str, str] | None = None
 ) -> DataFrame:
     """The `keep` columns and a `payload`: one line of JSON with all 44 keys, nulls included."""
-    special = {"event_time": F.unix_millis("event_time"), "zpid": _number_or_text(F.col("zpid"))}
+    special = {"event_time": F.unix_millis("event_time")}
+    if not isinstance(listings.schema["zpid"].dataType, IntegralType):
+        special["zpid"] = _number_or_text(F.col("zpid"))
     record = F.struct(
         *(
             special.get(field.column, F.col(field.column)).alias(field.key)

@@ -1,16 +1,19 @@
 """Filling the raw archive, keeping it in order and reading it back."""
 
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from homefeed.functions.times import MINUTE, date_parts, period_start, utc_day
+from homefeed.functions.times import date_parts, utc_day
 from homefeed.operators import archive
 from homefeed.operators.offsets import progress_since
-from homefeed.operators.rollups import listing_count, measures
-from homefeed.sinks.archive import CommitLog, RawArchive
+from homefeed.sinks.archive import COMPACTION_SCHEMA, DATE_FOLDERS, CommitLog, RawArchive
+from homefeed.sinks.archive_rollup import ArchiveRollup
 from homefeed.sinks.compaction import compact_archive
 from homefeed.sinks.listing_table import ListingTable
-from homefeed.sinks.tables import in_few_files, replace_partitions, write_table
+from homefeed.sinks.tables import read_back, write_table
+from homefeed.sources.deliveries import Deliveries
 from homefeed.sources.tables import read_table, stream_table
 from homefeed.storage import materialize, output_folder
 from homefeed.streaming.flow import resume_archiver, resume_points, start_archiver
@@ -62,17 +65,61 @@ def archive_backfill_rollup(
 
     For days that the topic no longer holds. Nothing is late here, and no minute is held back.
     """
-    events = archive.decode_distinct(read_table(spark, data_dir, "archive_lines"), "line")
-    rollup = (
-        events.where(F.col("event_time").isNotNull())
-        .distinct()
-        .groupBy(period_start("event_time", MINUTE).alias("window_start"), "city")
-        .agg(listing_count(), *measures())
-        .withColumn("event_date", utc_day("window_start"))
+    rollup = ArchiveRollup(spark, f"{output_folder(spark, out_dir)}/rollup")
+    rollup.backfill(read_table(spark, data_dir, "archive_lines"))
+    return rollup.read().drop("event_date")
+
+
+def archive_lifecycle_job(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Archive the topic week by week, compacting in between; then roll up and reconcile that archive.
+
+    One row per UTC day. By arrival, the `messages` are accounted for as `rejected`, removed as
+    `repeated_lines` or read back as `kept_lines`. By event time, it has the rollup's `windows` and
+    bedrooms, and the `missing_events` that the topic has and the archive lacks.
+    """
+    out = output_folder(spark, out_dir)
+    raw, rollup = RawArchive(spark, f"{out}/archive"), ArchiveRollup(spark, f"{out}/rollup")
+    topic = read_table(spark, data_dir, "topic_messages")
+    deliveries = Deliveries.weekly(topic, f"{out}/deliveries")
+    for _ in deliveries:
+        await_all(start_archiver(deliveries.stream(), raw, StreamRunner(f"{out}/checkpoints")))
+        raw.compact().write.mode("append").parquet(f"{out}/compactions")
+    rollup.backfill(raw.lines())
+
+    filed = F.make_date(*DATE_FOLDERS).alias("day")
+    compactions = read_back(spark, f"{out}/compactions", COMPACTION_SCHEMA)
+    missing = archive.event_counts(raw.lines(), topic).where(F.col("lines") == 0)
+    one = F.lit(1)
+    entries = (
+        topic.select(utc_day("arrived_at").alias("day"), one.alias("messages")),
+        raw.rejects().select(filed, one.alias("rejected")),
+        compactions.select(filed, "repeated_lines"),
+        raw.lines().select(filed, one.alias("kept_lines")),
+        rollup.read().select(F.col("event_date").alias("day"), one.alias("windows"), "total_bedrooms"),
+        missing.select(utc_day("event_time").alias("day"), one.alias("missing_events")),
     )
-    path = f"{output_folder(spark, out_dir)}/rollup"
-    stored = replace_partitions(in_few_files(rollup, "event_date"), path, ["event_date"])
-    return stored.drop("event_date")
+    account = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), entries)
+    sums = account.groupBy("day").agg(*(F.sum(name).alias(name) for name in account.columns[1:]))
+    return sums.fillna(0, [name for name in sums.columns if name != "total_bedrooms"])
+
+
+def broker_retraction_job(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, broker: str | None = None
+) -> DataFrame:
+    """Store the archive and its rollup, then take a broker's feed out of both; by default the busiest.
+
+    One row per minute and city that lost lines: how many, whether its stored row was updated or
+    deleted, and the measures of the distinct lines that remain.
+    """
+    out = output_folder(spark, out_dir)
+    raw, rollup = RawArchive(spark, f"{out}/archive"), ArchiveRollup(spark, f"{out}/rollup")
+    former = read_table(spark, data_dir, "archive_lines")
+    if raw.lines().isEmpty():
+        raw.take_in(former.withColumn("date", archive.folder_day(F.col("file_path"))), "former")
+        rollup.backfill(raw.lines())
+    return rollup.retract(raw, archive.busiest_broker(former) if broker is None else broker)
 
 
 def archive_compaction(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -10,7 +10,7 @@ from homefeed.sinks.index import FolderIndex
 from homefeed.sinks.tables import write_table
 from homefeed.sources.tables import read_table, stream_table
 from homefeed.storage import output_folder, scratch_folder
-from homefeed.streaming.rollups import start_indexer, watermarked
+from homefeed.streaming.rollups import closing_windows, start_indexer
 from homefeed.streaming.runner import StreamRunner, await_all
 
 
@@ -22,7 +22,7 @@ def index_documents_replay(
     Returns the index: one document per closed minute and city.
     """
     index = FolderIndex(spark, f"{output_folder(spark, out_dir)}/index")
-    rollup = window_rollup(watermarked(stream_table(spark, data_dir, "listing_events")))
+    rollup = closing_windows(stream_table(spark, data_dir, "listing_events"), window_rollup)
     for run in ("first-run", "replay"):
         await_all(start_indexer(rollup, index, StreamRunner(scratch_folder(spark, run))))
     stored = documents.flatten_documents(index.read())

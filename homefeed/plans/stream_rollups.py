@@ -119,8 +119,10 @@ def stream_sliding_city_rollup(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """A smoother live view: the city rollup over the last hour, moving on every 15 minutes."""
-    events = rollups.watermarked(decode_listings(_messages(spark, data_dir), ROLLUP_INPUTS))
-    rollup = window_rollup(events, HOUR, slide=15 * MINUTE, extra=[listing_count()])
+    events, slide = decode_listings(_messages(spark, data_dir), ROLLUP_INPUTS), 15 * MINUTE
+    rollup = rollups.closing_windows(
+        events, lambda timed: window_rollup(timed, HOUR, slide, extra=[listing_count()]), slide
+    )
     return _append(flatten_window(rollup), output_folder(spark, out_dir))
 
 
@@ -133,7 +135,7 @@ def stream_rollup_late_data(
     """
     out = output_folder(spark, out_dir)
     deliveries = _weekly_events(spark, data_dir)
-    rollup = flatten_window(window_rollup(rollups.watermarked(deliveries.stream())))
+    rollup = flatten_window(rollups.closing_windows(deliveries.stream(), window_rollup))
     rollup = rollup.drop("window_end")
     for _ in deliveries:
         _append(rollup, out)
@@ -151,7 +153,7 @@ def stream_rollup_restart(
     events = decode_listings(read_table(spark, data_dir, "topic_messages"), ROLLUP_INPUTS)
     run_of_event = F.when(F.col("event_time") < F.lit(stop_at), 1).otherwise(2)
     deliveries = Deliveries(events.select(*ROLLUP_INPUTS), run_of_event)
-    rollup = flatten_window(window_rollup(rollups.watermarked(deliveries.stream())))
+    rollup = flatten_window(rollups.closing_windows(deliveries.stream(), window_rollup))
     for run_no in (1, 2, 3):
         deliveries.deliver(run_no)
         stamp = F.lit(run_no).alias("run_no")

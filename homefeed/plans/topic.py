@@ -5,14 +5,26 @@ from pyspark.sql import functions as F
 
 from homefeed.functions.json_text import utf8_text
 from homefeed.operators import drift, messages, offsets
-from homefeed.schema import LISTING_COLUMNS, MESSAGE_SCHEMA
+from homefeed.schema import LISTING_COLUMNS, LISTING_SCHEMA, MESSAGE_SCHEMA
 from homefeed.sinks.tables import read_back, write_table
 from homefeed.sources.tables import read_table, stream_table
 from homefeed.storage import output_folder
+from homefeed.streaming.flow import start_ingest
 from homefeed.streaming.runner import StreamRunner, await_all
 
 _POSITION = ("msg_partition", "msg_offset")
 
+# Where some senders are known to put a field instead.
+KNOWN_SPELLINGS = {
+    "city": "City",
+    "days_on_site": "daysListed",
+    "time_on_site": "timeListed",
+    "is_site_owned": "isPortalOwned",
+    "is_fsba": ("listingSubType", "is_FSBA"),
+    "is_open_house": ("listingSubType", "is_openHouse"),
+    "is_new_home": ("listingSubType", "is_newHome"),
+}
+
 
 def _topic(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "topic_messages")
@@ -46,6 +58,24 @@ def flatten_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     return messages.decode_listings(_topic(spark, data_dir)).select(*LISTING_COLUMNS)
 
 
+def key_mapped_ingest(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    key_map: messages.KeyMap = KNOWN_SPELLINGS,
+) -> DataFrame:
+    """Stream the topic into a typed table, reading other senders' keys where ours are absent.
+
+    One row per message, with the fields that `key_map` names and how many of them were mapped. The
+    stored table has all 44 fields.
+    """
+    out = output_folder(spark, out_dir)
+    stream, table = stream_table(spark, data_dir, "topic_messages"), f"{out}/listings"
+    await_all(start_ingest(stream, key_map, table, StreamRunner(f"{out}/checkpoints")))
+    stored = read_back(spark, table, f"{MESSAGE_SCHEMA}, {LISTING_SCHEMA}, mapped_fields int")
+    return stored.select(*_POSITION, *key_map, "mapped_fields")
+
+
 def split_malformed_messages(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:

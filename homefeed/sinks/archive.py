@@ -1,6 +1,6 @@
 """The raw archive of messages, and the log of how far the archiver has come."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from homefeed import storage
@@ -8,19 +8,56 @@ from homefeed.functions.json_text import single_line
 from homefeed.functions.times import date_parts, utc_day
 from homefeed.operators.messages import classify_messages
 from homefeed.schema import TABLE_SCHEMAS
-from homefeed.sinks.tables import append_batch, empty_table, partition_writer, read_back
+from homefeed.sinks.tables import (
+    append_batch,
+    empty_table,
+    in_few_files,
+    partition_writer,
+    read_back,
+    rewrite_partitions,
+)
 
 DATE_FOLDERS = ("year", "month", "day")
+COMPACTION_SCHEMA = "year int, month int, day int, repeated_lines bigint"
 
-_DATED_LINE_SCHEMA = "year int, month int, day int, line string"
+_DATED_FILE = r"/year=([^/]+)/month=([^/]+)/day=([^/]+)/(batch=[^/]+/)?[^/]+\z"
+_STORED_SCHEMA = "year int, month int, day int, line string, is_fresh boolean"
 _REJECT_SCHEMA = "msg_partition bigint, msg_offset bigint, verdict string, payload binary"
 
 
-def read_dated_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The JSON lines under `year=`, `month=` and `day=` folders. Filters on those skip folders."""
+def _read_stored(spark: SparkSession, path: str) -> DataFrame:
+    """Compacted files lie in a day's folder, and fresh ones in its `batch=` folders.
+
+    Spark discovers partitions only at one depth, so the date is read from each file's path.
+    """
     if not storage.partition_values(spark, path, "year"):
-        return empty_table(spark, _DATED_LINE_SCHEMA)
-    return spark.read.schema(_DATED_LINE_SCHEMA).text(path).select(*DATE_FOLDERS, "line")
+        return empty_table(spark, _STORED_SCHEMA)
+    *date, batch = (F.regexp_extract("_metadata.file_path", _DATED_FILE, n) for n in range(1, 5))
+    return spark.read.text(path, lineSep="\n", recursiveFileLookup=True).select(
+        *(part.try_cast("int").alias(name) for name, part in zip(DATE_FOLDERS, date, strict=True)),
+        F.col("value").alias("line"),
+        (batch != "").alias("is_fresh"),
+    )
+
+
+def read_dated_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The JSON lines under `year=`, `month=` and `day=` folders. Filters on those skip files."""
+    return _read_stored(spark, path).drop("is_fresh")
+
+
+def as_dated_lines(lines: DataFrame) -> DataFrame:
+    """Each `line` with the folders of its `date`, ready to be written.
+
+    A file of lines can't hold a line feed. It becomes a carriage return, which is the same to JSON.
+    """
+    line = F.replace("line", F.lit("\n"), F.lit("\r")).alias("line")
+    return lines.select(line, *(part.alias(name) for name, part in date_parts("date").items()))
+
+
+def on_days(lines: DataFrame, days: DataFrame) -> DataFrame:
+    """The lines in the folders of `days`. That list is no longer than the calendar."""
+    name = F.concat_ws("-", *DATE_FOLDERS)
+    return lines.where(name.isin([row[0] for row in days.select(name).distinct().collect()]))
 
 
 class RawArchive:
@@ -53,6 +90,50 @@ class RawArchive:
     def lines(self) -> DataFrame:
         return read_dated_lines(self._spark, f"{self._path}/kind=lines")
 
+    def take_in(self, lines: DataFrame, batch: str) -> None:
+        """Add each `line` under its `date`, as when taking over a former archive."""
+        folders = [*DATE_FOLDERS, "batch"]
+        dated = in_few_files(as_dated_lines(lines), *DATE_FOLDERS).withColumn("batch", F.lit(batch))
+        partition_writer(dated, folders).text(f"{self._path}/kind=lines")
+
+    def rewrite_days(self, lines: DataFrame, days: DataFrame) -> None:
+        """Make `lines` all that these `days` hold. The archiver must not be running meanwhile."""
+        rows, touched = lines.select("line", *DATE_FOLDERS), days.select(*DATE_FOLDERS)
+        rewrite_partitions(rows, f"{self._path}/kind=lines", touched, "text")
+
+    def compact(self) -> DataFrame:
+        """Keep each different line once, under its earliest day, in few files per day.
+
+        Only days that have fresh files or lose a line are rewritten, and only their text is
+        shuffled. Returns the `repeated_lines` that were removed from each of those days.
+        """
+        stored = _read_stored(self._spark, f"{self._path}/kind=lines")
+        if stored.where("is_fresh").isEmpty():
+            return empty_table(self._spark, COMPACTION_SCHEMA)
+        dated = stored.withColumns(
+            {"date": F.struct(*DATE_FOLDERS), "digest": F.unhex(F.sha2("line", 256))}
+        )
+        is_first = F.row_number().over(Window.partitionBy("digest").orderBy("date")) == 1
+        copies = storage.ScratchTable(
+            dated.groupBy("digest", "date")
+            .agg(F.count("*").alias("lines"), F.bool_or("is_fresh").alias("is_fresh"))
+            .withColumn("is_first", is_first),
+            "copies",
+        )
+        repeats = (F.sum("lines") - F.count_if("is_first")).alias("repeated_lines")
+        days = storage.materialize(
+            copies.rows.groupBy("date")
+            .agg(repeats, F.bool_or("is_fresh").alias("is_fresh"))
+            .where(F.col("is_fresh") | (F.col("repeated_lines") > 0))
+            .select("date.*", "repeated_lines"),
+            "days",
+        )
+        firsts = copies.rows.where("is_first").select("digest", "date")
+        kept = on_days(dated, days).dropDuplicates(firsts.columns).join(firsts, firsts.columns)
+        self.rewrite_days(kept, days)
+        copies.release()
+        return days
+
     def rejects(self) -> DataFrame:
         stored = read_dated_lines(self._spark, f"{self._path}/kind=rejects")
         records = stored.select(*DATE_FOLDERS, F.from_json("line", _REJECT_SCHEMA).alias("reject"))

@@ -1,13 +1,11 @@
 """Rewriting an archive of many tiny files as a few large ones per day."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from homefeed.functions.json_text import single_line
-from homefeed.functions.times import date_parts
 from homefeed.operators.archive import first_uploads, folder_day, mark_broken
 from homefeed.operators.joins import join_null_safe
-from homefeed.sinks.archive import DATE_FOLDERS, read_dated_lines
+from homefeed.sinks.archive import DATE_FOLDERS, as_dated_lines, read_dated_lines
 from homefeed.sinks.tables import in_few_files, partition_writer, replace_partitions
 
 
@@ -17,10 +15,8 @@ def compact_archive(lines: DataFrame, archive_path: str, broken_path: str) -> Da
     A rerun replaces the days that it writes. Returns an account of every day's lines.
     """
     marked = mark_broken(lines)
-    kept = first_uploads(marked.where(~F.col("is_broken"))).select(
-        single_line(F.col("line")).alias("line"),
-        *(part.alias(name) for name, part in date_parts("date").items()),
-    )
+    sound = marked.where(~F.col("is_broken"))
+    kept = as_dated_lines(first_uploads(sound))
     partition_writer(in_few_files(kept, *DATE_FOLDERS), DATE_FOLDERS).text(archive_path)
     set_aside = marked.where("is_broken").select(*lines.columns, "date")
     broken = replace_partitions(in_few_files(set_aside, "date"), broken_path, ["date"])
@@ -37,14 +33,16 @@ def compact_archive(lines: DataFrame, archive_path: str, broken_path: str) -> Da
         .agg(F.count("*").alias("lines_after"))
     )
     account = before
-    for counts in (broken.groupBy("date").agg(F.count("*").alias("broken_lines")), after):
+    set_aside_by_day = broken.groupBy("date").agg(F.count("*").alias("broken_lines"))
+    for counts in (set_aside_by_day, _repeats_by_day(sound), after):
         account = join_null_safe(account, counts, ["date"], "left").fillna(0)
-    repeated = F.col("lines_before") - F.col("broken_lines") - F.col("lines_after")
-    return account.select(
-        F.col("date").alias("day"),
-        "files_before",
-        "lines_before",
-        "broken_lines",
-        repeated.alias("repeated_lines"),
-        "lines_after",
-    )
+    return account.withColumnRenamed("date", "day")
+
+
+def _repeats_by_day(sound: DataFrame) -> DataFrame:
+    """Counted from the input, so that a lost line shows as an account that does not add up."""
+    copies = sound.groupBy(F.unhex(F.sha2("line", 256)).alias("digest"), "date").count()
+    earliest_first = Window.partitionBy("digest").orderBy(F.asc_nulls_last("date"))
+    repeats = F.col("count") - (F.row_number().over(earliest_first) == 1).cast("int")
+    by_day = copies.withColumn("repeats", repeats).groupBy("date")
+    return by_day.agg(F.sum("repeats").alias("repeated_lines"))

@@ -1,27 +1,40 @@
 """A live view of a whole result."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from homefeed.sinks.versions import SnapshotTable
 
 
+def print_rows(rows: DataFrame, preview: int | None = None) -> None:
+    """Print every row, or the first `preview`, cells uncut. One partition travels at a time."""
+    cells = (F.coalesce(rows[name].cast("string"), F.lit("NULL")) for name in rows.columns)
+    lines = rows.select(F.concat_ws(" | ", *cells))
+    print(" | ".join(rows.columns))
+    for (line,) in lines.toLocalIterator() if preview is None else lines.take(preview):
+        print(line)
+    print(flush=True)
+
+
 class ConsoleView:
-    """Keeps the whole result of each batch in a table and prints its top, cells uncut.
+    """Keeps the whole result of each batch in a table and prints it, newest first.
 
     Spark's own console sink gathers every row in one process to print twenty of them. Here the
-    executors write the result, and only the `rows` that are shown travel.
+    executors write the result, and it is printed piece by piece. `preview` limits what is shown.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, rows: int = 20):
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType | str, preview: int | None = None
+    ):
         self._table = SnapshotTable(spark, path, schema)
-        self._rows = rows
+        self._preview = preview
 
     def write(self, result: DataFrame, batch: str) -> None:
         folder = self._table.write(result, batch)
-        print(f"Batch {batch}: the whole result is in {folder}", flush=True)
+        print(f"Batch {batch}: the whole result is in {folder}")
         stored = self.read()
-        stored.orderBy(stored[0].desc()).show(self._rows, truncate=False)
+        print_rows(stored.orderBy(stored[0].desc()), self._preview)
 
     def read(self) -> DataFrame:
         return self._table.read()

@@ -3,20 +3,20 @@
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import Protocol
-from urllib.parse import urlsplit
+from urllib.parse import parse_qsl, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from homefeed.functions.numbers import finite_or_null
-from homefeed.functions.times import utc_week
+from homefeed.functions.times import utc_day
 from homefeed.operators.grouping import last_per_key
 from homefeed.schema import MEASURE_SCHEMA, TIME_WINDOW_TYPE
 from homefeed.sinks.tables import UpsertTable
 
 _STORED_SCHEMA = (
     f"doc_id string, time_window {TIME_WINDOW_TYPE}, city string, {MEASURE_SCHEMA}, "
-    "source string, revision bigint, week date"
+    "source string, revision bigint, day date"
 )
 
 
@@ -26,17 +26,20 @@ class Index(Protocol):
 
 
 class FolderIndex:
-    """The index as a Parquet table by week. `revision` counts the writes of each document."""
+    """The index as a Parquet table by day. `revision` counts the writes of each document.
+
+    A closed window is final, so most batches bring only new ids and just add a file.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = UpsertTable(spark, path, _STORED_SCHEMA, "week")
+        self._table = UpsertTable(spark, path, _STORED_SCHEMA, "day")
 
     def upsert(self, documents: DataFrame, batch: str | None = None) -> None:
-        changes = documents.withColumn("week", utc_week("time_window.start_at"))
-        self._table.merge(changes, _replace_by_id, batch)
+        changes = documents.withColumn("day", utc_day("time_window.start_at"))
+        self._table.merge(changes, _replace_by_id, batch, key="doc_id")
 
     def read(self) -> DataFrame:
-        return self._table.read().drop("week")
+        return self._table.read().drop("day")
 
 
 def _replace_by_id(stored: DataFrame, changes: DataFrame) -> DataFrame:
@@ -76,10 +79,13 @@ class SearchIndex:
 
 
 def open_index(spark: SparkSession, address: str) -> SearchIndex | FolderIndex:
-    """`es://host:port[,host:port]/index` names a search server; anything else is a folder."""
+    """`es://host:port[,host:port]/index` names a search server; anything else is a folder.
+
+    The former may end in `?option=value&...` for the connector, such as `es.net.ssl=true`.
+    """
     parts = urlsplit(address)
     if parts.scheme != "es":
         return FolderIndex(spark, address)
     if not parts.netloc or not parts.path.strip("/"):
         raise ValueError(f"expected es://host:port/index, not {address!r}")
-    return SearchIndex(parts.netloc, parts.path.strip("/"))
+    return SearchIndex(parts.netloc, parts.path.strip("/"), dict(parse_qsl(parts.query)))

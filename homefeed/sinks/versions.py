@@ -9,11 +9,10 @@ from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from homefeed import storage
-from homefeed.operators.joins import is_small
+from homefeed.operators.joins import broadcast_if_small
 from homefeed.sinks.tables import empty_table
 
 
@@ -100,9 +99,7 @@ class GrowingTable(_VersionedTable):
         """The stored rows whose `key` occurs in `others`. A small batch shuffles none of them."""
         if not self.version():
             return self.read()
-        keys = others.select(key)
-        wanted = F.broadcast(keys.distinct()) if is_small(keys) else keys.distinct()
-        return self.read().join(wanted, key, "left_semi")
+        return self.read().join(broadcast_if_small(others.select(key).distinct()), key, "left_semi")
 
     def add(self, rows: DataFrame, batch: str) -> None:
         in_use = self._in_use()

@@ -15,13 +15,16 @@ class Deliveries:
 
     What a stateful job drops or holds back depends on where its batches are cut. A replay with
     the cuts of the original feed shows what the job did, or would have done, at the time.
+
+    A stream that resumes in a later application needs a lasting `inbox`. A delivery that lies there
+    already is not made again.
     """
 
-    def __init__(self, rows: DataFrame, delivery: Column):
+    def __init__(self, rows: DataFrame, delivery: Column, inbox: str | None = None):
         self._spark = rows.sparkSession
         self._schema = rows.schema
         folder = storage.scratch_folder(self._spark, "deliveries")
-        self._waiting, self._inbox = f"{folder}/waiting", f"{folder}/inbox"
+        self._waiting, self._inbox = f"{folder}/waiting", inbox or f"{folder}/inbox"
         rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(self._waiting)
         storage.make_folder(self._spark, self._inbox)
         self.numbers = sorted(
@@ -29,9 +32,9 @@ class Deliveries:
         )
 
     @classmethod
-    def weekly(cls, rows: DataFrame) -> "Deliveries":
+    def weekly(cls, rows: DataFrame, inbox: str | None = None) -> "Deliveries":
         """One delivery per UTC week of `arrived_at`."""
-        return cls(rows, F.unix_date(utc_week("arrived_at")))
+        return cls(rows, F.unix_date(utc_week("arrived_at")), inbox)
 
     def stream(self) -> DataFrame:
         options = {"recursiveFileLookup": "true"}
@@ -39,9 +42,9 @@ class Deliveries:
 
     def deliver(self, number: int) -> None:
         """Make a delivery visible to the stream, all at once. It may be empty."""
-        if number in self.numbers:
-            source = f"{self._waiting}/delivery={number}"
-            storage.move_folder(self._spark, source, f"{self._inbox}/{number}")
+        source, target = f"{self._waiting}/delivery={number}", f"{self._inbox}/{number}"
+        if number in self.numbers and not storage.exists(self._spark, target):
+            storage.move_folder(self._spark, source, target)
 
     def __iter__(self) -> Iterator[int]:
         for number in self.numbers:

@@ -1,12 +1,15 @@
-"""The jobs around the topic: publisher, archiver and printer, alone or with the rollup."""
+"""The jobs around the topic: publisher, archiver, ingest and printer, alone or with the rollup."""
+
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from homefeed.operators.messages import KeyMap, decode_listings
 from homefeed.operators.offsets import latest_commits, unread_messages
 from homefeed.sinks.archive import CommitLog, RawArchive
-from homefeed.sinks.console import ConsoleView
+from homefeed.sinks.console import ConsoleView, print_rows
 from homefeed.sinks.index import Index
 from homefeed.sources.topics import Topic
 from homefeed.storage import materialize
@@ -52,10 +55,20 @@ def resume_archiver(
     return start_archiver(unread_messages(messages, positions), archive, runner, log)
 
 
-def start_printer(messages: DataFrame, runner: StreamRunner, rows: int = 20) -> StreamingQuery:
-    """Print the first `rows` messages of each batch, uncut, to see what a topic carries."""
+def start_printer(
+    messages: DataFrame, runner: StreamRunner, preview: int | None = None
+) -> StreamingQuery:
+    """Print every message, or the first `preview` of each batch, to see what a topic carries."""
     readable = messages.withColumn("payload", F.make_valid_utf8(F.col("payload").cast("string")))
-    return runner.each_batch("print", readable, lambda batch, _: batch.show(rows, truncate=False))
+    return runner.each_batch("print", readable, lambda batch, _: print_rows(batch, preview))
+
+
+def start_ingest(
+    messages: DataFrame, key_map: KeyMap, table: str, runner: StreamRunner
+) -> StreamingQuery:
+    """Append each message to the Parquet `table` as 44 typed fields, exactly once."""
+    listings = decode_listings(messages, key_map=key_map).drop("payload")
+    return runner.append("ingest", listings, table)
 
 
 def start_flow(
@@ -65,6 +78,7 @@ def start_flow(
     index: Index,
     runner: StreamRunner,
     console: ConsoleView | None = None,
+    rollup: Callable[[DataFrame], DataFrame] = message_rollup,
 ) -> list[StreamingQuery]:
     """Publish a table or stream of payloads, and archive and index all that the topic holds.
 
@@ -80,5 +94,5 @@ def start_flow(
         else:
             await_all(start_publisher(messages, topic, runner))
         queries.append(start_archiver(topic.stream(spark), archive, runner))
-        queries += start_rollup_job(message_rollup(topic.stream(spark)), index, console, runner)
+        queries += start_rollup_job(rollup(topic.stream(spark)), index, console, runner)
     return queries

@@ -8,7 +8,7 @@ its memory last, so a replay either repeats both or skips both.
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -24,7 +24,7 @@ from homefeed.operators.messages import decode_listings
 from homefeed.schema import MESSAGE_SCHEMA
 from homefeed.sinks.tables import append_batch, cached, read_back
 from homefeed.sinks.versions import GrowingTable, SnapshotTable
-from homefeed.streaming.rollups import watermarked
+from homefeed.streaming.rollups import closing_windows
 from homefeed.streaming.runner import StreamRunner
 
 BARGAIN_SHARE = 0.7
@@ -80,11 +80,13 @@ class PriceSpikeAlerts(_Findings):
     )
 
     def start(self, events: DataFrame, runner: StreamRunner) -> StreamingQuery:
-        hours = (
-            watermarked(events.where(is_positive(F.col("price"))))
-            .groupBy(F.window("event_time", interval(HOUR)), "city")
-            .agg(F.count("*").alias("events"), F.sum("price").alias("price_sum"))
-            .select("city", F.col("window.start").alias("hour_start"), "events", "price_sum")
+        def by_hour(timed: DataFrame) -> DataFrame:
+            return timed.groupBy(F.window("event_time", interval(HOUR)), "city").agg(
+                F.count("*").alias("events"), F.sum("price").alias("price_sum")
+            )
+
+        hours = closing_windows(events.where(is_positive(F.col("price"))), by_hour, HOUR).select(
+            "city", F.col("window.start").alias("hour_start"), "events", "price_sum"
         )
         last_week = SnapshotTable(self._spark, runner.state_folder("price-spikes"), hours.schema)
 
@@ -113,30 +115,42 @@ class RelistingMatches(_Findings):
         "earlier_zpid string, price_difference double"
     )
 
+    _sighting_schema = (
+        "event_id bigint, zpid string, address string, event_time timestamp, price double, "
+        "vouched_time timestamp"
+    )
+
+    def passed_over(self) -> DataFrame:
+        """The events that came too late to be matched."""
+        stored = read_back(self._spark, f"{self._path}-passed-over", self._sighting_schema)
+        return stored.drop("vouched_time")
+
     def start(
         self, events: DataFrame, runner: StreamRunner, lateness: timedelta = HOUR
     ) -> StreamingQuery:
         """Events are remembered for a day plus `lateness`, counted from the newest one.
 
-        An event that is later than `lateness` may miss its match, and one that arrives when it
-        would already be forgotten is passed over, as it could be a repeat.
+        An event moves that clock no further than its own arrival, so one from the far future makes
+        nothing be forgotten. An event that is later than `lateness` may miss its match. One that
+        arrives when it would already be forgotten could be a repeat, and goes to `passed_over`.
         """
+        vouched = F.least("event_time", "arrived_at").alias("vouched_time")
         sightings = (
             dated_events(events)
             .where(F.col("address") != "")
-            .select("event_id", "zpid", "address", "event_time", "price")
+            .select("event_id", "zpid", "address", "event_time", "price", vouched)
         )
 
-        def within_memory(rows: DataFrame, seen: DataFrame) -> DataFrame:
-            newest = seen.select(F.max("event_time")).scalar()
-            is_recent = shifted("event_time", alerts.RELISTING_SPAN + lateness) >= newest
-            return rows.where(F.coalesce(is_recent, F.lit(True)))
+        def is_recent(seen: DataFrame) -> Column:
+            newest = seen.select(F.max("vouched_time")).scalar()
+            forgotten_at = shifted("event_time", alerts.RELISTING_SPAN + lateness)
+            return F.coalesce(forgotten_at >= newest, F.lit(True))
 
         recent = GrowingTable(
             self._spark,
             runner.state_folder("relistings"),
             sightings.schema,
-            merge=lambda rows: within_memory(rows, rows),
+            merge=lambda rows: rows.where(is_recent(rows)),
         )
 
         def handle(arrived: DataFrame, batch: str) -> None:
@@ -145,10 +159,13 @@ class RelistingMatches(_Findings):
             remembered = recent.matching(arrived, "address").withColumn("is_new", F.lit(False))
             both = remembered.unionByName(arrived.withColumn("is_new", F.lit(True)))
             once = (
-                within_memory(both, recent.read())
+                both.where(is_recent(recent.read()))
                 .groupBy(*sightings.columns)
                 .agg(F.bool_and("is_new").alias("is_new"))
             )
+            if recent.version():
+                too_late = arrived.where(~is_recent(recent.read()))
+                append_batch(too_late, f"{self._path}-passed-over", batch)
             with cached(once):
                 append_batch(alerts.relistings(once), self._path, batch)
                 recent.add(once.where("is_new").drop("is_new"), batch)

@@ -5,17 +5,18 @@ written once the watermark reaches its end; its state is then freed and later ro
 dropped. Complete mode ignores the watermark, so the two can disagree about late rows.
 """
 
+from collections.abc import Callable
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from homefeed.functions.times import MINUTE, interval
+from homefeed.functions.times import DAY, MINUTE, interval, shifted
 from homefeed.operators.archive import decode_distinct
 from homefeed.operators.documents import rollup_documents
 from homefeed.operators.drift import set_back_fast_clocks
-from homefeed.operators.messages import decode_listings
+from homefeed.operators.messages import KeyMap, decode_listings
 from homefeed.operators.rollups import (
     MEASURE_INPUTS,
     ROLLUP_INPUTS,
@@ -33,11 +34,29 @@ LATENESS = MINUTE
 SESSION_GAP = 10 * MINUTE
 CONSOLE_SCHEMA = f"window_start timestamp, window_end timestamp, city string, {MEASURE_SCHEMA}"
 
+# Ten thousand years, which puts any date of the calendar after the epoch.
+_HEADROOM = 3_652_425 * DAY
 
-def watermarked(events: DataFrame, lateness: timedelta = LATENESS) -> DataFrame:
-    """The events that have a time, with a watermark `lateness` behind the newest."""
-    timed = events.where(F.col("event_time").isNotNull())
-    return timed.withWatermark("event_time", interval(lateness))
+
+def closing_windows(
+    events: DataFrame,
+    aggregate: Callable[[DataFrame], DataFrame],
+    step: timedelta = MINUTE,
+    lateness: timedelta = LATENESS,
+) -> DataFrame:
+    """`aggregate` the events that have a time, under a watermark `lateness` behind the newest.
+
+    Spark's watermark starts at the epoch and would drop all that is older. So `aggregate` sees
+    event times that are moved ahead by whole `step`s, and the `window` that it returns is moved
+    back.
+    """
+    lead = _HEADROOM // step * step
+    moved = events.where(F.col("event_time").isNotNull()).withColumn(
+        "event_time", shifted("event_time", lead)
+    )
+    bounds = (shifted(f"window.{bound}", -lead).alias(bound) for bound in ("start", "end"))
+    windows = aggregate(moved.withWatermark("event_time", interval(lateness)))
+    return windows.withColumn("window", F.struct(*bounds))
 
 
 def message_rollup(
@@ -46,16 +65,17 @@ def message_rollup(
     lateness: timedelta = LATENESS,
     time_unit: str = "millis",
     max_lead: timedelta | None = None,
+    key_map: KeyMap | None = None,
 ) -> DataFrame:
     """The measures per window and city, from raw messages.
 
     One clock far in the future would close every window before it, for good. With `max_lead`, a
     message that is further ahead of its arrival counts at its arrival instead.
     """
-    events = decode_listings(messages, ROLLUP_INPUTS, time_unit=time_unit)
+    events = decode_listings(messages, ROLLUP_INPUTS, time_unit=time_unit, key_map=key_map)
     if max_lead is not None:
         events = set_back_fast_clocks(events, max_lead)
-    return window_rollup(watermarked(events, lateness), size)
+    return closing_windows(events, lambda timed: window_rollup(timed, size), size, lateness)
 
 
 def start_indexer(rollup: DataFrame, index: Index, runner: StreamRunner) -> StreamingQuery:
@@ -86,31 +106,35 @@ def deduplicated_rollup(messages: DataFrame, lateness: timedelta = LATENESS) ->
     shuffle, so a flood of one message does not land on one task, and it forgets each message
     when its window closes.
     """
-    minute = F.window("event_time", interval(MINUTE))
-    distinct = (
-        watermarked(decode_distinct(messages), lateness)
-        .groupBy(minute, "digest", "city", *MEASURE_INPUTS)
-        .count()
-    )
-    return distinct.groupBy("window", "city").agg(listing_count(), *measures())
+
+    def aggregate(timed: DataFrame) -> DataFrame:
+        minute = F.window("event_time", interval(MINUTE))
+        distinct = timed.groupBy(minute, "digest", "city", *MEASURE_INPUTS).count()
+        return distinct.groupBy("window", "city").agg(listing_count(), *measures())
+
+    return closing_windows(decode_distinct(messages), aggregate, lateness=lateness)
 
 
 def broker_sessions(
     events: DataFrame, gap: timedelta = SESSION_GAP, lateness: timedelta = LATENESS
 ) -> DataFrame:
     """Each broker's runs of events with pauses of at most `gap`, once they can no longer grow."""
+
+    def aggregate(timed: DataFrame) -> DataFrame:
+        return (
+            timed.groupBy("broker_name", F.session_window("event_time", interval(gap)))
+            .agg(F.count("*").alias("events"), F.sum("living_area").alias("total_living_area"))
+            .withColumnRenamed("session_window", "window")
+        )
+
     # An event exactly at a session's end extends it, so the watermark must pass that end and not
     # only reach it. Watermarks move in milliseconds.
-    brokered = watermarked(
-        events.where(F.col("broker_name").isNotNull()), lateness + timedelta(milliseconds=1)
-    )
-    sessions = brokered.groupBy("broker_name", F.session_window("event_time", interval(gap))).agg(
-        F.count("*").alias("events"), F.sum("living_area").alias("total_living_area")
-    )
-    return sessions.select(
+    passed = lateness + timedelta(milliseconds=1)
+    brokered = events.where(F.col("broker_name").isNotNull())
+    return closing_windows(brokered, aggregate, lateness=passed).select(
         "broker_name",
-        F.col("session_window.start").alias("session_start"),
-        F.col("session_window.end").alias("session_end"),
+        F.col("window.start").alias("session_start"),
+        F.col("window.end").alias("session_end"),
         "events",
         "total_living_area",
     )

@@ -1,20 +1,22 @@
 """The archive under restarts, replays and reruns. The damaged messages are made up."""
 
+from datetime import date
 from pathlib import Path
 
 import pytest
 
-from homefeed.operators.archive import event_counts, unarchived_messages
+from homefeed.operators.archive import event_counts, minute_rollup, unarchived_messages
 from homefeed.plans import archive as plans
 from homefeed.sinks import listing_table
 from homefeed.sinks.archive import CommitLog, RawArchive, read_dated_lines
+from homefeed.sinks.archive_rollup import ArchiveRollup
 from homefeed.sinks.listing_table import ListingTable
 from homefeed.sinks.versions import GrowingTable
 from homefeed.sources.archive_files import read_archive_files
 from homefeed.streaming import flow
 from homefeed.streaming.runner import StreamRunner, await_all
 from tests.compare import assert_rows
-from tests.tables import Feed, at, frame, messages_of, payload, write_tables
+from tests.tables import Feed, at, frame, messages_of, naive, payload, write_tables
 
 
 @pytest.fixture
@@ -121,3 +123,64 @@ def test_files_of_the_former_archiver_become_numbered_lines(spark, folder):
     (day / "a.json").write_bytes(b'{}\r\n\n{"cut\n')
     expected = lines_of("/raw/2023/12/1/a.json", "{}", "", '{"cut')
     assert_rows(read_archive_files(spark, folder), [tuple(line.values()) for line in expected])
+
+
+def test_compaction_keeps_a_carriage_return_and_counts_repeats_from_its_input(spark, folder):
+    lines = lines_of("/raw/2023/12/1/a", "[1,\r2]\r", "[1, 2] ", "[1, 2] ", "{")
+    data_dir = write_tables(f"{folder}/in", archive_lines=lines + lines_of("/raw/2023/12/2/b", "[1, 2] "))
+    account = plans.archive_compaction(spark, data_dir, folder).drop("day", "files_before")
+    assert_rows(account, [(4, 1, 1, 2), (1, 0, 1, 0)])
+    assert_rows(read_dated_lines(spark, f"{folder}/archive").select("line"), [("[1,\r2]\r",), ("[1, 2] ",)])
+
+
+def stored_files(folder: str) -> dict[Path, int]:
+    return {file: file.stat().st_mtime_ns for file in Path(folder).rglob("part-*")}
+
+
+def test_one_archive_is_filled_compacted_rolled_up_and_reconciled(spark, folder):
+    first, second = (payload(seconds, zpid=1, city="A", bedrooms=2) for seconds in (0, 90))
+    by_day = {0: [first, first, b"ping"], 1: [first], 7: [first, second], 14: [b"[]"]}
+    arrivals = [(day, content) for day, contents in by_day.items() for content in contents]
+    messages = [
+        message | {"arrived_at": at(day * 86_400)}
+        for message, (day, _) in zip(messages_of(content for _, content in arrivals), arrivals)
+    ]
+    data_dir = write_tables(f"{folder}/in", topic_messages=messages)
+    expected = [
+        (date(2024, 1, 1), 3, 1, 1, 1, 2, 4, 0),
+        (date(2024, 1, 2), 1, 0, 1, 0, 0, None, 0),
+        (date(2024, 1, 8), 2, 0, 1, 1, 0, None, 0),
+        (date(2024, 1, 15), 1, 0, 0, 1, 0, None, 0),
+    ]
+    assert_rows(plans.archive_lifecycle_job(spark, data_dir, folder), expected)
+    files = stored_files(f"{folder}/archive/kind=lines")
+    assert not any("batch=" in str(file) for file in files)
+    assert_rows(plans.archive_lifecycle_job(spark, data_dir, folder), expected)
+    assert stored_files(f"{folder}/archive/kind=lines") == files
+
+
+def test_a_retraction_touches_only_what_the_broker_was_part_of(spark, folder, archive):
+    def line(seconds: float, broker: str, bedrooms: int) -> str:
+        return payload(seconds, brokerName=broker, bedrooms=bedrooms).decode()
+
+    day = 86_400
+    stays = [line(1, "B", 2), line(1, "B", 2), line(70, "a", 4), "", '{"brokerName": "A"']
+    lines = lines_of("/raw/2024/1/1/x", line(0, "A", 1), line(0, "A", 1), '{"brokerName": "A"}', *stays)
+    lines += lines_of("/raw/2024/1/2/y", line(day, "A", 8)) + lines_of("elsewhere", line(0, "A", 3))
+    lines += lines_of("/raw/2024/1/3/z", line(2 * day, "B", 16))
+    data_dir = write_tables(f"{folder}/in", archive_lines=lines)
+    changed = plans.broker_retraction_job(spark, data_dir, folder)
+    assert_rows(
+        changed.select("window_start", "action", "removed_lines", "listing_count", "total_bedrooms"),
+        [(naive(0), "updated", 3, 1, 2), (naive(day), "deleted", 1, 0, None)],
+    )
+    assert_rows(
+        archive.lines(), [*((2024, 1, 1, text) for text in stays), (2024, 1, 3, line(2 * day, "B", 16))]
+    )
+    stored = ArchiveRollup(spark, f"{folder}/rollup").read()
+    assert_rows(stored, minute_rollup(archive.lines()).collect())
+
+    files = stored_files(folder)
+    assert any("day=3/batch=former" in str(file) for file in files)
+    assert plans.broker_retraction_job(spark, data_dir, folder).isEmpty()
+    assert stored_files(folder) == files

@@ -7,6 +7,9 @@ from homefeed.plans import catalog
 from homefeed.sinks.archive import RawArchive
 from homefeed.sinks.index import FolderIndex
 from homefeed.sources.tables import read_table
+from homefeed.sources.topics import FolderTopic
+from tests.compare import assert_rows
+from tests.tables import frame, messages_of, payload
 
 
 @pytest.fixture
@@ -52,3 +55,28 @@ def test_a_second_flow_publishes_nothing_again(spark, run, awkward_tables, folde
     for _ in range(2):
         run(f"flow {places} {drafts} --checkpoints {folder}/checkpoints --no-console")
     assert RawArchive(spark, f"{folder}/archive").lines().count() == 300
+
+
+def test_other_keys_are_read_by_rollup_and_ingest(spark, run, folder):
+    sent = [payload(0, Town="A", rooms={"beds": 2}), payload(500)]
+    FolderTopic(f"{folder}/topic").publish(frame(spark, "topic_messages", messages_of(sent)))
+    job = f"--topic {folder}/topic --checkpoints {folder}/checkpoints"
+    renames = "--rename city=Town --rename bedrooms=rooms/beds"
+    run(f"rollup {job} {renames} --index {folder}/index --no-console")
+    assert_rows(FolderIndex(spark, f"{folder}/index").read().select("city", "total_bedrooms"), [("A", 2)])
+    run(f"ingest {job} {renames} --table {folder}/table")
+    assert_rows(spark.read.parquet(f"{folder}/table").select("city", "bedrooms"), [("A", 2), (None, None)])
+
+
+def test_flow_takes_the_settings_of_the_rollup_and_its_archive_can_be_kept(spark, run, awkward_tables, folder):
+    places = " ".join(f"--{name} {folder}/{name}" for name in ("topic", "archive", "index", "checkpoints"))
+    made_up = f"--cities {awkward_tables}/cities.parquet --count 100"
+    run(f"flow {places} {made_up} --no-console --window 30 --lateness 5 --time-unit auto --max-lead 60")
+    window = FolderIndex(spark, f"{folder}/index").read().first().time_window
+    assert (window.end_at - window.start_at).total_seconds() == 30
+
+    archive, table = f"--archive {folder}/archive", f"--table {folder}/rollup"
+    assert "repeated_lines" in run(f"compact {archive}")
+    run(f"backfill {archive} {table}")
+    assert "removed_lines" in run(f"retract {archive} {table} --broker Nobody")
+    assert spark.read.parquet(f"{folder}/rollup").groupBy().sum("listing_count").first()[0] == 100

@@ -7,11 +7,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from homefeed.operators.messages import classify_messages, decode_listings, encode_listings
-from homefeed.plans import publishing
+from homefeed.operators.publishing import draft_messages
+from homefeed.plans import publishing, topic
 from homefeed.schema import FIELDS, LISTING_COLUMNS
 from homefeed.sources.tables import read_table
 from tests.compare import assert_rows
-from tests.tables import NEW_YEAR_MS, at, frame, messages_of, naive, payload
+from tests.tables import NEW_YEAR_MS, at, frame, messages_of, naive, payload, write_tables
 
 # Payload, then its city, price and bedrooms, and whether it is readable and corrupt.
 DECODING = [
@@ -133,3 +134,43 @@ def test_a_previewed_message_holds_the_derived_fields(spark, awkward_tables):
     for row in publishing.listing_valuations(spark, awkward_tables).collect():
         keys = ("price", "zestimate", "rentZestimate", "taxAssessedValue", "priceChange")
         assert tuple(sent[row.draft_id][key] for key in keys) == row[1:]
+
+
+def test_any_integer_zpid_of_a_draft_is_sent_as_a_number(spark):
+    zpids = [0, -5, 10**18]
+    drafts = frame(spark, "listing_drafts", [{"zpid": zpid, "price": 7} for zpid in zpids])
+    sent = [json.loads(row.payload) for row in draft_messages(drafts).collect()]
+    assert [repr(message["zpid"]) for message in sent] == list(map(repr, zpids))
+    assert all(repr(message["price"]) == "7" for message in sent)
+
+
+def test_a_second_source_counts_only_where_the_own_key_is_absent(spark, folder):
+    nested = b'"listingSubType": {"is_FSBA": "no", "is_openHouse": true, "is_newHome": false}'
+    cases = [
+        (b'{"City": " A", "daysListed": 3}', " A", 3, None, None, None, 2),
+        (b'{"\\u0043ity": [1], "daysListed": "3"}', "[1]", None, None, None, None, 1),
+        (b'{"city": null, "City": "A", "daysOnSite": 2.5, "daysListed": 3}', *[None] * 5, 0),
+        (b'{"city": "B", "City": "A", "DAYSLISTED": 3}', "B", None, None, None, None, 0),
+        (b'{%s, "listingSubType.is_newHome": true}' % nested, None, None, None, True, True, 1),
+        (b'{"listingSubType": "{\\"is_FSBA\\": true}", "City": "A"}', "A", *[None] * 4, 1),
+        (b'{"listingSubType": [{"is_FSBA": true}]}', *[None] * 5, 0),
+        (b'{"City": "A", "daysListed": 3', *[None] * 5, 0),
+        (None, *[None] * 5, 0),
+    ]
+    data_dir = write_tables(folder, topic_messages=messages_of(case[0] for case in cases))
+    ingested = topic.key_mapped_ingest(spark, data_dir, f"{folder}/out")
+    flags = ("is_fsba", "is_open_house", "is_new_home")
+    assert_rows(
+        ingested.select("msg_offset", "city", "days_on_site", *flags, "mapped_fields"),
+        [(offset, *case[1:]) for offset, case in enumerate(cases)],
+    )
+    assert set(LISTING_COLUMNS) <= set(spark.read.parquet(f"{folder}/out/listings").columns)
+
+
+def test_a_key_map_changes_only_the_fields_that_it_names(spark, small_tables):
+    messages = read_table(spark, small_tables, "topic_messages")
+    others = [column for column in LISTING_COLUMNS if column != "city"]
+    mapped = decode_listings(messages, key_map={"city": "City"})
+    assert_rows(mapped.select(others), decode_listings(messages).select(others).collect())
+    with pytest.raises(ValueError, match="town"):
+        decode_listings(messages, key_map={"town": "City"})

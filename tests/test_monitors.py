@@ -67,6 +67,19 @@ def test_repeated_and_forgotten_sightings_raise_no_match(spark, folder, feed, ru
         feed.add(events)
         await_all(matches.start(feed.stream(), runner, lateness=timedelta(hours=1)))
     assert_rows(matches.read().select("event_id", "earlier_event_id"), [(2, 1)])
+    assert_rows(matches.passed_over().select("event_id"), [(2,)])
+
+
+def test_an_event_from_the_far_future_suppresses_no_later_match(spark, folder, feed, runner):
+    def seen(event_id: int, hours: float, address: str) -> dict:
+        times = {"event_time": at(hours * 3600), "arrived_at": at(event_id * 3600)}
+        return {"event_id": event_id, "zpid": str(event_id), "address": address, **times}
+
+    matches = monitors.RelistingMatches(spark, f"{folder}/matches")
+    for events in ([seen(1, 1, "1 Oak St"), seen(2, 2400, "2 Elm St")], [seen(3, 3, "1 Oak St")]):
+        feed.add(events)
+        await_all(matches.start(feed.stream(), runner))
+    assert_rows(matches.read().select("event_id", "earlier_event_id"), [(3, 1)])
 
 
 def test_late_and_replayed_events_never_overwrite_newer_ones(spark, folder):

@@ -1,6 +1,8 @@
 """Watermarks, restarts and failures of the rollup job."""
 
 import threading
+from datetime import timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -15,7 +17,7 @@ from homefeed.sinks.tables import read_back
 from homefeed.streaming import rollups
 from homefeed.streaming.runner import StreamRunner, await_all
 from tests.compare import assert_rows
-from tests.tables import Feed, at, messages_of, naive, payload
+from tests.tables import NEW_YEAR_MS, Feed, at, messages_of, naive, payload
 
 
 @pytest.fixture
@@ -117,6 +119,43 @@ def test_the_console_prints_cells_uncut(spark, folder, capsys):
     assert "x" * 80 in capsys.readouterr().out
 
 
+@pytest.mark.parametrize(("preview", "shown"), [(None, 250), (3, 3)])
+def test_the_console_prints_every_row_unless_asked_for_a_preview(spark, folder, capsys, preview, shown):
+    result = spark.range(250).select(F.concat(F.lit("city-"), "id").alias("name"))
+    ConsoleView(spark, folder, result.schema, preview).write(result, "first")
+    assert capsys.readouterr().out.count("\ncity-") == shown
+
+
+def test_new_windows_leave_the_files_of_the_index_untouched(spark, folder, feed, runner):
+    index = FolderIndex(spark, f"{folder}/index")
+
+    def files_after(run: StreamRunner) -> set[Path]:
+        await_all(rollups.start_indexer(rollups.message_rollup(feed.stream()), index, run))
+        return set(Path(folder, "index").rglob("*.parquet"))
+
+    send(feed, (10, 1), (200, 2))
+    first = files_after(runner)
+    send(feed, (400, 4))
+    assert set() < first < files_after(runner)
+    files_after(StreamRunner(f"{folder}/replay"))
+    assert_areas(flatten_documents(index.read()), {0: 1, 180: 2})
+
+
+def test_closed_windows_keep_no_state(folder, feed, runner):
+    send(feed, *((60 * minute, 1) for minute in range(10)))
+    query = runner.append("windows", rollups.message_rollup(feed.stream()), f"{folder}/windows")
+    await_all(query)
+    states = [progress.stateOperators[0] for progress in query.recentProgress]
+    assert sum(state.numRowsUpdated - state.numRowsRemoved for state in states) == 2
+
+
+def test_windows_of_any_length_start_at_multiples_of_it(spark, folder, feed, runner):
+    send(feed, (0, 1), (500, 2))
+    rollup = flatten_window(rollups.message_rollup(feed.stream(), timedelta(seconds=11)))
+    await_all(runner.append("windows", rollup, f"{folder}/windows"))
+    assert_areas(read_back(spark, f"{folder}/windows", rollup.schema), {-(NEW_YEAR_MS // 1000 % 11): 1})
+
+
 def test_starting_a_query_leaves_the_session_as_it_was(spark, folder, feed, runner):
     before = spark.conf.getAll
     await_all(runner.append("copy", feed.stream(), f"{folder}/copy"))

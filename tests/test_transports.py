@@ -43,6 +43,13 @@ def test_a_search_index_is_created_if_missing_and_written_by_id(spark):
     assert options["es.mapping.id"] == "doc_id"
 
 
+def test_options_on_an_index_address_reach_the_connector(spark):
+    address = "es://search:9200/rollups?es.net.ssl=true&es.nodes.wan.only=false"
+    options = open_index(spark, address).options()
+    assert (options["es.net.ssl"], options["es.nodes.wan.only"]) == ("true", "false")
+    assert options["es.resource"] == "rollups"
+
+
 def test_other_addresses_are_folders(spark, folder):
     topic = open_topic("hdfs://files/topic?maxFilesPerTrigger=9")
     assert topic == FolderTopic("hdfs://files/topic", extra_options={"maxFilesPerTrigger": "9"})
