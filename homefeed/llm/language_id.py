@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 
 from homefeed.llm import crf
 from homefeed.llm.batches import blocks, ranges, scramble, split_words, starts_of
-from homefeed.llm.text import text_hash, whole_text
+from homefeed.llm.text import whole_text
 from homefeed.operators.grouping import top_per_key
 
 UNDETERMINED = "und"
@@ -51,8 +51,10 @@ class LanguageModel(NamedTuple):
 def fit_language_model(
     labelled: DataFrame, sample_documents: int = 2000, sample_chars: int = 1000, seed: int = 0
 ) -> LanguageModel:
-    """Learn from the `text` and `lang` of at most `sample_documents` rows, shared evenly among the
-    languages, and from a stretch of at most `sample_chars` of each. Only that reaches the driver.
+    """Learn from the `text` and `lang` of a sample, which is all that reaches the driver.
+
+    It has at most `sample_documents` different texts, shared evenly among the languages, and a
+    stretch of at most `sample_chars` from each.
 
     A label names a whole document, so spans of several documents are spliced to show the model
     what a switch looks like. Rows with a null language or no letter teach nothing. The same rows
@@ -60,7 +62,9 @@ def fit_language_model(
     """
     sample = _sample(labelled, sample_documents, sample_chars, seed)
     languages = sorted({lang for lang, _ in sample})
-    distinct, indices, counts = split_words(pc.utf8_lower(pa.array([text for _, text in sample], pa.string())))
+    distinct, indices, counts = split_words(
+        pc.utf8_lower(pa.array([text for _, text in sample], pa.string()))
+    )
     number_of = {lang: number for number, lang in enumerate(languages)}
     labels = np.array([number_of[lang] for lang, _ in sample], np.int64)
     spelling = _Spelling.of(distinct)
@@ -88,7 +92,9 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
             yield pa.record_batch({"doc_id": block["doc_id"], **_label(block["text"], model)})
 
     texts = docs.select("doc_id", whole_text().alias("text"))
-    return texts.mapInArrow(label, StructType([texts.schema["doc_id"], *StructType.fromDDL(_RESULT)]))
+    return texts.mapInArrow(
+        label, StructType([texts.schema["doc_id"], *StructType.fromDDL(_RESULT)])
+    )
 
 
 def _sample(labelled: DataFrame, documents: int, chars: int, seed: int) -> list[tuple[str, str]]:
@@ -96,14 +102,15 @@ def _sample(labelled: DataFrame, documents: int, chars: int, seed: int) -> list[
     count = known.select("lang").distinct().count()
     if count > documents:
         raise ValueError(f"{count} languages need a sample of more than {documents} documents")
-    draw = F.xxhash64(F.lit(seed), text_hash())
+    draw = F.xxhash64(F.lit(seed), "text")
     start = F.pmod(draw, F.greatest(F.length("text") - chars, F.lit(0)) + 1) + 1
-    stretches = known.select(
-        "lang", draw.alias("draw"), F.substr(whole_text(), start.cast("int"), F.lit(chars)).alias("text")
-    )
-    with_letters = stretches.where(F.col("text").rlike(r"\p{L}"))
-    chosen = top_per_key(with_letters, ["lang"], ["draw"], documents // max(1, count))
-    return sorted(map(tuple, chosen.select("lang", "text").collect()))
+    stretch = F.substr(whole_text(), start.cast("int"), F.lit(chars))
+    stretches = known.select("lang", draw.alias("draw"), stretch.alias("text"))
+    # Copies of a text share one draw, so that a flood of them can't fill the sample.
+    draws = stretches.where(F.col("text").rlike(r"\p{L}")).select("lang", "draw").distinct()
+    chosen = top_per_key(draws, ["lang"], ["draw"], documents // max(1, count))
+    sample = stretches.join(F.broadcast(chosen), ["lang", "draw"]).groupBy("lang", "draw")
+    return sorted((row.lang, row.text) for row in sample.agg(F.min("text").alias("text")).collect())
 
 
 class _Spelling(NamedTuple):
@@ -151,7 +158,8 @@ class _Spelling(NamedTuple):
             columns += [(grams[letters][starts[:-1]], fits), (grams[letters][suffix_starts], fits)]
 
         gram_counts = [
-            np.maximum(self.lengths - 2 - step, 0) * self.has_letter for step in range(_LONGEST_GRAM)
+            np.maximum(self.lengths - 2 - step, 0) * self.has_letter
+            for step in range(_LONGEST_GRAM)
         ]
         counts = np.maximum(sum(fits.astype(np.int64) for _, fits in columns) + sum(gram_counts), 1)
         numbers, filled = np.zeros(counts.sum(), np.int32), starts_of(counts)[:-1]
@@ -211,9 +219,13 @@ def _label(texts: pa.Array, model: LanguageModel) -> dict[str, pa.Array]:
         scores = spelling.features(model.lexicon).scores(model.weights) * spelling.has_letter
         chains = ranges(np.zeros_like(counts), -(-counts // _CHAIN_WORDS)) * _CHAIN_WORDS
         lengths = np.minimum(np.repeat(counts, -(-counts // _CHAIN_WORDS)) - chains, _CHAIN_WORDS)
-        marginals, _ = crf.forward_backward(scores.take(indices, axis=1), lengths, model.transitions)
+        marginals, _ = crf.forward_backward(
+            scores.take(indices, axis=1), lengths, model.transitions
+        )
         counted = marginals * spelling.has_letter[indices]
-        means[:-1, counts > 0] = np.add.reduceat(counted, text_starts[:-1][counts > 0], 1, np.float64)
+        means[:-1, counts > 0] = np.add.reduceat(
+            counted, text_starts[:-1][counts > 0], 1, np.float64
+        )
         best = marginals.argmax(axis=0)
 
     totals = means.sum(axis=0)
@@ -231,5 +243,7 @@ def _label(texts: pa.Array, model: LanguageModel) -> dict[str, pa.Array]:
     return {
         "lang_pred": names.take(np.where(is_known, means.argmax(axis=0), len(names) - 1)),
         "score": pa.array(means.max(axis=0) / np.where(is_known, totals, 1)),
-        "spans": pa.ListArray.from_arrays(np.searchsorted(firsts, text_starts).astype(np.int32), spans),
+        "spans": pa.ListArray.from_arrays(
+            np.searchsorted(firsts, text_starts).astype(np.int32), spans
+        ),
     }

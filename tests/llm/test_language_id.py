@@ -20,7 +20,10 @@ def test_forward_backward_equals_the_sum_over_all_paths():
     for places in np.split(np.arange(12), np.cumsum(lengths)[:-1]):
         paths = list(product(range(3), repeat=len(places)))
         odds = np.exp(
-            [scores[path, places].sum() + sum(transitions[m] for m in pairwise(path)) for path in paths]
+            [
+                scores[path, places].sum() + sum(transitions[m] for m in pairwise(path))
+                for path in paths
+            ]
         )
         for path, chance in zip(paths, odds / odds.sum()):
             marginals[path, places] += chance
@@ -44,14 +47,20 @@ def test_words_of_code_switched_texts_get_their_own_language(spark, small_tables
     model = fit_language_model(docs.where(~held_out))
     unseen = docs.where(held_out & (F.col("n_chars") > 500)).collect()
     spliced = [
-        [(word, row.lang) for row in unseen[first : first + 5] for word in words_of(row.text)[20:35]]
+        [
+            (word, row.lang)
+            for row in unseen[first : first + 5]
+            for word in words_of(row.text)[20:35]
+        ]
         for first in range(0, len(unseen), 5)
     ]
     texts = [(i, " ".join(word for word, _ in pairs)) for i, pairs in enumerate(spliced)]
     hits = []
     for row in identify_languages(documents(spark, texts), model).collect():
         labels = [span.lang for span in row.spans for _ in range(span.n_words)]
-        hits += [label == lang for label, (_, lang) in zip(labels, spliced[row.doc_id], strict=True)]
+        hits += [
+            label == lang for label, (_, lang) in zip(labels, spliced[row.doc_id], strict=True)
+        ]
     assert np.mean(hits) >= 0.96
 
 
@@ -59,7 +68,9 @@ def test_odd_rows(spark):
     latin, greek = "abcdefgh", "αβγδεζηθ"
     labelled = [(i, prose(i, 60, latin), "la", None) for i in range(9)]
     labelled += [(i, prose(i, 60, greek), "el", None) for i in range(9)]
-    labelled += [(1, None, "xx", None), (2, "123", "yy", None), (None, prose(3, 60, greek), None, None)]
+    labelled += [
+        (1, None, "xx", None), (2, "123", "yy", None), (None, prose(3, 60, greek), None, None)
+    ]
     model = fit_language_model(documents(spark, labelled))
     assert model.languages == ["el", "la"]
 
@@ -75,6 +86,13 @@ def test_odd_rows(spark):
     assert_rows(identify_languages(documents(spark, [(1, "?")]), model), [(1, "und", 0.0, [])])
 
 
+def test_copies_of_one_text_take_one_place_in_the_sample(spark):
+    labelled = [(i, prose(i % 5), "la", None) for i in range(200)]
+    model = fit_language_model(documents(spark, labelled), sample_documents=5)
+    distinct = fit_language_model(documents(spark, labelled[:5]), sample_documents=5)
+    assert np.array_equal(model.weights, distinct.weights)
+
+
 def test_no_rows(spark):
     model = fit_language_model(documents(spark, []))
     assert identify_languages(documents(spark, []), model).isEmpty()
