@@ -64,7 +64,9 @@ def decode_documents(
         for batch in batches:
             for first in range(0, len(batch), 256):
                 rows = batch.slice(first, 256)
-                yield pa.record_batch({"keys": rows["keys"], "decoded": decoder.decode(rows["ids"])})
+                yield pa.record_batch(
+                    {"keys": rows["keys"], "decoded": decoder.decode(rows["ids"])}
+                )
 
     known = F.filter("token_ids", lambda token: token.between(0, len(vocabulary.spellings) - 1))
     ids = encoded.select(

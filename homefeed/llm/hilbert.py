@@ -26,7 +26,9 @@ def hilbert_index(cells: Sequence[Column], bits: int) -> Column:
         own_bits = (F.getbit(cell, level) * (1 << axis) for axis, cell in enumerate(cells))
         move = moves[walk["state"] + reduce(Column.__add__, own_bits)]
         step = move % corners
-        return F.struct((walk["index"] * corners + step).alias("index"), (move - step).alias("state"))
+        return F.struct(
+            (walk["index"] * corners + step).alias("index"), (move - step).alias("state")
+        )
 
     start = F.struct(F.lit(0).cast("bigint").alias("index"), F.lit(0).alias("state"))
     return F.aggregate(F.sequence(F.lit(bits - 1), F.lit(0)), start, descend)["index"]

@@ -80,7 +80,9 @@ def scan_licences(docs: DataFrame, known: DataFrame) -> DataFrame:
     )
     units = (
         docs.select("doc_id", text_hash(), _canonical_lines(whole_text()).alias("lines"))
-        .select("doc_id", "text_hash", F.posexplode(F.array_distinct(parts)).alias("unit", "wording"))
+        .select(
+            "doc_id", "text_hash", F.posexplode(F.array_distinct(parts)).alias("unit", "wording")
+        )
         .select("doc_id", "text_hash", "unit", F.sha2("wording", 256).alias("digest"))
     )
     is_entire = F.col("unit") == 0

@@ -84,7 +84,9 @@ def _merge_rows(grid: np.ndarray, height: int, merges: Merges) -> None:
 
         changed, partners = np.array([before, left, right]), np.array([left, after, right])
         path = changed + width
-        nodes[tree + path] = merges.leaves(symbols[word + changed], symbols[word + partners], changed)
+        nodes[tree + path] = merges.leaves(
+            symbols[word + changed], symbols[word + partners], changed
+        )
         for _ in range(height):
             least = np.minimum(nodes[tree + path], nodes[tree + (path ^ 1)])
             path >>= 1

@@ -90,11 +90,11 @@ def block_texts(docs: DataFrame, pieces: DataFrame) -> DataFrame:
     wanted = pieces.groupBy(key).agg(
         F.collect_list(F.struct("slot", "place", "first_word", "n_words")).alias("pieces")
     )
-    found = F.col("words")
     texts = docs.select(F.struct("doc_id", text_hash()).alias("key"), whole_text().alias("text"))
-    split = texts.dropDuplicates(["key"]).join(wanted, "key").withColumn("words", words(F.col("text")))
-    run = F.slice(found, F.col("first_word").cast("int") + 1, F.col("n_words").cast("int"))
-    runs = split.select(found, F.inline("pieces")).withColumn("run", F.array_join(run, " "))
+    read = texts.dropDuplicates(["key"]).join(wanted, "key")
+    split = read.select(words(F.col("text")).alias("words"), "pieces")
+    run = F.slice("words", F.col("first_word").cast("int") + 1, F.col("n_words").cast("int"))
+    runs = split.select("words", F.inline("pieces")).withColumn("run", F.array_join(run, " "))
     in_order = F.sort_array(F.collect_list(F.struct("place", "run")))["run"]
     return runs.groupBy("slot").agg(F.array_join(in_order, "\n").alias("text"))
 

@@ -57,7 +57,8 @@ def near_duplicates(
     sketches = materialize(
         texts.mapInArrow(
             lambda batches: minhash.sketch(batches, scheme),
-            "doc_id bigint, text_hash bigint, n_shingles bigint, set_digest binary, signature binary",
+            "doc_id bigint, text_hash bigint,"
+            " n_shingles bigint, set_digest binary, signature binary",
         ),
         "sketches",
     )

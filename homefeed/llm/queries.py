@@ -59,7 +59,7 @@ def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's place in eight shards of equal count, clustered by language, source and size."""
+    """Each document's place in eight shards of equal count, by language, source and size."""
     content = F.coalesce("text", F.lit("")).cast("binary")
     described = read_documents(spark, data_dir).select(
         "doc_id",
@@ -68,7 +68,9 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.octet_length(content).cast("bigint") + 1).alias("size"),
         F.crc32(content).alias("text_crc32"),
     )
-    sharded = hilbert_shards(described, ("lang", "source", "size"), 8, ties=("text_crc32", "doc_id"))
+    sharded = hilbert_shards(
+        described, ("lang", "source", "size"), 8, ties=("text_crc32", "doc_id")
+    )
     return sharded.select(
         "doc_id",
         "size",
@@ -87,7 +89,9 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.drop("text_hash")
 
 
-def token_digests(spark: SparkSession, data_dir: str, tokenizer_file: str | None = None) -> DataFrame:
+def token_digests(
+    spark: SparkSession, data_dir: str, tokenizer_file: str | None = None
+) -> DataFrame:
     """Each document's token count, with digests of its ids and of the text they decode to."""
     encoded = encode_documents(
         read_documents(spark, data_dir), tokenizer_file or default_tokenizer(), decode=True

@@ -43,7 +43,10 @@ def hilbert_shards(
     stored = ScratchTable(
         rows.select(
             F.struct("*").alias("row"),
-            *(F.struct(_column(name).alias("value")).alias(axis) for name, axis in zip(dimensions, axes)),
+            *(
+                F.struct(_column(name).alias("value")).alias(axis)
+                for name, axis in zip(dimensions, axes)
+            ),
             *(_column(name).alias(tie) for name, tie in zip(ties, tie_names)),
             load.alias("load"),
             F.monotonically_increasing_id().alias("record"),
@@ -55,7 +58,9 @@ def hilbert_shards(
     cells = _cells(stored.rows, axes, count, bits)
     located = stored.rows
     for number, axis in enumerate(axes):
-        own = cells.where(F.col("number") == number).select(axis, F.col("cell").alias(f"cell{number}"))
+        own = cells.where(F.col("number") == number).select(
+            axis, F.col("cell").alias(f"cell{number}")
+        )
         located = join_lookup(located, own, [axis], "record")
     index = hilbert_index([F.col(f"cell{number}") for number in range(len(axes))], bits)
     ordered = with_running_by_rank(
@@ -67,7 +72,9 @@ def hilbert_shards(
     # A row belongs to the shard in which its middle lies.
     shard = F.expr(f"(2 * cast(before AS decimal(24)) + load) * {shards} div {2 * (total or 1)}")
     placed = materialize(
-        ordered.select("row", "curve_index", "place", F.least(shard, F.lit(shards - 1)).alias("shard")),
+        ordered.select(
+            "row", "curve_index", "place", F.least(shard, F.lit(shards - 1)).alias("shard")
+        ),
         "sharded",
     )
     stored.release()
@@ -91,7 +98,7 @@ def write_shards(sharded: DataFrame, path: str, rows_per_file: int = 1_000_000)
 
 
 def shard_ranges(sharded: DataFrame, dimensions: Sequence[str]) -> DataFrame:
-    """Each shard's `n_rows`, and the `least` and `greatest` value of each dimension, to prune by."""
+    """Each shard's `n_rows`, and each dimension's `least` and `greatest` value, to prune by."""
     return sharded.groupBy("shard").agg(
         F.count("*").alias("n_rows"),
         F.struct(*(F.min(_column(name)).alias(name) for name in dimensions)).alias("least"),
@@ -109,8 +116,14 @@ def _cells(rows: DataFrame, axes: Sequence[str], count: int, bits: int) -> DataF
     Ranks keep the order that pruning needs, and use the grid evenly however the values crowd.
     """
     numbered = rows.select(*axes, F.explode(F.lit(list(range(len(axes))))).alias("number"))
-    own_values = (F.when(F.col("number") == i, F.col(axis)).alias(axis) for i, axis in enumerate(axes))
-    values = materialize(numbered.groupBy("number", *own_values).agg(F.count("*").alias("n")), "values")
-    ranked = with_running_by_rank(values, ["number"], [*axes, "n"], {"before": sum_before(F.col("n"))})
+    own_values = (
+        F.when(F.col("number") == i, F.col(axis)).alias(axis) for i, axis in enumerate(axes)
+    )
+    values = materialize(
+        numbered.groupBy("number", *own_values).agg(F.count("*").alias("n")), "values"
+    )
+    ranked = with_running_by_rank(
+        values, ["number"], [*axes, "n"], {"before": sum_before(F.col("n"))}
+    )
     cell = F.expr(f"(2 * cast(before AS decimal(18)) + n) * {1 << bits} div {2 * max(1, count)}")
     return materialize(ranked.select("number", *axes, cell.alias("cell")), "cells")

@@ -29,7 +29,13 @@ _MARKER = re.compile(
 )
 _SMOOTHING = 0.1
 _COUNTS = pa.schema(
-    {"role": pa.string(), "opens": pa.bool_(), "kind": pa.string(), "value": pa.string(), "n": pa.int64()}
+    {
+        "role": pa.string(),
+        "opens": pa.bool_(),
+        "kind": pa.string(),
+        "value": pa.string(),
+        "n": pa.int64(),
+    }
 )
 _MESSAGES = pa.list_(pa.struct({"role": pa.string(), "content": pa.string()}))
 
@@ -98,7 +104,9 @@ def parse_transcripts(
     def parse(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches):
             messages = [_messages(text, model) for text in block["text"].to_pylist()]
-            yield pa.record_batch({"keys": block["keys"], "messages": pa.array(messages, _MESSAGES)})
+            yield pa.record_batch(
+                {"keys": block["keys"], "messages": pa.array(messages, _MESSAGES)}
+            )
 
     texts = transcripts.select(F.struct(*keys).alias("keys"), whole_text().alias("text"))
     added = StructType.fromDDL("messages array<struct<role: string, content: string>>")
@@ -114,7 +122,9 @@ def render_chat(messages: Column) -> Column:
     """
 
     def turn(message: Column) -> Column:
-        content = F.replace(F.coalesce(message["content"], F.lit("")), F.lit("<|im_"), F.lit("< |im_"))
+        content = F.replace(
+            F.coalesce(message["content"], F.lit("")), F.lit("<|im_"), F.lit("< |im_")
+        )
         role = F.coalesce(message["role"], F.lit("unknown"))
         return F.concat(F.lit("<|im_start|>"), role, F.lit("\n"), content, F.lit("<|im_end|>\n"))
 
@@ -184,7 +194,9 @@ def _state_name(state: tuple[str, bool] | None) -> str:
 
 
 def _estimate(counts: Sequence[tuple]) -> TranscriptModel:
-    states = [(role, opens) for role in sorted({row[0] for row in counts}) for opens in (True, False)]
+    states = [
+        (role, opens) for role in sorted({row[0] for row in counts}) for opens in (True, False)
+    ]
     tables: dict[str, dict] = {kind: {} for kind in (*Evidence._fields, "after", "last")}
     for role, opens, kind, value, n in counts:
         tables[kind].setdefault(value, np.zeros(len(states)))[states.index((role, opens))] += n
@@ -226,7 +238,11 @@ def _messages(text: str, model: TranscriptModel) -> list[tuple[str | None, str]]
         ]
     ).sum(axis=1)
     path = viterbi(scores, model.first, model.transitions, model.last)
-    openings = [(line, model.states[state][0]) for line, state in zip(observed, path) if model.states[state][1]]
+    openings = [
+        (line, model.states[state][0])
+        for line, state in zip(observed, path)
+        if model.states[state][1]
+    ]
     ends = [*(line.number for line, _ in openings[1:]), len(lines)]
     return [
         (role, "\n".join(lines[line.number : end])[line.marker_end :].strip())

@@ -89,7 +89,9 @@ class Vocabulary(NamedTuple):
 
         def split(text: str) -> list[bytes]:
             if text.isascii() or not _BEYOND_LATIN.search(text):
-                return [word.encode() for word in find(text.lower() if self.is_word_level else text)]
+                return [
+                    word.encode() for word in find(text.lower() if self.is_word_level else text)
+                ]
             normal = normalizer.normalize_str(text) if normalizer else text
             return [_as_bytes(word) for word, _ in pre_tokenizer.pre_tokenize_str(normal)]
 

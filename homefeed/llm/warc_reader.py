@@ -1,4 +1,4 @@
-"""Reading WARC archives, with segmented records put together again from whichever files hold them."""
+"""Reading WARC archives, with segmented records put together from whichever files hold them."""
 
 from collections.abc import Iterable, Iterator, Sequence
 
@@ -31,7 +31,9 @@ _TYPES = {
     "problem": pa.string(),
     "payload": pa.binary(),
 }
-_SCHEMA = ", ".join(f"{name} {str(kind).replace('int64', 'bigint')}" for name, kind in _TYPES.items())
+_SCHEMA = ", ".join(
+    f"{name} {str(kind).replace('int64', 'bigint')}" for name, kind in _TYPES.items()
+)
 _HEAD = [name for name in _TYPES if name not in ("problem", "payload")]
 
 
@@ -67,11 +69,17 @@ def resolve_revisits(records: DataFrame, columns: Sequence[str] = ("payload",))
     originals = (
         records.where(F.col("record_type") == "response")
         .join(wanted, "record_id", "semi")
-        .select(F.col("record_id").alias("refers_to_id"), F.col("page_id").alias("refers_to"), *columns)
+        .select(
+            F.col("record_id").alias("refers_to_id"), F.col("page_id").alias("refers_to"), *columns
+        )
         .dropDuplicates(["refers_to_id"])
     )
     resolved = join_lookup(
-        revisits.drop(*columns), materialize(originals, "originals"), ["refers_to_id"], "record_id", "left"
+        revisits.drop(*columns),
+        materialize(originals, "originals"),
+        ["refers_to_id"],
+        "record_id",
+        "left",
     )
     others = records.where(~F.coalesce(is_revisit, F.lit(False)))
     return others.unionByName(resolved, allowMissingColumns=True)
@@ -79,11 +87,12 @@ def resolve_revisits(records: DataFrame, columns: Sequence[str] = ("payload",))
 
 def _reassemble(segments: DataFrame) -> DataFrame:
     """Join each first segment with its continuations, which are grouped by origin and ordered."""
+    in_order = F.sort_array(F.collect_list(F.struct("segment", "total_length", "payload")))
     tails = (
         segments.where(F.col("segment") > 1)
         .dropDuplicates(["origin_id", "segment"])
         .groupBy(F.col("origin_id").alias("record_id"))
-        .agg(F.sort_array(F.collect_list(F.struct("segment", "total_length", "payload"))).alias("tail"))
+        .agg(in_order.alias("tail"))
     )
     heads = segments.where(F.col("segment") <= 1)
     orphans = tails.join(heads.select("record_id").distinct(), "record_id", "anti").select(
@@ -91,14 +100,18 @@ def _reassemble(segments: DataFrame) -> DataFrame:
     )
     blocks = F.concat(F.array("payload"), F.col("tail.payload"))
     checked = heads.join(tails, "record_id", "left").select(
-        *_HEAD, F.coalesce("problem", _gap_or_misfit(blocks)).alias("problem"), blocks.alias("blocks")
+        *_HEAD,
+        F.coalesce("problem", _gap_or_misfit(blocks)).alias("problem"),
+        blocks.alias("blocks"),
     )
     return checked.mapInArrow(_decode, _SCHEMA).unionByName(orphans, allowMissingColumns=True)
 
 
 def _gap_or_misfit(blocks: Column) -> Column:
     last = F.element_at("tail", -1)
-    length = F.aggregate(blocks, F.lit(0).cast("bigint"), lambda so_far, block: so_far + F.length(block))
+    length = F.aggregate(
+        blocks, F.lit(0).cast("bigint"), lambda so_far, block: so_far + F.length(block)
+    )
     return (
         F.when(last["total_length"].isNull(), "last segment missing")
         .when(last["segment"] != F.size(blocks), "segment missing")
@@ -107,15 +120,19 @@ def _gap_or_misfit(blocks: Column) -> Column:
 
 
 def _parse(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    files = (row for batch in batches for i in range(len(batch)) for row in rows_of([batch[i : i + 1]]))
-    return _in_batches(_row(path, record) for path, data in files for record in parse_records(data))
+    for batch in batches:
+        for path, content in zip(batch["path"], batch["content"], strict=True):
+            records = parse_records(content.as_py())
+            yield from _in_batches(_row(path.as_py(), record) for record in records)
 
 
 def _row(path: str, record: Record) -> dict:
     row = {
         "file": path,
         **{column: record.fields.get(name) for column, name in _TEXT_FIELDS.items()},
-        **{column: whole_number(record.fields.get(name)) for column, name in _NUMBER_FIELDS.items()},
+        **{
+            column: whole_number(record.fields.get(name)) for column, name in _NUMBER_FIELDS.items()
+        },
         "problem": record.problem,
     }
     is_whole = row["segment"] is None

@@ -78,7 +78,9 @@ def write_archives(
         storage.move_folder(spark, f"{path}/{name}", f"{path}/{name.removesuffix('.txt')}.warc.gz")
 
 
-def _files(batches: Iterable[pa.RecordBatch], date: str, layout: Layout) -> Iterator[pa.RecordBatch]:
+def _files(
+    batches: Iterable[pa.RecordBatch], date: str, layout: Layout
+) -> Iterator[pa.RecordBatch]:
     members: list[bytes] = []
     size = 0
     for page in rows_of(batches):
@@ -108,7 +110,12 @@ def _file(members: list[bytes], date: str) -> pa.RecordBatch:
 
 
 def _page_records(
-    page_id: int | None, url: str | None, payload: bytes, original: int | None, date: str, layout: Layout
+    page_id: int | None,
+    url: str | None,
+    payload: bytes,
+    original: int | None,
+    date: str,
+    layout: Layout,
 ) -> Iterator[bytes]:
     digest = "sha1:" + base64.b32encode(hashlib.sha1(payload).digest()).decode()
     record_id = _record_id(page_id, digest)

@@ -78,7 +78,9 @@ def test_the_tree_merges_like_a_scan_for_the_leftmost_lowest_rank():
 def test_decoding_odd_ids(spark):
     rows = [(1, None), (2, [64, None, -1, 10**6, 65]), (3, [127])]
     ids = spark.createDataFrame(rows, "doc_id int, token_ids array<int>")
-    assert_rows(decode_documents(ids, tokenizer_file("byte_bpe_50k")), [(1, ""), (2, "ab"), (3, "�")])
+    assert_rows(
+        decode_documents(ids, tokenizer_file("byte_bpe_50k")), [(1, ""), (2, "ab"), (3, "�")]
+    )
 
 
 def test_no_rows(spark):

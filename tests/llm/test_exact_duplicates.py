@@ -37,7 +37,7 @@ def test_overfull_buckets_are_split_until_they_fit(spark, monkeypatch):
         return settle(records, bucket_bytes, depth)
 
     monkeypatch.setattr(grace, "_settle", noting_depth)
-    texts = ["flood" if i % 3 == 0 else prose(i % 170, 10) for i in range(900)]
+    texts = ["flood " * 100 if i % 3 == 0 else prose(i % 170, 10) for i in range(900)]
     texts += [prose(1, 30_000)] * 3
     result = grace.exact_duplicates(documents(spark, list(enumerate(texts))), bucket_bytes=4096)
     sizes = Counter(texts)

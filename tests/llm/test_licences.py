@@ -13,9 +13,17 @@ def test_variants_of_a_licence_share_its_digest(spark):
     mit, bsd = FULL_TEXTS["MIT"], FULL_TEXTS["BSD-3-Clause"]
     # The holders are made up.
     variants = [
-        ("MIT", f"The MIT Licence (MIT)\r\n\r\nCopyright (c) 2019 Ann Example\r\n{mit.upper()}\r\n"),
+        (
+            "MIT",
+            f"The MIT Licence (MIT)\r\n\r\nCopyright (c) 2019 Ann Example\r\n{mit.upper()}\r\n",
+        ),
         ("MIT", "© Example Ltd\n" + mit.replace("sublicense", "sub-licence").replace('"', "“")),
-        ("MIT", textwrap.indent("Copyright Bo Example\n" + textwrap.fill(mit, 11, break_long_words=False), " * ")),
+        (
+            "MIT",
+            textwrap.indent(
+                "Copyright Bo Example\n" + textwrap.fill(mit, 11, break_long_words=False), " * "
+            ),
+        ),
         ("BSD-3-Clause", "All rights reserved.\n" + bsd.replace("1.", "(a)").replace("2.", "*")),
         ("BSD-3-Clause", bsd.replace("HOLDER OR", "OWNER OR").replace("source and", "source &")),
         *FULL_TEXTS.items(),
@@ -56,7 +64,9 @@ def test_the_query_finds_the_notices_in_the_corpus(spark, small_tables):
     rows = queries.document_licences(spark, small_tables).join(docs, "doc_id").collect()
     assert len(rows) == docs.count() and any(row.licences for row in rows)
     for row in rows:
-        assert {notices[line] for line in row.text.split("\n") if line in notices} <= set(row.licences)
+        assert {
+            notices[line] for line in row.text.split("\n") if line in notices
+        } <= set(row.licences)
         assert not row.licences or "licen" in row.text.lower()
 
 

@@ -16,7 +16,9 @@ def targets_by_resharing(sizes: dict) -> dict:
         left = 1.5 * sum(sizes.values()) - sum(full.values())
         rest = {name: weight for name, weight in weights.items() if name not in full}
         shares = {name: left * weight / sum(rest.values()) for name, weight in rest.items()}
-        over = {name: 2.0 * sizes[name] for name, share in shares.items() if share > 2 * sizes[name]}
+        over = {
+            name: 2.0 * sizes[name] for name, share in shares.items() if share > 2 * sizes[name]
+        }
         if not over:
             return full | shares
         full |= over
@@ -31,7 +33,9 @@ def assert_standard_mix(rows: list, inputs: list[tuple]) -> None:
         (doc_id, len(words_of(text))) for doc_id, text, _ in inputs
     )
     for row in rows:
-        assert (row.source_size, row.target) == (sizes[row.source], pytest.approx(targets[row.source]))
+        assert (row.source_size, row.target) == (
+            sizes[row.source], pytest.approx(targets[row.source])
+        )
         assert 0 <= row.taken <= 2 * row.size
         taken[row.source] += row.taken
     assert all(abs(taken[source] - target) <= 0.5001 for source, target in targets.items())
@@ -55,7 +59,9 @@ def test_odd_rows(spark):
 
 
 def test_every_stretch_of_the_mix_holds_the_weights(spark):
-    rows = [(i, " ".join([source] * (5 + i % 40)), "en", source) for i, source in enumerate("abcd" * 60)]
+    rows = [
+        (i, " ".join([source] * (5 + i % 40)), "en", source) for i, source in enumerate("abcd" * 60)
+    ]
     docs = documents(spark, rows)
     mix = mix_sources(docs, {"a": 5, "b": 2, "c": 1}, volume=0.5, max_epochs=2, block_words=16)
     blocks = [words_of(row.text) for row in block_texts(docs, mix.pieces).orderBy("slot").collect()]
@@ -64,7 +70,9 @@ def test_every_stretch_of_the_mix_holds_the_weights(spark):
     order = [block[0] for block in blocks]
     for end in range(len(order)):
         seen = Counter(order[:end])
-        assert all(abs(seen[name] - end * weight / 8) < 4 for name, weight in zip("abcd", (5, 2, 1, 0)))
+        assert all(
+            abs(seen[name] - end * weight / 8) < 4 for name, weight in zip("abcd", (5, 2, 1, 0))
+        )
 
 
 def test_no_rows(spark):

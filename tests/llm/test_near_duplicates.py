@@ -58,7 +58,14 @@ def test_odd_rows(spark):
     ten = [f"w{i}" for i in range(14)]
     long_text = prose(3, 60_000)
     rows = [
-        *[(1, None), (2, ""), (3, " \n"), (4, "Two words"), (5, "two\tWORDS "), (6, "two words more")],
+        *[
+            (1, None),
+            (2, ""),
+            (3, " \n"),
+            (4, "Two words"),
+            (5, "two\tWORDS "),
+            (6, "two words more"),
+        ],
         *[(7, "É"), (8, "é"), (9, long_text), (10, edited(long_text, 50, 0))],
         # Eight of ten shingles are exactly enough, and seven of ten are not.
         *[(11, " ".join(ten)), (12, " ".join(ten[:12])), (-13, " ".join(ten[3:]))],

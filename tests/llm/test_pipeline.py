@@ -23,7 +23,9 @@ def test_the_quality_stage_drops_only_poor_texts(spark):
 
 def test_the_exact_stage_keeps_one_row_of_each_text(spark):
     first = [*CLEAN, *ODD, (100, None, "en", "a")]
-    copies = [CLEAN[0], ODD[0], (101, ""), (102, CLEAN[1][1].replace(" ", "\t ")), (None, CLEAN[2][1])]
+    copies = [
+        CLEAN[0], ODD[0], (101, ""), (102, CLEAN[1][1].replace(" ", "\t ")), (None, CLEAN[2][1])
+    ]
     assert kept_by(spark, corpus_pipeline.drop_exact_copies, first + copies) == Counter(first)
 
 
@@ -40,7 +42,9 @@ def test_the_mixing_stage_repeats_and_drops_whole_documents(spark):
     assert Counter(row[3] for row in kept.elements()) == {"a": 40, "b": 33, "c": 17}
 
 
-@pytest.mark.parametrize("rows", [[], [*CLEAN, *ODD, *CLEAN[:5], (100, None), (101, CLEAN[7][1] + " x")]])
+@pytest.mark.parametrize(
+    "rows", [[], [*CLEAN, *ODD, *CLEAN[:5], (100, None), (101, CLEAN[7][1] + " x")]]
+)
 def test_the_stages_run_in_a_chain(spark, folder, rows):
     documents(spark, rows).write.parquet(f"{folder}/documents.parquet")
     result = corpus_pipeline.run(spark, folder).collect()

@@ -15,7 +15,9 @@ def counts_of(text: str | None) -> tuple:
     lines = [line for line in (text or "").split("\n") if words_of(line)]
     windows = list(zip(found, found[1:], found[2:]))
     seen = Counter(windows)
-    repeated = {i + step for i, window in enumerate(windows) if seen[window] > 1 for step in range(3)}
+    repeated = {
+        i + step for i, window in enumerate(windows) if seen[window] > 1 for step in range(3)
+    }
     symbols = sum(character in "#*$%&|<>" for character in text or "")
     return len(found), len("".join(found)), symbols, len(lines) - len(set(lines)), len(repeated)
 

@@ -31,7 +31,10 @@ def test_the_curve_visits_every_cell_in_unit_steps(spark, count, bits):
 
 def test_the_query_deals_every_document_evenly(spark, small_tables):
     rows = queries.document_shards(spark, small_tables).collect()
-    texts = {row.doc_id: row.text.encode() for row in queries.read_documents(spark, small_tables).collect()}
+    texts = {
+        row.doc_id: row.text.encode()
+        for row in queries.read_documents(spark, small_tables).collect()
+    }
     assert sorted(row[:3] for row in rows) == sorted(
         (doc_id, len(text) + 1, zlib.crc32(text)) for doc_id, text in texts.items()
     )
@@ -41,7 +44,9 @@ def test_the_query_deals_every_document_evenly(spark, small_tables):
 
 
 def test_a_narrow_filter_on_either_column_skips_most_shards(spark, folder):
-    points = spark.range(4096).select((F.col("id") % 64).alias("x"), F.exp(F.floor(F.col("id") / 64)).alias("y"))
+    points = spark.range(4096).select(
+        (F.col("id") % 64).alias("x"), F.exp(F.floor(F.col("id") / 64)).alias("y")
+    )
     sharded = hilbert_shards(points, ["x", "y"], 16)
     ranges = shard_ranges(sharded, ["x", "y"]).collect()
     assert sum(row.least.x <= 20 <= row.greatest.x for row in ranges) == 4
@@ -53,8 +58,13 @@ def test_a_narrow_filter_on_either_column_skips_most_shards(spark, folder):
 
 def test_odd_rows_by_weight(spark):
     rows = [(None, None, None, "x", "y")] * 30 + [("same", 1.0, 10, "x", "y")] * 300
-    rows += [("é" * 50_000, float("nan"), -5, "x", "y"), *((f"k{i}", i / 3, i, "x", "y") for i in range(40))]
-    table = spark.createDataFrame(rows, "`a.b` string, load double, row int, shard string, place string")
+    rows += [
+        ("é" * 50_000, float("nan"), -5, "x", "y"),
+        *((f"k{i}", i / 3, i, "x", "y") for i in range(40)),
+    ]
+    table = spark.createDataFrame(
+        rows, "`a.b` string, load double, row int, shard string, place string"
+    )
     sharded = hilbert_shards(table, ["a.b", "load"], 5, weight="row").collect()
     assert Counter(repr((*row[:3], row.place)) for row in sharded) == Counter(
         repr((*row[:3], row[4])) for row in rows

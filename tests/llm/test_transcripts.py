@@ -63,8 +63,12 @@ def test_held_out_turns_are_recovered_despite_lost_false_and_unseen_markers(spar
 
 def test_odd_rows(spark, model):
     long_text, _, long_messages = conversation(2, STYLES[0], rounds=3_000)
-    rows = [(1, None), (2, " \n"), (3, "User: hi?"), (3, "User: hi?"), (None, "User:"), (4, long_text)]
-    found = {row.conv_id: list(map(tuple, row.messages)) for row in parsed(spark, model, rows).collect()}
+    rows = [
+        (1, None), (2, " \n"), (3, "User: hi?"), (3, "User: hi?"), (None, "User:"), (4, long_text)
+    ]
+    found = {
+        row.conv_id: list(map(tuple, row.messages)) for row in parsed(spark, model, rows).collect()
+    }
     assert found == {1: [], 2: [], 3: [("user", "hi?")], None: [("user", "")], 4: long_messages}
     assert parsed(spark, model, rows[:4]).count() == 4
 

@@ -25,7 +25,9 @@ def segments(name: str, message: bytes = MESSAGE, total: int | None = None) -> l
     later = ("WARC-Type: continuation", f"WARC-Segment-Origin-ID: {name}")
     last = (*later, f"WARC-Segment-Total-Length: {total or len(message)}")
     return [
-        record(block, *(first if i == 1 else later if i < 11 else last), f"WARC-Segment-Number: {i}")
+        record(
+            block, *(first if i == 1 else later if i < 11 else last), f"WARC-Segment-Number: {i}"
+        )
         for i, block in enumerate(blocks, 1)
     ]
 
@@ -42,14 +44,18 @@ def test_odd_pages_survive_the_round_trip(spark, folder):
     long_page = prose(0, 40_000)
     rows = [(1, None), (2, ""), (3, tricky), (4, long_page), (5, long_page), (5, long_page)]
     rows += [(None, long_page), (None, prose(1))]
-    pages = [(page_id, "http://a/\r\nb c" if page_id else None, html, "x") for page_id, html in rows]
+    pages = [
+        (page_id, "http://a/\r\nb c" if page_id else None, html, "x") for page_id, html in rows
+    ]
     layout = Layout(chunk_bytes=700, segment_bytes=1000, file_bytes=30_000)
     write_archives(spark.createDataFrame(pages, PAGES), f"{folder}/warc", layout=layout)
 
     files = list(Path(folder, "warc").glob("*.warc.gz"))
     assert len(files) > 5
     assert all(gzip.decompress(file.read_bytes()).startswith(b"WARC/1.1\r\n") for file in files)
-    records = resolve_revisits(read_archives(spark, f"{folder}/warc")).where("record_type != 'warcinfo'")
+    records = resolve_revisits(
+        read_archives(spark, f"{folder}/warc")
+    ).where("record_type != 'warcinfo'")
     refers = [None, None, None, 5, None, None, 5, None]
     assert_rows(
         records.select("page_id", "url", "payload", "refers_to", "problem"),
