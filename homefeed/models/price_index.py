@@ -55,12 +55,16 @@ def repeat_listing_index(events: DataFrame, heavy_pairs: int = HEAVY_PAIRS_PER_D
 
 def _levels(pairs: DataFrame, base: int, heavy_pairs: int) -> list[tuple[int, float]]:
     """The level of each day that is tied to `base`."""
-    groups = connected_components(pairs.select(F.col("later").alias("node"), F.col("earlier").alias("other")))
+    groups = connected_components(
+        pairs.select(F.col("later").alias("node"), F.col("earlier").alias("other"))
+    )
     own_group = groups.where(F.col("node") == base).select("component").scalar()
     tied = groups.where(F.col("component") == own_group).select(F.col("node").alias("later"))
     heaviest_first = Window.partitionBy("later").orderBy(F.desc("listings"), "earlier")
     pairs = materialize(
-        pairs.join(tied, "later").withColumn("is_heavy", F.row_number().over(heaviest_first) <= heavy_pairs),
+        pairs.join(tied, "later").withColumn(
+            "is_heavy", F.row_number().over(heaviest_first) <= heavy_pairs
+        ),
         "tied-pairs",
     )
     totals = _both_ways(pairs).groupBy("day").agg(F.sum("listings"), F.sum("growth")).collect()
@@ -91,7 +95,9 @@ def _both_ways(pairs: DataFrame) -> DataFrame:
 
     def seen_from(day: str, other: str, sign: int) -> DataFrame:
         growth = (sign * F.col("growth")).alias("growth")
-        return pairs.select(F.col(day).alias("day"), F.col(other).alias("other"), "listings", growth)
+        return pairs.select(
+            F.col(day).alias("day"), F.col(other).alias("other"), "listings", growth
+        )
 
     return seen_from("later", "earlier", 1).union(seen_from("earlier", "later", -1))
 
@@ -115,5 +121,7 @@ def _conjugate_gradients(times: Linear, target: np.ndarray, precondition: Linear
         direction = guess + alignment / earlier * direction
         image = times(direction)
         step = alignment / (direction @ image)
-        solution, residual, earlier = solution + step * direction, residual - step * image, alignment
+        solution, residual, earlier = (
+            solution + step * direction, residual - step * image, alignment
+        )
     return solution

@@ -67,7 +67,9 @@ def _simple_forecasts(
             F.weekday("day").alias("weekday"),
         )
     )
-    history = volumes.select("city", F.weekday("day").alias("weekday"), "events", F.col("day").alias("seen"))
+    history = volumes.select(
+        "city", F.weekday("day").alias("weekday"), "events", F.col("day").alias("seen")
+    )
     age = F.date_diff("day", "seen") / _WEEK
 
     def total(is_counted: Column, weight: Column | int = 1) -> Column:

@@ -72,7 +72,9 @@ def match_addresses(listings: DataFrame) -> DataFrame:
     )
     sited = materialize(_with_size_class(_with_site(homes)), "sited")
     extremes = {
-        f"{end.__name__}_{trait}": (end, F.col(trait)) for trait in _TRAITS for end in (F.min, F.max)
+        f"{end.__name__}_{trait}": (end, F.col(trait))
+        for trait in _TRAITS
+        for end in (F.min, F.max)
     }
     traits, is_clear = [], F.lit(True)
     for trait in _TRAITS:
@@ -111,7 +113,9 @@ def _with_site(homes: DataFrame) -> DataFrame:
         .agg(F.min("least").alias("host"), F.max("greatest").alias("greatest"))
         .where(F.col("host") == F.col("greatest"))
     )
-    hosted = join_lookup(with_own_site(homes), materialize(hosts, "hosts"), ["site"], "node", "left")
+    hosted = join_lookup(
+        with_own_site(homes), materialize(hosts, "hosts"), ["site"], "node", "left"
+    )
     return hosted.select(*homes.columns, F.coalesce("host", "site").alias("site"))
 
 
@@ -139,7 +143,9 @@ def _keyed(homes: DataFrame) -> DataFrame:
 
     # Nearly all blocks hold one listing, and most others one spelling, which needs no typo keys.
     is_needed = varies("node") & ~(F.col("block.is_postal") & F.bool_and("is_placed"))
-    shared = blocks.groupBy("block").agg(is_needed.alias("is_needed"), varies("name").alias("varies"))
+    shared = blocks.groupBy("block").agg(
+        is_needed.alias("is_needed"), varies("name").alias("varies")
+    )
     spellings = F.when(F.col("varies"), one_typo_keys(F.col("name"))).otherwise(
         F.array(F.xxhash64("name"))
     )

@@ -39,7 +39,7 @@ def decode_distinct(messages: DataFrame, payload: str = "payload") -> DataFrame:
 
 
 def minute_rollup(lines: DataFrame) -> DataFrame:
-    """The measures per `window_start` and city, with its `event_date`. Identical lines count once."""
+    """The measures per `window_start` and city, with `event_date`. Identical lines count once."""
     return (
         decode_distinct(lines, "line")
         .where(F.col("event_time").isNotNull())
@@ -52,7 +52,9 @@ def minute_rollup(lines: DataFrame) -> DataFrame:
 
 def busiest_broker(lines: DataFrame) -> str | None:
     """The broker that is named on the most lines; of several, the least name."""
-    counts = decode_lines(lines, ["broker_name"]).dropna(subset="broker_name").groupBy("broker_name")
+    counts = decode_lines(
+        lines, ["broker_name"]
+    ).dropna(subset="broker_name").groupBy("broker_name")
     top = counts.count().orderBy(F.desc("count"), "broker_name").first()
     return top.broker_name if top else None
 

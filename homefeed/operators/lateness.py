@@ -79,9 +79,11 @@ def watermark_losses(
         .withColumn("spread_by", F.xxhash64("window_end", "city")),
         "arrivals",
     )
-    # One row per instant, sliced by row count, so that neither a burst nor a bulk load crowds a task.
+    # One row per instant, sliced by row count, so that no burst or bulk load crowds a task.
     instants = arrivals.groupBy("arrival").agg(F.max("newest").alias("newest"))
-    frontiers = with_running_by_rank(instants, [], ["arrival"], {"frontier": max_before(F.col("newest"))})
+    frontiers = with_running_by_rank(
+        instants, [], ["arrival"], {"frontier": max_before(F.col("newest"))}
+    )
     with_frontier = join_lookup(
         arrivals, materialize(frontiers.drop("newest"), "frontiers"), ["arrival"], "spread_by"
     )

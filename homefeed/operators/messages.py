@@ -114,7 +114,9 @@ def _is_foreign_infinity(value: Column, read: Callable[[str], Column]) -> Column
     return F.when(F.abs(value) == math.inf, is_foreign).otherwise(False)
 
 
-def _second_value(field: Field, source: str | Sequence[str], text: Column, time_unit: str) -> Column:
+def _second_value(
+    field: Field, source: str | Sequence[str], text: Column, time_unit: str
+) -> Column:
     """Only a message that may hold the source, perhaps spelt with escapes, is parsed again."""
     path = [source] if isinstance(source, str) else source
     read = partial(value_at, text, path)

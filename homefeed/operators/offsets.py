@@ -1,6 +1,9 @@
 """Positions in a topic: lost offsets, commits and how far consumers lag."""
 
-from pyspark.sql import DataFrame, Window
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from homefeed.functions.times import HOUR, period_start
@@ -9,6 +12,7 @@ from homefeed.operators.joins import broadcast_if_small
 from homefeed.operators.running import max_before, with_running
 
 _OFFSETS_PER_SLICE = 1 << 16
+_PARTITIONS_IN_FILTER = 100
 _READER = ("group_name", "msg_partition")
 
 
@@ -43,12 +47,26 @@ def unread_messages(messages: DataFrame, positions: DataFrame) -> DataFrame:
     starts = broadcast_if_small(positions.select("msg_partition", "next_offset"))
     start = F.col("next_offset")
     return (
-        messages.join(starts, "msg_partition", "left")
+        messages.where(~_is_surely_read(positions))
+        .join(starts, "msg_partition", "left")
         .where(start.isNull() | (F.col("msg_offset") >= start))
         .select(*messages.columns)
     )
 
 
+def _is_surely_read(positions: DataFrame) -> Column:
+    """A plain filter, which a file source can use to skip what lies before the positions.
+
+    It names the partitions that have come furthest. The join settles any others.
+    """
+    furthest = positions.orderBy(F.desc("next_offset")).take(_PARTITIONS_IN_FILTER)
+    is_before = [
+        (F.col("msg_partition") == row.msg_partition) & (F.col("msg_offset") < row.next_offset)
+        for row in furthest
+    ]
+    return reduce(or_, is_before, F.lit(False))
+
+
 def progress_since(
     positions: DataFrame, messages: DataFrame, commits: DataFrame, rejects: DataFrame
 ) -> DataFrame:

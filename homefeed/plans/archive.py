@@ -73,7 +73,7 @@ def archive_backfill_rollup(
 def archive_lifecycle_job(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Archive the topic week by week, compacting in between; then roll up and reconcile that archive.
+    """Archive the topic week by week, compacting in between; then roll up and reconcile it.
 
     One row per UTC day. By arrival, the `messages` are accounted for as `rejected`, removed as
     `repeated_lines` or read back as `kept_lines`. By event time, it has the rollup's `windows` and
@@ -97,7 +97,9 @@ def archive_lifecycle_job(
         raw.rejects().select(filed, one.alias("rejected")),
         compactions.select(filed, "repeated_lines"),
         raw.lines().select(filed, one.alias("kept_lines")),
-        rollup.read().select(F.col("event_date").alias("day"), one.alias("windows"), "total_bedrooms"),
+        rollup.read().select(
+            F.col("event_date").alias("day"), one.alias("windows"), "total_bedrooms"
+        ),
         missing.select(utc_day("event_time").alias("day"), one.alias("missing_events")),
     )
     account = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), entries)
@@ -108,7 +110,7 @@ def archive_lifecycle_job(
 def broker_retraction_job(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, broker: str | None = None
 ) -> DataFrame:
-    """Store the archive and its rollup, then take a broker's feed out of both; by default the busiest.
+    """Store the archive and its rollup, then take a broker out of both; by default the busiest.
 
     One row per minute and city that lost lines: how many, whether its stored row was updated or
     deleted, and the measures of the distinct lines that remain.

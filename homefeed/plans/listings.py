@@ -96,6 +96,6 @@ def fuzzy_address_matching(spark: SparkSession, data_dir: str) -> DataFrame:
 def agent_listing_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hand-typed listings that describe one home, so that it is counted and shown once.
 
-    One row per zpid that has a match. Flats of one building and the two ends of a street stay apart.
+    One row per zpid that has a match. Flats of one building and the ends of a street stay apart.
     """
     return addresses.match_addresses(read_table(spark, data_dir, "agent_listings"))

@@ -44,7 +44,9 @@ class ArchiveRollup:
             "window_start", period_start("event_time", MINUTE)
         )
         is_retracted = F.coalesce(F.col("broker_name") == F.lit(broker), F.lit(False))
-        removed = materialize(lines.where(is_retracted).groupBy(*DATE_FOLDERS, *_GROUP).count(), "gone")
+        removed = materialize(
+            lines.where(is_retracted).groupBy(*DATE_FOLDERS, *_GROUP).count(), "gone"
+        )
         affected = (
             removed.where(F.col("window_start").isNotNull())
             .groupBy(*_GROUP)

@@ -12,10 +12,12 @@ from urllib.parse import parse_qsl, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from homefeed import storage
 from homefeed.operators.joins import broadcast_if_small
 from homefeed.schema import MESSAGE_SCHEMA
+from homefeed.sinks.versions import SnapshotTable
 from homefeed.sources.tables import stream_parquet
 
 # `monotonically_increasing_id` counts a task's rows in its low 33 bits.
@@ -85,8 +87,8 @@ class FolderTopic:
 
     Each writing task is a partition. Published rows may bring their own `arrived_at`, and further
     columns that `headers` declares. `extra_options` go to the file stream, as `maxBytesPerTrigger`
-    does to bound a batch. The topic takes one publisher at a time, and each send reads the offsets
-    of all earlier ones, so it suits large batches and not months of small ones.
+    does to bound a batch. The topic takes one publisher at a time. It keeps each partition's next
+    free offset in a table of its own, so a send never reads earlier messages.
     """
 
     path: str
@@ -118,25 +120,35 @@ class FolderTopic:
             return
         if "arrived_at" not in messages.columns:
             messages = messages.withColumn("arrived_at", F.current_timestamp())
-        pending = f"{self.path}/_pending-{uuid.uuid4().hex}"
-        self._numbered(messages).write.parquet(pending)
+        stored_ends = SnapshotTable(
+            spark, f"{self.path}/_ends", "msg_partition bigint, _end bigint"
+        )
+        ends = stored_ends.read() if stored_ends.version() else _end_offsets(self.read(spark))
+        pending = f"{self.path}/_pending/{uuid.uuid4().hex}"
+        numbered = _numbered(messages, ends).select(StructType.fromDDL(self._schema).names)
+        numbered.write.parquet(pending)
+        # The ends move on first: a send that dies here leaves a gap, and never an offset twice.
+        sent = _end_offsets(spark.read.schema(self._schema).parquet(pending))
+        new_ends = ends.union(sent).groupBy("msg_partition").agg(F.max("_end").alias("_end"))
+        stored_ends.write(new_ends, "sent")
         storage.move_folder(spark, pending, target)
 
-    def _numbered(self, messages: DataFrame) -> DataFrame:
-        """Give each message a partition, and the next free offset there."""
-        numbered = messages.withColumns(
-            {
-                "msg_partition": F.spark_partition_id().cast("bigint"),
-                "msg_offset": F.monotonically_increasing_id().bitwiseAND(_ROW_IN_TASK_MASK),
-            }
-        )
-        held = self.read(messages.sparkSession)
-        if held.inputFiles():
-            ends = held.groupBy("msg_partition").agg((F.max("msg_offset") + 1).alias("_end"))
-            numbered = numbered.join(broadcast_if_small(ends), "msg_partition", "left").withColumn(
-                "msg_offset", F.col("msg_offset") + F.zeroifnull("_end")
-            )
-        return numbered.select(*held.columns)
+
+def _end_offsets(messages: DataFrame) -> DataFrame:
+    return messages.groupBy("msg_partition").agg((F.max("msg_offset") + 1).alias("_end"))
+
+
+def _numbered(messages: DataFrame, ends: DataFrame) -> DataFrame:
+    """Give each message a partition, and the next free offset there."""
+    numbered = messages.withColumns(
+        {
+            "msg_partition": F.spark_partition_id().cast("bigint"),
+            "msg_offset": F.monotonically_increasing_id().bitwiseAND(_ROW_IN_TASK_MASK),
+        }
+    )
+    return numbered.join(broadcast_if_small(ends), "msg_partition", "left").withColumn(
+        "msg_offset", F.col("msg_offset") + F.zeroifnull("_end")
+    )
 
 
 def open_topic(address: str) -> KafkaTopic | FolderTopic:

@@ -127,10 +127,14 @@ def test_files_of_the_former_archiver_become_numbered_lines(spark, folder):
 
 def test_compaction_keeps_a_carriage_return_and_counts_repeats_from_its_input(spark, folder):
     lines = lines_of("/raw/2023/12/1/a", "[1,\r2]\r", "[1, 2] ", "[1, 2] ", "{")
-    data_dir = write_tables(f"{folder}/in", archive_lines=lines + lines_of("/raw/2023/12/2/b", "[1, 2] "))
+    data_dir = write_tables(
+        f"{folder}/in", archive_lines=lines + lines_of("/raw/2023/12/2/b", "[1, 2] ")
+    )
     account = plans.archive_compaction(spark, data_dir, folder).drop("day", "files_before")
     assert_rows(account, [(4, 1, 1, 2), (1, 0, 1, 0)])
-    assert_rows(read_dated_lines(spark, f"{folder}/archive").select("line"), [("[1,\r2]\r",), ("[1, 2] ",)])
+    assert_rows(
+        read_dated_lines(spark, f"{folder}/archive").select("line"), [("[1,\r2]\r",), ("[1, 2] ",)]
+    )
 
 
 def stored_files(folder: str) -> dict[Path, int]:
@@ -165,17 +169,22 @@ def test_a_retraction_touches_only_what_the_broker_was_part_of(spark, folder, ar
 
     day = 86_400
     stays = [line(1, "B", 2), line(1, "B", 2), line(70, "a", 4), "", '{"brokerName": "A"']
-    lines = lines_of("/raw/2024/1/1/x", line(0, "A", 1), line(0, "A", 1), '{"brokerName": "A"}', *stays)
+    lines = lines_of(
+        "/raw/2024/1/1/x", line(0, "A", 1), line(0, "A", 1), '{"brokerName": "A"}', *stays
+    )
     lines += lines_of("/raw/2024/1/2/y", line(day, "A", 8)) + lines_of("elsewhere", line(0, "A", 3))
     lines += lines_of("/raw/2024/1/3/z", line(2 * day, "B", 16))
     data_dir = write_tables(f"{folder}/in", archive_lines=lines)
     changed = plans.broker_retraction_job(spark, data_dir, folder)
     assert_rows(
-        changed.select("window_start", "action", "removed_lines", "listing_count", "total_bedrooms"),
+        changed.select(
+            "window_start", "action", "removed_lines", "listing_count", "total_bedrooms"
+        ),
         [(naive(0), "updated", 3, 1, 2), (naive(day), "deleted", 1, 0, None)],
     )
     assert_rows(
-        archive.lines(), [*((2024, 1, 1, text) for text in stays), (2024, 1, 3, line(2 * day, "B", 16))]
+        archive.lines(),
+        [*((2024, 1, 1, text) for text in stays), (2024, 1, 3, line(2 * day, "B", 16))],
     )
     stored = ArchiveRollup(spark, f"{folder}/rollup").read()
     assert_rows(stored, minute_rollup(archive.lines()).collect())

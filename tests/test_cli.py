@@ -63,15 +63,24 @@ def test_other_keys_are_read_by_rollup_and_ingest(spark, run, folder):
     job = f"--topic {folder}/topic --checkpoints {folder}/checkpoints"
     renames = "--rename city=Town --rename bedrooms=rooms/beds"
     run(f"rollup {job} {renames} --index {folder}/index --no-console")
-    assert_rows(FolderIndex(spark, f"{folder}/index").read().select("city", "total_bedrooms"), [("A", 2)])
+    assert_rows(
+        FolderIndex(spark, f"{folder}/index").read().select("city", "total_bedrooms"), [("A", 2)]
+    )
     run(f"ingest {job} {renames} --table {folder}/table")
-    assert_rows(spark.read.parquet(f"{folder}/table").select("city", "bedrooms"), [("A", 2), (None, None)])
+    assert_rows(
+        spark.read.parquet(f"{folder}/table").select("city", "bedrooms"), [("A", 2), (None, None)]
+    )
 
 
-def test_flow_takes_the_settings_of_the_rollup_and_its_archive_can_be_kept(spark, run, awkward_tables, folder):
-    places = " ".join(f"--{name} {folder}/{name}" for name in ("topic", "archive", "index", "checkpoints"))
+def test_flow_takes_the_settings_of_the_rollup_and_its_archive_can_be_kept(
+    spark, run, awkward_tables, folder
+):
+    places = " ".join(
+        f"--{name} {folder}/{name}" for name in ("topic", "archive", "index", "checkpoints")
+    )
     made_up = f"--cities {awkward_tables}/cities.parquet --count 100"
-    run(f"flow {places} {made_up} --no-console --window 30 --lateness 5 --time-unit auto --max-lead 60")
+    settings = "--window 30 --lateness 5 --time-unit auto --max-lead 60"
+    run(f"flow {places} {made_up} --no-console {settings}")
     window = FolderIndex(spark, f"{folder}/index").read().first().time_window
     assert (window.end_at - window.start_at).total_seconds() == 30
 

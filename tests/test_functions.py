@@ -66,7 +66,9 @@ def test_street_lines_are_taken_apart(spark):
         ("5 Row", None, "5", None, "row", None, None),
         (None, None, "", None, "", None, None),
     ]
-    lines = spark.createDataFrame([case[:2] for case in cases], "street_address string, unit string")
+    lines = spark.createDataFrame(
+        [case[:2] for case in cases], "street_address string, unit string"
+    )
     parts = streets.with_address_parts(lines).select(
         "street_address", "number", "direction", "name", "street_type", "unit"
     )

@@ -75,7 +75,10 @@ def test_near_misses_stay_apart_also_with_a_vaguer_listing_between_them(spark):
         ["8 Fir Row"],
         [{"street_address": "8 Fir Row", "latitude": 34.04}],
         [{"street_address": "8 Fir Row", "latitude": None}],
-        [f"9 {long_name} Rd #{long_unit}", f"9 {long_name[:70]}x{long_name[71:]} Rd Ste {long_unit}"],
+        [
+            f"9 {long_name} Rd #{long_unit}",
+            f"9 {long_name[:70]}x{long_name[71:]} Rd Ste {long_unit}",
+        ],
         [f"9 {long_name} Rd #{long_unit}s"],
         [{"street_address": "3 Yew Walk", "latitude": 0.0}] * 2,
     ]

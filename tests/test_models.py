@@ -170,7 +170,12 @@ def test_the_price_index_is_the_same_with_most_pairs_left_in_spark(spark):
     draw = np.random.default_rng(0)
     sightings = zip(draw.integers(60, size=150), draw.integers(5, size=150), draw.random(150))
     events = [
-        {"event_id": n, "zpid": str(zpid), "event_time": at(int(day) * DAY_SECONDS), "price": 5e5 * (1 + share)}
+        {
+            "event_id": n,
+            "zpid": str(zpid),
+            "event_time": at(int(day) * DAY_SECONDS),
+            "price": 5e5 * (1 + share),
+        }
         for n, (zpid, day, share) in enumerate(sightings)
     ]
     table = frame(spark, "listing_events", events)

@@ -6,6 +6,7 @@ import re
 import pytest
 
 from homefeed.operators.messages import decode_listings
+from homefeed.operators.offsets import unread_messages
 from homefeed.operators.rollups import ROLLUP_INPUTS, window_rollup
 from homefeed.plans import catalog, market, rollups, topic
 from homefeed.sources.tables import read_table
@@ -57,3 +58,9 @@ def test_every_plan_is_documented_and_needs_only_a_folder(pytestconfig):
         assert [p.name for p in parameters if p.default is p.empty] == ["spark", "data_dir"]
         assert f"`{name}`" in listed
         assert inspect.getdoc(plan).splitlines()[0] in listed
+
+
+def test_resume_points_reach_the_scan(spark, small_tables):
+    positions = spark.createDataFrame([(0, 1234)], "msg_partition bigint, next_offset bigint")
+    plan = explained(unread_messages(read_table(spark, small_tables, "topic_messages"), positions))
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(msg_offset,1234\)", plan)

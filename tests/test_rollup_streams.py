@@ -120,7 +120,9 @@ def test_the_console_prints_cells_uncut(spark, folder, capsys):
 
 
 @pytest.mark.parametrize(("preview", "shown"), [(None, 250), (3, 3)])
-def test_the_console_prints_every_row_unless_asked_for_a_preview(spark, folder, capsys, preview, shown):
+def test_the_console_prints_every_row_unless_asked_for_a_preview(
+    spark, folder, capsys, preview, shown
+):
     result = spark.range(250).select(F.concat(F.lit("city-"), "id").alias("name"))
     ConsoleView(spark, folder, result.schema, preview).write(result, "first")
     assert capsys.readouterr().out.count("\ncity-") == shown
@@ -153,7 +155,9 @@ def test_windows_of_any_length_start_at_multiples_of_it(spark, folder, feed, run
     send(feed, (0, 1), (500, 2))
     rollup = flatten_window(rollups.message_rollup(feed.stream(), timedelta(seconds=11)))
     await_all(runner.append("windows", rollup, f"{folder}/windows"))
-    assert_areas(read_back(spark, f"{folder}/windows", rollup.schema), {-(NEW_YEAR_MS // 1000 % 11): 1})
+    assert_areas(
+        read_back(spark, f"{folder}/windows", rollup.schema), {-(NEW_YEAR_MS // 1000 % 11): 1}
+    )
 
 
 def test_starting_a_query_leaves_the_session_as_it_was(spark, folder, feed, runner):

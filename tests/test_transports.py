@@ -1,6 +1,9 @@
 """Topics and indexes. Brokers and search servers are checked only for what is handed to them."""
 
+from pathlib import Path
+
 import pytest
+from pyspark.sql import functions as F
 
 from homefeed.sinks.index import FolderIndex, open_index
 from homefeed.sources.topics import FolderTopic, as_messages, open_topic
@@ -61,3 +64,15 @@ def test_an_address_without_a_name_is_refused(spark):
         open_topic("kafka://a:9092")
     with pytest.raises(ValueError, match="es://"):
         open_index(spark, "es://search:9200/")
+
+
+def test_a_send_does_not_read_earlier_messages(spark, folder):
+    topic = FolderTopic(folder)
+    message = spark.range(1, numPartitions=1).select(F.lit(b"{}").alias("payload"))
+    topic.publish(message, "first")
+    for file in Path(folder, "first").glob("*.parquet"):
+        file.write_bytes(b"made unreadable for this test")
+    topic.publish(message, "second")
+    assert_rows(
+        spark.read.parquet(f"{folder}/second").select("msg_partition", "msg_offset"), [(0, 1)]
+    )

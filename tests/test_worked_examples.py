@@ -64,7 +64,10 @@ def test_broker_shares_count_brokers_beyond_the_first_five(run):
     rows = [("f", 5.0), ("f", math.nan), *((name, 0.0) for name in "edcba"), (None, 9.0)]
     assert_rows(
         run("broker_market_share", listing_events=events("broker_name price", *rows)),
-        [(None, 1, "f", 2, 2 / 7, 5.0), *((None, n, name, 1, 1 / 7, None) for n, name in enumerate("abcd", 2))],
+        [
+            (None, 1, "f", 2, 2 / 7, 5.0),
+            *((None, n, name, 1, 1 / 7, None) for n, name in enumerate("abcd", 2)),
+        ],
     )
 
 
@@ -72,7 +75,8 @@ def test_a_price_band_holds_its_upper_bound(run):
     table = events("price", (399_999.0,), (400_000.0,), (1e6,), (1e8 + 1,), (math.nan,), city="A")
     counts = {"unknown": 1, "below": 1, "entry": 2, "middle": 0, "high": 0, "luxury": 0, "above": 1}
     assert_rows(
-        run("price_band_mix", listing_events=table), [("A", band, n, n / 5) for band, n in counts.items()]
+        run("price_band_mix", listing_events=table),
+        [("A", band, n, n / 5) for band, n in counts.items()],
     )
 
 
@@ -91,7 +95,9 @@ def test_a_cut_is_measured_against_the_former_price(run):
 
 
 def test_the_weekly_mean_weighs_rows_and_not_days(run):
-    table = events("seconds price", (0, 10.0), (0, 10.0), (6 * DAY, 40.0), (7 * DAY, 20.0), city="A")
+    table = events(
+        "seconds price", (0, 10.0), (0, 10.0), (6 * DAY, 40.0), (7 * DAY, 20.0), city="A"
+    )
     assert_rows(
         run("city_daily_trend", listing_events=table).drop("city", "day"),
         [(2, 10.0, 10.0, None), (1, 40.0, 20.0, None), (1, 20.0, 30.0, 2.0)],
@@ -99,23 +105,41 @@ def test_the_weekly_mean_weighs_rows_and_not_days(run):
 
 
 def test_offset_gaps_and_lag(run):
-    messages = [message for message in messages_of([b"ab"] * 8, 10) if message["msg_offset"] in (10, 11, 14, 17)]
+    messages = [
+        message
+        for message in messages_of([b"ab"] * 8, 10)
+        if message["msg_offset"] in (10, 11, 14, 17)
+    ]
     gaps = run("topic_offset_gaps", topic_messages=messages)
     assert_rows(gaps.drop("before_at", "after_at"), [(0, 12, 13, 2), (0, 15, 16, 2)])
 
-    made = [("rewound", 0, 18, 0), ("rewound", 0, 12, 5), ("done", 0, 18, 0), ("elsewhere", 9, 1, 0)]
+    made = [
+        ("rewound", 0, 18, 0), ("rewound", 0, 12, 5), ("done", 0, 18, 0), ("elsewhere", 9, 1, 0)
+    ]
     commits = [
-        {"group_name": group, "msg_partition": partition, "next_offset": offset, "committed_at": at(when)}
+        {
+            "group_name": group,
+            "msg_partition": partition,
+            "next_offset": offset,
+            "committed_at": at(when),
+        }
         for group, partition, offset, when in made
     ]
     assert_rows(
         run("consumer_group_lag", topic_messages=messages, offset_commits=commits),
-        [("rewound", 0, 12, 2, 4, naive(0)), ("done", 0, 18, 0, 0, None), ("elsewhere", 0, None, 4, 8, naive(0))],
+        [
+            ("rewound", 0, 12, 2, 4, naive(0)),
+            ("done", 0, 18, 0, 0, None),
+            ("elsewhere", 0, None, 4, 8, naive(0)),
+        ],
     )
 
 
 def test_only_mistyped_fields_are_rescued(run):
-    sent = [payload(0, price="$1,250.50", bedrooms=2.5, CITY="A"), payload(0, price=5, zestimate="1e3", city=None, City="B")]
+    sent = [
+        payload(0, price="$1,250.50", bedrooms=2.5, CITY="A"),
+        payload(0, price=5, zestimate="1e3", city=None, City="B"),
+    ]
     assert_rows(
         run("rescue_mistyped_fields", topic_messages=messages_of(sent)),
         [(0, 0, "price", 1250.5, None), (0, 0, "bedrooms", 2.5, None), (0, 0, "city", None, "A")],
@@ -123,7 +147,9 @@ def test_only_mistyped_fields_are_rescued(run):
 
 
 def test_a_price_that_returns_starts_a_new_period(run):
-    table = events("seconds price", (0, 5.0), (1, 5.0), (2, 9.0), (2, 6.0), (3, 5.0), (4, 0.0), zpid="z")
+    table = events(
+        "seconds price", (0, 5.0), (1, 5.0), (2, 9.0), (2, 6.0), (3, 5.0), (4, 0.0), zpid="z"
+    )
     assert_rows(
         run("listing_price_history", listing_events=table),
         [
@@ -141,7 +167,9 @@ def test_a_stale_event_raises_no_price_drop(run):
 
 
 def test_a_listing_takes_one_place_in_the_top_list(run):
-    table = events("zpid price", ("a", 9.0), ("a", 8.0), ("c", 7.0), ("b", 7.0), ("d", 7.0), city="A")
+    table = events(
+        "zpid price", ("a", 9.0), ("a", 8.0), ("c", 7.0), ("b", 7.0), ("d", 7.0), city="A"
+    )
     assert_rows(
         run("stream_top_listings", listing_events=table).drop("day", "city"),
         [(1, "a", 9.0), (2, "b", 7.0), (3, "c", 7.0)],
@@ -149,16 +177,29 @@ def test_a_listing_takes_one_place_in_the_top_list(run):
 
 
 def test_relisting_hides_days_on_the_market(run):
-    rows = [("1", at(0), "x", None, 9.0), ("2", at(3 * DAY), "x", "photo", 8.0), ("3", at(5 * DAY), "y", "photo", 7.0)]
+    rows = [
+        ("1", at(0), "x", None, 9.0),
+        ("2", at(3 * DAY), "x", "photo", 8.0),
+        ("3", at(5 * DAY), "y", "photo", 7.0),
+    ]
     rows += [("3", at(6 * DAY), "y", None, 6.0), ("4", at(0), "z", None, 1.0)]
     assert_rows(
-        run("relisted_homes", listing_events=events("zpid arrived_at address img_src price", *rows)),
+        run(
+            "relisted_homes", listing_events=events("zpid arrived_at address img_src price", *rows)
+        ),
         [("1", 3, date(2024, 1, 1), 6, 5, 9.0, 6.0)],
     )
 
 
 def test_lost_rows_are_stored_whole(spark, run, folder):
-    table = events("seconds arrived_at", (0, at(0)), (120, at(0)), (1, at(7 * DAY)), (61, at(7 * DAY)), unit="u")
+    table = events(
+        "seconds arrived_at",
+        (0, at(0)),
+        (120, at(0)),
+        (1, at(7 * DAY)),
+        (61, at(7 * DAY)),
+        unit="u",
+    )
     windows = run("late_rows_correction", folder, listing_events=table)
     assert_rows(windows.select("window_start", "lost_rows", "counted_rows"), [(naive(0), 1, 1)])
     assert_rows(spark.read.parquet(f"{folder}/lost").select("event_id", "unit"), [(2, "u")])
@@ -166,17 +207,27 @@ def test_lost_rows_are_stored_whole(spark, run, folder):
 
 def test_replayed_documents_are_listed_for_deletion(spark, run, folder):
     window = {"time_window": {"start_at": at(0), "end_at": at(60)}, "city": "A"}
-    documents = [{"doc_id": n, "indexed_at": at(when), **window} for n, when in enumerate((1, 9, 5))]
+    documents = [
+        {"doc_id": n, "indexed_at": at(when), **window} for n, when in enumerate((1, 9, 5))
+    ]
     assert_rows(run("index_deduplicate", folder, index_docs=documents).select("doc_id"), [(1,)])
     assert_rows(spark.read.parquet(f"{folder}/ids_to_delete"), [(0,), (2,)])
 
 
 def test_only_corrupt_messages_keep_their_payload(spark, run, folder):
     run("decode_listings", folder, topic_messages=messages_of([payload(0), b'{"bedrooms": "3"}']))
-    assert_rows(spark.read.parquet(f"{folder}/listings").select("raw_payload"), [(None,), (b'{"bedrooms": "3"}',)])
+    assert_rows(
+        spark.read.parquet(f"{folder}/listings").select("raw_payload"),
+        [(None,), (b'{"bedrooms": "3"}',)],
+    )
 
 
 def test_sound_messages_pass_the_city_check_whole(spark, run, folder):
     sound, stray = payload(0, **CITIES[0]), payload(0, **CITIES[0] | {"zipcode": "0"})
-    run("stream_city_reference_check", folder, topic_messages=messages_of([sound, stray]), cities=CITIES)
+    run(
+        "stream_city_reference_check",
+        folder,
+        topic_messages=messages_of([sound, stray]),
+        cities=CITIES,
+    )
     assert_rows(CityCheck(spark, f"{folder}/messages").sound(), [(0, 0, naive(0), sound)])
