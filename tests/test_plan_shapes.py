@@ -60,7 +60,7 @@ def test_every_plan_is_documented_and_needs_only_a_folder(pytestconfig):
         assert inspect.getdoc(plan).splitlines()[0] in listed
 
 
-def test_resume_points_reach_the_scan(spark, small_tables):
+def test_resume_points_reach_the_scan(spark, small_tables, explained):
     positions = spark.createDataFrame([(0, 1234)], "msg_partition bigint, next_offset bigint")
     plan = explained(unread_messages(read_table(spark, small_tables, "topic_messages"), positions))
     assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(msg_offset,1234\)", plan)
