@@ -1,10 +1,11 @@
 WITH busiest AS (
   SELECT broker_name FROM decoded_lines WHERE broker_name IS NOT NULL
   GROUP BY broker_name ORDER BY count(*) DESC, broker_name LIMIT 1
-), marked AS (
-  SELECT *, coalesce(broker_name = (FROM busiest), false) AS is_removed,
-         NOT is_removed AND row_number() OVER (PARTITION BY line) = 1 AS counts
+), timed AS (
+  SELECT *, coalesce(broker_name = (FROM busiest), false) AS is_removed
   FROM decoded_lines WHERE event_time IS NOT NULL
+), marked AS (
+  SELECT *, NOT is_removed AND row_number() OVER (PARTITION BY line) = 1 AS counts FROM timed
 )
 SELECT date_trunc('minute', event_time) AS window_start, city,
        CASE WHEN bool_or(counts) THEN 'updated' ELSE 'deleted' END AS action,
