@@ -10,4 +10,3 @@ SELECT date_trunc('minute', counted_at) AS window_start, window_start + INTERVAL
 FROM trusted
 GROUP BY window_start, city
 HAVING window_start + INTERVAL 2 MINUTE <= (SELECT max(counted_at) FROM trusted)
-   AND window_start >= TIMESTAMP '1970-01-01'
