@@ -51,7 +51,7 @@ class LanguageModel(NamedTuple):
 def fit_language_model(
     labelled: DataFrame, sample_documents: int = 2000, sample_chars: int = 1000, seed: int = 0
 ) -> LanguageModel:
-    """Learn from the `text` and `lang` of a sample, which is all that reaches the driver.
+    """Learn from the `text` and `lang` of a sample, which is all that is collected.
 
     It has at most `sample_documents` different texts, shared evenly among the languages, and a
     stretch of at most `sample_chars` from each.

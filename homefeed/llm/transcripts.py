@@ -75,7 +75,7 @@ def fit_transcript_model(labelled: DataFrame, speakers: int = 1000) -> Transcrip
 
     It has the `text` of transcripts and their `turns`, an array of `role` and `first_line` (from
     0). Rows without turns, and turns with a null part, teach nothing. Only the `speakers` most
-    frequent marker words are told apart, so what reaches the driver does not grow with the input.
+    frequent marker words are told apart, so what is collected does not grow with the input.
     """
     counts = materialize(
         labelled.select(whole_text().alias("text"), "turns")
