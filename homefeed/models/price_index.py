@@ -1,8 +1,8 @@
 """A repeat-listing price index, after Bailey, Muth and Nourse (1963).
 
 Spark reduces all pairs of sightings to one count and one sum per pair of days. The normal equations
-have one unknown per day, and are solved by conjugate gradients. The driver holds only vectors over
-the days and each day's heaviest few pairs, which make a preconditioner. The other pairs, whose
+have one unknown per day, and are solved by conjugate gradients. Only vectors over the days are
+collected, and each day's heaviest few pairs, which make a preconditioner. The other pairs, whose
 number may grow with the square of the days, stay in Spark.
 """
 
