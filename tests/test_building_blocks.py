@@ -10,7 +10,14 @@ from pyspark.sql import functions as F
 from homefeed.operators import joins
 from homefeed.operators.components import connected_components, links_by_shared_key
 from homefeed.operators.quantiles import exact_quantiles, interpolated, nearest_rank
-from homefeed.operators.running import count_before, max_before, min_after, with_running
+from homefeed.operators.running import (
+    count_before,
+    max_before,
+    min_after,
+    sum_before,
+    with_running,
+    with_running_by_rank,
+)
 from tests.compare import assert_rows
 
 
@@ -98,3 +105,18 @@ def test_rows_are_marked_for_broadcast_only_within_the_limit(spark):
     rows = spark.range(100)
     assert joins.broadcast_if_small(rows, limit=100) is rows
     assert joins.broadcast_if_small(rows, limit=10_000) is not rows
+
+
+def test_running_sums_by_rank_cross_slices_of_crowded_values(spark, draw):
+    rows = [(draw.choice("aab"), draw.choice((0, 0, 0, 10**12)), n) for n in range(300)]
+    table = spark.createDataFrame(rows, "key string, position bigint, n int")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        summed = with_running_by_rank(
+            table, ["key"], ["position", "n"], {"before": sum_before(F.col("n"))}
+        )
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert_rows(
+        summed, [(*row, sum(o[2] for o in rows if o[0] == row[0] and o < row)) for row in rows]
+    )

@@ -1,6 +1,8 @@
 """Generated listings keep to the publisher's ranges and depend on nothing but the seed."""
 
 import math
+import threading
+from datetime import timedelta
 
 import pytest
 
@@ -8,7 +10,8 @@ from homefeed import schema
 from homefeed.operators.publishing import complete_drafts
 from homefeed.operators.quality import validate_listings
 from homefeed.plans.publishing import generate_listings
-from homefeed.sources.synthetic import synthetic_drafts
+from homefeed.sources.synthetic import live_drafts, synthetic_drafts
+from homefeed.streaming.runner import StreamRunner
 from tests.compare import assert_rows
 from tests.tables import CITIES, NEW_YEAR_MS, frame
 
@@ -56,3 +59,18 @@ def test_a_row_depends_on_the_seed_and_not_on_how_the_work_is_split(cities):
 def test_listings_need_a_city(cities):
     with pytest.raises(ValueError, match="city"):
         synthetic_drafts(cities.limit(0), 1)
+
+
+def test_live_drafts_go_on_from_batch_to_batch(cities, folder):
+    batches, has_two = [], threading.Event()
+
+    def note(drafts, _) -> None:
+        batches.append(sorted(row.draft_id for row in drafts.select("draft_id").collect()))
+        if len(batches) == 2:
+            has_two.set()
+
+    runner = StreamRunner(folder, every=timedelta(milliseconds=100))
+    query = runner.each_batch("drafts", live_drafts(cities, per_batch=3), note)
+    has_two.wait(120)
+    query.stop()
+    assert batches[:2] == [[0, 1, 2], [3, 4, 5]]
