@@ -23,7 +23,9 @@ class Deliveries:
     def __init__(self, rows: DataFrame, delivery: Column, inbox: str | None = None):
         self._spark = rows.sparkSession
         self._schema = rows.schema
-        folder = storage.scratch_folder(self._spark, "deliveries")
+        # A delivery is a rename, so it must wait on the file system of the inbox.
+        beside_inbox = inbox and inbox.rpartition("/")[0]
+        folder = storage.scratch_folder(self._spark, "deliveries", beside_inbox)
         self._waiting, self._inbox = f"{folder}/waiting", inbox or f"{folder}/inbox"
         rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(self._waiting)
         storage.make_folder(self._spark, self._inbox)

@@ -103,9 +103,9 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A new, empty folder on shared storage that lasts until the application ends."""
-    path = f"{shared_folder(spark)}/homefeed-{label}-{uuid.uuid4().hex}"
+def scratch_folder(spark: SparkSession, label: str, parent: str | None = None) -> str:
+    """A new, empty folder on shared storage, or in `parent`, until the application ends."""
+    path = f"{parent or shared_folder(spark)}/homefeed-{label}-{uuid.uuid4().hex}"
     files, location = _locate(spark, path)
     files.mkdirs(location)
     files.deleteOnExit(location)
