@@ -16,7 +16,7 @@ from homefeed.llm.sharding import hilbert_shards
 from homefeed.llm.text import is_held_out
 from homefeed.llm.warc_reader import read_archives, resolve_revisits
 from homefeed.llm.warc_writer import write_archives
-from homefeed.storage import output_folder
+from homefeed.storage import materialize, output_folder
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,7 +48,8 @@ def archived_pages(spark: SparkSession, data_dir: str, out_dir: str | None = Non
         )
         .drop("payload")
     )
-    return resolve_revisits(measured, ("payload_bytes", "payload_digest")).select(
+    stored = materialize(measured, "records")
+    return resolve_revisits(stored, ("payload_bytes", "payload_digest")).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "problem"
     )
 

@@ -47,22 +47,25 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     Damage never stops the job: a record whose segments don't run from 1 without a gap, don't add up
     to the stated total length, or whose framing is broken has a `problem` and no payload. A record
     stored twice is returned twice. No files give no rows. A task holds one file, as stored, at a
-    time, and only segments are shuffled.
+    time. Only segments are stored and shuffled; whole records are parsed anew for each action.
     """
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
-    stored = materialize(files.select("path", "content").mapInArrow(_parse, _SCHEMA), "records")
-    whole = stored.where(F.col("segment").isNull())
-    joined = materialize(_reassemble(stored.where(F.col("segment").isNotNull())), "reassembled")
+    parsed = files.select("path", "content").mapInArrow(_parse, _SCHEMA)
+    segments = materialize(parsed.where(F.col("segment").isNotNull()), "segments")
     return (
-        whole.unionByName(joined)
+        parsed.where(F.col("segment").isNull())
+        .unionByName(_reassemble(segments))
         .withColumn("page_id", F.col("page_id").try_cast("bigint"))
         .drop("origin_id", *_NUMBER_FIELDS)
     )
 
 
 def resolve_revisits(records: DataFrame, columns: Sequence[str] = ("payload",)) -> DataFrame:
-    """Give each revisit these `columns` of the response that it refers to, and that response's
-    page id as `refers_to`. They are null if the response is not among the records."""
+    """Give each revisit these `columns` of its response, and that one's page id as `refers_to`.
+
+    They are null if the response is not among the records. `records` are read several times, so
+    store what you need of them first.
+    """
     is_revisit = F.col("record_type") == "revisit"
     revisits = records.where(is_revisit)
     wanted = revisits.select(F.col("refers_to_id").alias("record_id")).distinct()
