@@ -20,6 +20,8 @@ from homefeed.llm import crf
 from homefeed.llm.batches import blocks, ranges, scramble, split_words, starts_of
 from homefeed.llm.text import whole_text
 from homefeed.operators.grouping import top_per_key
+from homefeed.operators.joins import join_lookup
+from homefeed.storage import materialize
 
 UNDETERMINED = "und"
 _FEATURE_BITS = 17
@@ -108,11 +110,19 @@ def _sample(labelled: DataFrame, documents: int, chars: int, seed: int) -> list[
     stretches = known.select("lang", draw.alias("draw"), stretch.alias("text"))
     # Copies of a text share one draw, so that a flood of them can't fill the sample.
     draws = stretches.where(F.col("text").rlike(r"\p{L}")).select("lang", "draw").distinct()
-    chosen = top_per_key(draws, ["lang"], ["draw"], documents // max(1, count))
+    chosen = _least_draws(materialize(draws, "draws"), documents // max(1, count))
     sample = stretches.join(F.broadcast(chosen), ["lang", "draw"]).groupBy("lang", "draw")
     return sorted((row.lang, row.text) for row in sample.agg(F.min("text").alias("text")).collect())
 
 
+def _least_draws(draws: DataFrame, quota: int) -> DataFrame:
+    """Draws are uniform, so only those that can be among a language's least are ever sorted."""
+    sizes = draws.groupBy("lang").agg(F.count("*").alias("size"))
+    expected_rank = (F.col("draw") / 2.0**64 + 0.5) * F.col("size")
+    low = join_lookup(draws, sizes, ["lang"], "draw").where(expected_rank < 2 * quota + 50)
+    return top_per_key(low, ["lang"], ["draw"], quota)
+
+
 class _Spelling(NamedTuple):
     """The letters and marks of some words as code points, each word between two spaces."""
 
