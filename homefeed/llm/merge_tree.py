@@ -3,9 +3,11 @@
 Leaf i of a word's tree holds the rank of the pair that starts at symbol i, with i in the low bits.
 Every inner node holds the least of its children, so the root names the leftmost pair of the lowest
 rank. A merge changes three leaves and the paths above them, which makes a word of n symbols cost
-O(n log n). Words of similar length are stacked, one tree per row, and merged in step.
+O(n log n). Words of similar length are stacked, one tree per row, and merged in step; the last few
+are finished one by one.
 """
 
+from bisect import bisect_left
 from typing import NamedTuple
 
 import numpy as np
@@ -15,6 +17,8 @@ from homefeed.llm.batches import ranges, starts_of
 _NO_PAIR = np.iinfo(np.int64).max
 _PLACE_BITS = 32
 _GONE = -1
+# A step over whole arrays costs about as much as this many single merges.
+_FEW_WORDS = 16
 
 
 class Merges(NamedTuple):
@@ -74,7 +78,7 @@ def _merge_rows(grid: np.ndarray, height: int, merges: Merges) -> None:
     following = np.tile((places + 1) % width, count)
     preceding = np.tile((places - 1) % width, count)
     symbols, nodes, rows = grid.reshape(-1), trees.reshape(-1), np.arange(count)
-    while len(rows := rows[nodes[rows * 2 * width + 1] != _NO_PAIR]):
+    while len(rows := rows[nodes[rows * 2 * width + 1] != _NO_PAIR]) > _FEW_WORDS:
         word, tree = rows * width, rows * 2 * width
         rank, left = np.divmod(nodes[tree + 1], 1 << _PLACE_BITS)
         before, right = preceding[word + left], following[word + left]
@@ -91,3 +95,40 @@ def _merge_rows(grid: np.ndarray, height: int, merges: Merges) -> None:
             least = np.minimum(nodes[tree + path], nodes[tree + (path ^ 1)])
             path >>= 1
             nodes[tree + path] = least
+
+    tables = grid, trees, following.reshape(grid.shape), preceding.reshape(grid.shape)
+    for row in rows.tolist():
+        _finish_word(*(memoryview(table[row]) for table in tables), merges)
+
+
+def _finish_word(
+    symbols: memoryview,
+    nodes: memoryview,
+    following: memoryview,
+    preceding: memoryview,
+    merges: Merges,
+) -> None:
+    """Make the remaining merges of one word. An update stops at the first node it leaves as is."""
+    pairs, ranks, result_of_rank = map(memoryview, merges)
+    width = len(symbols)
+
+    def update(place: int, partner: int) -> None:
+        pair = (symbols[place] << 32) + symbols[partner]
+        found = bisect_left(pairs, pair)
+        is_rule = pairs[found] == pair and symbols[partner] != _GONE
+        least = (ranks[found] << _PLACE_BITS) + place if is_rule else _NO_PAIR
+        node = place + width
+        while node and nodes[node] != least:
+            nodes[node] = least
+            least = min(least, nodes[node ^ 1])
+            node >>= 1
+
+    while nodes[1] != _NO_PAIR:
+        rank, left = divmod(nodes[1], 1 << _PLACE_BITS)
+        before, right = preceding[left], following[left]
+        after = following[right]
+        symbols[left], symbols[right] = result_of_rank[rank], _GONE
+        following[left], preceding[after] = after, left
+        update(before, left)
+        update(right, right)
+        update(left, after)

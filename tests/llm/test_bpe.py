@@ -59,7 +59,8 @@ def test_the_query_equals_the_library(spark, small_tables):
 def test_the_tree_merges_like_a_scan_for_the_leftmost_lowest_rank():
     rules = [(0, 0, 3), (1, 2, 4), (3, 0, 5), (0, 4, 6), (3, 3, 7), (2, 1, 8), (4, 4, 9)]
     draw = random.Random(0)
-    words = [draw.choices([0, 0, 1, 2], k=length) for length in [*range(70), 1000]]
+    # Many words of one length are merged in step, and a lone one by itself.
+    words = [draw.choices([0, 0, 1, 2], k=length) for length in [*range(70), *[40] * 50, 1000]]
     tokens, counts = merge_words(
         np.array(sum(words, [])), np.array([len(word) for word in words]), Merges.of(rules)
     )
@@ -75,6 +76,13 @@ def test_the_tree_merges_like_a_scan_for_the_leftmost_lowest_rank():
         assert merged.tolist() == word
 
 
+def test_one_very_long_word_equals_the_library(spark):
+    word = "".join(random.Random(0).choices("etaoinshr", k=300_000))
+    library = Tokenizer.from_file(queries.default_tokenizer())
+    encoded = encode_documents(documents(spark, [(1, word)]), queries.default_tokenizer())
+    assert encoded.first().token_ids == library.encode(word, add_special_tokens=False).ids
+
+
 def test_decoding_odd_ids(spark):
     rows = [(1, None), (2, [64, None, -1, 10**6, 65]), (3, [127])]
     ids = spark.createDataFrame(rows, "doc_id int, token_ids array<int>")
