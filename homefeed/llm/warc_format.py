@@ -2,6 +2,7 @@
 
 import zlib
 from collections.abc import Iterable, Iterator, Mapping
+from contextlib import suppress
 from typing import NamedTuple
 
 CRLF = b"\r\n"
@@ -20,6 +21,14 @@ class Record(NamedTuple):
     problem: str | None = None
 
 
+class _DamagedMember(Exception):
+    """The gzip member that begins at `start` can't be inflated to its end."""
+
+    def __init__(self, start: int):
+        super().__init__(start)
+        self.start = start
+
+
 def format_record(fields: Mapping[str, object], block: bytes) -> bytes:
     """One record as a gzip member of its own. Fields that are None are left out."""
     fields = {**fields, "Content-Length": len(block)}
@@ -30,7 +39,20 @@ def format_record(fields: Mapping[str, object], block: bytes) -> bytes:
 
 def parse_records(data: bytes) -> Iterator[Record]:
     """The records of a plain or gzipped file. After damage, reading goes on at the next record."""
-    pieces = _inflate(data) if data.startswith(_GZIP_MAGIC) else _in_pieces(data)
+    if not data.startswith(_GZIP_MAGIC):
+        yield from _records(_in_pieces(data))
+        return
+    start = 0
+    while start >= 0:
+        try:
+            yield from _records(_inflate(data, start))
+            return
+        except _DamagedMember as damage:
+            yield Record({}, b"", "damaged gzip data")
+            start = _next_member(data, damage.start)
+
+
+def _records(pieces: Iterator[bytes]) -> Iterator[Record]:
     buffer = bytearray()
 
     def read_on() -> bool:
@@ -46,45 +68,57 @@ def parse_records(data: bytes) -> Iterator[Record]:
                 break
         return place
 
-    try:
-        while (start := find(_VERSION)) >= 0 or buffer.strip():
-            skipped = buffer[:start] if start >= 0 else buffer[:]
-            del buffer[: len(skipped)]
-            if skipped.strip():
-                yield Record({}, b"", "bytes outside any record")
-            if start < 0:
-                continue
-            head_end = find(_BLANK_LINE)
-            head = bytes(buffer[:head_end] if head_end >= 0 else buffer)
-            del buffer[: len(head) + len(_BLANK_LINE)]
-            fields = _parse_fields(head)
-            if (length := whole_number(fields.get("content-length"))) is None:
-                yield Record(fields, b"", "no content length")
-                continue
-            while len(buffer) < length and read_on():
-                pass
-            block = bytes(buffer[:length])
-            del buffer[:length]
-            yield Record(fields, block, None if len(block) == length else "block cut short")
-    except zlib.error:
-        yield Record({}, b"", "damaged gzip data")
-
-
-def _in_pieces(data: bytes) -> Iterator[bytes]:
-    return (data[start : start + _READ_BYTES] for start in range(0, len(data), _READ_BYTES))
-
-
-def _inflate(data: bytes) -> Iterator[bytes]:
-    """The content of all gzip members, a little at a time."""
-    member, is_open = zlib.decompressobj(_GZIP_WINDOW), False
-    for piece in _in_pieces(data):
+    while (start := find(_VERSION)) >= 0 or buffer.strip():
+        skipped = buffer[:start] if start >= 0 else buffer[:]
+        del buffer[: len(skipped)]
+        if skipped.strip():
+            yield Record({}, b"", "bytes outside any record")
+        if start < 0:
+            continue
+        head_end = find(_BLANK_LINE)
+        head = bytes(buffer[:head_end] if head_end >= 0 else buffer)
+        del buffer[: len(head) + len(_BLANK_LINE)]
+        fields = _parse_fields(head)
+        if (length := whole_number(fields.get("content-length"))) is None:
+            yield Record(fields, b"", "no content length")
+            continue
+        while len(buffer) < length and read_on():
+            pass
+        block = bytes(buffer[:length])
+        del buffer[:length]
+        yield Record(fields, block, None if len(block) == length else "block cut short")
+
+
+def _in_pieces(data: bytes, start: int = 0) -> Iterator[bytes]:
+    return (data[place : place + _READ_BYTES] for place in range(start, len(data), _READ_BYTES))
+
+
+def _inflate(data: bytes, start: int) -> Iterator[bytes]:
+    """The content of all gzip members from `start` on, a little at a time."""
+    member, read_to = zlib.decompressobj(_GZIP_WINDOW), start
+    for piece in _in_pieces(data, start):
+        read_to += len(piece)
         while piece:
-            yield member.decompress(piece)
-            piece, is_open = member.unused_data, not member.eof
+            try:
+                content = member.decompress(piece)
+            except zlib.error as error:
+                raise _DamagedMember(start) from error
+            yield content
+            piece = member.unused_data
             if member.eof:
-                member = zlib.decompressobj(_GZIP_WINDOW)
-    if is_open:
-        raise zlib.error("the last member is cut short")
+                member, start = zlib.decompressobj(_GZIP_WINDOW), read_to - len(piece)
+    if start < len(data):
+        raise _DamagedMember(start)
+
+
+def _next_member(data: bytes, place: int) -> int:
+    """Where the first gzip member after `place` begins that opens with a record; -1 if none."""
+    while (place := data.find(_GZIP_MAGIC, place + 1)) >= 0:
+        with suppress(zlib.error):
+            member = zlib.decompressobj(_GZIP_WINDOW)
+            if member.decompress(data[place : place + _READ_BYTES], len(_VERSION)) == _VERSION:
+                break
+    return place
 
 
 def _parse_fields(head: bytes) -> dict[str, str]:

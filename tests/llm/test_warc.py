@@ -1,6 +1,9 @@
 import gzip
+import random
 from pathlib import Path
 
+import pytest
+
 from homefeed.llm import queries, sql
 from homefeed.llm.warc_format import parse_records
 from homefeed.llm.warc_reader import read_archives, resolve_revisits
@@ -109,3 +112,22 @@ def test_damage_is_reported_and_reading_goes_on():
 def test_no_pages(spark, folder):
     spark.createDataFrame([], PAGES).write.parquet(f"{folder}/pages.parquet")
     assert queries.archived_pages(spark, folder).isEmpty()
+
+
+# The damage is made up for the test: a flipped byte, a cut, a lost header and stray bytes.
+@pytest.mark.parametrize(
+    "damage",
+    [
+        lambda member: member[:30_000] + bytes([member[30_000] ^ 0xFF]) + member[30_001:],
+        lambda member: member[:20_000],
+        lambda member: member[10:],
+        lambda member: b"\x1f\x8b\x08 stray",
+    ],
+)
+def test_a_damaged_gzip_member_costs_only_its_own_record(damage):
+    blocks = [random.Random(seed).randbytes(40_000) for seed in range(4)]
+    members = [gzip.compress(record(block), mtime=0) for block in blocks]
+    members[1] = damage(members[1])
+    found = list(parse_records(b"".join(members)))
+    assert [one.block for one in found if not one.problem] == [blocks[0], *blocks[2:]]
+    assert [one.problem for one in found if one.problem] == ["damaged gzip data"]
