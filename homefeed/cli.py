@@ -31,7 +31,7 @@ from homefeed.sinks.tables import write_table
 from homefeed.sources import synthetic
 from homefeed.sources.archive_files import read_archive_files
 from homefeed.sources.tables import stream_parquet
-from homefeed.sources.topics import open_topic
+from homefeed.sources.topics import KafkaTopic, open_topic
 from homefeed.streaming import flow, rollups
 from homefeed.streaming.runner import StreamRunner, await_all
 
@@ -93,13 +93,15 @@ def _publish(spark: SparkSession, options: argparse.Namespace) -> list[Streaming
 
 
 def _archive(spark: SparkSession, options: argparse.Namespace) -> list[StreamingQuery]:
-    messages, archive = open_topic(options.topic).stream(spark), RawArchive(spark, options.archive)
+    topic, archive = open_topic(options.topic), RawArchive(spark, options.archive)
     if not options.commits:
-        return [flow.start_archiver(messages, archive, _runner(options))]
+        return [flow.start_archiver(topic.stream(spark), archive, _runner(options))]
     log = CommitLog(spark, f"{options.archive}/commits", options.group)
     earlier = spark.read.schema(TABLE_SCHEMAS["offset_commits"]).parquet(options.commits)
     positions = flow.resume_points(log, earlier)
-    return [flow.resume_archiver(messages, positions, archive, log, _runner(options))]
+    if options.partitions and isinstance(topic, KafkaTopic):
+        topic = topic.starting_at(positions, options.partitions)
+    return [flow.resume_archiver(topic.stream(spark), positions, archive, log, _runner(options))]
 
 
 def _rollup(spark: SparkSession, options: argparse.Namespace) -> list[StreamingQuery]:
@@ -265,6 +267,9 @@ def _parser() -> argparse.ArgumentParser:
     archive = command("archive", _archive, "archive the topic by arrival date", stream, archiving)
     archive.add_argument("--commits", help="Parquet offset commits to resume from")
     archive.add_argument("--group", default="archiver", help="whose commits to resume from")
+    archive.add_argument(
+        "--partitions", type=int, help="how many the Kafka topic has; it then starts at the commits"
+    )
     command("compact", _compact, "drop an archive's repeated lines and merge its files", archiving)
     command("backfill", _backfill, "roll an archive up by minute and city", archiving, table)
     retract = command("retract", _retract, "take a broker out of an archive", archiving, table)

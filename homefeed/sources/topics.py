@@ -4,9 +4,10 @@ Both give messages as `msg_partition`, `msg_offset`, `arrived_at` and `payload`,
 on either.
 """
 
+import json
 import uuid
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from typing import Protocol
 from urllib.parse import parse_qsl, urlsplit
 
@@ -22,6 +23,8 @@ from homefeed.sources.tables import stream_parquet
 
 # `monotonically_increasing_id` counts a task's rows in its low 33 bits.
 _ROW_IN_TASK_MASK = (1 << 33) - 1
+# The offset that stands for a partition's earliest message in the Kafka connector.
+_EARLIEST = -2
 
 
 class Topic(Protocol):
@@ -60,6 +63,18 @@ class KafkaTopic:
         client = {k: v for k, v in self.extra_options.items() if k.startswith("kafka.")}
         return {"kafka.bootstrap.servers": self.brokers, "topic": self.name, **client}
 
+    def starting_at(self, positions: DataFrame, partitions: int) -> "KafkaTopic":
+        """The topic from each partition's `next_offset` on, so that nothing earlier is fetched.
+
+        The connector wants a start for every one of the topic's `partitions`. Those without a
+        position start at their earliest message.
+        """
+        is_usable = F.col("msg_partition").between(0, partitions - 1) & (F.col("next_offset") >= 0)
+        known = dict(positions.where(is_usable).select("msg_partition", "next_offset").collect())
+        starts = {self.name: {number: known.get(number, _EARLIEST) for number in range(partitions)}}
+        options = {**self.extra_options, "startingOffsets": json.dumps(starts)}
+        return replace(self, extra_options=options)
+
     def stream(self, spark: SparkSession) -> DataFrame:
         return as_messages(spark.readStream.format("kafka").options(**self.read_options()).load())
 

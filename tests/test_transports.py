@@ -32,6 +32,15 @@ def test_a_kafka_topic_is_read_from_the_start_and_past_lost_offsets():
     assert topic.write_options() == {**connection, "topic": "listings"}
 
 
+def test_a_kafka_topic_starts_at_the_given_positions(spark):
+    rows = [(0, 17), (2, 0), (3, None), (9, 5), (None, 1)]
+    positions = spark.createDataFrame(rows, "msg_partition bigint, next_offset bigint")
+    topic = open_topic("kafka://a:9092/listings?minPartitions=64").starting_at(positions, 4)
+    options = topic.read_options()
+    assert options["startingOffsets"] == '{"listings": {"0": 17, "1": -2, "2": 0, "3": -2}}'
+    assert options["minPartitions"] == "64"
+
+
 def test_kafka_records_become_messages(spark):
     schema = "key binary, value binary, partition int, offset bigint, timestamp timestamp"
     records = spark.createDataFrame([(None, b"{}", 3, 17, at(5))], schema)
