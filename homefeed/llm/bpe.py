@@ -1,10 +1,11 @@
 """Encoding documents to BPE token ids, and decoding them again, without a shuffle.
 
-A task cuts its texts at spaces, where no token can cross, and encodes each distinct chunk once.
+A task cuts its texts where no token can cross, and encodes each distinct chunk once.
 The merges themselves are in `merge_tree`.
 """
 
 import re
+import string
 from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
@@ -23,6 +24,9 @@ _CACHED_CHUNKS = 400_000
 # The first bytes, in UTF-8, of all white space beyond ASCII.
 _WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
 
+# Runs of token ids laid end to end, and the length of each.
+_Runs = tuple[np.ndarray, np.ndarray]
+
 
 def encode_documents(
     docs: DataFrame, tokenizer_file: str, keys: Sequence[str] = ("doc_id",), decode: bool = False
@@ -84,39 +88,52 @@ def _decoded_text():
     return F.make_valid_utf8(F.col("decoded").cast("string")).alias("decoded")
 
 
+def _gather(runs: _Runs, chosen: np.ndarray) -> _Runs:
+    ids, lengths = runs
+    return ids[ranges(starts_of(lengths)[chosen], lengths[chosen])], lengths[chosen]
+
+
 class _Encoder:
     def __init__(self, vocabulary: Vocabulary):
         self._vocabulary = vocabulary
         self._split = vocabulary.word_splitter()
         specials = sorted(vocabulary.special_ids, key=len, reverse=True)
         self._specials = re.compile(f"({'|'.join(map(re.escape, specials)) or '(?!)'})")
-        self._starts_word = np.arange(256) > 0x20
+
+        codes = np.arange(256)
+        is_free = ~np.isin(codes, list("".join(specials).encode()))
+        self._is_letter = np.isin(codes, list(string.ascii_letters.encode()))
+        self._is_space = np.isin(codes, list(string.whitespace.encode())) & is_free
+        self._ends_word = (codes < 0x80) & ~self._is_letter & is_free
+        self._starts_word = codes > 0x20
         self._starts_word[[*_WIDE_SPACE_LEADS, *(token.encode()[0] for token in specials)]] = False
-        self._cache: dict[str, bytes] = {}
+        self._forget()
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         chunks, chunks_before = self._chunks(texts)
-        distinct = chunks.dictionary.to_pylist()
-        if len(self._cache) > _CACHED_CHUNKS:
-            self._cache.clear()
-        self._learn([chunk for chunk in distinct if chunk not in self._cache])
-
-        packed = list(map(self._cache.__getitem__, distinct))
-        ids = np.frombuffer(b"".join(packed), np.int32)
-        lengths = np.fromiter(map(len, packed), np.int64, len(packed)) // ids.itemsize
-        used = chunks.indices.to_numpy()
-        tokens = ids[ranges(starts_of(lengths)[used], lengths[used])]
-        offsets = starts_of(lengths[used])[chunks_before]
-        return pa.ListArray.from_arrays(offsets.astype(np.int32), tokens)
+        if len(self._known) > _CACHED_CHUNKS:
+            self._forget()
+        places = self._learn(chunks.dictionary)
+        tokens, lengths = _gather(self._known_ids, places[chunks.indices.to_numpy()])
+        return pa.ListArray.from_arrays(starts_of(lengths)[chunks_before].astype(np.int32), tokens)
+
+    def _forget(self) -> None:
+        self._known = pa.array([], pa.large_string())
+        self._known_ids = np.empty(0, np.int32), np.empty(0, np.int64)
 
     def _chunks(self, texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
-        """The texts cut before each space that leads into a word, and where each text begins."""
+        """The texts in chunks, and the first chunk of each text.
+
+        Cuts lie before the white space that leads into a word, and between an ASCII letter and any
+        other kind of ASCII character. None lies within a special token.
+        """
         data = b"".join(texts.cast(pa.large_binary()).to_pylist())
         codes = np.frombuffer(data, np.uint8)
         text_starts = starts_of(pc.binary_length(texts).to_numpy())
         is_cut = np.zeros(len(codes) + 1, bool)
-        spaces = np.flatnonzero(codes[:-1] == 0x20)
-        is_cut[spaces] = self._starts_word[codes[spaces + 1]]
+        marks = np.flatnonzero(self._ends_word[codes[:-1]])
+        leads_in = self._is_space[codes[marks]] & self._starts_word[codes[marks + 1]]
+        is_cut[marks] = leads_in | self._is_letter[codes[marks - 1]]
         # A space that ends a text leads into nothing.
         is_cut[text_starts[1:] - 1] = False
         is_cut[text_starts] = True
@@ -125,23 +142,41 @@ class _Encoder:
         chunks = pa.Array.from_buffers(pa.large_string(), len(cuts) - 1, buffers)
         return pc.dictionary_encode(chunks), np.searchsorted(cuts, text_starts)
 
-    def _learn(self, chunks: list[str]) -> None:
-        """Put the ids of these chunks in the cache."""
-        parts = [self._words(chunk) for chunk in chunks]
-        distinct = {word for found in parts for word in found}
-        ids = {word: np.int32(word).tobytes() for word in distinct if isinstance(word, int)}
-        plain = [word for word in distinct if isinstance(word, bytes)]
-
-        lengths = np.fromiter(map(len, plain), np.int64, len(plain))
-        codes = np.frombuffer(b"".join(plain), np.uint8)
+    def _learn(self, chunks: pa.Array) -> np.ndarray:
+        """Each distinct chunk's place among the known ones, to which the new ones are added."""
+        places = pc.index_in(chunks, self._known).fill_null(-1).to_numpy().astype(np.int64)
+        new = np.flatnonzero(places < 0)
+        is_lone, words = self._vocabulary.lone_words(chunks.take(new))
+        order = np.concatenate([new[is_lone], new[~is_lone]])
+        places[order] = len(self._known) + np.arange(len(order))
+
+        runs = self._known_ids, self._word_ids(words), self._chunk_ids(chunks.take(new[~is_lone]))
+        self._known_ids = tuple(map(np.concatenate, zip(*runs)))
+        self._known = pa.concat_arrays([self._known, chunks.take(order)])
+        return places
+
+    def _word_ids(self, words: pa.Array) -> _Runs:
+        encoded = pc.dictionary_encode(words.cast(pa.large_binary()))
+        lengths = pc.binary_length(encoded.dictionary).to_numpy()
+        codes = np.frombuffer(encoded.dictionary.buffers()[2], np.uint8, lengths.sum())
         is_last = np.zeros(len(codes), np.int8)
         is_last[starts_of(lengths)[1:] - 1] = 1
         symbols = self._vocabulary.byte_ids[is_last, codes]
-        tokens, counts = merge_words(symbols, lengths, self._vocabulary.merges)
-
-        packed, cuts = tokens.tobytes(), (starts_of(counts) * tokens.itemsize).tolist()
-        ids.update(zip(plain, (packed[start:end] for start, end in zip(cuts, cuts[1:]))))
-        self._cache.update(zip(chunks, (b"".join(map(ids.__getitem__, found)) for found in parts)))
+        merged = merge_words(symbols, lengths, self._vocabulary.merges)
+        return _gather(merged, encoded.indices.to_numpy())
+
+    def _chunk_ids(self, chunks: pa.Array) -> _Runs:
+        parts = [self._words(chunk) for chunk in chunks.to_pylist()]
+        words = [word for found in parts for word in found]
+        specials = {place: word for place, word in enumerate(words) if isinstance(word, int)}
+        # A word of one byte holds the place of each special token.
+        for place in specials:
+            words[place] = b"?"
+        tokens, counts = self._word_ids(pa.array(words, pa.large_binary()))
+        starts = starts_of(counts)
+        tokens[starts[list(specials)]] = list(specials.values())
+        words_before = starts_of(np.fromiter(map(len, parts), np.int64, len(parts)))
+        return tokens, np.diff(starts[words_before])
 
     def _words(self, chunk: str) -> list[bytes | int]:
         """The words of a chunk, with each special token as its id."""

@@ -6,6 +6,8 @@ from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from tokenizers import Tokenizer
 
@@ -21,6 +23,7 @@ _LOWER_CASING = [
     {"type": "Lowercase"},
 ]
 _BEYOND_LATIN = re.compile("[^\x00-˿]")
+_LATIN_1_LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
 
 
 def _byte_letters() -> list[str]:
@@ -77,6 +80,18 @@ class Vocabulary(NamedTuple):
             json.dumps({**spec, "model": no_model, "added_tokens": []}),
         )
 
+    def lone_words(self, texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
+        """Which `texts` are just one word of Latin-1 letters, and those words, normalised."""
+        lead = r"\s" if self.is_word_level else " "
+        is_lone = pc.match_substring_regex(texts, f"^{lead}?[{_LATIN_1_LETTERS}]+$")
+        for token in self.special_ids:
+            if re.fullmatch(rf"[\s{_LATIN_1_LETTERS}]+", token):
+                is_lone = pc.and_not(is_lone, pc.match_substring(texts, token))
+        words = texts.filter(is_lone)
+        if self.is_word_level:
+            words = pc.utf8_lower(pc.ascii_ltrim_whitespace(words))
+        return is_lone.to_numpy(zero_copy_only=False), words
+
     def word_splitter(self) -> Callable[[str], list[bytes]]:
         """A function that normalises a text without special tokens and cuts it into words.
 

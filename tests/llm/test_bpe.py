@@ -5,10 +5,11 @@ import random
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from homefeed.llm import queries
+from homefeed.llm import bpe, queries
 from homefeed.llm.bpe import decode_documents, encode_documents
 from homefeed.llm.merge_tree import Merges, merge_words
 from homefeed.llm.vocabulary import Vocabulary
@@ -45,6 +46,24 @@ def test_ids_and_decoded_texts_equal_the_library(spark, name):
     assert_rows(decode_documents(encoded, tokenizer_file(name)), zip(keys, texts))
 
 
+@pytest.mark.parametrize("name", ["word_bpe_49k", "byte_bpe_50k"])
+@pytest.mark.parametrize("specials", [[], ["eos", "\n", "a.b"]])
+def test_ids_do_not_depend_on_earlier_blocks(name, specials, tmp_path, monkeypatch):
+    monkeypatch.setattr(bpe, "_CACHED_CHUNKS", 2_000)
+    library = Tokenizer.from_file(tokenizer_file(name))
+    library.add_special_tokens(specials)
+    library.save(str(tmp_path / "tokenizer.json"))
+    encoder = bpe._Encoder(Vocabulary.load(str(tmp_path / "tokenizer.json")))
+
+    draw = random.Random(1)
+    parts = [*"abZsÀßÿ×İ'' \n\r\t\x0b\x0c\x1c\x85.<|=7\u0338", "eos", "'re", "<|endoftext|>"]
+    mixed = ["".join(draw.choices(parts, k=draw.randrange(30))) for _ in range(6_000)]
+    repeated = [["", ""], ["word"], ["word"], ["."], [" "]]
+    for block in [*repeated, *(mixed[first::20] for first in range(20))]:
+        expected = [library.encode(text, add_special_tokens=False).ids for text in block]
+        assert encoder.encode(pa.array(block)).to_pylist() == expected
+
+
 def test_the_query_equals_the_library(spark, small_tables):
     library = Tokenizer.from_file(queries.default_tokenizer())
     expected = []
