@@ -1,12 +1,16 @@
 """Joins that hold up when one key owns a large share of the rows."""
 
 from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 BROADCAST_BYTES = 32 * 1024 * 1024
 SALTS = 1024
+PUSHED_KEYS = 200
+# Parquet tests a list of up to this length value by value, and a longer one by its range only.
+_EXACT_LIST = 10
 
 
 def salt(*columns: Column | str) -> Column:
@@ -25,6 +29,20 @@ def broadcast_if_small(rows: DataFrame, limit: int = BROADCAST_BYTES) -> DataFra
     return F.broadcast(rows) if is_small(rows, limit) else rows
 
 
+def rows_with_keys(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
+    """The `rows` whose `key`, a text or an integer, occurs in `others`. Null matches nothing.
+
+    Up to `PUSHED_KEYS` keys become a filter, by which a scan of sorted Parquet files skips all
+    pages that hold none of them. More keys are joined.
+    """
+    keys = others.select(key).distinct()
+    few = [row[0] for row in keys.take(PUSHED_KEYS + 1)]
+    if len(few) > PUSHED_KEYS:
+        return rows.join(broadcast_if_small(keys), key, "left_semi").select(rows.columns)
+    lists = (few[first : first + _EXACT_LIST] for first in range(0, len(few), _EXACT_LIST))
+    return rows.where(reduce(lambda test, more: test | F.col(key).isin(more), lists, F.lit(False)))
+
+
 def join_null_safe(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:

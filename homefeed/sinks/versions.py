@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from homefeed import storage
-from homefeed.operators.joins import broadcast_if_small
+from homefeed.operators.joins import rows_with_keys
 from homefeed.sinks.tables import empty_table
 
 
@@ -96,10 +96,9 @@ class GrowingTable(_VersionedTable):
         self._merge = merge
 
     def matching(self, others: DataFrame, key: str) -> DataFrame:
-        """The stored rows whose `key` occurs in `others`. A small batch shuffles none of them."""
-        if not self.version():
-            return self.read()
-        return self.read().join(broadcast_if_small(others.select(key).distinct()), key, "left_semi")
+        """The stored rows whose `key` occurs in `others`. A small batch shuffles none of them, and
+        reads few of them if `merge` sorts by that key."""
+        return rows_with_keys(self.read(), others, key) if self.version() else self.read()
 
     def add(self, rows: DataFrame, batch: str) -> None:
         in_use = self._in_use()

@@ -57,7 +57,7 @@ class PriceDropAlerts(_Findings):
             self._spark,
             runner.state_folder("price-drops"),
             "zpid string, event_time timestamp, price double",
-            alerts.last_prices,
+            merge=lambda prices: alerts.last_prices(prices).orderBy("zpid"),
         )
 
         def handle(new: DataFrame, batch: str) -> None:

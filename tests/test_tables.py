@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from homefeed import storage
+from homefeed.operators.joins import PUSHED_KEYS, rows_with_keys
 from homefeed.sinks import tables
 from homefeed.sinks.versions import GrowingTable, SnapshotTable
 from tests.compare import assert_rows
@@ -76,6 +77,27 @@ def test_a_growing_table_keeps_all_rows_in_few_versions(spark, folder):
     assert_rows(table.matching(spark.range(7, 99), "id"), [(7,), (7,), (8,)])
 
 
+@pytest.mark.parametrize("history", [1_000_000, 4_000_000])
+def test_a_small_batch_reads_a_page_per_key_of_a_sorted_table(spark, folder, history):
+    def keys(*bounds):
+        return spark.range(*bounds).select(F.col("id").cast("string").alias("key"))
+
+    table = GrowingTable(spark, folder, "key string", merge=lambda rows: rows.orderBy("key"))
+    table.add(keys(history), "batch")
+    found = table.matching(keys(0, 960_000, 80_000), "key")
+    assert {row.key for row in found.collect()} == set(map(str, range(0, 960_000, 80_000)))
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    rows_per_page = 20_000
+    assert scan.metrics().apply("numOutputRows").value() <= 12 * rows_per_page
+
+
+@pytest.mark.parametrize("count", [0, 25, PUSHED_KEYS - 1, PUSHED_KEYS, 500])
+def test_few_and_many_keys_find_the_same_rows(spark, count):
+    rows = spark.createDataFrame([(0, None), *((n, n) for n in range(600))], "value int, key int")
+    others = spark.createDataFrame([(None,), *((n,) for n in range(count))] * 2, "key int")
+    assert_rows(rows_with_keys(rows, others, "key"), [(n, n) for n in range(count)])
+
+
 def test_a_folder_that_was_already_there_is_never_removed(spark, folder):
     own = storage.OwnFolders(spark)
     own.release(own.claim(folder))
