@@ -1,6 +1,8 @@
 """Helpers for code that runs inside tasks, on Arrow batches."""
 
 from collections.abc import Iterable, Iterator
+from itertools import groupby, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +29,21 @@ def rows_of(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
             yield from zip(*(column.to_pylist() for column in batch.slice(first, 256).columns))
 
 
+def groups_of(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
+    """One batch for each stretch of rows that agree in the integer `key`."""
+
+    def pieces() -> Iterator[tuple[int, pa.RecordBatch]]:
+        for batch in filter(len, batches):
+            keys = batch[key].to_numpy()
+            cuts = [0, *(np.flatnonzero(keys[1:] != keys[:-1]) + 1).tolist(), len(batch)]
+            for first, end in pairwise(cuts):
+                yield keys[first], batch.slice(first, end - first)
+
+    for _, group in groupby(pieces(), itemgetter(0)):
+        parts = [part for _, part in group]
+        yield parts[0] if len(parts) == 1 else pa.concat_batches(parts)
+
+
 def starts_of(lengths: np.ndarray) -> np.ndarray:
     """Where runs of these lengths start when laid end to end, and where the last one ends."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from homefeed.llm.bpe import encode_documents
+from homefeed.llm.embedding_duplicates import embedding_duplicates
 from homefeed.llm.exact_duplicates import exact_duplicates
 from homefeed.llm.language_id import fit_language_model, identify_languages
 from homefeed.llm.licences import known_licences, scan_licences
@@ -128,3 +129,8 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the standard mix takes from each document."""
     return standard_mix(read_documents(spark, data_dir)).documents.drop("text_hash")
+
+
+def embedding_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding with its direct links and its group, at a cosine of 0.95 or more."""
+    return embedding_duplicates(spark.read.parquet(f"{data_dir}/embeddings.parquet"), 0.95)
