@@ -1,14 +1,26 @@
 """Folders on any file system that Spark can reach, and scratch space on the shared one."""
 
+import json
+import re
 import tempfile
 import uuid
 from collections.abc import Iterable
+from contextlib import closing
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
+class Entry(NamedTuple):
+    """A file or folder. `modified` is in epoch milliseconds, by the clock of its file system."""
+
+    name: str
+    size: int
+    modified: int
+
+
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
@@ -28,6 +40,19 @@ def is_local(spark: SparkSession, path: str) -> bool:
     return _locate(spark, path)[0].getScheme() == "file"
 
 
+def full_path(spark: SparkSession, path: str) -> str:
+    """The path with its file system and from its root, so that any process finds it."""
+    files, location = _locate(spark, path)
+    return files.makeQualified(location).toString()
+
+
+def has_files(spark: SparkSession, path: str) -> bool:
+    """Whether the folder holds anything but hidden files."""
+    files, location = _locate(spark, path)
+    children = files.listStatus(location) if files.exists(location) else ()
+    return any(not status.getPath().getName().startswith(("_", ".")) for status in children)
+
+
 def is_finished(spark: SparkSession, path: str) -> bool:
     """Whether a Spark write to this folder ran to its end."""
     return exists(spark, f"{path}/_SUCCESS")
@@ -49,6 +74,45 @@ def file_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
+def listing(spark: SparkSession, folder: str, pattern: str = "*") -> list[Entry]:
+    """What matches a glob `pattern` in `folder`, hidden files included, named from there down."""
+    literal = re.sub(r"([\\*?\[\]{}])", r"\\\1", folder)
+    files, location = _locate(spark, f"{literal}/{pattern}")
+    depth = pattern.count("/") + 1
+    return [
+        Entry(
+            "/".join(status.getPath().toString().split("/")[-depth:]),
+            status.getLen(),
+            status.getModificationTime(),
+        )
+        for status in files.globStatus(location) or ()
+    ]
+
+
+def write_text(spark: SparkSession, path: str, text: str = "") -> None:
+    """Write a small file from the driver."""
+    files, location = _locate(spark, path)
+    with closing(files.create(location, True)) as stream:
+        stream.write(bytearray(text.encode()))
+
+
+def write_record(spark: SparkSession, path: str, record: dict) -> None:
+    write_text(spark, path, json.dumps(record, indent=1))
+
+
+def read_record(spark: SparkSession, path: str) -> dict | None:
+    """What `write_record` stored. A record whose writer died halfway counts as missing."""
+    files, location = _locate(spark, path)
+    if not files.exists(location):
+        return None
+    with closing(files.open(location)) as stream:
+        text = stream.readAllBytes()
+    try:
+        return json.loads(text)
+    except json.JSONDecodeError:
+        return None
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     files, location = _locate(spark, path)
     files.mkdirs(location)
@@ -60,6 +124,24 @@ def move_folder(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not move {source} to {target}")
 
 
+def move_contents(spark: SparkSession, source: str, target: str) -> None:
+    """Move the data files under `source` to the same places under the existing folder `target`."""
+    files, location = _locate(spark, source)
+
+    def move(folder, into) -> None:
+        for status in files.listStatus(folder):
+            child = status.getPath()
+            if child.getName().startswith(("_", ".")):
+                continue
+            place = into.suffix(f"/{child.getName()}")
+            if status.isDirectory() and files.exists(place):
+                move(child, place)
+            elif not files.rename(child, place):
+                raise OSError(f"could not move {child.toString()} to {place.toString()}")
+
+    move(location, _locate(spark, target)[1])
+
+
 def copy_folder(spark: SparkSession, source: str, target: str) -> None:
     files, location = _locate(spark, source)
     spark._jvm.org.apache.hadoop.fs.FileUtil.copy(
@@ -80,11 +162,20 @@ class OwnFolders:
             self._made.add(path)
         return path
 
+    def owns(self, path: str) -> bool:
+        """Whether `path` is, or lies in, a folder that was claimed while it was new."""
+        return any(f"{path}/".startswith(f"{made}/") for made in self._made)
+
     def release(self, path: str) -> None:
-        if path in self._made:
+        if self.owns(path):
             files, location = _locate(self._spark, path)
             files.delete(location, True)
-            self._made.remove(path)
+            self._made.discard(path)
+
+    def release_at_exit(self, path: str) -> None:
+        if self.owns(path):
+            files, location = _locate(self._spark, path)
+            files.deleteOnExit(location)
 
     def release_all_but(self, paths: Iterable[str]) -> None:
         for path in self._made.difference(paths):
