@@ -9,10 +9,9 @@ import inspect
 import logging
 import signal
 import threading
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
-from datetime import UTC, datetime, timedelta
-from functools import partial
+from collections.abc import Iterator, Sequence
+from contextlib import AbstractContextManager, contextmanager, nullcontext
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -27,13 +26,19 @@ from homefeed.sinks.archive import CommitLog, RawArchive
 from homefeed.sinks.archive_rollup import ArchiveRollup
 from homefeed.sinks.console import ConsoleView, print_rows
 from homefeed.sinks.index import open_index
+from homefeed.sinks.lease import LeaseError
+from homefeed.sinks.retention import ArchiveSummary, expire_days
 from homefeed.sinks.tables import write_table
 from homefeed.sources import synthetic
 from homefeed.sources.archive_files import read_archive_files
 from homefeed.sources.tables import stream_parquet
 from homefeed.sources.topics import KafkaTopic, open_topic
 from homefeed.streaming import flow, rollups
+from homefeed.streaming.late_rows import LateRowsLog
+from homefeed.streaming.ledger import LossLedger
+from homefeed.streaming.rollup_job import RollupJob
 from homefeed.streaming.runner import StreamRunner, await_all
+from homefeed.streaming.stamps import CheckpointMismatch
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -45,9 +50,19 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig()
     logging.getLogger("homefeed").setLevel(logging.INFO)
     spark = build_session(options.master)
-    queries = options.start(spark, options)
-    with _stop_request() as stop:
-        await_all(*queries, stop=stop)
+    with _noting_late_rows(spark, options):
+        try:
+            queries = options.start(spark, options)
+        except (CheckpointMismatch, LeaseError) as reason:
+            raise SystemExit(f"refused: {reason}") from None
+        with _stop_request() as stop:
+            await_all(*queries, stop=stop)
+
+
+def _noting_late_rows(spark: SparkSession, options: argparse.Namespace) -> AbstractContextManager:
+    if options.command not in ("rollup", "flow"):
+        return nullcontext()
+    return LateRowsLog(spark, f"{options.checkpoints}/late-rows").listening()
 
 
 @contextmanager
@@ -106,9 +121,7 @@ def _archive(spark: SparkSession, options: argparse.Namespace) -> list[Streaming
 
 def _rollup(spark: SparkSession, options: argparse.Namespace) -> list[StreamingQuery]:
     messages = open_topic(options.topic).stream(spark)
-    rollup = _message_rollup(options)(messages)
-    index = open_index(spark, options.index)
-    return rollups.start_rollup_job(rollup, index, _console(spark, options), _runner(options))
+    return _rollup_job(spark, options).start(messages, _runner(options))
 
 
 def _print(spark: SparkSession, options: argparse.Namespace) -> list[StreamingQuery]:
@@ -121,10 +134,8 @@ def _flow(spark: SparkSession, options: argparse.Namespace) -> list[StreamingQue
         _outgoing(spark, options),
         open_topic(options.topic),
         RawArchive(spark, options.archive),
-        open_index(spark, options.index),
+        _rollup_job(spark, options),
         _runner(options),
-        _console(spark, options),
-        _message_rollup(options),
     )
 
 
@@ -139,25 +150,40 @@ def _compact(spark: SparkSession, options: argparse.Namespace) -> list[Streaming
 
 
 def _backfill(spark: SparkSession, options: argparse.Namespace) -> list[StreamingQuery]:
-    ArchiveRollup(spark, options.table).backfill(RawArchive(spark, options.archive).lines())
+    _archive_rollup(spark, options).backfill(RawArchive(spark, options.archive).lines())
     return []
 
 
 def _retract(spark: SparkSession, options: argparse.Namespace) -> list[StreamingQuery]:
     archive = RawArchive(spark, options.archive)
-    print_rows(ArchiveRollup(spark, options.table).retract(archive, options.broker))
+    print_rows(_archive_rollup(spark, options).retract(archive, options.broker))
+    return []
+
+
+def _recover(spark: SparkSession, options: argparse.Namespace) -> list[StreamingQuery]:
+    was_broken = RawArchive(spark, options.archive).recover()
+    print("finished a rewrite that had broken off" if was_broken else "the archive is whole")
     return []
 
 
-def _message_rollup(options: argparse.Namespace) -> Callable[[DataFrame], DataFrame]:
-    return partial(
-        rollups.message_rollup,
-        size=options.window,
-        lateness=options.lateness,
-        time_unit=options.time_unit,
-        max_lead=options.max_lead,
-        key_map=dict(options.rename),
+def _expire(spark: SparkSession, options: argparse.Namespace) -> list[StreamingQuery]:
+    archive, summary = RawArchive(spark, options.archive), ArchiveSummary(spark, options.summary)
+    for folder in expire_days(archive, summary, options.before):
+        print(folder)
+    return []
+
+
+def _archive_rollup(spark: SparkSession, options: argparse.Namespace) -> ArchiveRollup:
+    summary = ArchiveSummary(spark, options.summary) if options.summary else None
+    return ArchiveRollup(spark, options.table, summary)
+
+
+def _rollup_job(spark: SparkSession, options: argparse.Namespace) -> RollupJob:
+    settings = rollups.RollupSettings(
+        options.window, options.lateness, options.time_unit, options.max_lead, dict(options.rename)
     )
+    ledger = LossLedger(spark, options.ledger) if options.ledger else None
+    return RollupJob(open_index(spark, options.index), _console(spark, options), settings, ledger)
 
 
 def _runner(options: argparse.Namespace) -> StreamRunner:
@@ -226,6 +252,7 @@ def _parser() -> argparse.ArgumentParser:
     indexing.add_argument(
         "--max-lead", type=_seconds, metavar="SECONDS", help="distrust clocks further ahead"
     )
+    indexing.add_argument("--ledger", help="folder in which to account for every message")
 
     renaming = shared()
     renaming.add_argument(
@@ -240,6 +267,9 @@ def _parser() -> argparse.ArgumentParser:
     table = shared()
     table.add_argument("--table", required=True, help="folder of the Parquet table to keep")
 
+    summarised = shared()
+    summarised.add_argument("--summary", help="folder of the summary, once days have expired")
+
     parser = argparse.ArgumentParser(prog="homefeed", description=__doc__)
     parser.add_argument("--master", help="Spark master, unless spark-submit names one")
     commands = parser.add_subparsers(dest="command", required=True)
@@ -271,8 +301,13 @@ def _parser() -> argparse.ArgumentParser:
         "--partitions", type=int, help="how many the Kafka topic has; it then starts at the commits"
     )
     command("compact", _compact, "drop an archive's repeated lines and merge its files", archiving)
-    command("backfill", _backfill, "roll an archive up by minute and city", archiving, table)
-    retract = command("retract", _retract, "take a broker out of an archive", archiving, table)
+    command("recover", _recover, "finish a rewrite of an archive that broke off", archiving)
+    expire = command("expire", _expire, "sum up old days and list them for deletion", archiving)
+    expire.add_argument("--summary", required=True, help="folder of the lasting summary")
+    expire.add_argument("--before", required=True, type=date.fromisoformat, metavar="YYYY-MM-DD")
+    rolled_up = (archiving, table, summarised)
+    command("backfill", _backfill, "roll an archive up by minute and city", *rolled_up)
+    retract = command("retract", _retract, "take a broker out of an archive", *rolled_up)
     retract.add_argument("--broker", required=True, help="the exact name; its lines are deleted")
     command("ingest", _ingest, "append the topic to a typed table", stream, renaming, table)
     rolling_up = (stream, indexing, renaming, shown)

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from homefeed.functions.numbers import floor_div, is_finite
-from homefeed.functions.times import DAY, HOUR, MINUTE, micros, period_number, shifted
+from homefeed.functions.times import DAY, HOUR, MINUTE, interval, micros, period_number, shifted
 from homefeed.operators.grouping import last_per_key
 from homefeed.operators.running import max_before, with_running
 
@@ -19,6 +19,31 @@ SILENCE_SPAN = 2 * HOUR
 _BEFORE_ALL_ARRIVALS = -(2**62)
 
 
+def extended_sessions(sessions: DataFrame, events: DataFrame, gap: timedelta) -> DataFrame:
+    """Each broker's `sessions` with new `events` worked in. A pause of over `gap` parts two.
+
+    Events are first merged into sessions of their own, so a task sees at most one row of a broker
+    per `gap` of time.
+    """
+    session = F.session_window("event_time", interval(gap))
+    new = events.groupBy("broker_name", session).agg(F.count("*"), F.sum("living_area"))
+    pieces = sessions.union(new.select("broker_name", "session_window.*", *new.columns[2:]))
+    in_order = Window.partitionBy("broker_name").orderBy("session_start", "session_end")
+    reached = F.max("session_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        pieces.withColumn("is_apart", F.col("session_start") > reached)
+        .withColumn("session", F.count_if("is_apart").over(in_order))
+        .groupBy("broker_name", "session")
+        .agg(
+            F.min("session_start").alias("session_start"),
+            F.max("session_end").alias("session_end"),
+            F.sum("events").alias("events"),
+            F.sum("total_living_area").alias("total_living_area"),
+        )
+        .drop("session")
+    )
+
+
 def last_prices(prices: DataFrame) -> DataFrame:
     """Each listing's newest `event_time` and the `price` it had then."""
     return last_per_key(prices, ["zpid"], ["event_time"], ["event_time", "price"])

@@ -5,18 +5,22 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from homefeed.functions.json_text import evaluated_once, is_json_value
+from homefeed.functions.json_text import evaluated_once, is_json_value, utf8_text, value_of
+from homefeed.functions.numbers import floor_div
 from homefeed.functions.times import MINUTE, period_start, utc_day
 from homefeed.operators.grouping import last_per_key
 from homefeed.operators.joins import SALTS, broadcast_if_small, salt
 from homefeed.operators.listings import dated_events
 from homefeed.operators.messages import decode_listings
 from homefeed.operators.rollups import MEASURE_INPUTS, ROLLUP_INPUTS, listing_count, measures
+from homefeed.schema import FIELD_BY_COLUMN
 
 # Archive and topic hold the same event if they agree on these, whatever the JSON text.
 EVENT_KEY = ("zpid", "event_time")
 
 _DATED_PATH = r"\A/raw/([1-9]\d{0,3})/([1-9]\d?)/([1-9]\d?)/[^/]+\z"
+_TIMESTAMP = r'"timestamp": ?(\d{1,18})'
+_DAY_MILLIS = 86_400_000
 
 
 def folder_day(path: Column) -> Column:
@@ -29,19 +33,46 @@ def decode_lines(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
     return decode_listings(lines, columns, payload="line")
 
 
-def decode_distinct(messages: DataFrame, payload: str = "payload") -> DataFrame:
-    """The rollup's inputs and a `digest` that is equal exactly where the payloads are.
+def digest_of(payload: str) -> Column:
+    """Equal exactly where the payloads are, so that repeats are found by shuffling 32 bytes."""
+    return F.unhex(F.sha2(payload, 256)).alias("digest")
 
-    Repeats can then be found by shuffling 32 bytes in place of the whole text.
+
+def sent_day(line: str) -> Column:
+    """The day number of a line's timestamp, at a glance and without parsing; -1 if none shows.
+
+    Identical lines agree in it, so it narrows the search for a line's earlier copies.
     """
-    digest = F.unhex(F.sha2(payload, 256)).alias("digest")
-    return decode_listings(messages, ROLLUP_INPUTS, payload=payload).select(digest, *ROLLUP_INPUTS)
+    millis = F.nullif(F.regexp_extract(line, _TIMESTAMP, 1), F.lit("")).cast("bigint")
+    return F.coalesce(floor_div(millis, _DAY_MILLIS), F.lit(-1)).alias("sent_day")
+
+
+def is_from_broker(line: Column, broker: str | None) -> Column:
+    """Whether a line's broker has exactly this name. Never null, and None matches no line."""
+    if broker is None:
+        return F.lit(False)
+    is_named = value_of(utf8_text(line), FIELD_BY_COLUMN["broker_name"].key).eqNullSafe(broker)
+    if not broker[:1].isalpha():
+        # This may be the JSON text of a number or an object, which a line can spell otherwise.
+        return is_named
+    return F.when(line.contains(broker) | line.contains("\\"), is_named).otherwise(False)
+
+
+def decode_distinct(messages: DataFrame, payload: str = "payload", *extra: Column) -> DataFrame:
+    """The rollup's inputs, with each payload's `digest` and any `extra` columns."""
+    decoded = decode_listings(messages, ROLLUP_INPUTS, payload=payload)
+    return decoded.select(digest_of(payload), *ROLLUP_INPUTS, *extra)
 
 
 def minute_rollup(lines: DataFrame) -> DataFrame:
     """The measures per `window_start` and city, with `event_date`. Identical lines count once."""
+    return distinct_minutes(decode_distinct(lines, "line"))
+
+
+def distinct_minutes(decoded: DataFrame) -> DataFrame:
+    """The `minute_rollup` of lines that have been through `decode_distinct`."""
     return (
-        decode_distinct(lines, "line")
+        decoded.select("digest", *ROLLUP_INPUTS)
         .where(F.col("event_time").isNotNull())
         .distinct()
         .groupBy(period_start("event_time", MINUTE).alias("window_start"), "city")
@@ -52,10 +83,8 @@ def minute_rollup(lines: DataFrame) -> DataFrame:
 
 def busiest_broker(lines: DataFrame) -> str | None:
     """The broker that is named on the most lines; of several, the least name."""
-    counts = decode_lines(
-        lines, ["broker_name"]
-    ).dropna(subset="broker_name").groupBy("broker_name")
-    top = counts.count().orderBy(F.desc("count"), "broker_name").first()
+    named = decode_lines(lines, ["broker_name"]).dropna(subset="broker_name")
+    top = named.groupBy("broker_name").count().orderBy(F.desc("count"), "broker_name").first()
     return top.broker_name if top else None
 
 

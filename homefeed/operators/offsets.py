@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from homefeed.functions.times import HOUR, period_start
 from homefeed.operators.grouping import last_per_key
-from homefeed.operators.joins import broadcast_if_small
+from homefeed.operators.joins import broadcast_if_small, join_lookup
 from homefeed.operators.running import max_before, with_running
 
 _OFFSETS_PER_SLICE = 1 << 16
@@ -25,14 +25,73 @@ def offset_gaps(messages: DataFrame) -> DataFrame:
         slice_width=_OFFSETS_PER_SLICE,
         values={"lower": max_before(F.struct("msg_offset", "arrived_at"))},
     )
-    lower, higher = F.col("lower.msg_offset"), F.col("msg_offset")
-    return neighbours.where(higher - lower > 1).select(
-        "msg_partition",
+    return neighbours.select(_stretch_above("lower")).where(F.col("missing_count") > 0)
+
+
+def _stretch_above(neighbour: str) -> list[Column]:
+    """The offsets between a message and its lower `neighbour`."""
+    lower, higher = F.col(f"{neighbour}.msg_offset"), F.col("msg_offset")
+    return [
+        F.col("msg_partition"),
         (lower + 1).alias("first_missing"),
         (higher - 1).alias("last_missing"),
         (higher - lower - 1).alias("missing_count"),
-        F.col("lower.arrived_at").alias("before_at"),
+        F.col(f"{neighbour}.arrived_at").alias("before_at"),
         F.col("arrived_at").alias("after_at"),
+    ]
+
+
+def opened_gaps(messages: DataFrame, bounds: DataFrame) -> DataFrame:
+    """The `offset_gaps` that a batch of `messages` opens outside of what was read before it.
+
+    `bounds` has each partition's `least` and `greatest` message so far, as structs of `msg_offset`
+    and `arrived_at`. A gap between two batches is thus found with the later one.
+    """
+    edges = bounds.select("msg_partition", F.inline(F.array("least", "greatest")))
+    gaps = offset_gaps(messages.select(edges.columns).union(edges))
+    once = gaps.dropDuplicates(["msg_partition", "first_missing"])
+    least, greatest = F.col("least.msg_offset"), F.col("greatest.msg_offset")
+    return (
+        join_lookup(once, bounds, ["msg_partition"], "first_missing", "left")
+        .where(least.isNull() | ~F.col("first_missing").between(least, greatest))
+        .select(gaps.columns)
+    )
+
+
+def narrowed_gaps(gaps: DataFrame, messages: DataFrame) -> DataFrame:
+    """What is left of those `gaps` in which some of the `messages` turn up after all.
+
+    One row per piece, also for those with a `missing_count` of 0. `ends_at_find` tells whether a
+    piece ends at such a message and not at the end of its gap.
+    """
+
+    def with_previous(rows: DataFrame, value: Column, *keys: str) -> DataFrame:
+        along, values = F.col("msg_offset"), {"previous": max_before(value)}
+        return with_running(rows, ["msg_partition", *keys], along, _OFFSETS_PER_SLICE, values)
+
+    def point(offset: Column, arrival: str) -> Column:
+        return F.struct(offset.alias("msg_offset"), F.col(arrival).alias("arrived_at"))
+
+    offset = F.col("msg_offset")
+    starts = gaps.select(
+        "msg_partition",
+        (F.col("first_missing") - 1).alias("msg_offset"),
+        F.struct("first_missing", "last_missing", "before_at", "after_at").alias("gap"),
+    )
+    arrivals = messages.groupBy("msg_partition", "msg_offset").agg(
+        F.min("arrived_at").alias("arrived_at")
+    )
+    placed = with_previous(arrivals.unionByName(starts, allowMissingColumns=True), F.col("gap"))
+    finds = placed.select(*arrivals.columns, "previous.*").where(offset <= F.col("last_missing"))
+    cuts = F.array(
+        point(F.col("first_missing") - 1, "before_at"),
+        point(offset, "arrived_at"),
+        point(F.col("last_missing") + 1, "after_at"),
+    )
+    points = finds.select("msg_partition", F.col("last_missing").alias("gap_end"), F.inline(cuts))
+    neighbours = with_previous(points.distinct(), point(offset, "arrived_at"), "gap_end")
+    return neighbours.where(F.col("previous").isNotNull()).select(
+        *_stretch_above("previous"), (offset <= F.col("gap_end")).alias("ends_at_find")
     )
 
 

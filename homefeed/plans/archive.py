@@ -1,24 +1,62 @@
 """Filling the raw archive, keeping it in order and reading it back."""
 
+import logging
+from collections.abc import Sequence
+from contextlib import suppress
+from datetime import date
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from homefeed.functions.json_text import single_line
 from homefeed.functions.times import date_parts, utc_day
 from homefeed.operators import archive
 from homefeed.operators.offsets import progress_since
 from homefeed.sinks.archive import COMPACTION_SCHEMA, DATE_FOLDERS, CommitLog, RawArchive
 from homefeed.sinks.archive_rollup import ArchiveRollup
 from homefeed.sinks.compaction import compact_archive
+from homefeed.sinks.journal import Journal, Replacement
+from homefeed.sinks.lease import LeaseError
 from homefeed.sinks.listing_table import ListingTable
-from homefeed.sinks.tables import read_back, write_table
+from homefeed.sinks.retention import ArchiveSummary, expire_days
+from homefeed.sinks.tables import partition_folder, read_back, write_table
 from homefeed.sources.deliveries import Deliveries
 from homefeed.sources.tables import read_table, stream_table
 from homefeed.storage import materialize, output_folder
 from homefeed.streaming.flow import resume_archiver, resume_points, start_archiver
 from homefeed.streaming.runner import StreamRunner, await_all
 
+_CUTOFFS = (date(2023, 12, 4), date(2023, 12, 11))
+_LOG = logging.getLogger(__name__)
+
+
+class _Crash(Exception):
+    """Ends a run of the recovery drill."""
+
+
+class _CrashingJournal(Journal):
+    """Replaces every second day of the archive's lines, and dies before the others."""
+
+    def install(self, change: Replacement, emptied: Sequence[str]) -> None:
+        if not change.table.endswith("kind=lines"):
+            return super().install(change, emptied)
+        reached = change.rows.where(partition_folder(*DATE_FOLDERS).isin(change.partitions[::2]))
+        super().install(change._replace(rows=reached, seal=None), emptied[::2])
+        raise _Crash
+
+
+class _CrashingArchive(RawArchive):
+    journal_type = _CrashingJournal
+
+
+def _former_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The former archiver's lines, free of line breaks, each with the `date` of its folder."""
+    return read_table(spark, data_dir, "archive_lines").select(
+        single_line(F.col("line")).alias("line"),
+        archive.folder_day(F.col("file_path")).alias("date"),
+    )
+
 
 def raw_archive_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Archive each well-formed message as a JSON line by arrival date, and return the archive.
@@ -118,12 +156,78 @@ def broker_retraction_job(
     out = output_folder(spark, out_dir)
     raw, rollup = RawArchive(spark, f"{out}/archive"), ArchiveRollup(spark, f"{out}/rollup")
     former = read_table(spark, data_dir, "archive_lines")
-    if raw.lines().isEmpty():
+    if not raw.exists():
         raw.take_in(former.withColumn("date", archive.folder_day(F.col("file_path"))), "former")
         rollup.backfill(raw.lines())
     return rollup.retract(raw, archive.busiest_broker(former) if broker is None else broker)
 
 
+def archive_crash_recovery(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """A drill for the archive's safety: rewrites are refused, then broken off and recovered.
+
+    First a retraction and a compaction are tried while an archiver holds the archive. Then the
+    busiest broker is retracted, and then the archive is compacted. Each of these two dies with
+    half of its days replaced, and a new run finishes it from what lies in the archive alone.
+
+    Returns each day's `line_count` and `line_bytes` after each `stage`.
+    """
+    path = f"{output_folder(spark, out_dir)}/archive"
+    former = _former_lines(spark, data_dir)
+    raw = RawArchive(spark, path)
+    if not raw.exists():
+        raw.take_in(former, "former")
+
+    def stock_after(stage: str) -> DataFrame:
+        filed = raw.lines().select(F.make_date(*DATE_FOLDERS).alias("date"), "line")
+        every_day = filed.unionByName(former.select("date"), allowMissingColumns=True)
+        stock = every_day.groupBy(F.lit(stage).alias("stage"), F.col("date").alias("day")).agg(
+            F.count("line").alias("line_count"),
+            F.zeroifnull(F.sum(F.octet_length("line"))).alias("line_bytes"),
+        )
+        return materialize(stock, stage)
+
+    rewrites = {
+        "retracted": partial(RawArchive.retract, broker=archive.busiest_broker(former)),
+        "compacted": RawArchive.compact,
+    }
+    with raw.hold("archiver"):
+        for rewrite in rewrites.values():
+            try:
+                rewrite(RawArchive(spark, path))
+            except LeaseError as reason:
+                _LOG.warning("a rewrite is refused: %s", reason)
+    stages = [stock_after("refused")]
+    for stage, rewrite in rewrites.items():
+        with suppress(_Crash):
+            rewrite(_CrashingArchive(spark, path))
+        RawArchive(spark, path).recover()
+        stages.append(stock_after(stage))
+    return reduce(DataFrame.union, stages)
+
+
+def archive_retention_job(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    cutoffs: Sequence[date] = _CUTOFFS,
+) -> DataFrame:
+    """Sum up and delete the archive's days before each cutoff in turn; no rollup figure changes.
+
+    Returns the minute rollup as made from the summary and the remaining days alone. Identical
+    lines count once: among `expired_lines` if any copy has expired, and else among `kept_lines`.
+    """
+    out = output_folder(spark, out_dir)
+    raw, summary = RawArchive(spark, f"{out}/archive"), ArchiveSummary(spark, f"{out}/summary")
+    if not raw.exists():
+        raw.take_in(_former_lines(spark, data_dir), "former")
+    for cutoff in cutoffs:
+        for folder in expire_days(raw, summary, cutoff):
+            _LOG.warning("%s is summed up, and is left for you to delete", folder)
+    return summary.rollup(raw.lines())
+
+
 def archive_compaction(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Rewrite the archive as few files per day, without repeated and broken lines.
 

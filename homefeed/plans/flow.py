@@ -15,6 +15,7 @@ from homefeed.sources.tables import read_table, stream_table
 from homefeed.sources.topics import FolderTopic
 from homefeed.storage import output_folder
 from homefeed.streaming.flow import start_flow
+from homefeed.streaming.rollup_job import RollupJob
 from homefeed.streaming.runner import StreamRunner, await_all, stop_when_idle
 
 _LIVE_PACE = timedelta(milliseconds=100)
@@ -43,7 +44,7 @@ def listing_flow_end_to_end(
     archive, index = RawArchive(spark, f"{out}/archive"), FolderIndex(spark, f"{out}/index")
     drafts = read_table(spark, data_dir, "listing_drafts")
     topic, runner = FolderTopic(f"{out}/topic"), StreamRunner(f"{out}/checkpoints")
-    await_all(*start_flow(draft_messages(drafts), topic, archive, index, runner))
+    await_all(*start_flow(draft_messages(drafts), topic, archive, RollupJob(index), runner))
 
     totals = ("total_living_area", "total_bedrooms")
     archived = decode_lines(archive.lines(), ["city"])
@@ -71,7 +72,7 @@ def live_topic_to_search_index(
     archive, index = RawArchive(spark, f"{out}/archive"), FolderIndex(spark, f"{out}/index")
     topic, runner = FolderTopic(f"{out}/topic"), StreamRunner(f"{out}/checkpoints", _LIVE_PACE)
     relayed = stream_table(spark, data_dir, "topic_messages").select("arrived_at", "payload")
-    stop_when_idle(*start_flow(relayed, topic, archive, index, runner))
+    stop_when_idle(*start_flow(relayed, topic, archive, RollupJob(index), runner))
 
     stages = _stacked(
         _tagged(topic.read(spark), "published", utc_day("arrived_at")),

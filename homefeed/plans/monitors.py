@@ -3,12 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from homefeed.sinks.tables import read_back
 from homefeed.sources.deliveries import Deliveries
 from homefeed.sources.tables import read_table, stream_table
 from homefeed.storage import output_folder
 from homefeed.streaming import monitors
-from homefeed.streaming.rollups import broker_sessions
 from homefeed.streaming.runner import StreamRunner, await_all
 from homefeed.streaming.upserts import TopListings
 
@@ -29,9 +27,9 @@ def stream_broker_sessions(
     A pause of over ten minutes ends a session.
     """
     out = output_folder(spark, out_dir)
-    sessions = broker_sessions(_events(spark, data_dir))
-    await_all(_runner(out).append("sessions", sessions, f"{out}/sessions"))
-    return read_back(spark, f"{out}/sessions", sessions.schema)
+    sessions = monitors.BrokerSessions(spark, f"{out}/sessions")
+    await_all(sessions.start(_events(spark, data_dir), _runner(out)))
+    return sessions.read()
 
 
 def stream_price_drop_alerts(

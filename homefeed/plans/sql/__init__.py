@@ -19,10 +19,13 @@ _SHARED_VIEWS = (
     "message_texts",
     "decoded_messages",
     "decoded_lines",
+    "refiled_lines",
+    "decoded_refiled",
     "guessed_times",
 )
 _DECODED_FROM = {
     "decoded_messages": "SELECT * FROM message_texts",
+    "decoded_refiled": "SELECT * FROM refiled_lines",
     "decoded_lines": (
         "SELECT *, CASE WHEN json_valid(line) THEN line::JSON END AS doc FROM archive_lines"
     ),

@@ -1,11 +1,12 @@
 """The rollups as streams, run over what the tables hold."""
 
+import logging
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from homefeed.functions.times import HOUR, MINUTE
+from homefeed.functions.times import HOUR, MINUTE, utc_week
 from homefeed.operators.documents import flatten_documents
 from homefeed.operators.drift import MAX_LEAD
 from homefeed.operators.messages import decode_listings
@@ -25,10 +26,15 @@ from homefeed.sources.deliveries import Deliveries
 from homefeed.sources.tables import read_table, stream_table
 from homefeed.storage import copy_folder, output_folder
 from homefeed.streaming import rollups
+from homefeed.streaming.ledger import VERDICTS, LossLedger
+from homefeed.streaming.rollup_job import RollupJob, run_rollup
 from homefeed.streaming.runner import StreamRunner, await_all
+from homefeed.streaming.stamps import CheckpointMismatch, Stamp
 from homefeed.streaming.upserts import DailyPercentiles, DailyRollup
 
 _MID_WINDOW = datetime(2023, 12, 31, 23, 59, 30, tzinfo=UTC)
+_NEW_YEAR = datetime(2024, 1, 1, tzinfo=UTC)
+_LOG = logging.getLogger(__name__)
 
 
 def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,16 +46,18 @@ def _weekly_events(spark: SparkSession, data_dir: str) -> Deliveries:
     return Deliveries.weekly(events.select("arrived_at", *ROLLUP_INPUTS))
 
 
-def _append(rows: DataFrame, out: str) -> DataFrame:
+def _append(rows: DataFrame, out: str, stamp: Stamp) -> DataFrame:
     """Run a stream into a table until nothing is left, and return the table."""
-    await_all(StreamRunner(f"{out}/checkpoints").append("windows", rows, f"{out}/windows"))
+    runner = StreamRunner(f"{out}/checkpoints", stamp=stamp)
+    await_all(runner.append("windows", rows, f"{out}/windows"))
     return read_back(rows.sparkSession, f"{out}/windows", rows.schema)
 
 
-def _show(result: DataFrame, out: str) -> DataFrame:
+def _show(result: DataFrame, out: str, stamp: Stamp | None = None) -> DataFrame:
     """Run an aggregate into a console view until nothing is left, and return the whole view."""
     console = ConsoleView(result.sparkSession, f"{out}/console", result.schema)
-    await_all(rollups.start_console(result, console, StreamRunner(f"{out}/checkpoints")))
+    runner = StreamRunner(f"{out}/checkpoints", stamp=stamp)
+    await_all(rollups.start_console(result, console, runner))
     return console.read()
 
 
@@ -65,8 +73,8 @@ def city_rollup_stream_job(
     out = output_folder(spark, out_dir)
     index = FolderIndex(spark, f"{out}/index")
     console = ConsoleView(spark, f"{out}/console", rollups.CONSOLE_SCHEMA)
-    rollup = rollups.message_rollup(_messages(spark, data_dir))
-    await_all(*rollups.start_rollup_job(rollup, index, console, StreamRunner(f"{out}/checkpoints")))
+    runner = StreamRunner(f"{out}/checkpoints")
+    await_all(*RollupJob(index, console).start(_messages(spark, data_dir), runner))
     shown = console.read()
     indexed = flatten_documents(index.read()).select(F.lit("index").alias("sink"), *shown.columns)
     return indexed.unionByName(shown.withColumn("sink", F.lit("console")))
@@ -76,8 +84,8 @@ def stream_rollup_append(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Append the topic's closed minutes to a plain table, for readers without a search index."""
-    rollup = rollups.message_rollup(_messages(spark, data_dir))
-    return _append(flatten_window(rollup), output_folder(spark, out_dir))
+    rollup = flatten_window(rollups.message_rollup(_messages(spark, data_dir)))
+    return _append(rollup, output_folder(spark, out_dir), rollups.RollupSettings().stamp())
 
 
 def stream_rollup_guarded(
@@ -87,16 +95,17 @@ def stream_rollup_guarded(
 
     A message that is over a minute ahead of its arrival counts at its arrival.
     """
-    rollup = rollups.message_rollup(_messages(spark, data_dir), time_unit="auto", max_lead=MAX_LEAD)
-    return _append(flatten_window(rollup), output_folder(spark, out_dir))
+    settings = rollups.RollupSettings(time_unit="auto", max_lead=MAX_LEAD)
+    rollup = rollups.message_rollup(_messages(spark, data_dir), **vars(settings))
+    return _append(flatten_window(rollup), output_folder(spark, out_dir), settings.stamp())
 
 
 def stream_rollup_complete(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Show all the topic's minutes, open ones included, without touching the index."""
-    rollup = rollups.message_rollup(_messages(spark, data_dir))
-    return _show(flatten_window(rollup), output_folder(spark, out_dir))
+    rollup = flatten_window(rollups.message_rollup(_messages(spark, data_dir)))
+    return _show(rollup, output_folder(spark, out_dir), rollups.RollupSettings().stamp())
 
 
 def city_home_type_rollup_stream(
@@ -112,7 +121,7 @@ def stream_deduplicated_rollup(
 ) -> DataFrame:
     """The closed minutes of the topic, a message that was sent twice counting once."""
     rollup = flatten_window(rollups.deduplicated_rollup(_messages(spark, data_dir)))
-    return _append(rollup.drop("window_end"), output_folder(spark, out_dir))
+    return _append(rollup.drop("window_end"), output_folder(spark, out_dir), rollups.window_stamp())
 
 
 def stream_sliding_city_rollup(
@@ -123,7 +132,8 @@ def stream_sliding_city_rollup(
     rollup = rollups.closing_windows(
         events, lambda timed: window_rollup(timed, HOUR, slide, extra=[listing_count()]), slide
     )
-    return _append(flatten_window(rollup), output_folder(spark, out_dir))
+    stamp = rollups.window_stamp(HOUR, step=slide)
+    return _append(flatten_window(rollup), output_folder(spark, out_dir), stamp)
 
 
 def stream_rollup_late_data(
@@ -138,7 +148,7 @@ def stream_rollup_late_data(
     rollup = flatten_window(rollups.closing_windows(deliveries.stream(), window_rollup))
     rollup = rollup.drop("window_end")
     for _ in deliveries:
-        _append(rollup, out)
+        _append(rollup, out, rollups.window_stamp())
     return read_back(spark, f"{out}/windows", rollup.schema)
 
 
@@ -156,11 +166,79 @@ def stream_rollup_restart(
     rollup = flatten_window(rollups.closing_windows(deliveries.stream(), window_rollup))
     for run_no in (1, 2, 3):
         deliveries.deliver(run_no)
-        stamp = F.lit(run_no).alias("run_no")
-        written = _append(rollup.select("window_start", "city", stamp, *MEASURES), out)
+        numbered = rollup.select("window_start", "city", F.lit(run_no).alias("run_no"), *MEASURES)
+        written = _append(numbered, out, rollups.window_stamp())
     return written
 
 
+def rollup_settings_migration(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, stop_at: datetime = _NEW_YEAR
+) -> DataFrame:
+    """A drill for changing the window and lateness: be refused twice, resume, then rebuild.
+
+    Run 1 indexes the minutes that arrived before `stop_at`. Runs 2 and 3 ask its checkpoint for a
+    longer window and for more lateness, and are refused. Run 4 resumes as before, with the open
+    minutes intact. Run 5 has both new settings, and rebuilds all into an index of its own.
+
+    Returns the documents of both indexes by `run_no`, and one row for each refused run.
+    """
+    out = output_folder(spark, out_dir)
+    topic = read_table(spark, data_dir, "topic_messages")
+    first_run = F.when(F.col("arrived_at") < F.lit(stop_at), 1).otherwise(2)
+    deliveries = Deliveries(topic, first_run, f"{out}/deliveries")
+    indexes = {name: FolderIndex(spark, f"{out}/{name}/index") for name in ("old", "new")}
+    runs = (
+        ("old", MINUTE, MINUTE),
+        ("old", 5 * MINUTE, MINUTE),
+        ("old", MINUTE, 10 * MINUTE),
+        ("old", MINUTE, MINUTE),
+        ("new", 5 * MINUTE, 10 * MINUTE),
+    )
+    refused = []
+    for run_no, (name, window, lateness) in enumerate(runs, 1):
+        deliveries.deliver(run_no)
+        messages, checkpoints = deliveries.stream(), f"{out}/{name}/checkpoints"
+        try:
+            run_rollup(messages, indexes[name], checkpoints, window, lateness, f"run-{run_no}")
+        except CheckpointMismatch as reason:
+            _LOG.warning("run %d is refused: %s", run_no, reason)
+            refused.append(run_no)
+
+    written = flatten_documents(indexes["old"].read().union(indexes["new"].read())).select(
+        F.substring_index("source", "-", -1).cast("int").alias("run_no"),
+        F.lit("written").alias("status"),
+        "window_start",
+        "window_end",
+        "city",
+        *MEASURES,
+    )
+    refusals = spark.range(1).select(
+        F.explode(F.lit(refused).cast("array<int>")).alias("run_no"),
+        F.lit("refused").alias("status"),
+    )
+    return written.unionByName(refusals, allowMissingColumns=True)
+
+
+def stream_loss_ledger(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Run the minute rollup week by week, and account for every message and every lost offset.
+
+    Returns the ledger: per `delivery` (its Monday) and partition, the `watermark` in force, how
+    many `messages` were `unreadable`, `untimed`, `late` or `counted`, and the `missing_offsets` so
+    far. The stretches of those offsets are stored beside it, and the closed minutes in an index.
+    """
+    out = output_folder(spark, out_dir)
+    ledger = LossLedger(spark, f"{out}/ledger")
+    job = RollupJob(FolderIndex(spark, f"{out}/index"), ledger=ledger)
+    topic = read_table(spark, data_dir, "topic_messages")
+    deliveries = Deliveries.weekly(topic, f"{out}/deliveries")
+    for _ in deliveries:
+        await_all(*job.start(deliveries.stream(), StreamRunner(f"{out}/checkpoints")))
+    delivery = utc_week("first_arrival").alias("delivery")
+    return ledger.entries().select(
+        delivery, "msg_partition", "watermark", "messages", *VERDICTS, "missing_offsets"
+    )
+
+
 def stream_daily_rollup_upsert(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:

@@ -1,48 +1,65 @@
 """The raw archive of messages, and the log of how far the archiver has come."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import uuid
+from collections import defaultdict
+from collections.abc import Iterator, Sequence
+from contextlib import ExitStack, contextmanager
+from datetime import timedelta
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from homefeed import storage
-from homefeed.functions.json_text import single_line
+from homefeed.functions.json_text import is_json_value, single_line
 from homefeed.functions.times import date_parts, utc_day
+from homefeed.operators.archive import digest_of, is_from_broker
 from homefeed.operators.messages import classify_messages
+from homefeed.operators.repeats import DIGEST_COLUMNS, line_copies, surplus_copies
 from homefeed.schema import TABLE_SCHEMAS
+from homefeed.sinks.journal import Journal, Replacement
+from homefeed.sinks.lease import LEASE_TERM, Lease
 from homefeed.sinks.tables import (
     append_batch,
     empty_table,
     in_few_files,
+    partition_folder,
     partition_writer,
+    partitions_of,
     read_back,
-    rewrite_partitions,
 )
 
 DATE_FOLDERS = ("year", "month", "day")
-COMPACTION_SCHEMA = "year int, month int, day int, repeated_lines bigint"
+_DATE_SCHEMA = "year int, month int, day int"
+COMPACTION_SCHEMA = f"{_DATE_SCHEMA}, repeated_lines bigint, broken_lines bigint"
 
-_DATED_FILE = r"/year=([^/]+)/month=([^/]+)/day=([^/]+)/(batch=[^/]+/)?[^/]+\z"
-_STORED_SCHEMA = "year int, month int, day int, line string, is_fresh boolean"
+_DIGEST_SCHEMA = f"sent_day bigint, digest binary, {_DATE_SCHEMA}"
 _REJECT_SCHEMA = "msg_partition bigint, msg_offset bigint, verdict string, payload binary"
+# Lies in a day's folder while the stored digests are those of the files beside it.
+_SEAL = "_compacted"
 
 
-def _read_stored(spark: SparkSession, path: str) -> DataFrame:
-    """Compacted files lie in a day's folder, and fresh ones in its `batch=` folders.
+def read_dated_lines(
+    spark: SparkSession, path: str, days: Sequence[str] | None = None
+) -> DataFrame:
+    """The JSON lines under `year=`, `month=` and `day=` folders. Filters on those skip files.
 
-    Spark discovers partitions only at one depth, so the date is read from each file's path.
+    With `days`, such as 'year=2024/month=1/day=2', no other folder is even listed.
     """
-    if not storage.partition_values(spark, path, "year"):
-        return empty_table(spark, _STORED_SCHEMA)
-    *date, batch = (F.regexp_extract("_metadata.file_path", _DATED_FILE, n) for n in range(1, 5))
-    return spark.read.text(path, lineSep="\n", recursiveFileLookup=True).select(
-        *(part.try_cast("int").alias(name) for name, part in zip(DATE_FOLDERS, date, strict=True)),
-        F.col("value").alias("line"),
-        (batch != "").alias("is_fresh"),
-    )
+    if days is None:
+        days = [f"year={year}" for year in storage.partition_values(spark, path, "year")]
+    if not days:
+        return empty_table(spark, f"{_DATE_SCHEMA}, line string")
 
+    # Compacted files lie in a day's folder and fresh ones a level deeper, but Spark discovers
+    # partitions only at one depth.
+    def from_path(name: str) -> Column:
+        onward = F.substring_index("_metadata.file_path", f"/{name}=", -1)
+        return F.substring_index(onward, "/", 1).try_cast("int").alias(name)
 
-def read_dated_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The JSON lines under `year=`, `month=` and `day=` folders. Filters on those skip files."""
-    return _read_stored(spark, path).drop("is_fresh")
+    folders = [f"{path}/{day}" for day in days]
+    return spark.read.text(folders, lineSep="\n", recursiveFileLookup=True).select(
+        *map(from_path, DATE_FOLDERS), F.col("value").alias("line")
+    )
 
 
 def as_dated_lines(lines: DataFrame) -> DataFrame:
@@ -54,32 +71,63 @@ def as_dated_lines(lines: DataFrame) -> DataFrame:
     return lines.select(line, *(part.alias(name) for name, part in date_parts("date").items()))
 
 
-def on_days(lines: DataFrame, days: DataFrame) -> DataFrame:
-    """The lines in the folders of `days`. That list is no longer than the calendar."""
-    name = F.concat_ws("-", *DATE_FOLDERS)
-    return lines.where(name.isin([row[0] for row in days.select(name).distinct().collect()]))
-
-
 class RawArchive:
     """JSON-lines files under `kind=<lines|rejects>/year=/month=/day=/batch=`, by UTC arrival.
 
     A well-formed message becomes one line, unchanged but for its line breaks. Any other becomes a
     reject that holds its partition, offset and bytes. One write stores both kinds, so the topic
     is read once, and a replayed batch replaces its own folders instead of doubling them.
+
+    A lease admits one writer at a time, and lapses `lease_term` after that writer dies. Days are
+    rewritten through a journal, and every writer first finishes a rewrite that broke off.
     """
 
-    def __init__(self, spark: SparkSession, path: str, compression: str = "none"):
+    journal_type = Journal
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        compression: str = "none",
+        lease_term: timedelta = LEASE_TERM,
+    ):
         self._spark = spark
         self._path = path
+        self._lines = f"{path}/kind=lines"
+        self._rejects = f"{path}/kind=rejects"
+        self._digests = f"{path}/_index/digests"
         self._compression = compression
+        self._lease_term = lease_term
+        self._own = storage.OwnFolders(spark)
+        self._own_batches: set[str] = set()
+
+    def hold(self, role: str) -> Lease:
+        """Become the archive's one writer, or raise `LeaseError` before anything is changed."""
+        with ExitStack() as on_failure:
+            lease = on_failure.enter_context(self._lease(role))
+            self._journal(lease).recover()
+            on_failure.pop_all()
+        return lease
+
+    @contextmanager
+    def rewriting(self, role: str) -> Iterator[Journal]:
+        """Hold the archive, and give the journal through which its days are replaced."""
+        with self.hold(role) as lease:
+            yield self._journal(lease)
+
+    def recover(self) -> bool:
+        """Finish a rewrite that broke off, and tell whether there was one."""
+        with self._lease("recovery") as lease:
+            return self._journal(lease).recover()
 
     def write(self, messages: DataFrame, batch: str) -> None:
+        """Store a batch of messages. The caller must `hold` the archive."""
         is_line = F.col("is_well_formed")
         reject = F.to_json(F.struct("msg_partition", "msg_offset", "verdict", "payload"))
         folders = {
             "kind": F.when(is_line, "lines").otherwise("rejects"),
             **date_parts(utc_day("arrived_at")),
-            "batch": F.lit(batch),
+            "batch": F.lit(self._claim(batch)),
         }
         line = F.when(is_line, single_line(F.col("payload").cast("string"))).otherwise(reject)
         records = classify_messages(messages).select(
@@ -87,58 +135,138 @@ class RawArchive:
         )
         partition_writer(records, list(folders)).text(self._path, compression=self._compression)
 
-    def lines(self) -> DataFrame:
-        return read_dated_lines(self._spark, f"{self._path}/kind=lines")
-
     def take_in(self, lines: DataFrame, batch: str) -> None:
         """Add each `line` under its `date`, as when taking over a former archive."""
-        folders = [*DATE_FOLDERS, "batch"]
-        dated = in_few_files(as_dated_lines(lines), *DATE_FOLDERS).withColumn("batch", F.lit(batch))
-        partition_writer(dated, folders).text(f"{self._path}/kind=lines")
+        dated = in_few_files(as_dated_lines(lines), *DATE_FOLDERS)
+        with self.hold("takeover"):
+            labelled = dated.withColumn("batch", F.lit(self._claim(batch)))
+            partition_writer(labelled, [*DATE_FOLDERS, "batch"]).text(self._lines)
 
-    def rewrite_days(self, lines: DataFrame, days: DataFrame) -> None:
-        """Make `lines` all that these `days` hold. The archiver must not be running meanwhile."""
-        rows, touched = lines.select("line", *DATE_FOLDERS), days.select(*DATE_FOLDERS)
-        rewrite_partitions(rows, f"{self._path}/kind=lines", touched, "text")
+    def exists(self) -> bool:
+        return storage.exists(self._spark, self._lines)
 
-    def compact(self) -> DataFrame:
-        """Keep each different line once, under its earliest day, in few files per day.
+    def days(self) -> dict[str, set[str]]:
+        """The folder of each day, with the names of what lies directly in it."""
+        contents = defaultdict(set)
+        for entry in storage.listing(self._spark, self._lines, "year=*/month=*/day=*/*"):
+            day, _, name = entry.name.rpartition("/")
+            contents[day].add(name)
+        return dict(contents)
 
-        Only days that have fresh files or lose a line are rewritten, and only their text is
-        shuffled. Returns the `repeated_lines` that were removed from each of those days.
-        """
-        stored = _read_stored(self._spark, f"{self._path}/kind=lines")
-        if stored.where("is_fresh").isEmpty():
-            return empty_table(self._spark, COMPACTION_SCHEMA)
-        dated = stored.withColumns(
-            {"date": F.struct(*DATE_FOLDERS), "digest": F.unhex(F.sha2("line", 256))}
-        )
-        is_first = F.row_number().over(Window.partitionBy("digest").orderBy("date")) == 1
-        copies = storage.ScratchTable(
-            dated.groupBy("digest", "date")
-            .agg(F.count("*").alias("lines"), F.bool_or("is_fresh").alias("is_fresh"))
-            .withColumn("is_first", is_first),
-            "copies",
-        )
-        repeats = (F.sum("lines") - F.count_if("is_first")).alias("repeated_lines")
-        days = storage.materialize(
-            copies.rows.groupBy("date")
-            .agg(repeats, F.bool_or("is_fresh").alias("is_fresh"))
-            .where(F.col("is_fresh") | (F.col("repeated_lines") > 0))
-            .select("date.*", "repeated_lines"),
-            "days",
-        )
-        firsts = copies.rows.where("is_first").select("digest", "date")
-        kept = on_days(dated, days).dropDuplicates(firsts.columns).join(firsts, firsts.columns)
-        self.rewrite_days(kept, days)
-        copies.release()
-        return days
+    def lines(self) -> DataFrame:
+        """All lines with their dates. A rewrite that broke off is seen as if it had finished."""
+        stored = read_dated_lines(self._spark, self._lines)
+        return Journal(self._spark, self._path).as_finished(self._lines, stored)
+
+    def lines_of(self, days: Sequence[str]) -> DataFrame:
+        """The lines of some `days`, for the writer that holds the archive."""
+        return read_dated_lines(self._spark, self._lines, days)
 
     def rejects(self) -> DataFrame:
-        stored = read_dated_lines(self._spark, f"{self._path}/kind=rejects")
+        stored = read_dated_lines(self._spark, self._rejects)
         records = stored.select(*DATE_FOLDERS, F.from_json("line", _REJECT_SCHEMA).alias("reject"))
         return records.select(*DATE_FOLDERS, "reject.*")
 
+    def retract(self, broker: str | None) -> list[str]:
+        """Remove the lines of exactly this broker, and return the days that were rewritten."""
+        with self.rewriting("retraction") as journal:
+            retracted = self.lines().where(is_from_broker(F.col("line"), broker))
+            days = partitions_of(retracted, *DATE_FOLDERS)
+            journal.rewrite(self.without_broker(broker, days))
+        return days
+
+    def without_broker(self, broker: str | None, days: Sequence[str]) -> Replacement:
+        remaining = self.lines_of(days).where(~is_from_broker(F.col("line"), broker))
+        return Replacement(self._lines, days, remaining, "text")
+
+    def compact(self) -> DataFrame:
+        """Keep each different line once, under its earliest day (null last), in few files per day.
+
+        Lines that are not one JSON value become rejects. Text is read only from the days that have
+        changed since the last compaction, and from those that lose a line to them; all other days
+        are known by their stored digests. Returns what was removed from each rewritten day.
+        """
+        with self.rewriting("compaction") as journal:
+            contents = self.days()
+            sealed = [day for day, names in contents.items() if _is_sealed(names)]
+            changed = sorted(contents.keys() - sealed)
+            if not changed:
+                return empty_table(self._spark, COMPACTION_SCHEMA)
+            copies = storage.ScratchTable(line_copies(self.lines_of(changed)), "copies")
+            surplus = storage.ScratchTable(
+                surplus_copies(copies.rows, self._stored_digests(sealed) if sealed else None),
+                "surplus",
+            )
+            account = storage.materialize(_removals_by_day(copies.rows, surplus.rows), "removals")
+            losing = sorted(set(sealed).intersection(partitions_of(account, *DATE_FOLDERS)))
+
+            days = changed + losing
+            gone = surplus.rows.where(~F.col("keeps_one"))
+            digests = copies.rows.select(DIGEST_COLUMNS).union(self._stored_digests(losing))
+            lines = self.lines_of(days).withColumn("digest", digest_of("line"))
+            journal.rewrite(
+                self._broken_as_rejects(account),
+                Replacement(self._digests, days, _once_each(digests, gone), order=["sent_day"]),
+                Replacement(self._lines, days, _once_each(lines, gone).drop("digest"), "text", _SEAL),
+            )
+            copies.release()
+            surplus.release()
+        return account
+
+    def discard(self, days: Sequence[str]) -> list[str]:
+        """Delete those of the `days` that hold nothing but batches which this run wrote.
+
+        What an earlier run made is never deleted here. The paths of such days are returned.
+        """
+        contents, foreign = self.days(), []
+        for day in days:
+            folder = f"{self._lines}/{day}"
+            if self._own.owns(folder) and contents[day] <= self._own_batches:
+                self._own.release(folder)
+            else:
+                foreign.append(folder)
+        return foreign
+
+    def _lease(self, role: str) -> Lease:
+        return Lease(self._spark, f"{self._path}/_lease", role, self._lease_term)
+
+    def _journal(self, lease: Lease) -> Journal:
+        return self.journal_type(self._spark, self._path, lease.confirm)
+
+    def _claim(self, batch: str) -> str:
+        self._own.claim(self._lines)
+        self._own_batches.add(f"batch={batch}")
+        return batch
+
+    def _stored_digests(self, days: Sequence[str]) -> DataFrame:
+        stored = read_back(self._spark, self._digests, _DIGEST_SCHEMA)
+        return stored.where(partition_folder(*DATE_FOLDERS).isin(days))
+
+    def _broken_as_rejects(self, account: DataFrame) -> Replacement:
+        days = partitions_of(account.where(F.col("broken_lines") > 0), *DATE_FOLDERS)
+        batch, line = f"compaction-{uuid.uuid4().hex}", F.col("line")
+        reject = F.struct(F.lit("not_json").alias("verdict"), line.cast("binary").alias("payload"))
+        broken = self.lines_of(days).where(~is_json_value(line))
+        rows = broken.withColumns({"line": F.to_json(reject), "batch": F.lit(batch)})
+        return Replacement(self._rejects, [f"{day}/batch={batch}" for day in days], rows, "text")
+
+
+def _is_sealed(names: set[str]) -> bool:
+    return _SEAL in names and not any(name.startswith("batch=") for name in names)
+
+
+def _removals_by_day(copies: DataFrame, surplus: DataFrame) -> DataFrame:
+    both = copies.select(*DATE_FOLDERS).unionByName(surplus, allowMissingColumns=True)
+    counts = (F.zeroifnull(F.sum(name)).alias(name) for name in ("repeated_lines", "broken_lines"))
+    return both.groupBy(*DATE_FOLDERS).agg(*counts)
+
+
+def _once_each(rows: DataFrame, gone: DataFrame) -> DataFrame:
+    """One row for each digest and day, unless that pair is among the `gone`."""
+    key = F.struct("digest", *DATE_FOLDERS).alias("key")
+    distinct = rows.select("*", key).dropDuplicates(["key"])
+    return distinct.join(gone.select(key), "key", "left_anti").drop("key")
+
 
 class CommitLog:
     """The offsets that a consumer group has reached, with the `messages` each commit covers."""

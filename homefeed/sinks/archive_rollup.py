@@ -1,16 +1,26 @@
 """The stored minute rollup of the raw archive, and taking a broker's feed out of both."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from homefeed.functions.times import MINUTE, period_start, utc_day
-from homefeed.operators.archive import decode_lines, minute_rollup
-from homefeed.operators.joins import broadcast_if_small, join_lookup, join_null_safe
+from homefeed.operators.archive import decode_distinct, distinct_minutes, is_from_broker
+from homefeed.operators.joins import join_lookup, join_null_safe
 from homefeed.operators.rollups import MEASURES
 from homefeed.schema import MEASURE_SCHEMA
-from homefeed.sinks.archive import DATE_FOLDERS, RawArchive, on_days
-from homefeed.sinks.tables import in_few_files, read_back, replace_partitions, rewrite_partitions
-from homefeed.storage import materialize
+from homefeed.sinks.archive import DATE_FOLDERS, RawArchive
+from homefeed.sinks.journal import Replacement
+from homefeed.sinks.retention import ArchiveSummary
+from homefeed.sinks.tables import (
+    in_few_files,
+    partition_folder,
+    partitions_of,
+    read_back,
+    replace_partitions,
+)
+from homefeed.storage import ScratchTable, materialize
 
 _GROUP = ("window_start", "city")
 _SCHEMA = (
@@ -19,53 +29,53 @@ _SCHEMA = (
 
 
 class ArchiveRollup:
-    """A Parquet table by event date, with one row per minute and city."""
+    """A Parquet table by event date, with one row per minute and city.
 
-    def __init__(self, spark: SparkSession, path: str):
+    Once days of the archive have expired, their `summary` must be given, so that they still count.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, summary: ArchiveSummary | None = None):
         self._spark = spark
         self._path = path
+        self._summary = summary
 
     def read(self) -> DataFrame:
         return read_back(self._spark, self._path, _SCHEMA)
 
     def backfill(self, lines: DataFrame) -> None:
         """Roll up `lines` and replace the dates that they reach."""
-        rollup = in_few_files(minute_rollup(lines), "event_date")
-        replace_partitions(rollup, self._path, ["event_date"])
+        rollup = self._minutes(decode_distinct(lines, "line"))
+        replace_partitions(in_few_files(rollup, "event_date"), self._path, ["event_date"])
 
     def retract(self, archive: RawArchive, broker: str | None) -> DataFrame:
         """Remove the lines of exactly this broker from `archive`, and correct their windows here.
 
-        Returns each window and city that lost lines, with what is left of it. Only the days and
-        dates that held such lines are rewritten. The rollup goes first, so a run that dies halfway
-        is finished by the next, and a run after a finished one finds nothing to do.
+        Returns each window and city that lost lines, with what is left of it. The archive is
+        decoded once, and only the days and dates that held such lines are rewritten. One journal
+        entry covers both tables, so recovering the archive also finishes the rollup. Lines that
+        have expired are beyond reach, and go on counting.
         """
-        lines = decode_lines(archive.lines(), ["broker_name", "event_time", "city"]).withColumn(
-            "window_start", period_start("event_time", MINUTE)
-        )
-        is_retracted = F.coalesce(F.col("broker_name") == F.lit(broker), F.lit(False))
-        removed = materialize(
-            lines.where(is_retracted).groupBy(*DATE_FOLDERS, *_GROUP).count(), "gone"
-        )
-        affected = (
-            removed.where(F.col("window_start").isNotNull())
-            .groupBy(*_GROUP)
-            .agg(F.sum("count").alias("removed_lines"))
-        )
-        remaining = lines.where(~is_retracted)
-        group = F.struct(*_GROUP).alias("group")
-        in_affected = join_lookup(
-            remaining.select("line", group), affected.select(group), ["group"], "line"
-        )
-        corrected = materialize(minute_rollup(in_affected.select("line")), "corrected")
-
-        if not affected.isEmpty():
-            dates = affected.select(utc_day("window_start").alias("event_date")).distinct()
-            stored = self.read().join(broadcast_if_small(dates), "event_date", "left_semi")
-            untouched = join_null_safe(stored, affected, _GROUP, "left_anti")
-            rewrite_partitions(untouched.unionByName(corrected), self._path, dates)
-        if not removed.isEmpty():
-            archive.rewrite_days(on_days(remaining, removed), removed)
+        with archive.rewriting("retraction") as journal:
+            decoded = ScratchTable(
+                decode_distinct(
+                    archive.lines(),
+                    "line",
+                    *map(F.col, DATE_FOLDERS),
+                    period_start("event_time", MINUTE).alias("window_start"),
+                    is_from_broker(F.col("line"), broker).alias("is_retracted"),
+                ),
+                "decoded",
+            )
+            removed = decoded.rows.where("is_retracted")
+            losses = removed.dropna(subset="window_start").groupBy(*_GROUP)
+            affected = materialize(losses.agg(F.count("*").alias("removed_lines")), "affected")
+            remaining = decoded.rows.where(~F.col("is_retracted"))
+            corrected = materialize(self._recomputed(affected, remaining), "corrected")
+            journal.rewrite(
+                self._with_corrections(affected, corrected),
+                archive.without_broker(broker, partitions_of(removed, *DATE_FOLDERS)),
+            )
+            decoded.release()
 
         count = F.col("listing_count")
         return join_null_safe(affected, corrected, _GROUP, "left").select(
@@ -75,3 +85,28 @@ class ArchiveRollup:
             F.zeroifnull(count).alias("listing_count"),
             *MEASURES,
         )
+
+    def _minutes(
+        self, decoded: DataFrame, pick: Callable[[DataFrame], DataFrame] = lambda windows: windows
+    ) -> DataFrame:
+        """Rows of this table from `decoded` lines, and the windows to `pick` from the summary."""
+        if not self._summary:
+            return distinct_minutes(decoded)
+        return self._summary.combined(pick(self._summary.windows()), decoded).select(
+            *_GROUP,
+            (F.col("expired_lines") + F.col("kept_lines")).alias("listing_count"),
+            *MEASURES,
+            utc_day("window_start").alias("event_date"),
+        )
+
+    def _recomputed(self, affected: DataFrame, remaining: DataFrame) -> DataFrame:
+        group = F.struct(*_GROUP).alias("group")
+        lines = join_lookup(remaining.select("*", group), affected.select(group), ["group"], "digest")
+        return self._minutes(lines, lambda past: join_null_safe(past, affected, _GROUP, "left_semi"))
+
+    def _with_corrections(self, affected: DataFrame, corrected: DataFrame) -> Replacement:
+        dated = affected.withColumn("event_date", utc_day("window_start"))
+        dates = partitions_of(dated, "event_date")
+        stored = self.read().where(partition_folder("event_date").isin(dates))
+        untouched = join_null_safe(stored, affected, _GROUP, "left_anti")
+        return Replacement(self._path, dates, untouched.unionByName(corrected))

@@ -12,7 +12,7 @@ from homefeed.functions.numbers import finite_or_null
 from homefeed.functions.times import utc_day
 from homefeed.operators.grouping import last_per_key
 from homefeed.schema import MEASURE_SCHEMA, TIME_WINDOW_TYPE
-from homefeed.sinks.tables import UpsertTable
+from homefeed.sinks.tiers import TieredTable
 
 _STORED_SCHEMA = (
     f"doc_id string, time_window {TIME_WINDOW_TYPE}, city string, {MEASURE_SCHEMA}, "
@@ -28,27 +28,25 @@ class Index(Protocol):
 class FolderIndex:
     """The index as a Parquet table by day. `revision` counts the writes of each document.
 
-    A closed window is final, so most batches bring only new ids and just add a file.
+    A closed window is final, so most batches bring only new ids and just add a file. A batch looks
+    at its own days only, and a day's small files are merged as they pile up.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = UpsertTable(spark, path, _STORED_SCHEMA, "day")
+        self._table = TieredTable(spark, path, _STORED_SCHEMA, "day", "doc_id", _newest_by_id)
 
     def upsert(self, documents: DataFrame, batch: str | None = None) -> None:
-        changes = documents.withColumn("day", utc_day("time_window.start_at"))
-        self._table.merge(changes, _replace_by_id, batch, key="doc_id")
+        stamps = {"revision": F.lit(1).cast("bigint"), "day": utc_day("time_window.start_at")}
+        self._table.upsert(documents.withColumns(stamps))
 
     def read(self) -> DataFrame:
         return self._table.read().drop("day")
 
 
-def _replace_by_id(stored: DataFrame, changes: DataFrame) -> DataFrame:
-    both = stored.withColumn("is_new", F.lit(False)).unionByName(
-        changes.withColumns({"revision": F.lit(1), "is_new": F.lit(True)})
-    )
-    content = [column for column in changes.columns if column != "doc_id"]
-    revision = F.sum("revision").alias("revision")
-    return last_per_key(both, ["doc_id"], ["is_new"], content, [revision])
+def _newest_by_id(versions: DataFrame) -> DataFrame:
+    content = [name for name in versions.columns if name not in ("doc_id", "revision", "tier")]
+    totals = [F.sum("revision").alias("revision"), F.max("tier").alias("tier")]
+    return last_per_key(versions, ["doc_id"], [F.col("tier").isNull()], content, totals)
 
 
 @dataclass(frozen=True)

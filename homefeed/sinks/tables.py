@@ -4,14 +4,14 @@ import uuid
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from homefeed import storage
 from homefeed.operators.joins import join_null_safe
 
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 def _struct(schema: StructType | str) -> StructType:
@@ -66,23 +66,17 @@ def replace_partitions(rows: DataFrame, path: str, partition_by: Sequence[str])
     return read_back(rows.sparkSession, path, rows.schema)
 
 
-def rewrite_partitions(
-    rows: DataFrame, path: str, touched: DataFrame, file_format: str = "parquet"
-) -> None:
-    """Make `rows` the whole content of the `touched` partitions, also of those left without any.
+def partition_folder(*partition_by: str) -> Column:
+    """The folder that a row is written to, such as 'year=2024/month=1'. For numbers and dates."""
+    values = (F.coalesce(F.col(name).cast("string"), F.lit(NULL_PARTITION)) for name in partition_by)
+    levels = (F.concat(F.lit(f"{name}="), value) for name, value in zip(partition_by, values))
+    return F.concat_ws("/", *levels)
 
-    `touched` has the partition columns. `rows` may be read from `path`, as they are staged first.
-    """
-    names = touched.columns
-    staged = storage.ScratchTable(rows, "rewrite")
-    values = [F.coalesce(F.col(name).cast("string"), F.lit(_NULL_PARTITION)) for name in names]
-    emptied = touched.select(values).subtract(staged.rows.select(values)).collect()
-    partition_writer(in_few_files(staged.rows, *names), names).save(path, file_format)
-    nothing = empty_table(rows.sparkSession, rows.drop(*names).schema)
-    for partition in emptied:
-        folder = "/".join(f"{name}={value}" for name, value in zip(names, partition, strict=True))
-        nothing.write.save(f"{path}/{folder}", file_format, "overwrite")
-    staged.release()
+
+def partitions_of(rows: DataFrame, *partition_by: str) -> list[str]:
+    """The folders that `rows` reach. For dates, that list is no longer than the calendar."""
+    folders = rows.select(*partition_by).distinct().select(partition_folder(*partition_by))
+    return sorted(row[0] for row in folders.collect())
 
 
 def append_batch(rows: DataFrame, path: str, batch: str, partition_by: Sequence[str] = ()) -> None:
@@ -115,13 +109,8 @@ class UpsertTable:
         changes: DataFrame,
         combine: Callable[[DataFrame, DataFrame], DataFrame],
         batch: str | None = None,
-        key: str | None = None,
     ) -> None:
-        """Store `combine(stored rows of the touched partitions, changes)` in their place.
-
-        Name a `key` if `combine` only merges rows that share it. Changes whose keys are all new are
-        then appended, and no stored file is rewritten.
-        """
+        """Store `combine(stored rows of the touched partitions, changes)` in their place."""
         staged = self._staged_copy(batch) if batch else None
         if not staged and not storage.partition_values(self._spark, self._path, self._partition):
             # An empty table has nothing to lose.
@@ -136,9 +125,6 @@ class UpsertTable:
                 return
             if not staged:
                 stored = self.read().where(partition.isin(touched))
-                if key and stored.join(changes, key, "left_semi").isEmpty():
-                    self._append(combine(empty_table(self._spark, self._schema), changes))
-                    return
                 staged = self._own.claim(f"{self._staging}/attempt={uuid.uuid4().hex}_{batch}")
                 combine(stored, changes).select(*self._schema.names).write.parquet(staged)
         self._replace(read_back(self._spark, staged, self._schema))
@@ -160,10 +146,6 @@ class UpsertTable:
                 return folder
         return None
 
-    def _append(self, rows: DataFrame) -> None:
-        gathered = in_few_files(rows.select(*self._schema.names), self._partition)
-        gathered.write.mode("append").partitionBy(self._partition).parquet(self._path)
-
     def _replace(self, rows: DataFrame) -> None:
         gathered = in_few_files(rows.select(*self._schema.names), self._partition)
         partition_writer(gathered, [self._partition]).parquet(self._path)

@@ -1,7 +1,5 @@
 """The jobs around the topic: publisher, archiver, ingest and printer, alone or with the rollup."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -9,11 +7,10 @@ from pyspark.sql.streaming import StreamingQuery
 from homefeed.operators.messages import KeyMap, decode_listings
 from homefeed.operators.offsets import latest_commits, unread_messages
 from homefeed.sinks.archive import CommitLog, RawArchive
-from homefeed.sinks.console import ConsoleView, print_rows
-from homefeed.sinks.index import Index
+from homefeed.sinks.console import print_rows
 from homefeed.sources.topics import Topic
 from homefeed.storage import materialize
-from homefeed.streaming.rollups import message_rollup, start_rollup_job
+from homefeed.streaming.rollup_job import RollupJob
 from homefeed.streaming.runner import StreamRunner, await_all, started_together
 
 
@@ -25,14 +22,19 @@ def start_publisher(messages: DataFrame, topic: Topic, runner: StreamRunner) ->
 def start_archiver(
     messages: DataFrame, archive: RawArchive, runner: StreamRunner, log: CommitLog | None = None
 ) -> StreamingQuery:
-    """Archive a stream of messages. Checkpoint and `log` move on only once the files are there."""
+    """Archive a stream of messages. Checkpoint and `log` move on only once the files are there.
+
+    The archiver holds the archive for as long as it runs, also while no message comes.
+    """
+    lease = archive.hold("archiver")
 
     def store(rows: DataFrame, batch: str) -> None:
-        archive.write(rows, batch)
+        with lease.in_use():
+            archive.write(rows, batch)
         if log:
             log.record(rows, batch)
 
-    return runner.each_batch("archive", messages, store)
+    return lease.hand_over(lambda: runner.each_batch("archive", messages, store))
 
 
 def resume_points(log: CommitLog, earlier_commits: DataFrame) -> DataFrame:
@@ -72,13 +74,7 @@ def start_ingest(
 
 
 def start_flow(
-    messages: DataFrame,
-    topic: Topic,
-    archive: RawArchive,
-    index: Index,
-    runner: StreamRunner,
-    console: ConsoleView | None = None,
-    rollup: Callable[[DataFrame], DataFrame] = message_rollup,
+    messages: DataFrame, topic: Topic, archive: RawArchive, rollup: RollupJob, runner: StreamRunner
 ) -> list[StreamingQuery]:
     """Publish a table or stream of payloads, and archive and index all that the topic holds.
 
@@ -86,6 +82,7 @@ def start_flow(
     forever, the consumers start once everything is published.
     """
     spark = messages.sparkSession
+    rollup.check(spark, runner)
     with started_together() as queries:
         if not messages.isStreaming:
             topic.publish(messages)
@@ -94,5 +91,5 @@ def start_flow(
         else:
             await_all(start_publisher(messages, topic, runner))
         queries.append(start_archiver(topic.stream(spark), archive, runner))
-        queries += start_rollup_job(rollup(topic.stream(spark)), index, console, runner)
+        queries += rollup.start(topic.stream(spark), runner)
     return queries

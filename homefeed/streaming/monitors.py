@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from homefeed.functions.numbers import is_positive
-from homefeed.functions.times import HOUR, interval, shifted
+from homefeed.functions.times import HOUR, MINUTE, interval, shifted
 from homefeed.models.features import HOME_INPUTS, has_plausible_price
 from homefeed.models.price import PriceModel
 from homefeed.operators import alerts
@@ -24,10 +24,11 @@ from homefeed.operators.messages import decode_listings
 from homefeed.schema import MESSAGE_SCHEMA
 from homefeed.sinks.tables import append_batch, cached, read_back
 from homefeed.sinks.versions import GrowingTable, SnapshotTable
-from homefeed.streaming.rollups import closing_windows
+from homefeed.streaming.rollups import LATENESS, closing_windows, window_stamp
 from homefeed.streaming.runner import StreamRunner
 
 BARGAIN_SHARE = 0.7
+SESSION_GAP = 10 * MINUTE
 
 
 class _Findings:
@@ -43,6 +44,47 @@ class _Findings:
         return read_back(self._spark, self._path, self.schema)
 
 
+class BrokerSessions(_Findings):
+    """Each broker's runs of events with pauses of at most `gap`, once they can no longer grow.
+
+    A session is finished when it ends more than `lateness` before the newest event. That is told
+    to the microsecond, which Spark's own watermark can't do. Events from before that point are
+    dropped, so a broker's sessions never overlap.
+    """
+
+    schema = (
+        "broker_name string, session_start timestamp, session_end timestamp, events bigint, "
+        "total_living_area bigint"
+    )
+
+    def start(
+        self,
+        events: DataFrame,
+        runner: StreamRunner,
+        gap: timedelta = SESSION_GAP,
+        lateness: timedelta = LATENESS,
+    ) -> StreamingQuery:
+        unfinished = SnapshotTable(self._spark, runner.state_folder("sessions"), self.schema)
+
+        def is_past(instant: str, sessions: DataFrame) -> Column:
+            watermark = sessions.select(shifted(F.max("session_end"), -gap - lateness)).scalar()
+            return F.coalesce(F.col(instant) < watermark, F.lit(False))
+
+        def handle(arrived: DataFrame, batch: str) -> None:
+            if unfinished.holds(batch):
+                return
+            earlier = unfinished.read()
+            on_time = arrived.where(~is_past("event_time", earlier))
+            with cached(alerts.extended_sessions(earlier, on_time, gap)) as sessions:
+                append_batch(sessions.where(is_past("session_end", sessions)), self._path, batch)
+                unfinished.write(sessions.where(~is_past("session_end", sessions)), batch)
+
+        used = ["broker_name", "event_time"]
+        brokered = events.select(*used, "living_area").dropna(subset=used)
+        stamp = {"gap_seconds": gap.total_seconds(), "lateness_seconds": lateness.total_seconds()}
+        return runner.stamped(stamp).each_batch("sessions", brokered, handle)
+
+
 class PriceDropAlerts(_Findings):
     """An alert whenever a listing's price falls by 5% or more against its last known price."""
 
@@ -104,7 +146,7 @@ class PriceSpikeAlerts(_Findings):
                 is_needed = F.unix_micros(shifted("hour_start", alerts.BASELINE_SPAN)) > last
                 last_week.write(known.where(is_needed), batch)
 
-        return runner.each_batch("price-spikes", hours, handle)
+        return runner.stamped(window_stamp(HOUR)).each_batch("price-spikes", hours, handle)
 
 
 class RelistingMatches(_Findings):

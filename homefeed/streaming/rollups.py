@@ -1,11 +1,12 @@
-"""The rollup job, and its variants over event-time windows.
+"""The streaming rollup, and its variants over event-time windows.
 
 A watermark trails the greatest event time seen, over all cities. In append mode a window is
 written once the watermark reaches its end; its state is then freed and later rows for it are
 dropped. Complete mode ignores the watermark, so the two can disagree about late rows.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -28,16 +29,53 @@ from homefeed.operators.rollups import (
 from homefeed.schema import MEASURE_SCHEMA
 from homefeed.sinks.console import ConsoleView
 from homefeed.sinks.index import Index
-from homefeed.streaming.runner import StreamRunner, started_together
+from homefeed.streaming.runner import StreamRunner
+from homefeed.streaming.stamps import Stamp
 
 LATENESS = MINUTE
-SESSION_GAP = 10 * MINUTE
 CONSOLE_SCHEMA = f"window_start timestamp, window_end timestamp, city string, {MEASURE_SCHEMA}"
 
 # Ten thousand years, which puts any date of the calendar after the epoch.
 _HEADROOM = 3_652_425 * DAY
 
 
+@dataclass(frozen=True)
+class RollupSettings:
+    """The arguments of `message_rollup`. Each of them shapes the windows that are held open."""
+
+    size: timedelta = MINUTE
+    lateness: timedelta = LATENESS
+    time_unit: str = "millis"
+    max_lead: timedelta | None = None
+    key_map: KeyMap | None = None
+
+    def stamp(self) -> Stamp:
+        second_keys = {
+            column: [source] if isinstance(source, str) else list(source)
+            for column, source in (self.key_map or {}).items()
+            if column in ROLLUP_INPUTS
+        }
+        return {
+            **window_stamp(self.size, self.lateness),
+            "time_unit": self.time_unit,
+            "max_lead_seconds": None if self.max_lead is None else self.max_lead.total_seconds(),
+            "key_map": second_keys,
+        }
+
+
+def window_stamp(
+    size: timedelta = MINUTE, lateness: timedelta = LATENESS, step: timedelta | None = None
+) -> Stamp:
+    """What the stored state of `closing_windows` rests on."""
+    step = step or size
+    spans = {"window": size, "step": step, "lateness": lateness, "shift": _shift(step)}
+    return {f"{name}_seconds": span.total_seconds() for name, span in spans.items()}
+
+
+def _shift(step: timedelta) -> timedelta:
+    return _HEADROOM // step * step
+
+
 def closing_windows(
     events: DataFrame,
     aggregate: Callable[[DataFrame], DataFrame],
@@ -50,7 +88,7 @@ def closing_windows(
     event times that are moved ahead by whole `step`s, and the `window` that it returns is moved
     back.
     """
-    lead = _HEADROOM // step * step
+    lead = _shift(step)
     moved = events.where(F.col("event_time").isNotNull()).withColumn(
         "event_time", shifted("event_time", lead)
     )
@@ -59,6 +97,18 @@ def closing_windows(
     return windows.withColumn("window", F.struct(*bounds))
 
 
+def message_events(
+    messages: DataFrame,
+    columns: Sequence[str],
+    time_unit: str,
+    max_lead: timedelta | None,
+    key_map: KeyMap | None,
+) -> DataFrame:
+    """Messages with these listing `columns`, and the `event_time` at which a rollup counts them."""
+    events = decode_listings(messages, columns, time_unit=time_unit, key_map=key_map)
+    return events if max_lead is None else set_back_fast_clocks(events, max_lead)
+
+
 def message_rollup(
     messages: DataFrame,
     size: timedelta = MINUTE,
@@ -72,9 +122,7 @@ def message_rollup(
     One clock far in the future would close every window before it, for good. With `max_lead`, a
     message that is further ahead of its arrival counts at its arrival instead.
     """
-    events = decode_listings(messages, ROLLUP_INPUTS, time_unit=time_unit, key_map=key_map)
-    if max_lead is not None:
-        events = set_back_fast_clocks(events, max_lead)
+    events = message_events(messages, ROLLUP_INPUTS, time_unit, max_lead, key_map)
     return closing_windows(events, lambda timed: window_rollup(timed, size), size, lateness)
 
 
@@ -88,17 +136,6 @@ def start_console(result: DataFrame, console: ConsoleView, runner: StreamRunner)
     return runner.each_batch("console", result, console.write, "complete")
 
 
-def start_rollup_job(
-    rollup: DataFrame, index: Index, console: ConsoleView | None, runner: StreamRunner
-) -> list[StreamingQuery]:
-    """Feed a `message_rollup` to the index and the console, each with its own checkpoint."""
-    with started_together() as queries:
-        queries.append(start_indexer(rollup, index, runner))
-        if console:
-            queries.append(start_console(flatten_window(rollup), console, runner))
-    return queries
-
-
 def deduplicated_rollup(messages: DataFrame, lateness: timedelta = LATENESS) -> DataFrame:
     """The minute rollup in which payloads that are equal byte for byte count once.
 
@@ -113,28 +150,3 @@ def deduplicated_rollup(messages: DataFrame, lateness: timedelta = LATENESS) ->
         return distinct.groupBy("window", "city").agg(listing_count(), *measures())
 
     return closing_windows(decode_distinct(messages), aggregate, lateness=lateness)
-
-
-def broker_sessions(
-    events: DataFrame, gap: timedelta = SESSION_GAP, lateness: timedelta = LATENESS
-) -> DataFrame:
-    """Each broker's runs of events with pauses of at most `gap`, once they can no longer grow."""
-
-    def aggregate(timed: DataFrame) -> DataFrame:
-        return (
-            timed.groupBy("broker_name", F.session_window("event_time", interval(gap)))
-            .agg(F.count("*").alias("events"), F.sum("living_area").alias("total_living_area"))
-            .withColumnRenamed("session_window", "window")
-        )
-
-    # An event exactly at a session's end extends it, so the watermark must pass that end and not
-    # only reach it. Watermarks move in milliseconds.
-    passed = lateness + timedelta(milliseconds=1)
-    brokered = events.where(F.col("broker_name").isNotNull())
-    return closing_windows(brokered, aggregate, lateness=passed).select(
-        "broker_name",
-        F.col("window.start").alias("session_start"),
-        F.col("window.end").alias("session_end"),
-        "events",
-        "total_living_area",
-    )

@@ -2,9 +2,9 @@
 
 import hashlib
 import threading
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from homefeed import storage
 from homefeed.functions.times import interval
+from homefeed.streaming.stamps import Stamp, check_stamp, keep_stamp
 
 BatchHandler = Callable[[DataFrame, str], None]
 
@@ -29,10 +30,22 @@ class StreamRunner:
 
     With `every`, a query runs a batch at that pace until it is stopped. Without, it handles what
     is there and ends. Either way a restart goes on where the last run left off.
+
+    `stamp` names the settings that a query's state rests on. Its checkpoint keeps them, and no
+    query with other settings may resume from it. `spark_settings` hold for these queries alone.
     """
 
     checkpoint_dir: str
     every: timedelta | None = None
+    stamp: Stamp | None = None
+    spark_settings: Mapping[str, str] = field(default_factory=dict)
+
+    def stamped(self, stamp: Stamp) -> "StreamRunner":
+        return replace(self, stamp=stamp)
+
+    def check(self, spark: SparkSession, name: str) -> bool:
+        """Whether the query `name` would resume. Raises `CheckpointMismatch` if it may not."""
+        return check_stamp(spark, f"{self.checkpoint_dir}/{name}", self.stamp)
 
     def state_folder(self, name: str) -> str:
         """Where a job keeps tables that are part of its progress."""
@@ -65,7 +78,9 @@ class StreamRunner:
         to_sink: Callable[[DataStreamWriter], DataStreamWriter],
         mode: str = "append",
     ) -> StreamingQuery:
-        checkpoint = f"{self.checkpoint_dir}/{name}"
+        spark, checkpoint = rows.sparkSession, f"{self.checkpoint_dir}/{name}"
+        if not self.check(spark, name) and self.stamp:
+            keep_stamp(spark, checkpoint, self.stamp)
         trigger = {"processingTime": interval(self.every)} if self.every else {"availableNow": True}
         # Active queries need different names, also where one job runs twice in a session.
         suffix = hashlib.sha256(checkpoint.encode()).hexdigest()[:8]
@@ -75,7 +90,7 @@ class StreamRunner:
             .option("checkpointLocation", checkpoint)
             .trigger(**trigger)
         )
-        with _defaults(rows.sparkSession, _stream_settings(rows.sparkSession, checkpoint)):
+        with _settings(spark, _stream_settings(spark, checkpoint), self.spark_settings):
             return to_sink(writer).start()
 
 
@@ -104,17 +119,27 @@ def _stream_settings(spark: SparkSession, checkpoint: str) -> dict[str, str]:
 
 
 @contextmanager
-def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Apply the settings that the session leaves open. A query copies them as it starts."""
+def _settings(
+    spark: SparkSession, defaults: Mapping[str, str], forced: Mapping[str, str]
+) -> Iterator[None]:
+    """Apply the `forced` settings, and the `defaults` that the session leaves open, for a while.
+
+    A query copies them as it starts.
+    """
     with _SETTINGS_LOCK:
-        unset = [key for key in settings if spark.conf.get(key, None) is None]
-        for key in unset:
-            spark.conf.set(key, settings[key])
+        wanted = {key: value for key, value in defaults.items() if not spark.conf.get(key, None)}
+        wanted.update(forced)
+        former = {key: spark.conf.get(key, None) for key in wanted}
+        for key, value in wanted.items():
+            spark.conf.set(key, value)
         try:
             yield
         finally:
-            for key in unset:
-                spark.conf.unset(key)
+            for key, value in former.items():
+                if value is None:
+                    spark.conf.unset(key)
+                else:
+                    spark.conf.set(key, value)
 
 
 def await_all(*queries: StreamingQuery, stop: threading.Event | None = None) -> None:
