@@ -6,25 +6,26 @@ on either.
 
 import json
 import uuid
+from collections import Counter
 from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
 from typing import Protocol
 from urllib.parse import parse_qsl, urlsplit
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from homefeed import storage
-from homefeed.operators.joins import broadcast_if_small
 from homefeed.schema import MESSAGE_SCHEMA
-from homefeed.sinks.versions import SnapshotTable
 from homefeed.sources.tables import stream_parquet
 
 # `monotonically_increasing_id` counts a task's rows in its low 33 bits.
 _ROW_IN_TASK_MASK = (1 << 33) - 1
 # The offset that stands for a partition's earliest message in the Kafka connector.
 _EARLIEST = -2
+_ANY_NUMBER_OF_BINS = 2**31 - 1
+_ENDS = "_ends.json"
 
 
 class Topic(Protocol):
@@ -103,7 +104,7 @@ class FolderTopic:
     Each writing task is a partition. Published rows may bring their own `arrived_at`, and further
     columns that `headers` declares. `extra_options` go to the file stream, as `maxBytesPerTrigger`
     does to bound a batch. The topic takes one publisher at a time. It keeps each partition's next
-    free offset in a table of its own, so a send never reads earlier messages.
+    free offset in a small record, so a send is one pass and reads no message back.
     """
 
     path: str
@@ -135,35 +136,38 @@ class FolderTopic:
             return
         if "arrived_at" not in messages.columns:
             messages = messages.withColumn("arrived_at", F.current_timestamp())
-        stored_ends = SnapshotTable(
-            spark, f"{self.path}/_ends", "msg_partition bigint, _end bigint"
-        )
-        ends = stored_ends.read() if stored_ends.version() else _end_offsets(self.read(spark))
-        pending = f"{self.path}/_pending/{uuid.uuid4().hex}"
+        ends, sent = self._end_offsets(spark), Observation()
+        # With no bound on its bins, a histogram is an exact count for each partition. Spark takes
+        # it from one attempt at each task, so a retry is not counted twice.
+        counts = F.histogram_numeric("msg_partition", F.lit(_ANY_NUMBER_OF_BINS)).alias("counts")
         numbered = _numbered(messages, ends).select(StructType.fromDDL(self._schema).names)
-        numbered.write.parquet(pending)
+        pending = f"{self.path}/_pending/{uuid.uuid4().hex}"
+        numbered.observe(sent, counts).write.parquet(pending)
+        ends.update({str(number): int(count) for number, count in sent.get.get("counts") or ()})
         # The ends move on first: a send that dies here leaves a gap, and never an offset twice.
-        sent = _end_offsets(spark.read.schema(self._schema).parquet(pending))
-        new_ends = ends.union(sent).groupBy("msg_partition").agg(F.max("_end").alias("_end"))
-        stored_ends.write(new_ends, "sent")
+        storage.write_record(spark, f"{self.path}/{_ENDS}", ends)
         storage.move_folder(spark, pending, target)
 
+    def _end_offsets(self, spark: SparkSession) -> Counter:
+        """Each partition's next free offset. Messages are read only if that record is lost."""
+        ends = storage.read_record(spark, f"{self.path}/{_ENDS}")
+        if ends is None and storage.has_files(spark, self.path):
+            lasts = self.read(spark).groupBy("msg_partition").max("msg_offset").collect()
+            ends = {str(number): last + 1 for number, last in lasts}
+        return Counter(ends)
 
-def _end_offsets(messages: DataFrame) -> DataFrame:
-    return messages.groupBy("msg_partition").agg((F.max("msg_offset") + 1).alias("_end"))
 
-
-def _numbered(messages: DataFrame, ends: DataFrame) -> DataFrame:
+def _numbered(messages: DataFrame, ends: Mapping[str, int]) -> DataFrame:
     """Give each message a partition, and the next free offset there."""
-    numbered = messages.withColumns(
+    in_order = [ends.get(str(number), 0) for number in range(max(map(int, ends), default=0) + 1)]
+    end = F.get(F.from_json(F.lit(json.dumps(in_order)), "array<bigint>"), F.spark_partition_id())
+    row_in_task = F.monotonically_increasing_id().bitwiseAND(_ROW_IN_TASK_MASK)
+    return messages.withColumns(
         {
             "msg_partition": F.spark_partition_id().cast("bigint"),
-            "msg_offset": F.monotonically_increasing_id().bitwiseAND(_ROW_IN_TASK_MASK),
+            "msg_offset": F.zeroifnull(end) + row_in_task,
         }
     )
-    return numbered.join(broadcast_if_small(ends), "msg_partition", "left").withColumn(
-        "msg_offset", F.col("msg_offset") + F.zeroifnull("_end")
-    )
 
 
 def open_topic(address: str) -> KafkaTopic | FolderTopic:

@@ -3,6 +3,7 @@
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from homefeed.sinks.index import FolderIndex, open_index
@@ -85,3 +86,37 @@ def test_a_send_does_not_read_earlier_messages(spark, folder):
     assert_rows(
         spark.read.parquet(f"{folder}/second").select("msg_partition", "msg_offset"), [(0, 1)]
     )
+
+
+def test_a_send_is_one_job_and_a_retried_task_counts_once(spark, folder):
+    def failing_once(batches):
+        yield from batches
+        task = TaskContext.get()
+        if (task.partitionId(), task.attemptNumber()) == (1, 0):
+            raise ConnectionError("made to fail for this test")
+
+    topic = FolderTopic(folder)
+    messages = spark.range(90_000, numPartitions=3).select(F.lit(b"{}").alias("payload"))
+    topic.publish(messages.coalesce(1), "first")
+    spark.sparkContext.setJobGroup(folder, "the second send")
+    topic.publish(messages.mapInArrow(failing_once, messages.schema), "second")
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup(folder)) == 1
+    topic.publish(messages.limit(0), "empty")
+    topic.publish(messages, "third")
+
+    offsets = (F.count("*"), F.count_distinct("msg_offset"), F.max("msg_offset") + 1)
+    sizes = enumerate([150_000, 60_000, 60_000])
+    assert_rows(
+        topic.read(spark).groupBy("msg_partition").agg(*offsets),
+        [(partition, size, size, size) for partition, size in sizes],
+    )
+
+
+def test_end_offsets_are_found_again_when_their_record_is_lost(spark, folder):
+    topic = FolderTopic(folder)
+    message = spark.range(1, numPartitions=1).select(F.lit(b"{}").alias("payload"))
+    topic.publish(message)
+    Path(folder, "_ends.json").unlink()
+    topic.publish(message)
+    assert_rows(topic.read(spark).select("msg_offset"), [(0,), (1,)])
