@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Iterable
+from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame
@@ -39,6 +40,11 @@ def assert_rows(result: DataFrame, expected: Iterable[tuple]) -> None:
     assert len(actual_rows) == len(expected_rows)
 
 
+def files_in(folder: str, pattern: str = "*") -> dict[Path, int]:
+    """Each file below `folder` with the time of its last change, to show that none was touched."""
+    return {file: file.stat().st_mtime_ns for file in Path(folder).rglob(pattern) if file.is_file()}
+
+
 def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
     with connect(data_dir) as database:
         expected = database.sql(sql)

@@ -15,7 +15,7 @@ from homefeed.sinks.versions import GrowingTable
 from homefeed.sources.archive_files import read_archive_files
 from homefeed.streaming import flow
 from homefeed.streaming.runner import StreamRunner, await_all
-from tests.compare import assert_rows
+from tests.compare import assert_rows, files_in
 from tests.tables import Feed, at, frame, messages_of, naive, payload, write_tables
 
 
@@ -138,7 +138,7 @@ def test_compaction_keeps_a_carriage_return_and_counts_repeats_from_its_input(sp
 
 
 def stored_files(folder: str) -> dict[Path, int]:
-    return {file: file.stat().st_mtime_ns for file in Path(folder).rglob("part-*")}
+    return files_in(folder, "part-*")
 
 
 def test_one_archive_is_filled_compacted_rolled_up_and_reconciled(spark, folder):

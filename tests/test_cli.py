@@ -1,5 +1,7 @@
 """The command line, with folders in place of brokers and a search server."""
 
+import shutil
+
 import pytest
 
 from homefeed import cli
@@ -8,6 +10,8 @@ from homefeed.sinks.archive import RawArchive
 from homefeed.sinks.index import FolderIndex
 from homefeed.sources.tables import read_table
 from homefeed.sources.topics import FolderTopic
+from homefeed.streaming.late_rows import LateRowsLog
+from homefeed.streaming.ledger import LossLedger
 from tests.compare import assert_rows
 from tests.tables import frame, messages_of, payload
 
@@ -89,3 +93,30 @@ def test_flow_takes_the_settings_of_the_rollup_and_its_archive_can_be_kept(
     run(f"backfill {archive} {table}")
     assert "removed_lines" in run(f"retract {archive} {table} --broker Nobody")
     assert spark.read.parquet(f"{folder}/rollup").groupBy().sum("listing_count").first()[0] == 100
+
+
+def test_a_rollup_accounts_for_its_losses_and_refuses_other_settings(spark, run, folder):
+    places = " ".join(f"--{name} {folder}/{name}" for name in ("topic", "index", "ledger"))
+    rollup = f"rollup {places} --checkpoints {folder}/checkpoints --no-console"
+    for sent in ([payload(0), payload(500), b"ping"], [payload(1)]):
+        FolderTopic(f"{folder}/topic").publish(frame(spark, "topic_messages", messages_of(sent)))
+        run(rollup)
+    entries = LossLedger(spark, f"{folder}/ledger").entries()
+    assert_rows(entries.groupBy().sum("unreadable", "late", "counted"), [(1, 1, 2)])
+    dropped = LateRowsLog(spark, f"{folder}/checkpoints/late-rows").read()
+    assert_rows(dropped.select("dropped_rows"), [(1,)])
+    with pytest.raises(SystemExit, match="window_seconds 60.0, not 300.0"):
+        run(f"{rollup} --window 300")
+
+
+def test_old_days_are_summed_up_and_listed(spark, run, folder):
+    messages = frame(spark, "topic_messages", messages_of([payload(0, bedrooms=3)]))
+    RawArchive(spark, f"{folder}/archive").write(messages, "first")
+    archive, summary = f"--archive {folder}/archive", f"--summary {folder}/summary"
+    assert "whole" in run(f"recover {archive}")
+    assert run(f"expire {archive} {summary} --before 2024-01-01") == ""
+    (day,) = run(f"expire {archive} {summary} --before 2024-01-02").splitlines()
+    assert day == f"{folder}/archive/kind=lines/year=2024/month=1/day=1"
+    shutil.rmtree(day)
+    run(f"backfill {archive} {summary} --table {folder}/rollup")
+    assert_rows(spark.read.parquet(f"{folder}/rollup").select("total_bedrooms"), [(3,)])

@@ -94,3 +94,24 @@ def test_late_and_replayed_events_never_overwrite_newer_ones(spark, folder):
     table.merge(event(3, 20, "Old Town"), "third")
     (row,) = table.read().collect()
     assert (row.event_id, row.city, row.first_seen.second) == (1, None, 10)
+
+
+def test_sessions_span_restarts(spark, folder, feed, runner, awkward_tables):
+    sessions = monitors.BrokerSessions(spark, f"{folder}/sessions")
+    for events in in_time_order(awkward_tables):
+        feed.add(events)
+        await_all(sessions.start(feed.stream(), runner))
+    assert_matches_sql(sessions.read(), awkward_tables, sql.statement("stream_broker_sessions"))
+
+
+def test_a_session_is_finished_to_the_microsecond(spark, folder, feed, runner):
+    sessions = monitors.BrokerSessions(spark, f"{folder}/sessions")
+
+    def finished_after(*events: tuple[str, float]):
+        feed.add([{"broker_name": name, "event_time": at(seconds)} for name, seconds in events])
+        await_all(sessions.start(feed.stream(), runner))
+        return sessions.read().select("broker_name", "events")
+
+    assert_rows(finished_after(("A", 0), ("B", 0), ("C", 660)), [])
+    assert_rows(finished_after(("B", 600), ("C", 660.000001)), [("A", 1)])
+    assert_rows(finished_after(("A", 600), ("C", 5000)), [("A", 1), ("B", 2), ("C", 2)])

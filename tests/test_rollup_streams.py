@@ -15,6 +15,7 @@ from homefeed.sinks.console import ConsoleView
 from homefeed.sinks.index import FolderIndex
 from homefeed.sinks.tables import read_back
 from homefeed.streaming import rollups
+from homefeed.streaming.rollup_job import RollupJob
 from homefeed.streaming.runner import StreamRunner, await_all
 from tests.compare import assert_rows
 from tests.tables import NEW_YEAR_MS, Feed, at, messages_of, naive, payload
@@ -46,8 +47,7 @@ def test_late_rows_miss_the_index_but_reach_the_console(spark, folder, feed, run
 
     def run(*events):
         send(feed, *events)
-        rollup = rollups.message_rollup(feed.stream())
-        await_all(*rollups.start_rollup_job(rollup, index, console, runner))
+        await_all(*RollupJob(index, console).start(feed.stream(), runner))
         return flatten_documents(index.read())
 
     assert_areas(run((10, 1), (59.999, 2), (60, 4)), {})
