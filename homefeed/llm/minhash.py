@@ -74,6 +74,19 @@ def sketch(batches: Iterable[pa.RecordBatch], scheme: Scheme) -> Iterator[pa.Rec
         yield pa.record_batch({**dict(zip(carried.column_names, carried.columns)), **columns})
 
 
+def hashed_sets(batches: Iterable[pa.RecordBatch], scheme: Scheme) -> Iterator[pa.RecordBatch]:
+    """Replace `text` by `shingles`, the 64-bit hashes of its set."""
+    for block in blocks(batches):
+        sets = _hashed_shingle_sets(block["text"], scheme.shingle_words)
+        shingles = pa.array([found.view(np.int64) for found in sets], pa.list_(pa.int64()))
+        yield block.drop_columns(["text"]).append_column("shingles", shingles)
+
+
+def is_enough(shared, both_sizes, scheme: Scheme):
+    """Whether this many `shared` shingles link two sets. Takes numbers, arrays or columns."""
+    return 100 * shared >= scheme.percent * (both_sizes - shared)
+
+
 def _hashed_shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     """For each text, the sorted 64-bit hashes of its distinct shingles."""
     distinct, indices, counts = split_words(pc.ascii_lower(texts))
@@ -118,7 +131,10 @@ def shingle_set(text: str, width: int) -> set[tuple[bytes, ...]]:
 
 
 class Member(NamedTuple):
-    """A document in a tile. Each `left` member is compared with each `right` one."""
+    """A document in a tile. Each `left` member is compared with each `right` one.
+
+    Its `reach` is the most shingles that it can share with one that it meets in no earlier tile.
+    """
 
     tile: int
     band: int
@@ -126,6 +142,7 @@ class Member(NamedTuple):
     component: int
     left: bool
     right: bool
+    reach: int
     n_shingles: int
     signature: bytes
     text: str | None = None
@@ -139,14 +156,14 @@ def plausible_partners(tile: Sequence[Member], scheme: Scheme) -> Iterator[tuple
     """
     signatures = np.frombuffer(b"".join(member.signature for member in tile), np.uint16)
     signatures = signatures.reshape(len(tile), scheme.hashes)
-    _, band, _, components, lefts, rights, sizes = map(np.array, list(zip(*tile))[:7])
+    _, band, _, components, lefts, rights, reach, sizes = map(np.array, list(zip(*tile))[:8])
     places = np.arange(len(tile))
     for place in np.flatnonzero(lefts).tolist():
         is_open = rights & (components != components[place])
         if rights[place]:
             is_open &= ~lefts | (places > place)
-        smaller, larger = np.minimum(sizes, sizes[place]), np.maximum(sizes, sizes[place])
-        others = np.flatnonzero(is_open & (100 * smaller >= scheme.percent * larger))
+        may_link = is_enough(np.minimum(reach, reach[place]), sizes + sizes[place], scheme)
+        others = np.flatnonzero(is_open & may_link)
         agrees = signatures[others] == signatures[place]
         passes = agrees.sum(axis=1) >= scheme.min_agreeing
         if passes.any():
@@ -173,7 +190,6 @@ def confirmed_links(tile: Sequence[Member], scheme: Scheme) -> Iterator[tuple[in
             if labels[other] == labels[place]:
                 continue
             shared = len(sets[place] & sets[other])
-            union = len(sets[place]) + len(sets[other]) - shared
-            if shared and 100 * shared >= scheme.percent * union:
+            if shared and is_enough(shared, len(sets[place]) + len(sets[other]), scheme):
                 labels[labels == labels[other]] = labels[place]
                 yield tile[place].component, tile[other].component

@@ -4,7 +4,9 @@
 2. Nodes that agree in a band of their signatures share a bucket.
 3. Every node is compared with the least node of each of its buckets. That linear pass connects
    nearly all copies, however many there are.
-4. Buckets that still hold several components are searched in full, so no link is lost: the nodes
+4. Texts that share boilerplate crowd a bucket without being linked. Such nodes are dealt into new
+   buckets by their rarest shingles, which parts no linked pair, and meet a pivot there too.
+5. Buckets that still hold several components are searched in full, so no link is lost: the nodes
    outside a bucket's largest component are compared with all its nodes.
 
 Comparisons happen in tiles of bounded size, first on signatures and then on the full shingle sets.
@@ -15,7 +17,7 @@ from collections.abc import Callable, Iterable, Iterator
 from itertools import groupby, islice
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from homefeed.llm import minhash
@@ -27,9 +29,11 @@ from homefeed.storage import ScratchTable, materialize
 
 BLOCK_SHINGLES = 200_000
 # Memory and time that a node costs in a tile besides its shingles.
-_NODE_WEIGHT = 200
+_NODE_WEIGHT = 1000
+# With up to this many nodes outside its largest component, searching a bucket in full is cheap.
+_FEW_OUTSIDERS = 16
 _MEMBER = "tile bigint, band int, node bigint, component bigint, left boolean, right boolean"
-_SKETCH = "n_shingles bigint, signature binary"
+_SKETCH = "reach bigint, n_shingles bigint, signature binary"
 
 
 def near_duplicates(
@@ -47,9 +51,10 @@ def near_duplicates(
     A document's set holds its distinct runs of `shingle_words` words, with A-Z lower-cased. With
     fewer words, they all form one shingle. A null or blank text has none and is linked with
     nothing; so is a row without an id. Rows that repeat an id are one document with the links of
-    all its texts. No rows give no rows.
+    all its texts. A text of any length is shingled and compared whole. No rows give no rows.
 
-    No link is ever false. One exactly at the threshold is missed with about `miss_chance`. A tile
+    Sets count as equal if the 64-bit hashes of all their shingles are; every other link is
+    confirmed on the words. One exactly at the threshold is missed with about `miss_chance`. A tile
     holds the texts of about twice `block_shingles` shingles.
     """
     scheme = minhash.scheme_for(shingle_words, percent, miss_chance)
@@ -81,7 +86,17 @@ def near_duplicates(
         same_sets.select(F.col("doc_id").alias("node"), "other")
     )
     components = materialize(connected_components(first_links), "components")
-    last_links = links_within(_remaining_tiles(members, components, block_shingles))
+    unsettled = _in_mixed_buckets(members, components)
+    is_crowded = F.col("outsiders") > _FEW_OUTSIDERS
+    if not unsettled.where(is_crowded).isEmpty():
+        crowd = unsettled.where(is_crowded).select("node", "component").distinct()
+        by_rarity = _rare_shingle_members(materialize(crowd, "crowd"), texts, scheme)
+        more_links = links_within(_star_tiles(by_rarity, block_shingles))
+        if not more_links.isEmpty():
+            components = materialize(connected_components(more_links.union(components)), "components")
+        members = unsettled.where(~is_crowded).select(by_rarity.columns).union(by_rarity)
+        unsettled = _in_mixed_buckets(members, components)
+    last_links = links_within(_remaining_tiles(unsettled, block_shingles))
     merged = connected_components(last_links).toDF("component", "merged")
 
     rows = sketches.select("doc_id", "n_shingles", "text_hash", F.col("doc_id").alias("node"))
@@ -111,6 +126,7 @@ def _bucket_members(nodes: DataFrame, scheme: minhash.Scheme) -> DataFrame:
     banded = nodes.select(
         "node",
         (F.col("n_shingles") + _NODE_WEIGHT).alias("weight"),
+        F.col("n_shingles").alias("reach"),
         F.posexplode(F.array(*keys)).alias("band", "bucket"),
     )
     buckets = banded.groupBy("bucket").agg(F.min("node").alias("pivot"), F.count("*").alias("size"))
@@ -119,6 +135,55 @@ def _bucket_members(nodes: DataFrame, scheme: minhash.Scheme) -> DataFrame:
     return materialize(joined.where(F.col("node") != F.col("pivot")), "members")
 
 
+def _rare_shingle_members(crowd: DataFrame, texts: DataFrame, scheme: minhash.Scheme) -> DataFrame:
+    """Buckets in which any two nodes of the `crowd` meet, if a link joins their components.
+
+    With shingles ordered from rare to common, two sets share no more than what each has from their
+    first common shingle on: its `reach`. So a node only needs the buckets of the shingles whose
+    reach is enough for a link (Xiao et al., "Efficient Similarity Joins for Near Duplicate
+    Detection", 2008), and boilerplate comes too late for that. Shingles that occur in the very same
+    nodes share a bucket. Its `pivot` is its shortest text, which is the easiest to link with.
+    """
+    own_texts = texts.withColumnRenamed("doc_id", "node").join(broadcast_if_small(crowd), "node")
+    sets = ScratchTable(
+        own_texts.mapInArrow(
+            lambda batches: minhash.hashed_sets(batches, scheme),
+            "node bigint, text_hash bigint, component bigint, shingles array<bigint>",
+        ),
+        "shingles",
+    )
+    text = ("node", "text_hash", "n_shingles")
+    uses = sets.rows.withColumn("n_shingles", F.size("shingles").cast("bigint")).select(
+        *text, "component", F.explode("shingles").alias("shingle")
+    )
+    shingles = uses.groupBy("shingle").agg(
+        F.count("*").alias("holders"),
+        F.bit_xor(F.xxhash64("node")).alias("bucket"),
+        (F.min("component") < F.max("component")).alias("is_shared"),
+    )
+    shared = ScratchTable(shingles.where("is_shared").drop("is_shared"), "shared")
+    held = join_lookup(uses, shared.rows, ["shingle"], "node").groupBy(*text, "holders", "bucket")
+    commonest_first = Window.partitionBy(*text).orderBy(F.desc("holders"), "bucket")
+    reaching = held.count().withColumn("reach", F.sum("count").over(commonest_first))
+    size, reach = F.col("n_shingles"), F.col("reach")
+    rare = materialize(reaching.where(100 * reach >= scheme.percent * size), "rare")
+    sets.release()
+    shared.release()
+
+    pivots = rare.groupBy("bucket").agg(F.min(F.struct("n_shingles", "node")).alias("shortest"))
+    placed = join_lookup(rare, materialize(pivots, "pivots"), ["bucket"], "node")
+    members = placed.where(minhash.is_enough(reach, size + F.col("shortest.n_shingles"), scheme))
+    followers = members.where(F.col("node") != F.col("shortest.node")).select(
+        "bucket",
+        "node",
+        "reach",
+        (size + _NODE_WEIGHT).alias("weight"),
+        F.lit(0).alias("band"),
+        F.col("shortest.node").alias("pivot"),
+    )
+    return materialize(followers, "members")
+
+
 def _block(weight: str, block_shingles: int) -> Column:
     """A node's block, when nodes of this total `weight` are dealt into blocks of bounded weight."""
     return F.pmod(F.xxhash64("node"), _block_count(weight, block_shingles))
@@ -141,6 +206,7 @@ def _star_tiles(members: DataFrame, block_shingles: int) -> DataFrame:
             F.col(node).alias("component"),
             F.lit(is_pivot).alias("left"),
             F.lit(not is_pivot).alias("right"),
+            F.lit(None).cast("bigint").alias("reach"),
         )
 
     followers = join_lookup(pairs, totals, ["pivot"], "node")
@@ -149,27 +215,36 @@ def _star_tiles(members: DataFrame, block_shingles: int) -> DataFrame:
     return side(pivots, "pivot", True).unionByName(side(followers, "node", False))
 
 
-def _remaining_tiles(members: DataFrame, components: DataFrame, block_shingles: int) -> DataFrame:
-    """Tiles that set a block of a bucket's outsiders against a block of all its nodes.
+def _in_mixed_buckets(members: DataFrame, components: DataFrame) -> DataFrame:
+    """The members of buckets with several components, apart from pivots, which have met everyone.
 
-    Outsiders are the nodes outside the bucket's heaviest component. Pivots have met everyone.
+    Each gets its bucket's `total` weight, its heaviest component as `main`, and the weight
+    (`outside`) and number (`outsiders`) of the nodes beyond that.
     """
-    placed = _with_component(members.where(F.col("size") > 2), components)
-    parts = placed.groupBy("bucket", "component").agg(F.sum("weight").alias("weight"))
-    mixed = (
-        parts.groupBy("bucket")
-        .agg(F.max(F.struct("weight", "component")).alias("main"), F.sum("weight").alias("total"))
-        .withColumn("outside", F.col("total") - F.col("main.weight"))
-        .where(F.col("outside") > 0)
-    )
-    joined = join_lookup(placed, materialize(mixed, "mixed"), ["bucket"], "node")
-    lefts = joined.where(F.col("component") != F.col("main.component")).select(
+    placed = _with_component(members, components)
+    parts = placed.groupBy("bucket", "component").agg(
+        F.sum("weight").alias("weight"), F.count("*").alias("nodes")
+    )
+    main, total = F.max(F.struct("weight", "component", "nodes")), F.sum("weight")
+    buckets = parts.groupBy("bucket").agg(
+        main.alias("main"),
+        total.alias("total"),
+        (total - main["weight"]).alias("outside"),
+        (F.sum("nodes") - main["nodes"]).alias("outsiders"),
+    )
+    mixed = materialize(buckets.where(F.col("outsiders") > 0), "mixed")
+    return materialize(join_lookup(placed, mixed, ["bucket"], "node"), "unsettled")
+
+
+def _remaining_tiles(unsettled: DataFrame, block_shingles: int) -> DataFrame:
+    """Tiles that set a block of a bucket's outsiders against a block of all its nodes."""
+    lefts = unsettled.where(F.col("component") != F.col("main.component")).select(
         "*",
         _block("outside", block_shingles).alias("row"),
         _each_below(_block_count("total", block_shingles)).alias("column"),
         F.lit(True).alias("left"),
     )
-    rights = joined.select(
+    rights = unsettled.select(
         "*",
         _each_below(_block_count("outside", block_shingles)).alias("row"),
         _block("total", block_shingles).alias("column"),
@@ -188,6 +263,7 @@ def _remaining_tiles(members: DataFrame, components: DataFrame, block_shingles:
         "component",
         "left",
         (~F.col("left") | is_on_both).alias("right"),
+        "reach",
     )
 
 
@@ -201,7 +277,7 @@ def _links_within(
     """Links (`node`, `other`) between components. Only the texts of suspects are shuffled."""
     suspects = ScratchTable(
         _per_tile(
-            tiles.join(nodes, "node"),
+            tiles.join(nodes, "node").withColumn("reach", F.least("reach", "n_shingles")),
             lambda tile: (member[:-1] for member in minhash.suspects(tile, scheme)),
             f"{_MEMBER}, {_SKETCH}",
         ),

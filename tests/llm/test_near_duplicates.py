@@ -1,7 +1,9 @@
 import random
+from collections.abc import Callable
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
 from homefeed.llm import minhash, queries
 from homefeed.llm import near_duplicates as search
@@ -54,6 +56,41 @@ def test_links_that_no_pivot_sees_are_found(spark, block_shingles):
     assert_rows(found.select(*VERDICT), brute_force(rows, 3, 85))
 
 
+def templated(count: int, own_words: Callable[[int], int]) -> list[tuple]:
+    """Texts of one long template, each with a few words of its own."""
+    template = prose(0, 150)
+    endings = (" ".join(f"own{n}-{k}" for k in range(own_words(n))) for n in range(count))
+    return [(n, f"{template} {ending}") for n, ending in enumerate(endings)]
+
+
+def test_boilerplate_costs_linear_work(spark, monkeypatch):
+    compared, links_within = [], search._links_within
+
+    def counting(tiles, *others):
+        pairs = tiles.groupBy("tile").agg((F.count_if("left") * F.count_if("right")).alias("pairs"))
+        compared[-1] += pairs.agg(F.zeroifnull(F.sum("pairs"))).first()[0]
+        return links_within(tiles, *others)
+
+    monkeypatch.setattr(search, "_links_within", counting)
+    for count in (10_000, 20_000):
+        rows = templated(count, lambda _: 25)
+        twins = [(count + n, edited(text, 2, n)) for n, text in rows[::100]]
+        compared.append(0)
+        found = search.near_duplicates(documents(spark, rows + twins), 3, 85)
+        dropped = found.where(~F.col("kept")).select("doc_id", "component_id")
+        assert_rows(dropped, [(doc_id, doc_id - count) for doc_id, _ in twins])
+    assert compared[1] < 2.2 * compared[0] and compared[1] < 10 * count
+
+
+def test_links_inside_a_crowd_of_boilerplate_are_found(spark, no_broadcasts):
+    """Short endings link through the template alone, but the least ids have long ones."""
+    rows = templated(300, lambda n: 40 - n // 8)
+    draw, passages = random.Random(1), [prose(10 + n, 18) for n in range(12)]
+    rows += [(300 + n, " ".join([prose(1, 90), *draw.sample(passages, 4)])) for n in range(300)]
+    found = search.near_duplicates(documents(spark, rows), 3, 85)
+    assert_rows(found.select(*VERDICT), brute_force(rows, 3, 85))
+
+
 def test_odd_rows(spark):
     ten = [f"w{i}" for i in range(14)]
     long_text = prose(3, 60_000)
