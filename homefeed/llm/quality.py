@@ -88,7 +88,7 @@ def quality_verdicts(
     max_repeat_percent: int = 50,
     support: float = 0.75,
     false_alarms: float = 0.001,
-    min_cohort: int = 30,
+    half_trust: float = 5,
 ) -> DataFrame:
     """One verdict per input row: `doc_id`, the `COUNTS`, `base_failed`, `kept` and `distance`.
 
@@ -96,23 +96,29 @@ def quality_verdicts(
     over `max_repeat_percent` of them in repeated windows. The others are kept unless their squared
     Mahalanobis `distance` is beyond what all but `false_alarms` of normal points stay within.
 
-    Cohorts are the pairs of language and source, where null is a value like any other. One with
-    under `min_cohort` sound texts is measured against its whole language instead, and a text that
-    is alone even there is kept. Up to `1 - support` of a cohort may be junk. Repeated rows each
-    count, and get the same verdict. No rows give no rows.
+    Cohorts are the pairs of language and source, where null is a value like any other. Up to
+    `1 - support` of a cohort may be junk. A handful of texts can't vouch for each other, so each
+    cohort's estimate is drawn toward that of its language: halfway at `half_trust` texts, and ever
+    less with more. A text that is alone in its language is kept.
+
+    A text of any length is counted whole. Repeated rows each count, and get the same verdict. No
+    rows give no rows.
     """
     base_failed = (F.col("n_words") < max(1, min_words)) | (
         100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words")
     )
     is_sound = ~F.col("base_failed")
     counts = materialize(text_statistics(docs), "statistics").withColumn("base_failed", base_failed)
-    points = _with_cohort(counts, is_sound, min_cohort).withColumns(
+    own = F.struct("lang", "source", F.lit(False).alias("is_pooled"))
+    keyed = counts.withColumns({"cohort": own, "spread_by": F.xxhash64("doc_id", "text_hash")})
+    points = keyed.withColumns(
         {f"x{i}": F.when(is_sound, F.expr(formula)) for i, (formula, _) in enumerate(_FEATURES)}
     )
     # A sound text shapes the estimate of its own cohort and that of its whole language.
-    both = F.explode(F.array_distinct(F.array("cohort", _whole_language())))
+    both = F.explode(F.array("cohort", _whole_language()))
     members = points.where(is_sound).withColumn("cohort", both)
-    estimates = robust_distance.fit(members, [floor for _, floor in _FEATURES], support)
+    fitted = robust_distance.fit(members, [floor for _, floor in _FEATURES], support)
+    estimates = materialize(_drawn_toward_language(fitted, half_trust), "estimates")
 
     limit = robust_distance.chi_square_quantile(1 - false_alarms, len(_FEATURES))
     kept = is_sound & ~F.coalesce(F.col("distance") > limit, F.lit(False))
@@ -121,14 +127,20 @@ def quality_verdicts(
     )
 
 
-def _with_cohort(counts: DataFrame, is_sound: Column, min_cohort: int) -> DataFrame:
-    own = F.struct("lang", "source", F.lit(False).alias("is_pooled"))
-    keyed = counts.withColumns({"cohort": own, "spread_by": F.xxhash64("doc_id", "text_hash")})
-    sizes = keyed.where(is_sound).groupBy("cohort").agg(F.count("*").alias("peers"))
-    large = materialize(sizes.where(F.col("peers") >= min_cohort), "cohorts")
-    cohort = F.when(F.col("peers").isNotNull(), F.col("cohort")).otherwise(_whole_language())
-    joined = join_lookup(keyed, large, ["cohort"], "spread_by", "left")
-    return joined.withColumn("cohort", cohort)
+def _drawn_toward_language(estimates: DataFrame, half_trust: float) -> DataFrame:
+    keyed = estimates.withColumn("language", F.struct("cohort.lang"))
+    is_pooled = F.col("cohort.is_pooled")
+    pools = keyed.where(is_pooled).select("language", F.struct("centre", "precision").alias("pool"))
+    trust = F.col("n") ** 2 / (F.col("n") ** 2 + half_trust**2)
+
+    def blend(own: Column, pooled: Column) -> Column:
+        return F.zip_with(own, pooled, lambda a, b: trust * a + (1 - trust) * b)
+
+    return join_lookup(keyed.where(~is_pooled), pools, ["language"], "cohort").select(
+        "cohort",
+        blend(F.col("centre"), F.col("pool.centre")).alias("centre"),
+        F.zip_with("precision", "pool.precision", blend).alias("precision"),
+    )
 
 
 def _whole_language() -> Column:

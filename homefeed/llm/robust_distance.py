@@ -50,7 +50,8 @@ def fit(points: DataFrame, floors: Sequence[float], support: float) -> DataFrame
     the matrix invertible where most points agree, as clean texts do in having no symbols.
 
     From the medians, concentration steps go on until a cohort's determinant stops falling. It
-    can't fall below that of the floors, so they end. A last step takes back all plausible points.
+    can't fall below that of the floors, so they end. A last step takes back all plausible points,
+    and `n` is their number.
     """
     moving, settled = materialize(_median_start(points, floors), "estimates"), []
     while True:
@@ -64,7 +65,7 @@ def fit(points: DataFrame, floors: Sequence[float], support: float) -> DataFrame
     measured = with_distance(points, reduce(DataFrame.unionByName, settled), len(floors))
     plausible = F.col("distance") <= chi_square_quantile(_REWEIGHTED_SHARE, len(floors))
     sums = measured.where(plausible).groupBy("cohort").agg(*_power_sums(len(floors)))
-    return materialize(_estimate(sums, floors, _REWEIGHTED_SHARE), "estimates")
+    return materialize(_estimate(sums, floors, _REWEIGHTED_SHARE, "n"), "estimates")
 
 
 def with_distance(

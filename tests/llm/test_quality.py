@@ -1,4 +1,5 @@
 from collections import Counter
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -84,6 +85,39 @@ def test_the_estimate_ignores_a_fifth_of_outliers(spark):
     assert estimate.log_determinant == pytest.approx(-np.linalg.slogdet(estimate.precision)[1])
 
 
+def test_trust_in_a_source_grows_smoothly_with_its_size(spark, no_broadcasts):
+    sizes, table = (1, 2, 4, 8, 16, 29, 30, 31), prose(0).replace(" ", " | ")
+    rows = [(n, prose(n), "en", "news") for n in range(600)]
+    rows += [(1000 + size, table, "en", f"tables-{size}") for size in sizes for _ in range(size)]
+    verdicts = quality_verdicts(documents(spark, rows)).where("doc_id > 1000").distinct()
+    _, kept, distances = zip(*sorted(verdicts.select("doc_id", "kept", "distance").collect()))
+    assert list(distances) == sorted(set(distances), reverse=True)
+    assert kept[:2] == (False, False) and kept[-4:] == (True,) * 4
+
+
+@pytest.mark.parametrize("seed", range(3))
+def test_the_estimate_is_that_of_the_best_of_all_subsets(spark, seed):
+    draw, floors = np.random.default_rng(seed), [0.3, 0.3]
+    cloud = np.vstack([draw.normal(0, 1, (9, 2)), draw.normal([6, -9], 3, (3, 2))])
+
+    def estimate(points: np.ndarray, share: float) -> tuple[np.ndarray, np.ndarray]:
+        cut = robust_distance.chi_square_quantile(share, 2)
+        widening = share / robust_distance.chi_square_cdf(cut, 4)
+        return points.mean(axis=0), widening * np.cov(points.T, bias=True) + np.diag(floors) ** 2
+
+    candidates = (estimate(np.array(subset), 0.75) for subset in combinations(cloud, 9))
+    centre, scatter = min(candidates, key=lambda found: np.linalg.det(found[1]))
+    distances = ((cloud - centre) @ np.linalg.inv(scatter) * (cloud - centre)).sum(axis=1)
+    is_plausible = distances <= robust_distance.chi_square_quantile(0.975, 2)
+    centre, scatter = estimate(cloud[is_plausible], 0.975)
+
+    rows = [(1, i, *point) for i, point in enumerate(cloud.tolist())]
+    points = spark.createDataFrame(rows, "cohort int, spread_by int, x0 double, x1 double")
+    fitted = robust_distance.fit(points, floors, support=0.75).first()
+    assert np.allclose(fitted.centre, centre)
+    assert np.allclose(np.linalg.inv(fitted.precision), scatter)
+
+
 def test_chi_square_quantiles():
     assert robust_distance.chi_square_quantile(0.95, 2) == pytest.approx(5.9915, abs=1e-4)
     assert robust_distance.chi_square_quantile(0.999, 5) == pytest.approx(20.515, abs=1e-3)
