@@ -5,12 +5,38 @@ one row per label and one column per word.
 """
 
 from collections.abc import Iterable
+from itertools import count
 from typing import NamedTuple
 
 import numpy as np
 
 from homefeed.llm.batches import ranges, starts_of
 
+_TABLE_WEIGHTS = 1 << 22
+_STRETCH_WORDS = 256
+_NEGLIGIBLE_ERROR = 1e-3
+
+
+class Weights(NamedTuple):
+    """A weight for each label and feature, in a table of bounded size.
+
+    Each label's row is a stretch of the table. With very many labels the rows overlap, so that a
+    weight serves unrelated features of several labels, as in feature hashing.
+    """
+
+    table: np.ndarray
+    row_starts: range
+    row_length: int
+
+    @classmethod
+    def filled(cls, label_count: int, feature_count: int, value: float) -> "Weights":
+        stride = min(feature_count, max(1, _TABLE_WEIGHTS // max(1, label_count)))
+        table = np.full(stride * label_count + feature_count - stride, value, np.float32)
+        return cls(table, range(0, stride * label_count, stride), feature_count)
+
+    def rows(self) -> list[np.ndarray]:
+        return [self.table[start : start + self.row_length] for start in self.row_starts]
+
 
 class Features(NamedTuple):
     """The feature numbers of some words, laid end to end. Every word has at least one."""
@@ -22,9 +48,9 @@ class Features(NamedTuple):
         places = ranges(starts_of(self.counts)[chosen], self.counts[chosen])
         return Features(self.numbers[places], self.counts[chosen])
 
-    def scores(self, weights: np.ndarray) -> np.ndarray:
+    def scores(self, weights: Weights) -> np.ndarray:
         starts = starts_of(self.counts)[:-1]
-        return np.array([np.add.reduceat(row[self.numbers], starts) for row in weights])
+        return np.array([np.add.reduceat(row[self.numbers], starts) for row in weights.rows()])
 
 
 class Chains(NamedTuple):
@@ -35,10 +61,53 @@ class Chains(NamedTuple):
     lengths: np.ndarray
 
 
+def word_marginals(scores: np.ndarray, lengths: np.ndarray, transitions: np.ndarray) -> np.ndarray:
+    """Each label's probability at each word, by forward-backward over chains of any length."""
+    fits = np.ascontiguousarray(_fits(scores).T)
+    moves = np.exp(transitions).astype(fits.dtype)
+    bounds = starts_of(lengths)
+    forward = _messages(fits, moves, bounds[:-1], lengths, 1)
+    backward = _messages(fits, moves.T, bounds[1:] - 1, lengths, -1)
+    marginals = (fits * forward * backward).T
+    return marginals / marginals.sum(axis=0)
+
+
+def _messages(
+    fits: np.ndarray, moves: np.ndarray, origins: np.ndarray, lengths: np.ndarray, direction: int
+) -> np.ndarray:
+    """What the words on one side of each word say about its label; one row per word.
+
+    Walking a long chain word by word would be slow. So a walker also starts every few hundred
+    words, from a guess, and all walk in step. Each goes on over the tracks of those ahead and
+    corrects them, until it finds the very message that it brings: from there on they were right.
+    """
+    walkers = -(-lengths // _STRETCH_WORDS)
+    head_starts = ranges(np.zeros_like(walkers), walkers) * _STRETCH_WORDS
+    places = np.repeat(origins, walkers) + direction * head_starts
+    ends = np.repeat(origins + direction * (lengths - 1), walkers)
+    messages, tolerance = np.zeros_like(fits), 8 * np.finfo(fits.dtype).eps
+    brought = np.ones((len(places), len(moves)), fits.dtype)
+    for step in count():
+        goes_on = places != ends
+        if step >= _STRETCH_WORDS:
+            goes_on &= (np.abs(messages[places] - brought) > tolerance * brought).any(axis=1)
+        messages[places] = brought
+        places, ends = places[goes_on], ends[goes_on]
+        if not len(places):
+            return messages
+        brought = (brought[goes_on] * fits[places]) @ moves
+        brought /= brought.sum(axis=1, keepdims=True)
+        places += direction
+
+
+def _fits(scores: np.ndarray) -> np.ndarray:
+    return np.exp(np.maximum(scores - scores.max(axis=0), -60))
+
+
 def forward_backward(
     scores: np.ndarray, lengths: np.ndarray, transitions: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Each label's probability at each word, and the expected count of each transition.
+    """The marginals of short training chains, and the expected count of each transition.
 
     The words are regrouped by their place in the chain, longest chains first. Each step of the two
     recursions then works on one contiguous stretch that holds all chains still running.
@@ -50,7 +119,7 @@ def forward_backward(
     order = chain_starts[ranges(np.zeros_like(running), running)] + np.repeat(
         np.arange(len(running)), running
     )
-    fits = np.exp(np.maximum(scores - scores.max(axis=0), -60)).take(order, axis=1)
+    fits = _fits(scores).take(order, axis=1)
     moves = np.exp(transitions).astype(fits.dtype)
 
     forward = fits.copy()
@@ -77,11 +146,11 @@ def forward_backward(
 
 def train(
     batches: Iterable[Chains], label_count: int, feature_count: int, rate: float = 0.1
-) -> tuple[np.ndarray, np.ndarray]:
+) -> tuple[Weights, np.ndarray]:
     """Feature weights and transitions that raise the likelihood of the labels, by AdaGrad."""
-    weights = np.zeros((label_count, feature_count), np.float32)
+    weights, squares = (Weights.filled(label_count, feature_count, value) for value in (0, 1))
     transitions = np.zeros((label_count, label_count), np.float32)
-    squares = [np.full_like(weights, 1.0), np.full_like(transitions, 1.0)]
+    transition_squares = np.ones_like(transitions)
     for features, labels, lengths in batches:
         marginals, expected = forward_backward(features.scores(weights), lengths, transitions)
         errors = (labels == np.arange(label_count)[:, None]) - marginals
@@ -91,10 +160,12 @@ def train(
         np.add.at(seen, (labels[has_next], labels[np.flatnonzero(has_next) + 1]), 1)
 
         used, slots = np.unique(features.numbers, return_inverse=True)
-        gradient = np.array([np.bincount(slots, np.repeat(row, features.counts)) for row in errors])
-        squares[0][:, used] += gradient**2
-        weights[:, used] += rate * gradient / np.sqrt(squares[0][:, used])
+        for row, row_squares, own_errors in zip(weights.rows(), squares.rows(), errors):
+            if np.abs(own_errors).max() > _NEGLIGIBLE_ERROR:
+                gradient = np.bincount(slots, np.repeat(own_errors, features.counts))
+                row_squares[used] += gradient**2
+                row[used] += rate * gradient / np.sqrt(row_squares[used])
         # The few transitions have far to go, and every word tells about them.
-        squares[1] += (seen - expected) ** 2
-        transitions += 5 * rate * (seen - expected) / np.sqrt(squares[1])
+        transition_squares += (seen - expected) ** 2
+        transitions += 5 * rate * (seen - expected) / np.sqrt(transition_squares)
     return weights, transitions

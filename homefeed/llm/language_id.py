@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from homefeed.llm import crf
-from homefeed.llm.batches import blocks, ranges, scramble, split_words, starts_of
+from homefeed.llm.batches import BLOCK_BYTES, blocks, ranges, scramble, split_words, starts_of
 from homefeed.llm.text import whole_text
 from homefeed.operators.grouping import top_per_key
 from homefeed.operators.joins import join_lookup
@@ -28,7 +28,8 @@ _FEATURE_BITS = 17
 # Feature 0 is the only one of a word without letters.
 _FEATURE_COUNT = 1 + (1 << _FEATURE_BITS)
 _LONGEST_GRAM, _LONGEST_AFFIX = 3, 4
-_CHAIN_WORDS = 512
+# With more languages than this, fewer words are labelled at once.
+_LANGUAGES_IN_FULL_BLOCK = 8
 _MEAN_SPAN_WORDS, _SPANS_PER_CHAIN, _CHAINS_PER_BATCH, _TRAINING_BATCHES = 12, 4, 48, 150
 _RESULT = (
     "lang_pred string, score double,"
@@ -46,7 +47,7 @@ class Lexicon(NamedTuple):
 class LanguageModel(NamedTuple):
     languages: list[str]
     lexicon: Lexicon
-    weights: np.ndarray
+    weights: crf.Weights
     transitions: np.ndarray
 
 
@@ -56,7 +57,8 @@ def fit_language_model(
     """Learn from the `text` and `lang` of a sample, which is all that is collected.
 
     It has at most `sample_documents` different texts, shared evenly among the languages, and a
-    stretch of at most `sample_chars` from each.
+    stretch of at most `sample_chars` from each. If there are more languages than that, it has one
+    text of each of those with the most rows. The weights take at most 17 MB for any number of them.
 
     A label names a whole document, so spans of several documents are spliced to show the model
     what a switch looks like. Rows with a null language or no letter teach nothing. The same rows
@@ -84,13 +86,14 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """One row per input row: `doc_id`, `lang_pred`, its mean word probability as `score`, and
     `spans`, the runs of words in one language (`lang`, `first_word` from 0, `n_words`).
 
-    Every word of a text is labelled, in consecutive chains of 512. A null text or one without a
+    A text of any length is one unbroken chain of all its words. A null text or one without a
     letter is `und` with score 0 and no spans, as is any text if the model knows no language. A tie
     goes to the least name. Rows never meet, so null ids and repeated rows pass as they are.
     """
+    block_bytes = BLOCK_BYTES // (1 + len(model.languages) // _LANGUAGES_IN_FULL_BLOCK) + 1
 
     def label(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks(batches):
+        for block in blocks(batches, block_bytes=block_bytes):
             yield pa.record_batch({"doc_id": block["doc_id"], **_label(block["text"], model)})
 
     texts = docs.select("doc_id", whole_text().alias("text"))
@@ -101,16 +104,15 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 def _sample(labelled: DataFrame, documents: int, chars: int, seed: int) -> list[tuple[str, str]]:
     known = labelled.where(F.col("lang").isNotNull())
-    count = known.select("lang").distinct().count()
-    if count > documents:
-        raise ValueError(f"{count} languages need a sample of more than {documents} documents")
+    commonest = known.groupBy("lang").count().orderBy(F.desc("count"), "lang").take(documents)
+    known = known.where(F.col("lang").isin([row.lang for row in commonest]))
     draw = F.xxhash64(F.lit(seed), "text")
     start = F.pmod(draw, F.greatest(F.length("text") - chars, F.lit(0)) + 1) + 1
     stretch = F.substr(whole_text(), start.cast("int"), F.lit(chars))
     stretches = known.select("lang", draw.alias("draw"), stretch.alias("text"))
     # Copies of a text share one draw, so that a flood of them can't fill the sample.
     draws = stretches.where(F.col("text").rlike(r"\p{L}")).select("lang", "draw").distinct()
-    chosen = _least_draws(materialize(draws, "draws"), documents // max(1, count))
+    chosen = _least_draws(materialize(draws, "draws"), documents // max(1, len(commonest)))
     sample = stretches.join(F.broadcast(chosen), ["lang", "draw"]).groupBy("lang", "draw")
     return sorted((row.lang, row.text) for row in sample.agg(F.min("text").alias("text")).collect())
 
@@ -227,11 +229,7 @@ def _label(texts: pa.Array, model: LanguageModel) -> dict[str, pa.Array]:
     if model.languages and len(indices):
         spelling = _Spelling.of(distinct)
         scores = spelling.features(model.lexicon).scores(model.weights) * spelling.has_letter
-        chains = ranges(np.zeros_like(counts), -(-counts // _CHAIN_WORDS)) * _CHAIN_WORDS
-        lengths = np.minimum(np.repeat(counts, -(-counts // _CHAIN_WORDS)) - chains, _CHAIN_WORDS)
-        marginals, _ = crf.forward_backward(
-            scores.take(indices, axis=1), lengths, model.transitions
-        )
+        marginals = crf.word_marginals(scores.take(indices, axis=1), counts, model.transitions)
         counted = marginals * spelling.has_letter[indices]
         means[:-1, counts > 0] = np.add.reduceat(
             counted, text_starts[:-1][counts > 0], 1, np.float64

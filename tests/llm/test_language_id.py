@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from homefeed.llm import crf, queries
+from homefeed.llm import crf, language_id, queries
 from homefeed.llm.language_id import fit_language_model, identify_languages
 from homefeed.llm.text import is_held_out
 from tests.compare import assert_rows
@@ -31,6 +31,29 @@ def test_forward_backward_equals_the_sum_over_all_paths():
                 moves[move] += chance
     found = crf.forward_backward(scores, lengths, transitions)
     assert np.allclose(found[0], marginals) and np.allclose(found[1], moves)
+    assert np.allclose(crf.word_marginals(scores, lengths, transitions), marginals)
+
+
+@pytest.mark.parametrize(("evidence", "stickiness"), [(1.0, 3), (0.0, 12), (0.01, 8)])
+def test_a_long_text_is_one_unbroken_chain(evidence, stickiness):
+    """With little evidence and sticky labels, the first word is still felt at the last."""
+    lengths = np.array([5_000, 1, 257, 256])
+    scores = evidence * np.random.default_rng(1).normal(size=(3, lengths.sum()))
+    scores[0, 0] = scores[1, 4_999] = 5
+    unbroken, _ = crf.forward_backward(scores, lengths, stickiness * np.eye(3))
+    with_empty_texts = np.insert(lengths, [0, 2, 4], 0)
+    found = crf.word_marginals(scores, with_empty_texts, stickiness * np.eye(3))
+    assert np.allclose(found, unbroken, rtol=1e-9, atol=0)
+
+
+def test_more_languages_than_the_sample_has_room_for(spark, monkeypatch):
+    monkeypatch.setattr(language_id, "_TRAINING_BATCHES", 5)
+    labelled = [(n, prose(n, 1), f"made-up-{n:04d}", None) for n in [*range(2_001), 2_000]]
+    model = fit_language_model(documents(spark, labelled))
+    assert model.languages == [row[2] for row in labelled[:-1] if row[0] != 1_999]
+    assert model.weights.table.nbytes < 17 * 2**20
+    found = identify_languages(documents(spark, labelled), model).collect()
+    assert len(found) == len(labelled) and {row.lang_pred for row in found} <= set(model.languages)
 
 
 def test_the_query_is_accurate_on_held_out_documents(spark, small_tables):
@@ -90,7 +113,7 @@ def test_copies_of_one_text_take_one_place_in_the_sample(spark):
     labelled = [(i, prose(i % 5), "la", None) for i in range(200)]
     model = fit_language_model(documents(spark, labelled), sample_documents=5)
     distinct = fit_language_model(documents(spark, labelled[:5]), sample_documents=5)
-    assert np.array_equal(model.weights, distinct.weights)
+    assert np.array_equal(model.weights.table, distinct.weights.table)
 
 
 def test_no_rows(spark):
