@@ -2,7 +2,6 @@
 
 from collections.abc import Iterable, Iterator
 from itertools import groupby, pairwise
-from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -29,18 +28,20 @@ def rows_of(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
             yield from zip(*(column.to_pylist() for column in batch.slice(first, 256).columns))
 
 
-def groups_of(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
-    """One batch for each stretch of rows that agree in the integer `key`."""
+def stretches_of(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[Iterator[pa.RecordBatch]]:
+    """Each stretch of rows that agree in `key`, which is never null, as a stream of slices."""
 
-    def pieces() -> Iterator[tuple[int, pa.RecordBatch]]:
+    def slices() -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
-            keys = batch[key].to_numpy()
-            cuts = [0, *(np.flatnonzero(keys[1:] != keys[:-1]) + 1).tolist(), len(batch)]
-            for first, end in pairwise(cuts):
-                yield keys[first], batch.slice(first, end - first)
+            ends = pc.run_end_encode(batch[key]).run_ends.to_pylist()
+            yield from (batch.slice(first, end - first) for first, end in pairwise([0, *ends]))
+
+    return (stretch for _, stretch in groupby(slices(), lambda part: part[key][0].as_py()))
 
-    for _, group in groupby(pieces(), itemgetter(0)):
-        parts = [part for _, part in group]
+
+def groups_of(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
+    """Each of the `stretches_of` a key as one batch."""
+    for parts in map(list, stretches_of(batches, key)):
         yield parts[0] if len(parts) == 1 else pa.concat_batches(parts)
 
 

@@ -38,19 +38,12 @@ def archived_pages(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     """Archive `pages` as WARC files, read those back, and say what they hold for each page."""
     path = f"{output_folder(spark, out_dir)}/warc"
     write_archives(spark.read.parquet(f"{data_dir}/pages.parquet"), path)
-    measured = (
-        read_archives(spark, path)
-        .where(~F.col("record_type").eqNullSafe("warcinfo"))
-        .withColumns(
-            {
-                "payload_bytes": F.octet_length("payload").cast("bigint"),
-                "payload_digest": F.sha1("payload"),
-            }
-        )
-        .drop("payload")
-    )
+    size = F.octet_length("payload").cast("bigint")
+    summary = {"payload_bytes": size, "payload_digest": F.sha1("payload")}
+    records = read_archives(spark, path, summary)
+    measured = records.where(~F.col("record_type").eqNullSafe("warcinfo"))
     stored = materialize(measured, "records")
-    return resolve_revisits(stored, ("payload_bytes", "payload_digest")).select(
+    return resolve_revisits(stored, list(summary)).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "problem"
     )
 
@@ -127,8 +120,8 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words the standard mix takes from each document."""
-    return standard_mix(read_documents(spark, data_dir)).documents.drop("text_hash")
+    """How many words the standard mix takes from each document, and in which of its slots."""
+    return standard_mix(read_documents(spark, data_dir)).documents.drop("text_hash", "readings")
 
 
 def embedding_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:

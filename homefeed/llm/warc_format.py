@@ -3,6 +3,7 @@
 import zlib
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import suppress
+from itertools import chain
 from typing import NamedTuple
 
 CRLF = b"\r\n"
@@ -11,6 +12,8 @@ _VERSION = b"WARC/1."
 _GZIP_MAGIC = b"\x1f\x8b"
 _GZIP_WINDOW = 31
 _READ_BYTES = 16 * 1024
+# Damage shows only some way past the place where it lies, and sound members may begin in between.
+_LOOK_BACK_BYTES = 1024 * 1024
 
 
 class Record(NamedTuple):
@@ -22,11 +25,11 @@ class Record(NamedTuple):
 
 
 class _DamagedMember(Exception):
-    """The gzip member that begins at `start` can't be inflated to its end."""
+    """A gzip member can't be inflated to its end. `read` has the last bytes taken for it."""
 
-    def __init__(self, start: int):
-        super().__init__(start)
-        self.start = start
+    def __init__(self, read: bytearray):
+        super().__init__()
+        self.read = read
 
 
 def format_record(fields: Mapping[str, object], block: bytes) -> bytes:
@@ -37,44 +40,50 @@ def format_record(fields: Mapping[str, object], block: bytes) -> bytes:
     return zlib.compress(record, level=1, wbits=_GZIP_WINDOW)
 
 
-def parse_records(data: bytes) -> Iterator[Record]:
-    """The records of a plain or gzipped file. After damage, reading goes on at the next record."""
-    if not data.startswith(_GZIP_MAGIC):
-        yield from _records(_in_pieces(data))
+def parse_records(content: Iterable[bytes]) -> Iterator[Record]:
+    """The records of a plain or gzipped file, whose `content` comes in pieces that are cut anywhere.
+
+    Only one record is held at a time. After damage, reading goes on at the next record.
+    """
+    pieces = chain.from_iterable(map(_in_pieces, content))
+    start = bytearray()
+    _fill(start, pieces, len(_GZIP_MAGIC))
+    if not start.startswith(_GZIP_MAGIC):
+        yield from _records(chain([start], pieces))
         return
-    start = 0
-    while start >= 0:
+    while start:
+        pieces = chain(_in_pieces(start), pieces)
         try:
-            yield from _records(_inflate(data, start))
+            yield from _records(_inflate(pieces))
             return
         except _DamagedMember as damage:
             yield Record({}, b"", "damaged gzip data")
-            start = _next_member(data, damage.start)
+            start = _next_member(damage.read[1:], pieces)
+
+
+def _fill(buffer: bytearray, pieces: Iterator[bytes], length: int) -> bool:
+    """Read on until `buffer` has this `length`, and tell whether the file was long enough."""
+    while len(buffer) < length and (piece := next(pieces, None)) is not None:
+        buffer += piece
+    return len(buffer) >= length
 
 
 def _records(pieces: Iterator[bytes]) -> Iterator[Record]:
     buffer = bytearray()
 
-    def read_on() -> bool:
-        piece = next(pieces, None)
-        buffer.extend(piece or b"")
-        return piece is not None
-
     def find(marker: bytes) -> int:
         searched = 0
         while (place := buffer.find(marker, searched)) < 0:
             searched = max(0, len(buffer) - len(marker))
-            if not read_on():
+            if not _fill(buffer, pieces, len(buffer) + 1):
                 break
         return place
 
-    while (start := find(_VERSION)) >= 0 or buffer.strip():
-        skipped = buffer[:start] if start >= 0 else buffer[:]
-        del buffer[: len(skipped)]
-        if skipped.strip():
+    while True:
+        if _skip_to(_VERSION, buffer, pieces):
             yield Record({}, b"", "bytes outside any record")
-        if start < 0:
-            continue
+        if not buffer:
+            return
         head_end = find(_BLANK_LINE)
         head = bytes(buffer[:head_end] if head_end >= 0 else buffer)
         del buffer[: len(head) + len(_BLANK_LINE)]
@@ -82,43 +91,60 @@ def _records(pieces: Iterator[bytes]) -> Iterator[Record]:
         if (length := whole_number(fields.get("content-length"))) is None:
             yield Record(fields, b"", "no content length")
             continue
-        while len(buffer) < length and read_on():
-            pass
+        _fill(buffer, pieces, length)
         block = bytes(buffer[:length])
         del buffer[:length]
         yield Record(fields, block, None if len(block) == length else "block cut short")
 
 
-def _in_pieces(data: bytes, start: int = 0) -> Iterator[bytes]:
-    return (data[place : place + _READ_BYTES] for place in range(start, len(data), _READ_BYTES))
+def _skip_to(marker: bytes, buffer: bytearray, pieces: Iterator[bytes]) -> bool:
+    """Drop all before the next `marker` or the end, and tell whether that was more than blanks."""
+    skipped_any = False
+    while (place := buffer.find(marker)) < 0:
+        passed = max(0, len(buffer) - len(marker))
+        skipped_any |= bool(buffer[:passed].strip())
+        del buffer[:passed]
+        if not _fill(buffer, pieces, len(buffer) + 1):
+            place = len(buffer)
+            break
+    skipped_any |= bool(buffer[:place].strip())
+    del buffer[:place]
+    return skipped_any
+
+
+def _in_pieces(data: bytes) -> Iterator[bytes]:
+    return (data[place : place + _READ_BYTES] for place in range(0, len(data), _READ_BYTES))
 
 
-def _inflate(data: bytes, start: int) -> Iterator[bytes]:
-    """The content of all gzip members from `start` on, a little at a time."""
-    member, read_to = zlib.decompressobj(_GZIP_WINDOW), start
-    for piece in _in_pieces(data, start):
-        read_to += len(piece)
+def _inflate(pieces: Iterator[bytes]) -> Iterator[bytes]:
+    """The content of one gzip member after another, a little at a time."""
+    member, read = zlib.decompressobj(_GZIP_WINDOW), bytearray()
+    for piece in pieces:
+        del read[:-_LOOK_BACK_BYTES]
+        read += piece
         while piece:
             try:
                 content = member.decompress(piece)
             except zlib.error as error:
-                raise _DamagedMember(start) from error
+                raise _DamagedMember(read) from error
             yield content
             piece = member.unused_data
             if member.eof:
-                member, start = zlib.decompressobj(_GZIP_WINDOW), read_to - len(piece)
-    if start < len(data):
-        raise _DamagedMember(start)
+                member, read = zlib.decompressobj(_GZIP_WINDOW), bytearray(piece)
+    if read:
+        raise _DamagedMember(read)
 
 
-def _next_member(data: bytes, place: int) -> int:
-    """Where the first gzip member after `place` begins that opens with a record; -1 if none."""
-    while (place := data.find(_GZIP_MAGIC, place + 1)) >= 0:
+def _next_member(buffer: bytearray, pieces: Iterator[bytes]) -> bytearray:
+    """What has been read from the next gzip member on that opens with a record; empty if none."""
+    while True:
+        _skip_to(_GZIP_MAGIC, buffer, pieces)
+        _fill(buffer, pieces, _READ_BYTES)
         with suppress(zlib.error):
             member = zlib.decompressobj(_GZIP_WINDOW)
-            if member.decompress(data[place : place + _READ_BYTES], len(_VERSION)) == _VERSION:
-                break
-    return place
+            if not buffer or member.decompress(buffer[:_READ_BYTES], len(_VERSION)) == _VERSION:
+                return buffer
+        del buffer[:1]
 
 
 def _parse_fields(head: bytes) -> dict[str, str]:

@@ -1,12 +1,13 @@
 """Reading WARC archives, with segmented records put together from whichever files hold them."""
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from homefeed.llm.batches import BLOCK_BYTES, rows_of
+from homefeed.llm.file_pieces import files_of, read_in_pieces
 from homefeed.llm.warc_format import Record, http_payload, parse_records, whole_number
 from homefeed.operators.joins import join_lookup
 from homefeed.storage import materialize
@@ -35,10 +36,14 @@ _SCHEMA = ", ".join(
     f"{name} {str(kind).replace('int64', 'bigint')}" for name, kind in _TYPES.items()
 )
 _HEAD = [name for name in _TYPES if name not in ("problem", "payload")]
+# For each kind of file, a byte that occurs in every record or gzip member.
+_CUTS = {".warc": "\n", ".gz": "\x1f"}
 
 
-def read_archives(spark: SparkSession, path: str) -> DataFrame:
-    """One row per logical record of the plain or gzipped WARC files in `path`.
+def read_archives(
+    spark: SparkSession, path: str, summary: Mapping[str, Column] | None = None
+) -> DataFrame:
+    """One row per logical record of the `.warc` and `.gz` files in `path`.
 
     The columns are `file`, `record_id`, `record_type`, `url`, `date`, `content_type`, `page_id`,
     `stated_digest`, `refers_to_id`, `problem` and `payload`. The payload of an HTTP message is its
@@ -46,15 +51,27 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
 
     Damage never stops the job: a record whose segments don't run from 1 without a gap, don't add up
     to the stated total length, or whose framing is broken has a `problem` and no payload. A record
-    stored twice is returned twice. No files give no rows. A task holds one file, as stored, at a
-    time. Only segments are stored and shuffled; whole records are parsed anew for each action.
+    stored twice is returned twice. No files give no rows.
+
+    A file of any size streams through one task, and only segments are shuffled. Whole records are
+    parsed anew for each action, unless you name a `summary`: columns that are computed from the
+    payload and stored in its place, in a single pass over the files.
     """
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
-    parsed = files.select("path", "content").mapInArrow(_parse, _SCHEMA)
-    segments = materialize(parsed.where(F.col("segment").isNotNull()), "segments")
+    plain, gzipped = (
+        read_in_pieces(spark, path, extension, cut).mapInArrow(_parse, _SCHEMA)
+        for extension, cut in _CUTS.items()
+    )
+    parsed, is_segment = plain.union(gzipped), F.col("segment").isNotNull()
+    if summary is None:
+        joined = _reassemble(materialize(parsed.where(is_segment), "segments"))
+    else:
+        narrowed = parsed.withColumns({**summary, "payload": F.when(is_segment, F.col("payload"))})
+        stored = materialize(narrowed, "records")
+        joined = _reassemble(stored.where(is_segment)).withColumns(summary).drop("payload")
+        parsed = stored.drop("payload")
     return (
-        parsed.where(F.col("segment").isNull())
-        .unionByName(_reassemble(segments))
+        parsed.where(~is_segment)
+        .unionByName(joined)
         .withColumn("page_id", F.col("page_id").try_cast("bigint"))
         .drop("origin_id", *_NUMBER_FIELDS)
     )
@@ -123,10 +140,8 @@ def _gap_or_misfit(blocks: Column) -> Column:
 
 
 def _parse(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for path, content in zip(batch["path"], batch["content"], strict=True):
-            records = parse_records(content.as_py())
-            yield from _in_batches(_row(path.as_py(), record) for record in records)
+    for path, content in files_of(batches):
+        yield from _in_batches(_row(path, record) for record in parse_records(content))
 
 
 def _row(path: str, record: Record) -> dict:

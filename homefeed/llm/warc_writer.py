@@ -4,6 +4,7 @@ import base64
 import hashlib
 import uuid
 from collections.abc import Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime
 from typing import NamedTuple
 from urllib.parse import quote
@@ -23,6 +24,7 @@ _HTTP_HEAD = (
 )
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _URL_PUNCTUATION = "%:/?#[]@!$&'()*+,;="
+_RENAMES_AT_ONCE = 16
 
 
 class Layout(NamedTuple):
@@ -74,9 +76,13 @@ def write_archives(
     as_text = files.select(F.col("content").cast("string"))
     as_text.write.options(lineSep="\0", maxRecordsPerFile=1, compression="none").text(path)
     spark = pages.sparkSession
-    for name in storage.file_names(spark, path):
+
+    def rename(name: str) -> None:
         storage.move_folder(spark, f"{path}/{name}", f"{path}/{name.removesuffix('.txt')}.warc.gz")
 
+    with ThreadPoolExecutor(_RENAMES_AT_ONCE) as pool:
+        list(pool.map(rename, storage.file_names(spark, path)))
+
 
 def _files(
     batches: Iterable[pa.RecordBatch], date: str, layout: Layout

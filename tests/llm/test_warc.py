@@ -1,10 +1,14 @@
 import gzip
 import random
+import tracemalloc
+from hashlib import sha1
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from homefeed.llm import queries, sql
+from homefeed.llm.file_pieces import read_in_pieces
 from homefeed.llm.warc_format import parse_records
 from homefeed.llm.warc_reader import read_archives, resolve_revisits
 from homefeed.llm.warc_writer import Layout, write_archives
@@ -99,7 +103,9 @@ def test_segments_are_ordered_and_verified(spark, tmp_path):
 
 def test_damage_is_reported_and_reading_goes_on():
     def problems(data: bytes) -> list:
-        return [found.problem for found in parse_records(data)]
+        found = list(parse_records([data]))
+        assert list(parse_records(data[n : n + 1] for n in range(len(data)))) == found
+        return [one.problem for one in found]
 
     sound = record(b"body")
     assert problems(b"") == []
@@ -128,6 +134,55 @@ def test_a_damaged_gzip_member_costs_only_its_own_record(damage):
     blocks = [random.Random(seed).randbytes(40_000) for seed in range(4)]
     members = [gzip.compress(record(block), mtime=0) for block in blocks]
     members[1] = damage(members[1])
-    found = list(parse_records(b"".join(members)))
+    found = list(parse_records(members))
     assert [one.block for one in found if not one.problem] == [blocks[0], *blocks[2:]]
     assert [one.problem for one in found if one.problem] == ["damaged gzip data"]
+
+
+@pytest.mark.parametrize("extension", [".warc", ".warc.gz"])
+def test_a_large_file_is_read_in_small_pieces(spark, tmp_path, extension):
+    blocks = [random.Random(n).randbytes(20_000) + b"\n\x1f"[n % 2 :] for n in range(1_500)]
+    stored = [record(block, f"WARC-Page-ID: {n}") for n, block in enumerate(blocks)]
+    stored = [gzip.compress(one, 1) for one in stored] if "gz" in extension else stored
+    (tmp_path / f"large{extension}").write_bytes(b"".join(stored))
+    assert_rows(
+        read_archives(spark, str(tmp_path), {"sha": F.sha1("payload")}).select("page_id", "sha"),
+        [(n, sha1(block).hexdigest()) for n, block in enumerate(blocks)],
+    )
+    pieces = read_in_pieces(spark, str(tmp_path), Path(f"x{extension}").suffix, "\n")
+    assert pieces.agg(F.max(F.octet_length("piece"))).first()[0] < 20_000
+
+    tracemalloc.start()
+    assert sum(1 for _ in parse_records([*stored, *[bytes(20_000)] * 1_500])) == 1_501
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 1_000_000
+
+
+def test_written_archives_can_be_read_by_plain_python(spark, folder):
+    pages = [(n, None, prose(n, 40 * n), "x") for n in range(30)]
+    layout = Layout(chunk_bytes=300, segment_bytes=1000, file_bytes=9_000)
+    write_archives(spark.createDataFrame(pages, PAGES), f"{folder}/warc", layout=layout)
+    parts, page_ids = {}, {}
+    for file in Path(folder, "warc").glob("*.warc.gz"):
+        rest = gzip.decompress(file.read_bytes())
+        while rest:
+            head, rest = rest.split(b"\r\n\r\n", 1)
+            fields = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
+            length = int(fields["Content-Length"])
+            block, rest = rest[:length], rest[length + 4 :]
+            origin = fields.get("WARC-Segment-Origin-ID", fields["WARC-Record-ID"])
+            parts.setdefault(origin, {})[int(fields.get("WARC-Segment-Number", 1))] = block
+            if fields["WARC-Type"] == "response":
+                page_ids[origin] = int(fields["WARC-Page-ID"])
+
+    payloads = dict.fromkeys(page_ids.values(), b"")
+    for origin, page_id in page_ids.items():
+        message = b"".join(block for _, block in sorted(parts[origin].items()))
+        size, body = message.split(b"\r\n\r\n", 1)[1].split(b"\r\n", 1)
+        while length := int(size, 16):
+            payloads[page_id] += body[:length]
+            size, body = body[length + 2 :].split(b"\r\n", 1)
+    assert payloads == {page[0]: page[2].encode() for page in pages}
+    responses = read_archives(spark, f"{folder}/warc").where("record_type = 'response'")
+    assert_rows(responses.select("page_id", "payload"), payloads.items())
