@@ -10,12 +10,13 @@ from collections.abc import Mapping, Sequence
 from itertools import chain
 from typing import NamedTuple
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from homefeed.functions.numbers import floor_div
 from homefeed.llm.text import text_hash, whole_text, word_count, words
-from homefeed.operators.joins import join_lookup
+from homefeed.operators.joins import broadcast_if_small, join_lookup, join_salted
 from homefeed.operators.running import count_before, sum_before, with_running_by_rank
 from homefeed.storage import materialize
 
@@ -24,7 +25,8 @@ Weights = Mapping[str | None, float] | Sequence[float]
 
 class Mix(NamedTuple):
     """`documents` has one row per input row: `doc_id`, `size`, `source_size`, `target`, `taken`,
-    `source` and `text_hash`.
+    `source`, `text_hash`, the `slots` that hold its words, and its `readings`: for each epoch the
+    `slot` and `place` at which the mix starts on it, and the `n_words` that it takes.
 
     `pieces` has one row per run of a document's words in a block: `slot`, `place` (in the block),
     `doc_id`, `text_hash`, `epoch`, `first_word` (from 0) and `n_words`. Slots give the order of
@@ -70,8 +72,13 @@ def mix_sources(
     pieces = _cut_into_blocks(sized, block_words, seed).join(
         _ranked_slots(sources), ["source_no", "block"]
     )
-    taken = pieces.groupBy("record").agg(F.sum("n_words").alias("taken"))
-    documents = sized.join(taken, "record", "left").select(
+    reading = F.struct("slot", "place", F.col("words_read").alias("n_words"))
+    scheduled = pieces.groupBy("record").agg(
+        F.sum("n_words").alias("taken"),
+        F.sort_array(F.collect_set("slot")).alias("slots"),
+        F.sort_array(F.collect_list(F.when(F.col("first_word") == 0, reading))).alias("readings"),
+    )
+    documents = sized.join(scheduled, "record", "left").select(
         "doc_id",
         "size",
         "source_size",
@@ -79,11 +86,52 @@ def mix_sources(
         F.zeroifnull("taken").alias("taken"),
         "origin.source",
         "text_hash",
+        *(F.coalesce(name, F.array()).alias(name) for name in ("slots", "readings")),
     )
     columns = ("slot", "place", "doc_id", "text_hash", "epoch", "first_word", "n_words")
     return Mix(documents, pieces.select(*columns))
 
 
+def whole_documents(docs: DataFrame, mix: Mix) -> DataFrame:
+    """Each row of `docs` once per reading, in the order of the slots at which the readings start.
+
+    The one text in which a source's target ends is taken whole if the mix takes at least half of
+    it. Rows that agree in id and text can't be told apart, and the least stands for all.
+    """
+    key = F.struct("doc_id", "text_hash").alias("key")
+    whole = F.filter("readings", lambda reading: 2 * reading["n_words"] >= F.col("size"))
+    planned = materialize(mix.documents.select(key, whole.alias("readings")), "readings")
+    readings = planned.select("key", F.inline("readings")).drop("n_words")
+    rows = docs.select(F.struct("doc_id", text_hash()).alias("key"), F.struct("*").alias("row"))
+    if planned.groupBy("key").count().where(F.col("count") > 1).isEmpty():
+        read = rows.join(broadcast_if_small(readings), "key")
+    else:
+        least = rows.groupBy("key").agg(F.min("row").alias("row"))
+        read = join_salted(readings, least, ["key"], "slot")
+    return read.orderBy("slot", "place").select("row.*")
+
+
+def numbered_as_stored(docs: DataFrame) -> DataFrame:
+    """Add each row's `slot`, gapless from 0, in the order of the Parquet files that hold `docs`.
+
+    Spark reads files in no fixed order, so this is how the order of a stored mix is carried on.
+    Rows that don't come straight from files are stored first, in the order that they have.
+    """
+    try:
+        stored = docs.alias("stored")
+        stored.metadataColumn("_metadata")
+    except AnalysisException:
+        stored = materialize(docs, "unnumbered")
+    placed = stored.select(F.struct("*").alias("row"), "_metadata.file_path", "_metadata.row_index")
+    sizes = placed.groupBy("file_path").count()
+    before = {"before": sum_before(F.col("count"))}
+    files = materialize(with_running_by_rank(sizes, [], ["file_path", "count"], before), "files")
+    return join_lookup(placed, files, ["file_path"], "row_index").select(
+        *(F.col("row")[name].alias(name) for name in docs.columns if name.lower() != "slot"),
+        (F.col("before") + F.col("row_index")).alias("slot"),
+    )
+
+
 def block_texts(docs: DataFrame, pieces: DataFrame) -> DataFrame:
     """Each `slot` with its `text`: single spaces between words, and a line for each piece."""
     key = F.struct("doc_id", "text_hash").alias("key")
@@ -197,6 +245,7 @@ def _cut_into_blocks(sized: DataFrame, block_words: int, seed: int) -> DataFrame
             {
                 "place": piece_start - block_start,
                 "first_word": piece_start - start,
+                "words_read": end - start,
                 "n_words": F.least(end, block_start + block_words) - piece_start,
             }
         )

@@ -1,6 +1,7 @@
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from homefeed.llm import queries
 from homefeed.llm.mixing import block_texts, mix_sources
@@ -45,10 +46,10 @@ def test_the_query_meets_every_target_and_reruns_agree(spark, small_tables):
     docs = queries.read_documents(spark, small_tables)
     rows = queries.source_mix(spark, small_tables).collect()
     assert_standard_mix(rows, docs.select("doc_id", "text", "source").collect())
-    assert_rows(queries.standard_mix(docs.repartition(7)).documents.drop("text_hash"), rows)
+    assert_rows(queries.standard_mix(docs.repartition(7)).documents.select(*rows[0].asDict()), rows)
 
 
-def test_odd_rows(spark):
+def test_odd_rows(spark, joins):
     inputs = [
         *[(1, None, "blank"), (2, " ", "blank"), (3, prose(3, 50_000), "Z"), (4, prose(4), None)],
         *[(5, prose(5), "é"), (5, prose(5), "é"), (None, prose(6), "a"), (7, "one", "")],
@@ -75,6 +76,34 @@ def test_every_stretch_of_the_mix_holds_the_weights(spark):
         )
 
 
+def test_slots_and_words_taken_are_those_of_a_plain_schedule(spark):
+    rows = [(n, prose(n, 3 + n * 7 % 50), "en", "abc"[n % 3]) for n in range(90)]
+    docs, block_words = documents(spark, rows), 32
+    draws = docs.select(F.explode(F.lit([0, 1])).alias("epoch"), "doc_id", "text").orderBy(
+        "epoch", F.xxhash64(F.lit(0), "epoch", "doc_id", F.xxhash64("text"))
+    )
+    streams = {source: [] for source in "abc"}
+    for row in draws.collect():
+        streams[rows[row.doc_id][3]] += [row.doc_id] * len(words_of(row.text))
+    targets = targets_by_resharing({source: len(ids) // 2 for source, ids in streams.items()})
+    blocks = {}
+    for source, ids in streams.items():
+        read = ids[: int(targets[source] + 0.5)]
+        blocks[source] = [read[n : n + block_words] for n in range(0, len(read), block_words)]
+
+    owners = [source for source in "abc" for _ in blocks[source]]
+    bits, slots = (len(owners) - 1).bit_length(), {n: [] for n in range(90)}
+    for slot in range(1 << bits):
+        if (point := int(f"{slot:0{bits}b}"[::-1], 2)) < len(owners):
+            for doc_id in blocks[owners[point]].pop(0):
+                slots[doc_id].append(slot)
+    mix = mix_sources(docs, (5, 2, 1), volume=1.5, max_epochs=2, block_words=block_words)
+    assert_rows(
+        mix.documents.select("doc_id", "taken", "slots"),
+        [(doc_id, len(own), sorted(set(own))) for doc_id, own in slots.items()],
+    )
+
+
 def test_no_rows(spark):
     mix = queries.standard_mix(documents(spark, []))
     assert mix.documents.isEmpty() and mix.pieces.isEmpty()

@@ -1,8 +1,12 @@
 from collections import Counter
+from hashlib import sha256
 
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
+from homefeed.llm.queries import default_tokenizer
+from tests.compare import assert_rows
 from tests.llm.corpus import documents, prose
 
 CLEAN = [(i, prose(i, 200), "en", "abc"[i % 3]) for i in range(60)]
@@ -42,6 +46,39 @@ def test_the_mixing_stage_repeats_and_drops_whole_documents(spark):
     assert Counter(row[3] for row in kept.elements()) == {"a": 40, "b": 33, "c": 17}
 
 
+def test_the_mixing_stage_counts_repeated_rows_and_rows_without_an_id(spark):
+    rows = [CLEAN[0]] * 5 + [(None, *CLEAN[3][1:])] * 3 + [(None, *CLEAN[n][1:]) for n in (6, 9)]
+    kept = kept_by(spark, corpus_pipeline.mix_to_weights, rows)
+    assert kept.total() == 15
+    assert all(count <= kept[row] <= 2 * count for row, count in Counter(rows).items())
+
+
+def test_every_prefix_of_the_tokenised_mix_holds_the_target_shares(spark, folder):
+    docs = documents(spark, [(n, prose(n, 500), "en", "abc"[n % 3]) for n in range(600)])
+    mixed = corpus_pipeline.mix_to_weights(spark, docs, "")
+    mixed.write.option("maxRecordsPerFile", 70).parquet(f"{folder}/mix")
+    tokenised = corpus_pipeline.tokenise(spark, spark.read.parquet(f"{folder}/mix"), "")
+    slots, ids, sources = zip(*sorted(tokenised.select("slot", "doc_id", "source").collect()))
+    assert list(slots) == list(range(900))
+    assert list(ids) == [row.doc_id for row in mixed.collect()]
+    seen = Counter()
+    for source in sources:
+        seen[source] += 1
+        for name, share in {"a": 12 / 27, "b": 10 / 27, "c": 5 / 27}.items():
+            blocks_off = abs(seen[name] - share * seen.total()) * 500 / 2048
+            assert blocks_off < 4
+
+
+def test_the_last_stage_gives_the_ids_of_the_tokenizer(spark):
+    rows = [CLEAN[0][:2], CLEAN[0][:2], (None, "Ünïcode 😀"), (1, None), (2, "")]
+    tokenizer, expected = Tokenizer.from_file(default_tokenizer()), []
+    for slot, (doc_id, text) in enumerate(rows):
+        ids = tokenizer.encode(text or "", add_special_tokens=False).ids
+        decoded = tokenizer.decode(ids, skip_special_tokens=False).encode()
+        expected.append((doc_id, "en", "web", slot, len(ids), ids, sha256(decoded).hexdigest()))
+    assert_rows(corpus_pipeline.tokenise(spark, documents(spark, rows), ""), expected)
+
+
 @pytest.mark.parametrize(
     "rows", [[], [*CLEAN, *ODD, *CLEAN[:5], (100, None), (101, CLEAN[7][1] + " x")]]
 )
