@@ -1,7 +1,8 @@
 """From raw documents to a tokenised training mix.
 
 Each stage takes `(spark, docs, sf_dir)`. All but the last return the columns of `documents`, with
-whole, unchanged texts; other columns of their input are left behind. An empty table stays empty.
+whole, unchanged texts of any length; other columns of their input are left behind. An empty table
+stays empty.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from homefeed.llm import decisions
 from homefeed.llm.bpe import encode_documents
 from homefeed.llm.exact_duplicates import exact_duplicates
+from homefeed.llm.mixing import numbered_as_stored, whole_documents
 from homefeed.llm.near_duplicates import near_duplicates
 from homefeed.llm.quality import quality_verdicts
 from homefeed.llm.queries import default_tokenizer, read_documents, standard_mix
@@ -43,18 +45,22 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document as often as the standard mix reads it: never, once, or twice under one id.
 
+    Rows come in the order of the schedule, so every stretch holds the sources in their proportions.
     The one text in which a source's target ends is taken whole if the mix takes at least half of
-    it. Texts without words are never taken.
+    it. Texts without words are never taken. Repeated rows and rows without an id each count.
     """
     docs = docs.select(*DOCUMENT_COLUMNS)
-    readings = F.zeroifnull(F.round(F.try_divide("taken", "size")))
-    return decisions.apply(docs, standard_mix(docs).documents, readings)
+    return whole_documents(docs, standard_mix(docs))
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each row's token ids, none for a null text, and a digest of the text that they decode to."""
-    keys = ("doc_id", "lang", "source")
-    return encode_documents(docs, default_tokenizer(), keys, decode=True).select(
+    """Each row's token ids, none for a null text, and a digest of the text that they decode to.
+
+    `slot` numbers the rows in the order of the stored mix. Sort by it for training.
+    """
+    keys = ("doc_id", "lang", "source", "slot")
+    encoded = encode_documents(numbered_as_stored(docs), default_tokenizer(), keys, decode=True)
+    return encoded.select(
         *keys,
         F.size("token_ids").cast("bigint").alias("n_tokens"),
         "token_ids",
