@@ -1,27 +1,47 @@
 """Finding licences by the digests of canonical texts.
 
 Two texts are the same licence if they differ only in what the SPDX matching guidelines disregard:
-case, white space, punctuation, list markers, copyright lines and equivalent spellings. Those are
-taken out, and what remains is hashed and joined with the known digests. One changed word is
+case, white space, punctuation, list markers, copyright statements and equivalent spellings. Those
+are taken out, and what remains is hashed and joined with the known digests. One changed word is
 another text, so a modified licence never passes for its original. Everything runs in the JVM.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from homefeed.functions.json_text import evaluated_once
+from homefeed.llm.licence_digests import LONG_TEXTS
 from homefeed.llm.licence_texts import common_licences
 from homefeed.llm.text import text_hash, whole_text
-from homefeed.operators.joins import broadcast_if_small
+from homefeed.operators.joins import broadcast_if_small, join_lookup
 from homefeed.storage import materialize
 
-# These patterns see lower-case text. A wrapped line of a licence may start with "copyright" too.
-_LINE_START = r"(?m)^[^\p{L}\p{N}©(\n]*+"
-_COPYRIGHT = (
-    r"(?:copyright\b(?![^\p{L}\p{N}\n]*+(?:$|notice|holder|owner|law\b|and\b|or\b))"
-    r"|©|\(c\) *\d{4}|all rights reserved[^\p{L}\p{N}\n]*+$).*"
+# "Copyright" opens a statement only ahead of a sign, a year, a blank to fill in or a name, since
+# the wording of licences uses that word too.
+_STATEMENT_START = (
+    r"(?:(?i:copyright):? *(?=\([cC]\)|[©\d\[<{])|©|\([cC]\) *(?=\d{4})"
+    r"|Copyright +(?!(?i:notice|holder|owner|licen|law|act|treaty|and\b|or\b))(?=\p{Lu}))"
+)
+# Words that are no part of a holder's name. Terms begin there, even without a full stop.
+_TERMS_WORDS = (
+    "permission|permitted|licen[cs]e[ds]?|released|distributed|available|redistribution|everyone"
+    "|this|you|use|commercial|noncommercial|only|not|no|is|are|may|must|shall|forbidden|prohibited"
+    "|all rights|spdx"
 )
-_LIST_MARKER = r"\(?(?:\d{1,2}|[a-z]|[ivx]{2,4})[.)](?=[ \t])"
+# A full stop ends a statement, but not after an initial or a title, or ahead of more of the name.
+_INNER_STOP = (
+    r"(?<=\b\p{Lu}|\b[DJS]r)\.|\.(?=[^\s\p{Lu}])|\.(?= +(?:[<(&\d]|and\b|or\b|Ltd|Inc|\S+@))"
+)
+_TERMS_START = rf"(?<![\w@./-])(?i:{_TERMS_WORDS})(?![\w@]|[.-]\w)"
+_HOLDER = rf"(?:(?!{_TERMS_START})[^.;\n]|{_INNER_STOP})*+"
+_COPYRIGHT = rf"(?=[cC©(aA])(?:{_STATEMENT_START}{_HOLDER}|(?i:all rights reserved))"
+# This sees lower-case text. Lines are wrapped anywhere, so a marker need not open one.
+_LIST_MARKER = r"(?<!\S)(?=\(?\w{1,4}[.)](?!\S))(?<!version\W{1,9})\(?(?:\d\d?|[a-z]|[ivx]+)[.)]"
 _NOT_WORDING = r"[^\p{L}\p{N}\n]+"
+_OPENING_CHARS = 12
+_FINGERPRINT = "licence string, opening string, length int, digest string"
 
 # Spellings, and the ones that stand for them. Stems cover all forms of a word.
 _EQUIVALENTS = {
@@ -60,48 +80,111 @@ def canonical_text(text: Column) -> Column:
     return _one_line(_canonical_lines(text))
 
 
-def scan_licences(docs: DataFrame, known: DataFrame) -> DataFrame:
-    """Each document with the licences that it is, or holds as a whole paragraph or line.
+def fingerprints(known: DataFrame) -> DataFrame:
+    """Each `licence` with the `opening`, `length` and `digest` of its canonical `text`."""
+    wordings = known.select("licence", evaluated_once(canonical_text(whole_text())).alias("text"))
+    return wordings.where(F.col("text") != "").select(
+        "licence",
+        F.left("text", F.lit(_OPENING_CHARS)).alias("opening"),
+        F.length("text").alias("length"),
+        F.sha2("text", 256).alias("digest"),
+    )
 
-    Returns `doc_id`, `canonical_sha256`, `licence` (the one that the entire text is, else null),
-    `licences` (all that were found, sorted) and `text_hash`. Of known texts with one wording, the
-    least name counts. A null text, or one with no wording, matches nothing. Repeated rows give one
-    row, a null id is kept, and no rows give no rows. Only digests are joined or shuffled.
-    """
-    wordings = known.select("licence", canonical_text(whole_text()).alias("wording"))
-    digests = wordings.where(F.col("wording") != "").groupBy(F.sha2("wording", 256).alias("digest"))
-    catalogue = materialize(digests.agg(F.min("licence").alias("licence")), "licences")
 
-    lines = F.col("lines")
-    parts = F.concat(
-        F.array(_one_line(lines)),
-        F.transform(F.split(lines, "\n\n+"), _one_line),
-        F.split(lines, "\n"),
-    )
-    units = (
-        docs.select("doc_id", text_hash(), _canonical_lines(whole_text()).alias("lines"))
+def scan_licences(
+    docs: DataFrame, known: DataFrame, long_texts: Sequence[tuple] = LONG_TEXTS
+) -> DataFrame:
+    """Each document with the licences that it is, or holds as a run of whole lines.
+
+    `known` has the texts to look for, and `long_texts` the `fingerprints` of further ones. Returns
+    `doc_id`, `canonical_sha256`, `licence` (the one that the entire text is, else null), `licences`
+    (all that were found, sorted) and `text_hash`. Only `licence` vouches that no terms were added.
+    `licences` also has notices that a licence quotes, as the GPL does its "or later" header.
+
+    Of known texts with one wording, the least name counts; one of under twelve letters is found
+    only as an entire text. A null text, or one with no wording, matches nothing, and one of any
+    length is searched whole. Repeated rows give one row, a null id is kept, and no rows give no
+    rows. A text is read a second time only if one of its lines opens like a known text.
+    """
+    given = docs.sparkSession.createDataFrame(list(long_texts), _FINGERPRINT)
+    catalogue = materialize(fingerprints(known).union(given).dropna(), "licences")
+    names = catalogue.groupBy("digest").agg(F.min("licence").alias("licence"))
+    openings = catalogue.groupBy("opening").agg(F.collect_set("length").alias("lengths"))
+
+    keyed = docs.select(F.struct("doc_id", text_hash()).alias("key"), whole_text().alias("text"))
+    digested = materialize(_digests_and_leads(keyed, openings), "digests")
+    leads = digested.where(F.size("leads") > 0).select("key", "leads")
+    parts = _digests_of_parts(keyed.join(broadcast_if_small(leads), "key"))
+    found = join_lookup(parts, names, ["digest"], "key").groupBy("key")
+    held = materialize(found.agg(F.collect_set("licence").alias("held")), "held")
+    every_name = F.array_append(F.coalesce("held", F.array()), F.col("licence"))
+    return (
+        join_lookup(digested, names, ["digest"], "key", "left")
+        .join(broadcast_if_small(held), "key", "left")
         .select(
-            "doc_id", "text_hash", F.posexplode(F.array_distinct(parts)).alias("unit", "wording")
+            "key.doc_id",
+            F.col("digest").alias("canonical_sha256"),
+            "licence",
+            F.sort_array(F.array_distinct(F.array_compact(every_name))).alias("licences"),
+            "key.text_hash",
         )
-        .select("doc_id", "text_hash", "unit", F.sha2("wording", 256).alias("digest"))
     )
-    is_entire = F.col("unit") == 0
-    return (
-        units.join(broadcast_if_small(catalogue), "digest", "left")
-        .where(is_entire | F.col("licence").isNotNull())
-        .groupBy("doc_id", "text_hash")
-        .agg(
-            F.max(F.when(is_entire, F.col("digest"))).alias("canonical_sha256"),
-            F.max(F.when(is_entire, F.col("licence"))).alias("licence"),
-            F.sort_array(F.collect_set("licence")).alias("licences"),
-        )
-        .select("doc_id", "canonical_sha256", "licence", "licences", "text_hash")
+
+
+def _digests_and_leads(keyed: DataFrame, openings: DataFrame) -> DataFrame:
+    """Each text's `digest`, and its `leads`: the known openings at which one of its lines starts."""
+    lines = F.col("lines")
+    from_line_start = rf"(?m)^(?=((?:.\n*+){{{_OPENING_CHARS}}}))"
+    own_openings = F.transform(F.regexp_extract_all(lines, F.lit(from_line_start)), _one_line)
+    opened = (
+        keyed.select("key", evaluated_once(_canonical_lines(F.col("text"))).alias("lines"))
+        .withColumn("digest", evaluated_once(F.sha2(_one_line(lines), 256)))
+        .select("key", "digest", F.explode_outer(F.array_distinct(own_openings)).alias("opening"))
     )
+    lead = F.when(F.col("lengths").isNotNull(), F.struct("opening", "lengths"))
+    matched = join_lookup(opened, openings, ["opening"], "key", "left")
+    return matched.groupBy("key", "digest").agg(F.collect_set(lead).alias("leads"))
+
+
+def _digests_of_parts(led: DataFrame) -> DataFrame:
+    """The `digest` of each run of whole lines that opens, and is as long, as a known text."""
+    # `breaks` has a bar at place n if a line break follows the first n characters of the wording.
+    lines = F.col("lines")
+    breaks = F.regexp_replace(F.concat(F.lit("-\n"), lines, F.lit("\n")), r".\n+", "|")
+    layout = F.struct(_wide(_one_line(lines)).alias("wording"), _wide(breaks).alias("breaks"))
+    # A lambda's argument is used in place, whereas a binary column is copied for every use.
+    digests = F.transform(F.array(layout), lambda own: _led_digests(own["wording"], own["breaks"]))
+    canonical = evaluated_once(_canonical_lines(F.col("text"))).alias("lines")
+    return led.select("key", "leads", canonical).select("key", F.explode(digests[0]).alias("digest"))
+
+
+def _led_digests(wording: Column, breaks: Column) -> Column:
+    def part(text: Column, start: Column, length: Column | int) -> Column:
+        return F.substring(text, 4 * start + 1, 4 * length)
+
+    def is_break(place: Column) -> Column:
+        return part(breaks, place, 1) == _wide(F.lit("|"))
+
+    def digests_from(start: Column) -> Column:
+        def onward(length: Column | int) -> Column:
+            return F.decode(part(wording, start, length), "UTF-32")
+
+        leads = F.filter("leads", lambda lead: lead["opening"] == onward(_OPENING_CHARS))
+        lengths = F.filter(F.flatten(leads["lengths"]), lambda length: is_break(start + length))
+        return F.transform(lengths, lambda length: F.sha2(onward(length), 256))
+
+    places = F.sequence(F.lit(0), (F.octet_length(wording) / 4).cast("int"))
+    return F.array_distinct(F.flatten(F.transform(F.filter(places, is_break), digests_from)))
+
+
+def _wide(text: Column) -> Column:
+    """Four bytes to each character, so that a part is cut out without a walk from the start."""
+    return F.encode(text, "UTF-32")
 
 
 def _canonical_lines(text: Column) -> Column:
     """The canonical text with its line breaks still in place."""
-    lines = F.regexp_replace(F.lower(text), f"{_LINE_START}(?:{_COPYRIGHT}|{_LIST_MARKER})", "")
+    lines = F.regexp_replace(F.lower(F.regexp_replace(text, _COPYRIGHT, "")), _LIST_MARKER, "")
     lines = F.regexp_replace(F.replace(lines, F.lit(" & "), F.lit("and")), _NOT_WORDING, "")
     lines = F.replace(lines, F.lit("copyright\nowner"), F.lit("copyright\nholder"))
     for spelling, standard in _EQUIVALENTS.items():

@@ -1,4 +1,9 @@
+import re
 import textwrap
+from hashlib import sha256
+from pathlib import Path
+
+import pytest
 
 from homefeed.llm import queries
 from homefeed.llm.licence_texts import FILE_HEADERS, FULL_TEXTS
@@ -7,6 +12,7 @@ from tests.compare import assert_rows
 from tests.llm.corpus import documents, prose
 
 FOUND = ("doc_id", "licence", "licences")
+SYSTEM_LICENCES = Path("/usr/share/common-licenses")
 
 
 def test_variants_of_a_licence_share_its_digest(spark):
@@ -37,7 +43,7 @@ def test_variants_of_a_licence_share_its_digest(spark):
     )
 
 
-def test_odd_rows(spark):
+def test_odd_rows(spark, no_broadcasts):
     header = textwrap.indent(FILE_HEADERS["MPL-2.0"], "// ")
     long_text = f"{prose(0, 50_000)}\nReleased under the MIT License.\n\n{header}\n\n{prose(1)}"
     rows = [(1, None), (2, ""), (3, "Copyright 2020"), (4, long_text), (5, "OURS!"), (5, "OURS!")]
@@ -72,3 +78,76 @@ def test_the_query_finds_the_notices_in_the_corpus(spark, small_tables):
 
 def test_no_rows(spark):
     assert scan_licences(documents(spark, []), known_licences(spark)).isEmpty()
+
+
+def test_only_the_holder_is_erased_from_a_copyright_line(spark):
+    mit = FULL_TEXTS["MIT"]
+    paragraphs = mit.replace("\nThe above", "\n\nThe above").replace("\nTHE SOFT", "\n\nTHE SOFT")
+    # The holders are made up.
+    cases = [
+        (f"Copyright 2020 Ann. Commercial use is forbidden.\n{mit}", None, ["MIT"]),
+        (f"Copyright 2020 Ann, for research only\n{mit}", None, ["MIT"]),
+        ("Copyright 2020 Ann. Licensed under the MIT License.", "MIT", ["MIT"]),
+        (f"MIT License Copyright (c) 2020 Ann {' '.join(mit.split())}", "MIT", ["MIT"]),
+        (f"© 2020 Dr. A. B. Example <no.reply@example.org>. All rights reserved.\n{mit}", "MIT", ["MIT"]),
+        (f"Copyright 2019-2021 Example Co. Ltd. and contributors\n{mit}", "MIT", ["MIT"]),
+        (f"import os\n{paragraphs}\nprint('héllo')", None, ["MIT"]),
+        (f"{FULL_TEXTS['ISC']}\n\n{mit}\n{FULL_TEXTS['Zlib']}", None, ["ISC", "MIT", "Zlib"]),
+    ]
+    docs = documents(spark, [(n, case[0]) for n, case in enumerate(cases)])
+    assert_rows(
+        scan_licences(docs, known_licences(spark)).select(*FOUND),
+        [(n, *case[1:]) for n, case in enumerate(cases)],
+    )
+
+
+@pytest.mark.skipif(not SYSTEM_LICENCES.exists(), reason="this system ships no licence texts")
+def test_long_licences_match_however_they_are_laid_out(spark):
+    names = {"GPL-2": "GPL-2.0-only", "GPL-3": "GPL-3.0-only", "LGPL-2.1": "LGPL-2.1-only"}
+    names |= {name: name for name in ("Apache-2.0", "MPL-2.0", "CC0-1.0")}
+    cases = []
+    for file, name in names.items():
+        text = (SYSTEM_LICENCES / file).read_text()
+        narrow = "\n".join(
+            line if "Copyright" in line else textwrap.fill(line, 30, break_long_words=False)
+            for line in text.split("\n")
+        )
+        # An appendix quotes the header for source files, which is found on its own.
+        quoted = sorted(FILE_HEADERS.keys() & {name.replace("only", "or-later")})
+        cases += [
+            (text, name, [name, *quoted]),
+            (narrow.replace("License", "LICENCE").replace("[yyyy]", "2021"), name, [name, *quoted]),
+            (f"#!/bin/sh\n{textwrap.indent(text, '# ')}exit", None, [name, *quoted]),
+            (text.replace(" not ", " ", 1), None, quoted),
+        ]
+    docs = documents(spark, [(n, case[0]) for n, case in enumerate(cases)])
+    assert_rows(
+        scan_licences(docs, known_licences(spark)).select(*FOUND),
+        [(n, *case[1:]) for n, case in enumerate(cases)],
+    )
+
+
+def test_matches_are_those_of_a_plain_search_over_all_runs_of_lines(spark):
+    def wording(text: str) -> str:
+        kept = (line for line in text.split("\n") if not line.startswith("Copyright 20"))
+        return re.sub(r"[\W_]", "", "".join(kept).lower())
+
+    # Made-up terms, some of which open alike or hold one another.
+    clauses = [prose(n, 30, "äbdefghk字") for n in range(4)]
+    terms = {f"{a}-{b}": "\n".join(clauses[a:b]) for a in range(4) for b in range(a + 1, 5)}
+    texts = [
+        layout.format(textwrap.fill(text.upper(), width))
+        for text in terms.values()
+        for width in (9, 200)
+        for layout in ("Copyright 2001 Ann\n{}", "x\n{0}\n\n{0}\ny", "x {}", "{} y")
+    ] + list(terms.values())
+    by_wording, expected = {wording(text): name for name, text in terms.items()}, []
+    for n, text in enumerate(texts):
+        lines = list(map(wording, text.split("\n")))
+        runs = {"".join(lines[a:b]) for b in range(len(lines) + 1) for a in range(b)}
+        held = sorted(by_wording[run] for run in runs & by_wording.keys())
+        digest = sha256(wording(text).encode()).hexdigest()
+        expected.append((n, digest, by_wording.get(wording(text)), held))
+    known = spark.createDataFrame(terms.items(), "licence string, text string")
+    found = scan_licences(documents(spark, list(enumerate(texts))), known)
+    assert_rows(found.drop("text_hash"), expected)
