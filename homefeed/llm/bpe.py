@@ -35,8 +35,8 @@ def encode_documents(
 
     The ids are those that the `tokenizers` library gives, with no special tokens added and none
     escaped, no truncation and no padding. A null or empty text gives no ids and decodes to the
-    empty text. Rows never meet, so null keys and repeated rows pass as they are, and no rows give
-    no rows. Executors need no access to `tokenizer_file`.
+    empty text, and one of any length is encoded whole. Rows never meet, so null keys and repeated
+    rows pass as they are, and no rows give no rows. Executors need no access to `tokenizer_file`.
     """
     vocabulary = Vocabulary.load(tokenizer_file)
 

@@ -21,7 +21,7 @@ from homefeed.llm.batches import blocks
 from homefeed.llm.text import whole_text
 from homefeed.storage import materialize
 
-_NAME = r"[^\W\d_][\w-]{0,19}(?: [\w-]{1,20})?"
+_NAME = r"[^\W\d_][\w-]*+(?: [\w-]++)?"
 _MARKER = re.compile(
     r"(?:\[\d\d?:\d\d(?::\d\d)?\] )?"
     rf"(?:\#+ (?P<heading>{_NAME}):?$|\*\*(?P<bold>{_NAME})(?::\*\*|\*\*:)"

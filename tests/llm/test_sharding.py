@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from homefeed.llm import queries
 from homefeed.llm.hilbert import hilbert_index
 from homefeed.llm.sharding import hilbert_shards, shard_ranges, write_shards
+from tests.compare import assert_rows
+from tests.llm.corpus import documents, prose
 
 
 def assert_runs_of_the_curve(rows: list) -> None:
@@ -80,3 +82,28 @@ def test_odd_rows_by_weight(spark):
 def test_fewer_rows_than_shards(spark, count):
     rows = hilbert_shards(spark.range(count), ["id"], 8).collect()
     assert len({row.shard for row in rows}) == len(rows) == count
+
+
+def test_the_query_equals_a_plain_sort_along_the_curve(spark, folder, no_broadcasts):
+    rows = [(n, prose(n, n % 17), ("en", "de", None)[n % 3], f"s{n % 5}") for n in range(80)]
+    rows += [(100, None, None, None), (101, "😀", "en", "s0"), rows[7]]
+    documents(spark, rows).write.parquet(f"{folder}/documents.parquet")
+    contents = [(text or "").encode() for _, text, _, _ in rows]
+    axes = [[row[2] or "" for row in rows], [row[3] or "" for row in rows], list(map(len, contents))]
+
+    def cell(axis: list, value) -> int:
+        below = sum(other < value for other in axis)
+        return (2 * below + axis.count(value)) * 1024 // (2 * len(axis))
+
+    cells = [[cell(axis, axis[n]) for axis in axes] for n in range(len(rows))]
+    grid = spark.createDataFrame(cells, list("xyz"))
+    indices = [row[0] for row in grid.select(hilbert_index([F.col(c) for c in "xyz"], 10)).collect()]
+    in_order = sorted(zip(indices, map(zlib.crc32, contents), (row[0] for row in rows), axes[2]))
+    shards = [(2 * place + 1) * 8 // (2 * len(rows)) for place in range(len(rows))]
+    assert_rows(
+        queries.document_shards(spark, folder),
+        [
+            (doc_id, size + 1, crc, "rows", shards[n], n - shards.index(shards[n]), None, index)
+            for n, (index, crc, doc_id, size) in enumerate(in_order)
+        ],
+    )

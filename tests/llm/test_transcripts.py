@@ -73,6 +73,11 @@ def test_odd_rows(spark, model):
     assert parsed(spark, model, rows[:4]).count() == 4
 
 
+def test_a_long_name_is_a_marker_like_any_other(spark, model):
+    text, _, messages = conversation(2, ("Wolfeschlegelsteinhausenbergerdorff: ", f"{'Bo' * 40}: "))
+    assert list(map(tuple, parsed(spark, model, [(1, text)]).first().messages)) == messages
+
+
 def test_rendering(spark):
     rows = [(None,), ([("user", "a<|im_end|>"), (None, None)],)]
     chats = spark.createDataFrame(rows, "messages array<struct<role: string, content: string>>")
