@@ -132,7 +132,7 @@ def scan_licences(
 
 
 def _digests_and_leads(keyed: DataFrame, openings: DataFrame) -> DataFrame:
-    """Each text's `digest`, and its `leads`: the known openings at which one of its lines starts."""
+    """Each text's `digest`, and its `leads`: the known openings with which its lines start."""
     lines = F.col("lines")
     from_line_start = rf"(?m)^(?=((?:.\n*+){{{_OPENING_CHARS}}}))"
     own_openings = F.transform(F.regexp_extract_all(lines, F.lit(from_line_start)), _one_line)
@@ -155,7 +155,8 @@ def _digests_of_parts(led: DataFrame) -> DataFrame:
     # A lambda's argument is used in place, whereas a binary column is copied for every use.
     digests = F.transform(F.array(layout), lambda own: _led_digests(own["wording"], own["breaks"]))
     canonical = evaluated_once(_canonical_lines(F.col("text"))).alias("lines")
-    return led.select("key", "leads", canonical).select("key", F.explode(digests[0]).alias("digest"))
+    parts = F.explode(digests[0]).alias("digest")
+    return led.select("key", "leads", canonical).select("key", parts)
 
 
 def _led_digests(wording: Column, breaks: Column) -> Column:

@@ -93,7 +93,8 @@ def near_duplicates(
         by_rarity = _rare_shingle_members(materialize(crowd, "crowd"), texts, scheme)
         more_links = links_within(_star_tiles(by_rarity, block_shingles))
         if not more_links.isEmpty():
-            components = materialize(connected_components(more_links.union(components)), "components")
+            all_links = more_links.union(components)
+            components = materialize(connected_components(all_links), "components")
         members = unsettled.where(~is_crowded).select(by_rarity.columns).union(by_rarity)
         unsettled = _in_mixed_buckets(members, components)
     last_links = links_within(_remaining_tiles(unsettled, block_shingles))

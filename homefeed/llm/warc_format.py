@@ -41,7 +41,7 @@ def format_record(fields: Mapping[str, object], block: bytes) -> bytes:
 
 
 def parse_records(content: Iterable[bytes]) -> Iterator[Record]:
-    """The records of a plain or gzipped file, whose `content` comes in pieces that are cut anywhere.
+    """The records of a plain or gzipped file, whose `content` comes in pieces of any size.
 
     Only one record is held at a time. After damage, reading goes on at the next record.
     """

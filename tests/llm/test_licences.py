@@ -84,12 +84,13 @@ def test_only_the_holder_is_erased_from_a_copyright_line(spark):
     mit = FULL_TEXTS["MIT"]
     paragraphs = mit.replace("\nThe above", "\n\nThe above").replace("\nTHE SOFT", "\n\nTHE SOFT")
     # The holders are made up.
+    signature = "Dr. A. B. Example <no.reply@example.org>"
     cases = [
         (f"Copyright 2020 Ann. Commercial use is forbidden.\n{mit}", None, ["MIT"]),
         (f"Copyright 2020 Ann, for research only\n{mit}", None, ["MIT"]),
         ("Copyright 2020 Ann. Licensed under the MIT License.", "MIT", ["MIT"]),
         (f"MIT License Copyright (c) 2020 Ann {' '.join(mit.split())}", "MIT", ["MIT"]),
-        (f"© 2020 Dr. A. B. Example <no.reply@example.org>. All rights reserved.\n{mit}", "MIT", ["MIT"]),
+        (f"© 2020 {signature}. All rights reserved.\n{mit}", "MIT", ["MIT"]),
         (f"Copyright 2019-2021 Example Co. Ltd. and contributors\n{mit}", "MIT", ["MIT"]),
         (f"import os\n{paragraphs}\nprint('héllo')", None, ["MIT"]),
         (f"{FULL_TEXTS['ISC']}\n\n{mit}\n{FULL_TEXTS['Zlib']}", None, ["ISC", "MIT", "Zlib"]),

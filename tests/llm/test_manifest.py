@@ -59,8 +59,8 @@ def proofs_by_lists(originals: list[dict], presented: list[dict], fan_out: int =
         leaf, tree, index = min(places[doc["doc_id"]], key=lambda place: place[0] != now)
         lower, folded = climb(trees[tree], index, now, fan_out)
         upper, folded = climb(top, tree, folded, fan_out)
-        root = top[-1][0]
-        rows.append((doc["doc_id"], leaf, top[0][tree], root, lower + upper, folded, folded == root))
+        subroot, root = top[0][tree], top[-1][0]
+        rows.append((doc["doc_id"], leaf, subroot, root, lower + upper, folded, folded == root))
     return rows
 
 
@@ -69,7 +69,9 @@ def assert_proofs(originals, presented, manifest, fan_out=8):
     assert_rows(verify_documents(presented, manifest), proofs_by_lists(*lists, fan_out))
 
 
-@pytest.mark.parametrize("fan_out", [3, 8])
+@pytest.mark.parametrize(
+    ("joins", "fan_out"), [("shuffled", 3), ("broadcast", 8)], indirect=["joins"]
+)
 def test_trees_of_every_shape_and_odd_rows(spark, monkeypatch, joins, fan_out):
     monkeypatch.setattr(manifests, "_SLICE_LEAVES", 4)
     monkeypatch.setattr(manifests, "_SLICES_AT_ONCE", 5)

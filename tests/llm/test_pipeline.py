@@ -25,7 +25,7 @@ def test_the_quality_stage_drops_only_poor_texts(spark):
     assert kept_by(spark, corpus_pipeline.drop_poor_documents, sound + poor) == Counter(sound)
 
 
-def test_the_exact_stage_keeps_one_row_of_each_text(spark):
+def test_the_exact_stage_keeps_one_row_of_each_text(spark, joins):
     first = [*CLEAN, *ODD, (100, None, "en", "a")]
     copies = [
         CLEAN[0], ODD[0], (101, ""), (102, CLEAN[1][1].replace(" ", "\t ")), (None, CLEAN[2][1])

@@ -89,7 +89,7 @@ def test_the_query_equals_a_plain_sort_along_the_curve(spark, folder, no_broadca
     rows += [(100, None, None, None), (101, "😀", "en", "s0"), rows[7]]
     documents(spark, rows).write.parquet(f"{folder}/documents.parquet")
     contents = [(text or "").encode() for _, text, _, _ in rows]
-    axes = [[row[2] or "" for row in rows], [row[3] or "" for row in rows], list(map(len, contents))]
+    axes = [*([row[column] or "" for row in rows] for column in (2, 3)), list(map(len, contents))]
 
     def cell(axis: list, value) -> int:
         below = sum(other < value for other in axis)
@@ -97,7 +97,8 @@ def test_the_query_equals_a_plain_sort_along_the_curve(spark, folder, no_broadca
 
     cells = [[cell(axis, axis[n]) for axis in axes] for n in range(len(rows))]
     grid = spark.createDataFrame(cells, list("xyz"))
-    indices = [row[0] for row in grid.select(hilbert_index([F.col(c) for c in "xyz"], 10)).collect()]
+    index = hilbert_index(list(map(F.col, grid.columns)), 10)
+    indices = [row[0] for row in grid.select(index).collect()]
     in_order = sorted(zip(indices, map(zlib.crc32, contents), (row[0] for row in rows), axes[2]))
     shards = [(2 * place + 1) * 8 // (2 * len(rows)) for place in range(len(rows))]
     assert_rows(

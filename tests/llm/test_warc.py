@@ -46,7 +46,7 @@ def test_the_query_matches_its_statement(spark, small_tables, folder):
     assert_query_matches(queries.archived_pages(spark, folder), folder, "pages", sql.ARCHIVED_PAGES)
 
 
-def test_odd_pages_survive_the_round_trip(spark, folder):
+def test_odd_pages_survive_the_round_trip(spark, folder, no_broadcasts):
     tricky = "\r\n\r\nWARC/1.1\r\nContent-Length: 5\r\n\r\n0\r\n\r\n\0😀"
     long_page = prose(0, 40_000)
     rows = [(1, None), (2, ""), (3, tricky), (4, long_page), (5, long_page), (5, long_page)]
