@@ -217,6 +217,7 @@ def archive_retention_job(
 
     Returns the minute rollup as made from the summary and the remaining days alone. Identical
     lines count once: among `expired_lines` if any copy has expired, and else among `kept_lines`.
+    Days that an earlier run left in `out_dir` are summed up too, but are named and not deleted.
     """
     out = output_folder(spark, out_dir)
     raw, summary = RawArchive(spark, f"{out}/archive"), ArchiveSummary(spark, f"{out}/summary")

@@ -204,10 +204,11 @@ class RawArchive:
             gone = surplus.rows.where(~F.col("keeps_one"))
             digests = copies.rows.select(DIGEST_COLUMNS).union(self._stored_digests(losing))
             lines = self.lines_of(days).withColumn("digest", digest_of("line"))
+            kept = _once_each(lines, gone).drop("digest")
             journal.rewrite(
                 self._broken_as_rejects(account),
                 Replacement(self._digests, days, _once_each(digests, gone), order=["sent_day"]),
-                Replacement(self._lines, days, _once_each(lines, gone).drop("digest"), "text", _SEAL),
+                Replacement(self._lines, days, kept, "text", _SEAL),
             )
             copies.release()
             surplus.release()

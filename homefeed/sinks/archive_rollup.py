@@ -101,8 +101,10 @@ class ArchiveRollup:
 
     def _recomputed(self, affected: DataFrame, remaining: DataFrame) -> DataFrame:
         group = F.struct(*_GROUP).alias("group")
-        lines = join_lookup(remaining.select("*", group), affected.select(group), ["group"], "digest")
-        return self._minutes(lines, lambda past: join_null_safe(past, affected, _GROUP, "left_semi"))
+        return self._minutes(
+            join_lookup(remaining.select("*", group), affected.select(group), ["group"], "digest"),
+            lambda expired: join_null_safe(expired, affected, _GROUP, "left_semi"),
+        )
 
     def _with_corrections(self, affected: DataFrame, corrected: DataFrame) -> Replacement:
         dated = affected.withColumn("event_date", utc_day("window_start"))

@@ -118,8 +118,8 @@ class Journal:
 
     def _unfinished(self) -> dict[str, list[dict]]:
         entries = storage.listing(self._spark, self._folder, f"*/{_INTENT}")
-        paths = (f"{self._folder}/{entry.name}" for entry in entries)
-        intents = {path.rpartition("/")[0]: storage.read_record(self._spark, path) for path in paths}
+        folders = (f"{self._folder}/{entry.name.partition('/')[0]}" for entry in entries)
+        intents = {path: storage.read_record(self._spark, f"{path}/{_INTENT}") for path in folders}
         return {folder: intent["steps"] for folder, intent in intents.items() if intent}
 
     def _staged(self, folder: str, steps: list[dict]) -> Iterator[tuple[Replacement, list[str]]]:

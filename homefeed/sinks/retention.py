@@ -63,7 +63,7 @@ class ArchiveSummary:
     def rollup(self, remaining: DataFrame) -> DataFrame:
         """The measures per minute and city over the expired and the `remaining` lines.
 
-        Identical lines count once: in `expired_lines` if any copy has expired, else in `kept_lines`.
+        Identical lines count once: in `expired_lines` if a copy has expired, else in `kept_lines`.
         """
         return self.combined(self.windows(), decode_distinct(remaining, "line"))
 
@@ -90,8 +90,8 @@ def expire_days(archive: RawArchive, summary: ArchiveSummary, cutoff: date) -> l
     """Add the archive's days before `cutoff` to the summary, and only then let them go.
 
     Lines without a day stay. Days that this run wrote are deleted. The library never deletes what
-    an earlier run made, so the folders of such days are returned: they are now safe to delete, and
-    no figure depends on when that is done. A rerun, also after a crash, counts nothing twice.
+    an earlier run made, so the folders of such days are returned: they are safe to delete for as
+    long as nothing is added to them. A rerun, also after a crash, counts nothing twice.
     """
     with archive.hold("retention") as lease:
         expired = sorted(day for day in archive.days() if _is_before(day, cutoff))

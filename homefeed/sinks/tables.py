@@ -68,8 +68,10 @@ def replace_partitions(rows: DataFrame, path: str, partition_by: Sequence[str])
 
 def partition_folder(*partition_by: str) -> Column:
     """The folder that a row is written to, such as 'year=2024/month=1'. For numbers and dates."""
-    values = (F.coalesce(F.col(name).cast("string"), F.lit(NULL_PARTITION)) for name in partition_by)
-    levels = (F.concat(F.lit(f"{name}="), value) for name, value in zip(partition_by, values))
+    levels = (
+        F.concat(F.lit(f"{name}="), F.coalesce(F.col(name).cast("string"), F.lit(NULL_PARTITION)))
+        for name in partition_by
+    )
     return F.concat_ws("/", *levels)
 
 

@@ -62,7 +62,6 @@ class LateRowsLog(StreamingQueryListener):
         dropped = sum(state.numRowsDroppedByWatermark for state in progress.stateOperators)
         if not dropped:
             return
-        _LOG.warning("%s dropped %d late rows in batch %d", progress.name, dropped, progress.batchId)
         record = {
             "query": progress.name,
             "batch": progress.batchId,
@@ -70,6 +69,7 @@ class LateRowsLog(StreamingQueryListener):
             "input_rows": progress.numInputRows,
             "dropped_rows": dropped,
         }
+        _LOG.warning("%(query)s dropped %(dropped_rows)d late rows in batch %(batch)d", record)
         run, hour = str(progress.runId), progress.timestamp.partition(":")[0]
         file = f"{self._path}/{hour}-{run}.json"
         newest, lines = self._runs.get(run, (None, []))

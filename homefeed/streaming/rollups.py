@@ -21,7 +21,6 @@ from homefeed.operators.messages import KeyMap, decode_listings
 from homefeed.operators.rollups import (
     MEASURE_INPUTS,
     ROLLUP_INPUTS,
-    flatten_window,
     listing_count,
     measures,
     window_rollup,

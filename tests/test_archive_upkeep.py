@@ -101,7 +101,7 @@ def test_a_holder_that_falls_silent_loses_its_lease_and_may_not_go_on(spark, fol
 
 
 @pytest.mark.parametrize("step", ["staging", "first table", "day dropped", "last record"])
-def test_a_retraction_that_breaks_off_loses_no_line(spark, folder, path, archive, monkeypatch, step):
+def test_a_broken_retraction_loses_no_line(spark, folder, path, archive, monkeypatch, step):
     before = {1: [line(0, "A"), line(1)], 2: [line(86_400, "A")], None: [line(2, "A"), line(3)]}
     after = {1: [line(1)], None: [line(3)]}
     rollup, install = ArchiveRollup(spark, f"{folder}/rollup"), Journal.install
@@ -182,7 +182,8 @@ def test_a_retracted_line_that_comes_again_is_not_taken_for_a_repeat(spark, arch
 @pytest.mark.parametrize("broker", ["Añil", "100.0", "true", "", '{"a":1}'])
 def test_a_broker_is_found_however_the_line_spells_it(spark, broker):
     names = ['"Añil"', '"A\\u00f1il"', '"Añil "', "1e2", "true", '""', '{ "a" : 1 }', "null"]
-    texts = [f'{{"brokerName": {name}, "city": "Añil"}}' for name in names] + ['{"brokerName": "Añil"']
+    texts = [f'{{"brokerName": {name}, "city": "Añil"}}' for name in names]
+    texts.append('{"brokerName": "Añil"')
     lines = decode_lines(spark.createDataFrame(zip(texts), "line string"), ["broker_name"])
     expected = lines.where(F.col("broker_name") == broker).collect()
     assert expected

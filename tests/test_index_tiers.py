@@ -20,7 +20,7 @@ DAY_MINUTES = 1440
 def minutes(spark, first: int, end: int, bedrooms: int = 1):
     """One document for each of these minutes after the epoch."""
     start, stop = (F.timestamp_seconds(60 * (F.col("id") + n)) for n in (0, 1))
-    values = (F.lit(bedrooms).cast("double" if "average" in name else "bigint") for name in MEASURES)
+    values = (F.lit(bedrooms).cast(kind) for kind in ("double", "bigint") * 2)
     windows = spark.range(first, end, numPartitions=1).select(
         F.struct(start.alias("start"), stop.alias("end")).alias("window"),
         F.lit("A").alias("city"),

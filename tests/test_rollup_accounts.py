@@ -53,7 +53,9 @@ def sent_at(*seconds: float, city: str = "A") -> list[bytes]:
     return [payload(second, city=city, bedrooms=1) for second in seconds]
 
 
-def test_other_settings_are_refused_before_any_write(spark, folder, feed, runner, index, monkeypatch):
+def test_other_settings_are_refused_before_any_write(
+    spark, folder, feed, runner, index, monkeypatch
+):
     feed.add(messages_of(sent_at(0, 200)))
     run_rollup(feed.stream(), index, runner.checkpoint_dir)
     feed.add(messages_of(sent_at(201, 900)))
@@ -71,8 +73,9 @@ def test_other_settings_are_refused_before_any_write(spark, folder, feed, runner
         with pytest.raises(CheckpointMismatch, match=reason):
             job.start(feed.stream(), runner)
     drafts = frame(spark, "topic_messages", messages_of(sent_at(0)))
+    topic, archive = FolderTopic(f"{folder}/topic"), RawArchive(spark, f"{folder}/archive")
     with pytest.raises(CheckpointMismatch):
-        start_flow(drafts, FolderTopic(f"{folder}/t"), RawArchive(spark, f"{folder}/a"), job, runner)
+        start_flow(drafts, topic, archive, job, runner)
     with monkeypatch.context() as patch, pytest.raises(CheckpointMismatch, match="shift_seconds"):
         patch.setattr(rollups, "_HEADROOM", DAY)
         run_rollup(feed.stream(), index, runner.checkpoint_dir)
@@ -110,8 +113,8 @@ def test_the_rollup_takes_exactly_the_counted_messages(spark, folder, feed, runn
         feed.add(messages_of(payloads, 10 * number))
         time.sleep(0.01)
     # Batches that follow each other at once, without one in between that only closes windows.
-    one_by_one = stream_parquet(spark, f"{folder}/feed", MESSAGE_SCHEMA, {"maxFilesPerTrigger": "1"})
-    (query,) = RollupJob(index, ledger=ledger).start(one_by_one, runner)
+    singly = stream_parquet(spark, f"{folder}/feed", MESSAGE_SCHEMA, {"maxFilesPerTrigger": "1"})
+    (query,) = RollupJob(index, ledger=ledger).start(singly, runner)
     await_all(query)
     assert len(query.lastProgress.sources) == 1
     assert_rows(
@@ -163,7 +166,8 @@ def test_a_replay_neither_loses_nor_repeats_entries(
         patch.setattr(table, "_write_after", write_and_fail)
         await_all(*job.start(feed.stream(), runner))
     await_all(*job.start(feed.stream(), runner))
-    assert_rows(ledger.entries().select("late", "counted", "missing_offsets"), [(0, 2, 4), (1, 1, 6)])
+    entries = ledger.entries().select("late", "counted", "missing_offsets")
+    assert_rows(entries, [(0, 2, 4), (1, 1, 6)])
     assert_rows(ledger.gaps().select("first_missing", "last_missing"), [(1, 1), (3, 4), (6, 8)])
     assert index.read().count() == 2
     with pytest.raises(CheckpointMismatch, match="another checkpoint"):
