@@ -115,10 +115,11 @@ def test_long_licences_match_however_they_are_laid_out(spark):
         )
         # An appendix quotes the header for source files, which is found on its own.
         quoted = sorted(FILE_HEADERS.keys() & {name.replace("only", "or-later")})
+        held = sorted({name, *quoted})
         cases += [
-            (text, name, [name, *quoted]),
-            (narrow.replace("License", "LICENCE").replace("[yyyy]", "2021"), name, [name, *quoted]),
-            (f"#!/bin/sh\n{textwrap.indent(text, '# ')}exit", None, [name, *quoted]),
+            (text, name, held),
+            (narrow.replace("License", "LICENCE").replace("[yyyy]", "2021"), name, held),
+            (f"#!/bin/sh\n{textwrap.indent(text, '# ')}exit", None, held),
             (text.replace(" not ", " ", 1), None, quoted),
         ]
     docs = documents(spark, [(n, case[0]) for n, case in enumerate(cases)])
