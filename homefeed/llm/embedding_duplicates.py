@@ -144,13 +144,14 @@ def _cores(nodes: DataFrame, crowded: DataFrame, scheme: hyperplanes.Scheme) ->
     placed = _in_buckets(nodes, scheme).select("node", "bucket")
     members = join_lookup(placed, crowded, ["bucket"], "node")
     fullest = F.max(F.struct("size", "bucket"))["bucket"]
-    homes = materialize(members.groupBy("node").agg(fullest.alias("home")), "homes")
+    homes = members.groupBy("node").agg(fullest.alias("home"), F.count("*").alias("crowds"))
+    homes = materialize(homes, "homes")
     votes = members.join(homes, "node").groupBy("bucket", "home").count()
     majorities = votes.groupBy("bucket").agg(F.max(F.struct("count", "home"))["home"])
     swarms = join_lookup(
         homes, materialize(majorities.toDF("home", "swarm"), "majorities"), ["home"], "node"
     )
-    swarming = swarms.join(nodes, "node").select("swarm", "node", "copies", "vector")
+    swarming = swarms.join(nodes, "node").select("swarm", "node", "copies", "crowds", "vector")
     directions = materialize(_at_unit_length(swarming, "vector"), "directions")
 
     half_angle_cosine = math.sqrt((1 + scheme.threshold) / 2)
@@ -164,9 +165,13 @@ def _cores(nodes: DataFrame, crowded: DataFrame, scheme: hyperplanes.Scheme) ->
 
 
 def _centres(directions: DataFrame) -> DataFrame:
-    """The mean direction of each swarm."""
-    components = directions.select("swarm", F.posexplode("vector").alias("axis", "value"))
-    sums = components.groupBy("swarm", "axis").agg(F.sum("value").alias("value"))
+    """The mean direction of each swarm, each node weighing as many `crowds` as it is in.
+
+    A true member is in a crowded bucket in most tables, and a bystander in one or two.
+    """
+    components = directions.select("swarm", "crowds", F.posexplode("vector").alias("axis", "value"))
+    weighted = F.sum(F.col("crowds") * F.col("value")).alias("value")
+    sums = components.groupBy("swarm", "axis").agg(weighted)
     in_order = F.sort_array(F.collect_list(F.struct("axis", "value")))["value"]
     centres = sums.groupBy("swarm").agg(in_order.alias("centre"))
     return materialize(_at_unit_length(centres, "centre"), "centres")

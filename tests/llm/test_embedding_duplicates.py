@@ -46,10 +46,13 @@ def at_cosine(draw, vectors: np.ndarray, cosine: float) -> np.ndarray:
     return cosine * units + math.sqrt(1 - cosine**2) * aside
 
 
-@pytest.mark.parametrize("bucket_rows", [8, 128])
+@pytest.mark.parametrize(
+    ("joins", "bucket_rows"), [("shuffled", 8), ("broadcast", 128)], indirect=["joins"]
+)
 def test_links_and_groups_are_those_of_all_pairs(spark, joins, bucket_rows):
     draw = np.random.default_rng(1)
-    lone, tight, chain = draw.standard_normal((300, 32)), swarm(draw, 150, 0.05), [swarm(draw, 1, 0)]
+    lone, tight = draw.standard_normal((300, 32)), swarm(draw, 150, 0.05)
+    chain = [swarm(draw, 1, 0)]
     for _ in range(12):
         chain.append(at_cosine(draw, chain[-1], 0.96))
     parts = [
@@ -68,7 +71,8 @@ def test_links_and_groups_are_those_of_all_pairs(spark, joins, bucket_rows):
     assert_rows(found, groups_by_all_pairs(vectors))
 
 
-def test_a_swarm_of_near_copies_is_counted_and_not_compared(spark, monkeypatch):
+@pytest.mark.parametrize("size", [700, 5_000])
+def test_a_swarm_of_near_copies_is_counted_and_not_compared(spark, monkeypatch, size):
     draw, compared, links_within = np.random.default_rng(2), [], operator._links_within
 
     def counting(*arguments):
@@ -77,11 +81,11 @@ def test_a_swarm_of_near_copies_is_counted_and_not_compared(spark, monkeypatch):
         return links
 
     monkeypatch.setattr(operator, "_links_within", counting)
-    vectors = np.concatenate([swarm(draw, 5_000, 0.06), draw.standard_normal((10_000, 32))])
+    vectors = np.concatenate([swarm(draw, size, 0.06), draw.standard_normal((10_000, 32))])
     found = embedding_duplicates(table(spark, enumerate(vectors), "float"))
     assert_rows(
         found.groupBy("n_links", "kept").count(),
-        [(4_999, True, 1), (4_999, False, 4_999), (0, True, 10_000)],
+        [(size - 1, True, 1), (size - 1, False, size - 1), (0, True, 10_000)],
     )
     assert compared == [0]
 
