@@ -32,6 +32,7 @@ BLOCK_SHINGLES = 200_000
 _NODE_WEIGHT = 1000
 # With up to this many nodes outside its largest component, searching a bucket in full is cheap.
 _FEW_OUTSIDERS = 16
+_HOLDERS_IN_BLOCK = 1024
 _MEMBER = "tile bigint, band int, node bigint, component bigint, left boolean, right boolean"
 _SKETCH = "reach bigint, n_shingles bigint, signature binary"
 
@@ -145,30 +146,20 @@ def _rare_shingle_members(crowd: DataFrame, texts: DataFrame, scheme: minhash.Sc
     Detection", 2008), and boilerplate comes too late for that. Shingles that occur in the very same
     nodes share a bucket. Its `pivot` is its shortest text, which is the easiest to link with.
     """
-    own_texts = texts.withColumnRenamed("doc_id", "node").join(broadcast_if_small(crowd), "node")
-    sets = ScratchTable(
-        own_texts.mapInArrow(
-            lambda batches: minhash.hashed_sets(batches, scheme),
-            "node bigint, text_hash bigint, component bigint, shingles array<bigint>",
-        ),
-        "shingles",
-    )
-    text = ("node", "text_hash", "n_shingles")
-    uses = sets.rows.withColumn("n_shingles", F.size("shingles").cast("bigint")).select(
-        *text, "component", F.explode("shingles").alias("shingle")
-    )
-    shingles = uses.groupBy("shingle").agg(
-        F.count("*").alias("holders"),
-        F.bit_xor(F.xxhash64("node")).alias("bucket"),
-        (F.min("component") < F.max("component")).alias("is_shared"),
+    listed = ScratchTable(_holders_by_block(crowd, texts, scheme), "holders")
+    shingles = listed.rows.groupBy("shingle").agg(
+        F.sum(F.size("texts")).alias("holders"),
+        F.bit_xor("mark").alias("bucket"),
+        (F.min("least") < F.max("greatest")).alias("is_shared"),
     )
     shared = ScratchTable(shingles.where("is_shared").drop("is_shared"), "shared")
-    held = join_lookup(uses, shared.rows, ["shingle"], "node").groupBy(*text, "holders", "bucket")
-    commonest_first = Window.partitionBy(*text).orderBy(F.desc("holders"), "bucket")
-    reaching = held.count().withColumn("reach", F.sum("count").over(commonest_first))
+    known = join_lookup(listed.rows, shared.rows, ["shingle"], "block")
+    held = known.groupBy("holders", "bucket", "texts").count().select("*", F.inline("texts"))
+    commonest_first = Window.partitionBy("node", "text_hash").orderBy(F.desc("holders"), "bucket")
+    reaching = held.drop("texts").withColumn("reach", F.sum("count").over(commonest_first))
     size, reach = F.col("n_shingles"), F.col("reach")
     rare = materialize(reaching.where(100 * reach >= scheme.percent * size), "rare")
-    sets.release()
+    listed.release()
     shared.release()
 
     pivots = rare.groupBy("bucket").agg(F.min(F.struct("n_shingles", "node")).alias("shortest"))
@@ -185,6 +176,30 @@ def _rare_shingle_members(crowd: DataFrame, texts: DataFrame, scheme: minhash.Sc
     return materialize(followers, "members")
 
 
+def _holders_by_block(crowd: DataFrame, texts: DataFrame, scheme: minhash.Scheme) -> DataFrame:
+    """Each `shingle` with the `texts` that hold it in one bounded `block` of the crowd.
+
+    Boilerplate thus takes one row per block and not one per text. `mark` is a hash of those nodes,
+    and `least` and `greatest` are the outermost of their components.
+    """
+    own_texts = texts.withColumnRenamed("doc_id", "node").join(broadcast_if_small(crowd), "node")
+    sets = own_texts.mapInArrow(
+        lambda batches: minhash.hashed_sets(batches, scheme),
+        "node bigint, text_hash bigint, component bigint, shingles array<bigint>",
+    )
+    text = F.struct("node", "text_hash", F.size("shingles").cast("bigint").alias("n_shingles"))
+    block = F.pmod(F.xxhash64("node"), F.lit(crowd.count() // _HOLDERS_IN_BLOCK + 1))
+    uses = sets.withColumns({"text": text, "block": block}).select(
+        "text", "block", "component", F.explode("shingles").alias("shingle")
+    )
+    return uses.groupBy("shingle", "block").agg(
+        F.sort_array(F.collect_set("text")).alias("texts"),
+        F.bit_xor(F.xxhash64("text.node")).alias("mark"),
+        F.min("component").alias("least"),
+        F.max("component").alias("greatest"),
+    )
+
+
 def _block(weight: str, block_shingles: int) -> Column:
     """A node's block, when nodes of this total `weight` are dealt into blocks of bounded weight."""
     return F.pmod(F.xxhash64("node"), _block_count(weight, block_shingles))
