@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from homefeed.functions.numbers import floor_div, is_finite
 from homefeed.functions.times import DAY, HOUR, MINUTE, interval, micros, period_number, shifted
-from homefeed.operators.grouping import last_per_key
 from homefeed.operators.running import max_before, with_running
 
 BASELINE_SPAN = 7 * DAY
@@ -44,25 +43,20 @@ def extended_sessions(sessions: DataFrame, events: DataFrame, gap: timedelta) ->
     )
 
 
-def last_prices(prices: DataFrame) -> DataFrame:
-    """Each listing's newest `event_time` and the `price` it had then."""
-    return last_per_key(prices, ["zpid"], ["event_time"], ["event_time", "price"])
+def after_known_prices(events: DataFrame, known_prices: DataFrame) -> DataFrame:
+    """New events and each listing's last known price, which comes first by `arrival`."""
+    remembered = known_prices.withColumn("arrival", F.lit(_BEFORE_ALL_ARRIVALS))
+    arrived = events.withColumn("arrival", F.unix_micros("arrived_at"))
+    return remembered.unionByName(arrived, allowMissingColumns=True)
 
 
-def price_candidates(events: DataFrame, known_prices: DataFrame) -> DataFrame:
-    """New events after the last of the `known_prices`, one per listing and event time.
+def price_candidates(prices: DataFrame) -> DataFrame:
+    """The rows of `after_known_prices`, one per listing and event time.
 
     Of the rows with one event time only the first to arrive can be news, so repeats end here.
     """
-    remembered = last_prices(known_prices).withColumn("arrival", F.lit(_BEFORE_ALL_ARRIVALS))
-    arrived = events.withColumn("arrival", F.unix_micros("arrived_at"))
     first = F.min(F.struct("arrival", "event_id", "city", "price")).alias("first")
-    return (
-        remembered.unionByName(arrived, allowMissingColumns=True)
-        .groupBy("zpid", "event_time")
-        .agg(first)
-        .select("zpid", "event_time", "first.*")
-    )
+    return prices.groupBy("zpid", "event_time").agg(first).select("zpid", "event_time", "first.*")
 
 
 def price_drops(candidates: DataFrame, percent: int = 5) -> DataFrame:

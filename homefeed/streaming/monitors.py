@@ -3,7 +3,8 @@
 Those that must remember rows keep them in a table beside their checkpoint and treat each batch
 with ordinary DataFrame operators. Per-key state functions would run all rows of a hot key through
 one Python task; this way they are split like any others. A batch writes its findings first and
-its memory last, so a replay either repeats both or skips both.
+its memory last, so a replay either repeats both or skips both. Only last prices, which never
+expire, are looked up in the state store instead.
 """
 
 from datetime import timedelta
@@ -24,6 +25,7 @@ from homefeed.operators.messages import decode_listings
 from homefeed.schema import MESSAGE_SCHEMA
 from homefeed.sinks.tables import append_batch, cached, read_back
 from homefeed.sinks.versions import GrowingTable, SnapshotTable
+from homefeed.streaming.price_memory import earlier_prices
 from homefeed.streaming.rollups import LATENESS, closing_windows, window_stamp
 from homefeed.streaming.runner import StreamRunner
 
@@ -95,22 +97,16 @@ class PriceDropAlerts(_Findings):
     inputs = ("event_id", "arrived_at", "zpid", "event_time", "city", "price")
 
     def start(self, events: DataFrame, runner: StreamRunner) -> StreamingQuery:
-        last_prices = GrowingTable(
-            self._spark,
-            runner.state_folder("price-drops"),
-            "zpid string, event_time timestamp, price double",
-            merge=lambda prices: alerts.last_prices(prices).orderBy("zpid"),
-        )
+        """Last prices are in the query's state store, and a batch reads only those it needs."""
 
-        def handle(new: DataFrame, batch: str) -> None:
-            if last_prices.holds(batch):
-                return
-            remembered = last_prices.matching(new, "zpid")
-            with cached(alerts.price_candidates(new, remembered)) as candidates:
+        def handle(prices: DataFrame, batch: str) -> None:
+            with cached(alerts.price_candidates(prices)) as candidates:
                 append_batch(alerts.price_drops(candidates), self._path, batch)
-                last_prices.add(candidates.select(*remembered.columns), batch)
 
-        return runner.each_batch("price-drops", priced_events(events).select(*self.inputs), handle)
+        new = priced_events(events).select(*self.inputs)
+        prices = alerts.after_known_prices(new, earlier_prices(new))
+        stamped = runner.stamped({"memory": "state store"})
+        return stamped.each_batch("price-drops", prices, handle, "update")
 
 
 class PriceSpikeAlerts(_Findings):
