@@ -13,6 +13,7 @@ Comparisons happen in tiles of bounded size, first on signatures and then on the
 A tile returns only a spanning forest, and large-star and small-star passes join those up.
 """
 
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
 from itertools import groupby, islice
 
@@ -154,14 +155,12 @@ def _rare_shingle_members(crowd: DataFrame, texts: DataFrame, scheme: minhash.Sc
     )
     shared = ScratchTable(shingles.where("is_shared").drop("is_shared"), "shared")
     known = join_lookup(listed.rows, shared.rows, ["shingle"], "block")
-    held = known.groupBy("holders", "bucket", "texts").count().select("*", F.inline("texts"))
-    commonest_first = Window.partitionBy("node", "text_hash").orderBy(F.desc("holders"), "bucket")
-    reaching = held.drop("texts").withColumn("reach", F.sum("count").over(commonest_first))
-    size, reach = F.col("n_shingles"), F.col("reach")
-    rare = materialize(reaching.where(100 * reach >= scheme.percent * size), "rare")
+    held = known.groupBy("block", "holders", "bucket", "texts").count()
+    rare = materialize(_within_reach(held, scheme.percent), "rare")
     listed.release()
     shared.release()
 
+    size, reach = F.col("n_shingles"), F.col("reach")
     pivots = rare.groupBy("bucket").agg(F.min(F.struct("n_shingles", "node")).alias("shortest"))
     placed = join_lookup(rare, materialize(pivots, "pivots"), ["bucket"], "node")
     members = placed.where(minhash.is_enough(reach, size + F.col("shortest.n_shingles"), scheme))
@@ -176,6 +175,40 @@ def _rare_shingle_members(crowd: DataFrame, texts: DataFrame, scheme: minhash.Sc
     return materialize(followers, "members")
 
 
+def _within_reach(held: DataFrame, percent: int) -> DataFrame:
+    """Each text in the buckets where its `reach` is at least `percent` of its shingles.
+
+    A row of `held` says that some `texts` of a block have `count` shingles in a bucket. Those rows
+    stream past one counter per text of the block, commonest first. Boilerplate only adds to the
+    counters, and is neither shuffled nor sorted text by text.
+    """
+    names = ["bucket", "node", "n_shingles", "reach"]
+
+    def members(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, ...]]:
+        rows = (
+            row
+            for batch in batches
+            for row in zip(*(column.to_pylist() for column in batch.columns[:3]), batch["texts"])
+        )
+        for _, block in groupby(rows, lambda row: row[0]):
+            reaches = Counter()
+            for _, bucket, count, texts in block:
+                fields = (field.to_pylist() for field in texts.values.flatten())
+                for node, text, size in zip(*fields):
+                    reach = reaches[node, text] = reaches[node, text] + count
+                    if 100 * reach >= percent * size:
+                        yield bucket, node, size, reach
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = members(batches)
+        while rows := list(islice(found, 10_000)):
+            yield pa.record_batch([pa.array(column, pa.int64()) for column in zip(*rows)], names)
+
+    ordered = held.repartition("block").sortWithinPartitions("block", F.desc("holders"), "bucket")
+    schema = ", ".join(f"{name} bigint" for name in names)
+    return ordered.select("block", "bucket", "count", "texts").mapInArrow(run, schema)
+
+
 def _holders_by_block(crowd: DataFrame, texts: DataFrame, scheme: minhash.Scheme) -> DataFrame:
     """Each `shingle` with the `texts` that hold it in one bounded `block` of the crowd.
 
