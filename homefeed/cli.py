@@ -108,7 +108,7 @@ def _publish(spark: SparkSession, options: argparse.Namespace) -> list[Streaming
 
 
 def _archive(spark: SparkSession, options: argparse.Namespace) -> list[StreamingQuery]:
-    topic, archive = open_topic(options.topic), RawArchive(spark, options.archive)
+    topic, archive = open_topic(options.topic), _written_archive(spark, options)
     if not options.commits:
         return [flow.start_archiver(topic.stream(spark), archive, _runner(options))]
     log = CommitLog(spark, f"{options.archive}/commits", options.group)
@@ -133,7 +133,7 @@ def _flow(spark: SparkSession, options: argparse.Namespace) -> list[StreamingQue
     return flow.start_flow(
         _outgoing(spark, options),
         open_topic(options.topic),
-        RawArchive(spark, options.archive),
+        _written_archive(spark, options),
         _rollup_job(spark, options),
         _runner(options),
     )
@@ -145,7 +145,7 @@ def _ingest(spark: SparkSession, options: argparse.Namespace) -> list[StreamingQ
 
 
 def _compact(spark: SparkSession, options: argparse.Namespace) -> list[StreamingQuery]:
-    print_rows(RawArchive(spark, options.archive).compact())
+    print_rows(_written_archive(spark, options).compact())
     return []
 
 
@@ -155,7 +155,7 @@ def _backfill(spark: SparkSession, options: argparse.Namespace) -> list[Streamin
 
 
 def _retract(spark: SparkSession, options: argparse.Namespace) -> list[StreamingQuery]:
-    archive = RawArchive(spark, options.archive)
+    archive = _written_archive(spark, options)
     print_rows(_archive_rollup(spark, options).retract(archive, options.broker))
     return []
 
@@ -173,6 +173,10 @@ def _expire(spark: SparkSession, options: argparse.Namespace) -> list[StreamingQ
     return []
 
 
+def _written_archive(spark: SparkSession, options: argparse.Namespace) -> RawArchive:
+    return RawArchive(spark, options.archive, options.compression)
+
+
 def _archive_rollup(spark: SparkSession, options: argparse.Namespace) -> ArchiveRollup:
     summary = ArchiveSummary(spark, options.summary) if options.summary else None
     return ArchiveRollup(spark, options.table, summary)
@@ -243,6 +247,12 @@ def _parser() -> argparse.ArgumentParser:
     archiving = shared()
     archiving.add_argument("--archive", required=True, help="folder of the raw archive")
 
+    packing = shared()
+    packing.add_argument(
+        "--compression", choices=("none", "gzip", "bzip2"), default="none", help="of archive files"
+    )
+    filing = (archiving, packing)
+
     indexing = shared()
     indexing.add_argument("--index", required=True)
     indexing.add_argument("--no-console", action="store_true", help="feed the index only")
@@ -294,23 +304,23 @@ def _parser() -> argparse.ArgumentParser:
 
     command("publish", _publish, "send listings to the topic", stream, sending)
     command("print", _print, "print the topic's messages", stream, shown)
-    archive = command("archive", _archive, "archive the topic by arrival date", stream, archiving)
+    archive = command("archive", _archive, "archive the topic by arrival date", stream, *filing)
     archive.add_argument("--commits", help="Parquet offset commits to resume from")
     archive.add_argument("--group", default="archiver", help="whose commits to resume from")
     archive.add_argument(
         "--partitions", type=int, help="how many the Kafka topic has; it then starts at the commits"
     )
-    command("compact", _compact, "drop an archive's repeated lines and merge its files", archiving)
+    command("compact", _compact, "drop an archive's repeated lines and merge its files", *filing)
     command("recover", _recover, "finish a rewrite of an archive that broke off", archiving)
     expire = command("expire", _expire, "sum up old days and list them for deletion", archiving)
     expire.add_argument("--summary", required=True, help="folder of the lasting summary")
     expire.add_argument("--before", required=True, type=date.fromisoformat, metavar="YYYY-MM-DD")
     rolled_up = (archiving, table, summarised)
     command("backfill", _backfill, "roll an archive up by minute and city", *rolled_up)
-    retract = command("retract", _retract, "take a broker out of an archive", *rolled_up)
+    retract = command("retract", _retract, "take a broker out of an archive", *rolled_up, packing)
     retract.add_argument("--broker", required=True, help="the exact name; its lines are deleted")
     command("ingest", _ingest, "append the topic to a typed table", stream, renaming, table)
     rolling_up = (stream, indexing, renaming, shown)
     command("rollup", _rollup, "roll the topic up into the index", *rolling_up)
-    command("flow", _flow, "publish, archive and roll up together", *rolling_up, sending, archiving)
+    command("flow", _flow, "publish, archive and roll up together", *rolling_up, sending, *filing)
     return parser

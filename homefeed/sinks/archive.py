@@ -80,6 +80,8 @@ class RawArchive:
 
     A lease admits one writer at a time, and lapses `lease_term` after that writer dies. Days are
     rewritten through a journal, and every writer first finishes a rewrite that broke off.
+
+    All new files, those of rewritten days too, get the `compression`. Any mix of files can be read.
     """
 
     journal_type = Journal
@@ -96,7 +98,7 @@ class RawArchive:
         self._lines = f"{path}/kind=lines"
         self._rejects = f"{path}/kind=rejects"
         self._digests = f"{path}/_index/digests"
-        self._compression = compression
+        self._options = {"compression": compression}
         self._lease_term = lease_term
         self._own = storage.OwnFolders(spark)
         self._own_batches: set[str] = set()
@@ -133,14 +135,14 @@ class RawArchive:
         records = classify_messages(messages).select(
             line.alias("line"), *(value.alias(name) for name, value in folders.items())
         )
-        partition_writer(records, list(folders)).text(self._path, compression=self._compression)
+        partition_writer(records, list(folders)).text(self._path, **self._options)
 
     def take_in(self, lines: DataFrame, batch: str) -> None:
         """Add each `line` under its `date`, as when taking over a former archive."""
         dated = in_few_files(as_dated_lines(lines), *DATE_FOLDERS)
         with self.hold("takeover"):
             labelled = dated.withColumn("batch", F.lit(self._claim(batch)))
-            partition_writer(labelled, [*DATE_FOLDERS, "batch"]).text(self._lines)
+            partition_writer(labelled, [*DATE_FOLDERS, "batch"]).text(self._lines, **self._options)
 
     def exists(self) -> bool:
         return storage.exists(self._spark, self._lines)
@@ -177,7 +179,7 @@ class RawArchive:
 
     def without_broker(self, broker: str | None, days: Sequence[str]) -> Replacement:
         remaining = self.lines_of(days).where(~is_from_broker(F.col("line"), broker))
-        return Replacement(self._lines, days, remaining, "text")
+        return Replacement(self._lines, days, remaining, "text", options=self._options)
 
     def compact(self) -> DataFrame:
         """Keep each different line once, under its earliest day (null last), in few files per day.
@@ -208,7 +210,7 @@ class RawArchive:
             journal.rewrite(
                 self._broken_as_rejects(account),
                 Replacement(self._digests, days, _once_each(digests, gone), order=["sent_day"]),
-                Replacement(self._lines, days, kept, "text", _SEAL),
+                Replacement(self._lines, days, kept, "text", _SEAL, options=self._options),
             )
             copies.release()
             surplus.release()
@@ -249,7 +251,8 @@ class RawArchive:
         reject = F.struct(F.lit("not_json").alias("verdict"), line.cast("binary").alias("payload"))
         broken = self.lines_of(days).where(~is_json_value(line))
         rows = broken.withColumns({"line": F.to_json(reject), "batch": F.lit(batch)})
-        return Replacement(self._rejects, [f"{day}/batch={batch}" for day in days], rows, "text")
+        folders = [f"{day}/batch={batch}" for day in days]
+        return Replacement(self._rejects, folders, rows, "text", options=self._options)
 
 
 def _is_sealed(names: set[str]) -> bool:

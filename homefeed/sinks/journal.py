@@ -7,7 +7,7 @@ has changed nothing. After it, any later run can install the staged rows, as oft
 
 import logging
 import uuid
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,7 +23,8 @@ class Replacement(NamedTuple):
     """`rows` are to be all that some `partitions` of a `table` hold, even if that is nothing.
 
     Partitions are named by their folders, such as 'year=2024/month=1'. `rows` may be read from
-    those very folders, and are stored in `order`. An empty file named `seal` is left in each.
+    those very folders, and are stored in `order` with the writer's `options`. An empty file named
+    `seal` is left in each.
     """
 
     table: str
@@ -32,6 +33,7 @@ class Replacement(NamedTuple):
     file_format: str = "parquet"
     seal: str | None = None
     order: Sequence[str] = ()
+    options: Mapping[str, str] = {}
 
     @property
     def partition_by(self) -> list[str]:
@@ -86,7 +88,8 @@ class Journal:
 
     def install(self, change: Replacement, emptied: Sequence[str]) -> None:
         """Write staged rows over their partitions. Doing so twice gives the same."""
-        partition_writer(change.rows, change.partition_by).save(change.table, change.file_format)
+        writer = partition_writer(change.rows, change.partition_by)
+        writer.save(change.table, change.file_format, **change.options)
         no_rows = change.rows.drop(*change.partition_by).limit(0)
         for partition in emptied:
             no_rows.write.save(f"{change.table}/{partition}", change.file_format, "overwrite")
@@ -111,6 +114,7 @@ class Journal:
             ),
             "schema": staged.schema.toDDL(),
             "file_format": change.file_format,
+            "options": dict(change.options),
             "seal": change.seal,
             "partitions": list(change.partitions),
             "emptied": sorted(set(change.partitions).difference(partitions_of(staged, *columns))),
@@ -127,7 +131,7 @@ class Journal:
             table = self._home + step["table"] if step["is_at_home"] else step["table"]
             rows = self._spark.read.schema(step["schema"]).parquet(f"{folder}/{number}")
             change = Replacement(table, step["partitions"], rows, step["file_format"], step["seal"])
-            yield change, step["emptied"]
+            yield change._replace(options=step.get("options", {})), step["emptied"]
 
     def _finish(self, folder: str, steps: list[dict]) -> None:
         for change, emptied in self._staged(folder, steps):

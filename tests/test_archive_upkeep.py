@@ -170,6 +170,23 @@ def test_a_compaction_reads_only_the_text_of_the_days_it_changes(spark, path, ar
     assert archive.compact().isEmpty()
 
 
+def test_a_compressed_archive_stays_compressed(spark, path, monkeypatch):
+    def endings() -> set[str]:
+        return {file.suffix for file in Path(path).glob("kind=*/**/part-*")}
+
+    archive = RawArchive(spark, path, "gzip")
+    take_in(spark, archive, "former", {1: [line(0, "A"), line(1), line(1), "{"]})
+    assert endings() == {".gz"}
+    archive.compact()
+    assert endings() == {".gz"}
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(Journal, "install", fail)
+        archive.retract("A")
+    assert RawArchive(spark, path).recover()
+    assert endings() == {".gz"}
+    assert_days(archive.lines(), {1: [line(1)]})
+
+
 def test_a_retracted_line_that_comes_again_is_not_taken_for_a_repeat(spark, archive):
     take_in(spark, archive, "first", {1: [line(0, "A"), line(1)], 2: [line(2, "A")]})
     archive.compact()
