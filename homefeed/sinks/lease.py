@@ -7,6 +7,7 @@ grows old and no longer counts. Ages are told by the file system's clock alone.
 """
 
 import logging
+import random
 import threading
 import time
 import uuid
@@ -21,11 +22,13 @@ from pyspark.sql.streaming import StreamingQuery
 from homefeed import storage
 
 LEASE_TERM = timedelta(minutes=2)
+PATIENCE = timedelta(hours=1)
 
 _RENEWALS_PER_TERM = 8
 # A holder gives up this far into the term, well before anyone else may take over.
 _TRUSTED_SHARE = 0.75
 _POLL_SECONDS = 0.25
+_LONGEST_PAUSE_SECONDS = 1.0
 _LOG = logging.getLogger(__name__)
 _HANDED_OVER: set["Lease"] = set()
 
@@ -124,3 +127,22 @@ class Lease:
                         self._renew()
             except (Py4JError, OSError) as error:
                 _LOG.warning("could not renew the lease on %s: %s", self._folder, error)
+
+
+def take_turn(spark: SparkSession, folder: str, role: str, patience: timedelta = PATIENCE) -> Lease:
+    """Wait for a lease that its holders keep for one write. Raises `LeaseError` after `patience`.
+
+    A holder that has died is waited out too, so a restarted job goes on by itself.
+    """
+    deadline, has_warned = time.monotonic() + patience.total_seconds(), False
+    while True:
+        try:
+            return Lease(spark, folder, role)
+        except LeaseError as reason:
+            if time.monotonic() >= deadline:
+                raise
+            if not has_warned:
+                _LOG.warning("waiting, as %s", reason)
+                has_warned = True
+        # Two that come at once may both step back, and must not come again at once.
+        time.sleep(random.uniform(0, _LONGEST_PAUSE_SECONDS))

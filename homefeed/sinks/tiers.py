@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from homefeed import storage
 from homefeed.sinks.journal import Journal, Replacement
+from homefeed.sinks.lease import Lease, take_turn
 from homefeed.sinks.tables import (
     cached,
     empty_table,
@@ -37,7 +38,7 @@ def rising_tiers(fresh_files: int, tier_bytes: Mapping[int, int]) -> range:
 
 
 class TieredTable:
-    """A Parquet table with one row per `key`, for one writer at a time.
+    """A Parquet table with one row per `key`. Its writers take turns, batch by batch.
 
     A key always belongs to the same `partition`, a date or a number. `settle` makes one row of
     those that share a key. It sees the stored row with its `tier` and new ones with a null there,
@@ -60,21 +61,26 @@ class TieredTable:
         self._folders = (partition, "tier")
         self._key = key
         self._settle = settle
-        self._journal = Journal(spark, path)
         self._own = storage.OwnFolders(spark)
         self._has_rows = False
 
     def read(self) -> DataFrame:
         stored = read_back(self._spark, self._path, self._schema)
-        return self._journal.as_finished(self._path, stored).drop("tier")
+        return Journal(self._spark, self._path).as_finished(self._path, stored).drop("tier")
 
     def upsert(self, changes: DataFrame) -> None:
         """Store the `changes`. Only their own partitions are listed and read, and of those only
         the tiers that hold one of their keys, or are due to be merged, are rewritten."""
-        self._journal.recover()
-        changes = changes.withColumn("tier", F.lit(None).cast("int"))
+        with take_turn(self._spark, f"{self._path}/_lease", "upsert") as lease:
+            self._journal(lease).recover()
+            self._store(changes.withColumn("tier", F.lit(None).cast("int")), lease)
+
+    def _journal(self, lease: Lease) -> Journal:
+        return Journal(self._spark, self._path, lease.confirm)
+
+    def _store(self, changes: DataFrame, lease: Lease) -> None:
         if self._is_empty():
-            self._append(changes)
+            self._append(changes, lease)
             return
         with cached(changes):
             touched = partitions_of(changes, self._partition)
@@ -84,11 +90,12 @@ class TieredTable:
             known = self._read(tiers).join(changes, self._key, "left_semi")
             clashing = partitions_of(known, *self._folders) if tiers else []
             if clashing:
-                self._rewrite(changes, touched, clashing, moves={})
+                self._journal(lease).rewrite(self._merged(changes, touched, clashing, moves={}))
             elif moves:
-                self._rewrite(changes, touched, [*moves, *moves.values()], moves)
+                merging = [*moves, *moves.values()]
+                self._journal(lease).rewrite(self._merged(changes, touched, merging, moves))
             else:
-                self._append(changes)
+                self._append(changes, lease)
 
     def _is_empty(self) -> bool:
         if not self._has_rows:
@@ -119,19 +126,20 @@ class TieredTable:
     def _settled(self, rows: DataFrame) -> DataFrame:
         return self._settle(rows).withColumn("tier", F.zeroifnull("tier"))
 
-    def _append(self, changes: DataFrame) -> None:
+    def _append(self, changes: DataFrame, lease: Lease) -> None:
         # Spark's own append would also commit the finished tasks of a write that died earlier.
         incoming = self._own.claim(f"{self._path}/_incoming/{uuid.uuid4().hex}")
         gathered = in_few_files(self._settled(changes), self._partition)
         gathered.write.partitionBy(*self._folders).parquet(incoming)
+        lease.confirm()
         storage.move_contents(self._spark, incoming, self._path)
         self._own.release(incoming)
 
-    def _rewrite(
+    def _merged(
         self, changes: DataFrame, touched: Sequence[str], tiers: Sequence[str], moves: Mapping
-    ) -> None:
+    ) -> Replacement:
         rewritten = sorted({*tiers, *(f"{partition}/tier=0" for partition in touched)})
         rise = partition_folder(*self._folders).isin(list(moves)).cast("int")
         stored = self._read(rewritten).withColumn("tier", F.col("tier") + rise)
         rows = self._settled(stored.unionByName(changes))
-        self._journal.rewrite(Replacement(self._path, rewritten, rows))
+        return Replacement(self._path, rewritten, rows)

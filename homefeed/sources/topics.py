@@ -18,6 +18,7 @@ from pyspark.sql.types import StructType
 
 from homefeed import storage
 from homefeed.schema import MESSAGE_SCHEMA
+from homefeed.sinks.lease import Lease, take_turn
 from homefeed.sources.tables import stream_parquet
 
 # `monotonically_increasing_id` counts a task's rows in its low 33 bits.
@@ -103,8 +104,8 @@ class FolderTopic:
 
     Each writing task is a partition. Published rows may bring their own `arrived_at`, and further
     columns that `headers` declares. `extra_options` go to the file stream, as `maxBytesPerTrigger`
-    does to bound a batch. The topic takes one publisher at a time. It keeps each partition's next
-    free offset in a small record, so a send is one pass and reads no message back.
+    does to bound a batch. Publishers take turns, send by send. The topic keeps each partition's
+    next free offset in a small record, so a send is one pass and reads no message back.
     """
 
     path: str
@@ -132,8 +133,12 @@ class FolderTopic:
         """Readers see all of the messages or none, and a replayed `batch` is not sent again."""
         spark = messages.sparkSession
         target = f"{self.path}/{batch or uuid.uuid4().hex}"
-        if storage.exists(spark, target):
-            return
+        with take_turn(spark, f"{self.path}/_lease", "publisher") as lease:
+            if not storage.exists(spark, target):
+                self._send(messages, target, lease)
+
+    def _send(self, messages: DataFrame, target: str, lease: Lease) -> None:
+        spark = messages.sparkSession
         if "arrived_at" not in messages.columns:
             messages = messages.withColumn("arrived_at", F.current_timestamp())
         ends, sent = self._end_offsets(spark), Observation()
@@ -144,6 +149,7 @@ class FolderTopic:
         pending = f"{self.path}/_pending/{uuid.uuid4().hex}"
         numbered.observe(sent, counts).write.parquet(pending)
         ends.update({str(number): int(count) for number, count in sent.get.get("counts") or ()})
+        lease.confirm()
         # The ends move on first: a send that dies here leaves a gap, and never an offset twice.
         storage.write_record(spark, f"{self.path}/{_ENDS}", ends)
         storage.move_folder(spark, pending, target)
