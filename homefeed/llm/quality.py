@@ -5,6 +5,8 @@ document is measured against the tight majority of its cohort, which junk can't
 Everything here runs in the JVM.
 """
 
+from string import ascii_letters
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -37,7 +39,7 @@ def text_statistics(docs: DataFrame) -> DataFrame:
     keys = ("doc_id", "lang", "source", "text_hash")
     split = docs.select("doc_id", "lang", "source", text_hash(), whole_text().alias("text")).select(
         *keys,
-        "text",
+        _non_letters(text).alias("non_letters"),
         words(text).alias("words"),
         F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD)).alias("lines"),
     )
@@ -45,8 +47,8 @@ def text_statistics(docs: DataFrame) -> DataFrame:
         *keys,
         F.size(found).alias("n_words"),
         F.length(F.array_join(found, "")).alias("word_chars"),
-        F.regexp_count(text, F.lit("[#*$%&|<>]")).alias("n_symbols"),
-        F.regexp_count(text, F.lit(r"[^\p{L}\x20\x09-\x0D\p{M}]")).alias("n_non_letters"),
+        F.regexp_count("non_letters", F.lit("[#*$%&|<>]")).alias("n_symbols"),
+        F.length("non_letters").alias("n_non_letters"),
         F.size(lines).alias("n_lines"),
         (F.size(lines) - F.size(F.array_distinct(lines))).alias("n_dup_lines"),
         _sorted_windows(found).alias("windows"),
@@ -56,6 +58,16 @@ def text_statistics(docs: DataFrame) -> DataFrame:
     return counted.select(*keys, *(F.col(name).cast("bigint") for name in names))
 
 
+def _non_letters(text: Column) -> Column:
+    """The text without its letters and white space.
+
+    Characters that are listed one by one cost Java a single lookup, so those of ASCII go first and
+    leave little for the slower Unicode classes.
+    """
+    rest = F.regexp_replace(text, f"[{ascii_letters} ]+", "")
+    return F.regexp_replace(rest, r"[\p{L}\p{M}\x09-\x0D]+", "")
+
+
 def _sorted_windows(found: Column) -> Column:
     """Each word with the next two and its place, sorted so that equal windows are neighbours."""
     count = F.size(found)

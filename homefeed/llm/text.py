@@ -3,7 +3,6 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-SPACES = r"[\x20\x09-\x0D]+"
 WORD = r"[^\x20\x09-\x0D]+"
 # The runs of white space that are anything but a single space.
 _UNEVEN_SPACES = r"[\x09-\x0D][\x20\x09-\x0D]*|\x20[\x20\x09-\x0D]+"
@@ -20,7 +19,10 @@ def text_hash() -> Column:
 
 
 def words(text: Column) -> Column:
-    return F.array_remove(F.split(text, SPACES), "")
+    """Java splits at one plain character without running a pattern, which is much faster."""
+    for other_space in "\t\n\v\f\r":
+        text = F.replace(text, F.lit(other_space), F.lit(" "))
+    return F.array_remove(F.split(text, " "), "")
 
 
 def word_count(text: Column) -> Column:

@@ -1,3 +1,4 @@
+import unicodedata
 from collections import Counter
 from itertools import combinations
 
@@ -35,6 +36,18 @@ def test_counts_of_odd_texts(spark):
     )
 
 
+def test_non_letters_are_counted_in_any_script(spark):
+    texts = ["a\vb\fc\rd\te\nf 1", "Zoe\u0308 öl, 東京。", "𝒜𝒷 😀😀 a\u00a0b\x1c", "Да? \\$0", ""]
+    assert_rows(
+        text_statistics(documents(spark, list(enumerate(texts)))).select(*COUNTS, "n_non_letters"),
+        [
+            (*counts_of(text), sum(unicodedata.category(c)[0] not in "LM" for c in characters))
+            for text in texts
+            for characters in ["".join(words_of(text))]
+        ],
+    )
+
+
 def test_the_query_keeps_clean_texts_and_rejects_junk(spark, small_tables):
     docs = queries.read_documents(spark, small_tables)
     labels = spark.read.parquet(f"{small_tables}/labels.parquet")
