@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from datetime import timedelta
 from typing import Protocol
 from urllib.parse import parse_qsl, urlsplit
 
@@ -24,6 +25,9 @@ class Index(Protocol):
     def upsert(self, documents: DataFrame, batch: str | None = None) -> None:
         """Add the documents, replacing those with the same `doc_id`. Creates a missing index."""
 
+    def window(self) -> timedelta | None:
+        """The length of the windows that the index holds, if it has any and can tell."""
+
 
 class FolderIndex:
     """The index as a Parquet table by day. `revision` counts the writes of each document.
@@ -42,6 +46,14 @@ class FolderIndex:
     def read(self) -> DataFrame:
         return self._table.read().drop("day")
 
+    def window(self) -> timedelta | None:
+        documents = self._table.some_rows()
+        if documents is None:
+            return None
+        length = F.unix_micros("time_window.end_at") - F.unix_micros("time_window.start_at")
+        found = documents.select(length.alias("length")).dropna().first()
+        return timedelta(microseconds=found[0]) if found else None
+
 
 def _newest_by_id(versions: DataFrame) -> DataFrame:
     content = [name for name in versions.columns if name not in ("doc_id", "revision", "tier")]
@@ -75,6 +87,9 @@ class SearchIndex:
             mode="append"
         )
 
+    def window(self) -> None:
+        """Unknown, since the server is only ever written to."""
+
 
 def open_index(spark: SparkSession, address: str) -> SearchIndex | FolderIndex:
     """`es://host:port[,host:port]/index` names a search server; anything else is a folder.

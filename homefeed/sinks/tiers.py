@@ -68,6 +68,13 @@ class TieredTable:
         stored = read_back(self._spark, self._path, self._schema)
         return Journal(self._spark, self._path).as_finished(self._path, stored).drop("tier")
 
+    def some_rows(self) -> DataFrame | None:
+        """The rows of any one partition, for which no other is listed. None if there is none."""
+        for value in storage.partition_values(self._spark, self._path, self._partition):
+            if tiers := self._survey([f"{self._partition}={value}"])[0]:
+                return self._read(tiers).drop("tier")
+        return None
+
     def upsert(self, changes: DataFrame) -> None:
         """Store the `changes`. Only their own partitions are listed and read, and of those only
         the tiers that hold one of their keys, or are due to be merged, are rewritten."""

@@ -43,6 +43,11 @@ class RollupJob:
             runner.stamped(self.settings.stamp()).check(spark, "console")
         if self.ledger and not resumes and not self.ledger.is_empty():
             raise CheckpointMismatch("the ledger was kept under another checkpoint; name a new one")
+        # Ids name only a window's start, so longer windows would replace some and overlap the rest.
+        if (held := self.index.window()) and held != self.settings.size:
+            raise CheckpointMismatch(
+                f"the index holds windows of {held}, not {self.settings.size}; name a new one"
+            )
 
     def start(self, messages: DataFrame, runner: StreamRunner) -> list[StreamingQuery]:
         self.check(messages.sparkSession, runner)

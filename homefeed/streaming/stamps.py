@@ -19,7 +19,7 @@ _WAY_OUT = "Rebuild into a new output, under a new checkpoint folder."
 
 
 class CheckpointMismatch(ValueError):
-    """A checkpoint was made with other settings, or with unknown ones."""
+    """A checkpoint or an output was made with other settings, or with unknown ones."""
 
 
 def check_stamp(spark: SparkSession, checkpoint: str, wanted: Stamp | None) -> bool:

@@ -86,6 +86,19 @@ def test_other_settings_are_refused_before_any_write(
     assert_rows(written, [(naive(0), 1), (naive(180), 2)])
 
 
+def test_a_new_checkpoint_does_not_let_longer_windows_into_an_old_index(folder, feed, index):
+    feed.add(messages_of(sent_at(0, 60, 900)))
+    run_rollup(feed.stream(), index, f"{folder}/first")
+    files = files_in(folder)
+    with pytest.raises(CheckpointMismatch, match="windows of 0:01:00, not 0:05:00"):
+        run_rollup(feed.stream(), index, f"{folder}/second", 5 * MINUTE)
+    assert files_in(folder) == files
+
+    run_rollup(feed.stream(), index, f"{folder}/second", lateness=2 * MINUTE)
+    written = index.read().select("time_window.start_at", "total_bedrooms", "revision")
+    assert_rows(written, [(naive(0), 1, 2), (naive(60), 1, 2)])
+
+
 def test_a_checkpoint_without_a_stamp_is_refused(feed, runner, index):
     feed.add(messages_of(sent_at(0)))
     await_all(rollups.start_indexer(rollups.message_rollup(feed.stream()), index, runner))
