@@ -100,15 +100,21 @@ def first_uploads(lines: DataFrame) -> DataFrame:
     return lines.groupBy("line").agg(F.min("date").alias("date"))
 
 
-def event_counts(lines: DataFrame, messages: DataFrame) -> DataFrame:
-    """How many `lines` the archive and how many `messages` the topic holds of each event."""
-    archived = decode_lines(lines, EVENT_KEY).select(*EVENT_KEY, F.lit(True).alias("is_line"))
-    sent = decode_listings(messages, EVENT_KEY).select(*EVENT_KEY, F.lit(False).alias("is_line"))
-    return (
-        dated_events(archived.unionByName(sent))
-        .groupBy(*EVENT_KEY)
-        .agg(F.count_if("is_line").alias("lines"), F.count_if(~F.col("is_line")).alias("messages"))
-    )
+def event_counts(lines: DataFrame, messages: DataFrame, totals_by: Sequence[str] = ()) -> DataFrame:
+    """How many `lines` the archive and how many `messages` the topic holds of each event.
+
+    `totals_by` names columns of both inputs, by which the same pass also counts them, in rows
+    marked `is_total`. Rows without a zpid or time then stay; `dated_events` picks the events.
+    """
+    keys = [*EVENT_KEY, *totals_by]
+    archived = decode_lines(lines, EVENT_KEY).select(*keys, F.lit(True).alias("is_line"))
+    sent = decode_listings(messages, EVENT_KEY).select(*keys, F.lit(False).alias("is_line"))
+    records = archived.unionByName(sent)
+    counts = F.count_if("is_line").alias("lines"), F.count_if(~F.col("is_line")).alias("messages")
+    if not totals_by:
+        return dated_events(records).groupBy(*EVENT_KEY).agg(*counts)
+    is_total = (F.grouping("zpid") == 1).alias("is_total")
+    return records.groupingSets([EVENT_KEY, totals_by], *keys).agg(*counts, is_total)
 
 
 def reconcile_by_day(counts: DataFrame) -> DataFrame:

@@ -19,14 +19,19 @@ _BITS_PER_KEY = 4
 
 
 def probable_matches(
-    rows: DataFrame, keys: DataFrame, column: str, most_words: int = MOST_WORDS
+    rows: DataFrame,
+    keys: DataFrame,
+    column: str,
+    most_words: int = MOST_WORDS,
+    key_count: int | None = None,
 ) -> DataFrame:
     """All `rows` whose `column` occurs in `keys`, and about one in two hundred of the others.
 
     The filter never has more than `most_words`. With too many keys for that, it lets more of the
-    others pass, but it still loses no match.
+    others pass, but it still loses no match. A known `key_count` saves a pass over `keys`.
     """
-    words = min(most_words, keys.count() // _KEYS_PER_WORD + 1)
+    key_count = keys.count() if key_count is None else key_count
+    words = min(most_words, key_count // _KEYS_PER_WORD + 1)
     word, mask = F.pmod(F.xxhash64(column), F.lit(words)).alias("_word"), _mask(column)
     bloom = keys.groupBy(word).agg(F.bit_or(mask).alias("_bits"))
     probed = rows.select("*", word).join(F.broadcast(bloom), "_word")

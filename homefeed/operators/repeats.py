@@ -19,17 +19,21 @@ def line_copies(lines: DataFrame) -> DataFrame:
     return described.groupBy(described.columns).agg(F.count("*").alias("copies"))
 
 
-def surplus_copies(copies: DataFrame, known: DataFrame | None) -> DataFrame:
+def surplus_copies(
+    copies: DataFrame, known: DataFrame | None, count: int | None = None
+) -> DataFrame:
     """The digests and days that lose lines, with `repeated_lines`, `broken_lines` and `keeps_one`.
 
     `copies` are `line_copies`, and `known` has the digests of other days, among which no line
     repeats. A sound line stays once, under its earliest day, null last.
 
     Of `known`, only the digests that were sent on the same days as the new lines are read, and
-    only those that pass a Bloom filter of the new lines are shuffled.
+    only those that pass a Bloom filter of the new lines are shuffled. It is sized by the `count` of
+    rows in `copies`, which takes a pass of its own if it is not given.
     """
     if known is not None:
-        suspects = probable_matches(rows_with_keys(known, copies, "sent_day"), copies, "digest")
+        same_days = rows_with_keys(known, copies, "sent_day")
+        suspects = probable_matches(same_days, copies, "digest", key_count=count)
         single = {"is_sound": F.lit(True), "copies": F.lit(1)}
         copies = copies.unionByName(suspects.withColumns(single))
     earliest_first = Window.partitionBy("digest").orderBy(*map(F.asc_nulls_last, _DATE))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from homefeed.functions.json_text import single_line
 from homefeed.functions.times import date_parts, utc_day
 from homefeed.operators import archive
+from homefeed.operators.listings import dated_events
 from homefeed.operators.offsets import progress_since
 from homefeed.sinks.archive import COMPACTION_SCHEMA, DATE_FOLDERS, CommitLog, RawArchive
 from homefeed.sinks.archive_rollup import ArchiveRollup
@@ -128,13 +129,16 @@ def archive_lifecycle_job(
 
     filed = F.make_date(*DATE_FOLDERS).alias("day")
     compactions = read_back(spark, f"{out}/compactions", COMPACTION_SCHEMA)
-    missing = archive.event_counts(raw.lines(), topic).where(F.col("lines") == 0)
+    arrived = topic.withColumn("day", utc_day("arrived_at"))
+    counts = archive.event_counts(raw.lines().select(filed, "line"), arrived, totals_by=["day"])
+    reported = materialize(counts.where(F.col("is_total") | (F.col("lines") == 0)), "reconciled")
+    totals, missing = reported.where("is_total"), dated_events(reported)
     one = F.lit(1)
     entries = (
-        topic.select(utc_day("arrived_at").alias("day"), one.alias("messages")),
+        totals.select("day", "messages"),
         raw.rejects().select(filed, one.alias("rejected")),
         compactions.select(filed, "repeated_lines"),
-        raw.lines().select(filed, one.alias("kept_lines")),
+        totals.select("day", F.col("lines").alias("kept_lines")),
         rollup.read().select(
             F.col("event_date").alias("day"), one.alias("windows"), "total_bedrooms"
         ),

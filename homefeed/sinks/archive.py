@@ -6,13 +6,14 @@ from collections.abc import Iterator, Sequence
 from contextlib import ExitStack, contextmanager
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 
 from homefeed import storage
 from homefeed.functions.json_text import is_json_value, single_line
 from homefeed.functions.times import date_parts, utc_day
 from homefeed.operators.archive import digest_of, is_from_broker
+from homefeed.operators.joins import join_null_safe
 from homefeed.operators.messages import classify_messages
 from homefeed.operators.repeats import DIGEST_COLUMNS, line_copies, surplus_copies
 from homefeed.schema import TABLE_SCHEMAS
@@ -194,12 +195,10 @@ class RawArchive:
             changed = sorted(contents.keys() - sealed)
             if not changed:
                 return empty_table(self._spark, COMPACTION_SCHEMA)
-            copies = storage.ScratchTable(line_copies(self.lines_of(changed)), "copies")
-            surplus = storage.ScratchTable(
-                surplus_copies(copies.rows, self._stored_digests(sealed) if sealed else None),
-                "surplus",
-            )
-            account = storage.materialize(_removals_by_day(copies.rows, surplus.rows), "removals")
+            copies, count, dates = _store_copies(self.lines_of(changed))
+            known = self._stored_digests(sealed) if sealed else None
+            surplus = storage.ScratchTable(surplus_copies(copies.rows, known, count), "surplus")
+            account = storage.materialize(_removals_by_day(dates, surplus.rows), "removals")
             losing = sorted(set(sealed).intersection(partitions_of(account, *DATE_FOLDERS)))
 
             days = changed + losing
@@ -209,7 +208,7 @@ class RawArchive:
             kept = _once_each(lines, gone).drop("digest")
             journal.rewrite(
                 self._broken_as_rejects(account),
-                Replacement(self._digests, days, _once_each(digests, gone), order=["sent_day"]),
+                Replacement(self._digests, days, _without(digests, gone), order=["sent_day"]),
                 Replacement(self._lines, days, kept, "text", _SEAL, options=self._options),
             )
             copies.release()
@@ -259,12 +258,30 @@ def _is_sealed(names: set[str]) -> bool:
     return _SEAL in names and not any(name.startswith("batch=") for name in names)
 
 
-def _removals_by_day(copies: DataFrame, surplus: DataFrame) -> DataFrame:
-    both = copies.select(*DATE_FOLDERS).unionByName(surplus, allowMissingColumns=True)
+def _store_copies(lines: DataFrame) -> tuple[storage.ScratchTable, int, list[Row]]:
+    """The `line_copies` as a table, with its row count and its dates, noted while it is written."""
+    written = Observation()
+    dates = F.collect_set(F.struct(*DATE_FOLDERS)).alias("dates")
+    rows = line_copies(lines).observe(written, F.count("*").alias("count"), dates)
+    copies = storage.ScratchTable(rows, "copies")
+    return copies, written.get["count"], written.get["dates"]
+
+
+def _removals_by_day(dates: Sequence[Row], surplus: DataFrame) -> DataFrame:
+    listed = F.array(*(F.struct(*map(F.lit, date)) for date in dates))
+    every_day = surplus.sparkSession.range(1, numPartitions=1).select(
+        F.inline(listed.cast(f"array<struct<{_DATE_SCHEMA}>>"))
+    )
+    both = every_day.unionByName(surplus, allowMissingColumns=True)
     counts = (F.zeroifnull(F.sum(name)).alias(name) for name in ("repeated_lines", "broken_lines"))
     return both.groupBy(*DATE_FOLDERS).agg(*counts)
 
 
+def _without(rows: DataFrame, gone: DataFrame) -> DataFrame:
+    """The rows whose pair of digest and day is not among the `gone`."""
+    return join_null_safe(rows, gone, ["digest", *DATE_FOLDERS], "left_anti")
+
+
 def _once_each(rows: DataFrame, gone: DataFrame) -> DataFrame:
     """One row for each digest and day, unless that pair is among the `gone`."""
     key = F.struct("digest", *DATE_FOLDERS).alias("key")

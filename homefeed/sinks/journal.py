@@ -9,11 +9,12 @@ import logging
 import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from typing import NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
 from homefeed import storage
-from homefeed.sinks.tables import in_few_files, partition_folder, partition_writer, partitions_of
+from homefeed.sinks.tables import in_few_files, partition_folder, partition_writer
 
 _INTENT, _DONE = "intent.json", "done.json"
 _LOG = logging.getLogger(__name__)
@@ -100,9 +101,9 @@ class Journal:
     def _stage(self, change: Replacement, folder: str) -> dict:
         """Store the rows as they will lie in the table, and describe what is left to do."""
         columns = change.partition_by
-        gathered = in_few_files(change.rows, *columns)
-        gathered.sortWithinPartitions(*columns, *change.order).write.parquet(folder)
-        staged = self._spark.read.schema(change.rows.schema).parquet(folder)
+        gathered = in_few_files(change.rows, *columns).sortWithinPartitions(*columns, *change.order)
+        gathered.write.partitionBy(*columns).parquet(folder)
+        filled = storage.listing(self._spark, folder, "/".join(f"{name}=*" for name in columns))
         # Tables at home are named from there, so that a moved or copied home recovers itself.
         is_at_home = f"{change.table}/".startswith(f"{self._home}/")
         return {
@@ -112,12 +113,12 @@ class Journal:
                 if is_at_home
                 else storage.full_path(self._spark, change.table)
             ),
-            "schema": staged.schema.toDDL(),
+            "schema": change.rows.schema.toNullable().toDDL(),
             "file_format": change.file_format,
             "options": dict(change.options),
             "seal": change.seal,
             "partitions": list(change.partitions),
-            "emptied": sorted(set(change.partitions).difference(partitions_of(staged, *columns))),
+            "emptied": sorted(set(change.partitions) - {unquote(entry.name) for entry in filled}),
         }
 
     def _unfinished(self) -> dict[str, list[dict]]:

@@ -1,11 +1,14 @@
 """Comparing Spark results with expected rows and with DuckDB."""
 
 import math
-from collections.abc import Iterable
+import uuid
+from collections import Counter
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from homefeed.schema import TABLE_SCHEMAS
 
@@ -45,6 +48,25 @@ def files_in(folder: str, pattern: str = "*") -> dict[Path, int]:
     return {file: file.stat().st_mtime_ns for file in Path(folder).rglob(pattern) if file.is_file()}
 
 
+@contextmanager
+def counted_work(spark: SparkSession) -> Iterator[Counter]:
+    """Afterwards, the `rows_read` and `bytes_shuffled` of this thread's jobs, streams aside."""
+    context, tag, work = spark.sparkContext, uuid.uuid4().hex, Counter()
+    context.addJobTag(tag)
+    try:
+        yield work
+    finally:
+        context.removeJobTag(tag)
+    engine = context._jsc.sc()
+    engine.listenerBus().waitUntilEmpty()
+    jobs = map(context.statusTracker().getJobInfo, engine.statusTracker().getJobIdsForTag(tag))
+    for number in {number for job in jobs for number in job.stageIds}:
+        # Spark forgets skipped stages first.
+        if context.statusTracker().getStageInfo(number):
+            stage = engine.statusStore().lastStageAttempt(number)
+            work.update(rows_read=stage.inputRecords(), bytes_shuffled=stage.shuffleWriteBytes())
+
+
 def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
     with connect(data_dir) as database:
         expected = database.sql(sql)

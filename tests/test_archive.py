@@ -15,7 +15,7 @@ from homefeed.sinks.versions import GrowingTable
 from homefeed.sources.archive_files import read_archive_files
 from homefeed.streaming import flow
 from homefeed.streaming.runner import StreamRunner, await_all
-from tests.compare import assert_rows, files_in
+from tests.compare import assert_rows, counted_work, files_in
 from tests.tables import Feed, at, frame, messages_of, naive, payload, write_tables
 
 
@@ -163,6 +163,25 @@ def test_one_archive_is_filled_compacted_rolled_up_and_reconciled(spark, folder)
     assert stored_files(f"{folder}/archive/kind=lines") == files
 
 
+def test_the_lifecycle_takes_its_daily_totals_from_the_reconciliation(spark, folder):
+    messages = messages_of(payload(0, zpid=number) for number in range(500))
+    data_dir = write_tables(f"{folder}/in", topic_messages=messages)
+    with counted_work(spark) as work:
+        account = plans.archive_lifecycle_job(spark, data_dir, folder)
+        assert_rows(account, [(date(2024, 1, 1), 500, 0, 0, 500, 1, None, 0)])
+    assert 500 < work["rows_read"] < 12 * 500
+
+
+def test_the_lifecycle_counts_every_message_but_misses_only_events(spark, folder, archive):
+    lost = [payload(0, zpid=1, brokerName="A")] * 2 + [payload(0, brokerName="A")]
+    others = [payload(0, zpid=2), b'{"zpid": 3}', b"[]", b"", None]
+    data_dir = write_tables(f"{folder}/in", topic_messages=messages_of(lost + others))
+    plans.archive_lifecycle_job(spark, data_dir, folder)
+    archive.retract("A")
+    account = plans.archive_lifecycle_job(spark, data_dir, folder)
+    assert_rows(account, [(date(2024, 1, 1), 8, 2, 1, 3, 1, None, 1)])
+
+
 def test_a_retraction_touches_only_what_the_broker_was_part_of(spark, folder, archive):
     def line(seconds: float, broker: str, bedrooms: int) -> str:
         return payload(seconds, brokerName=broker, bedrooms=bedrooms).decode()

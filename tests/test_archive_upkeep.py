@@ -18,12 +18,12 @@ from homefeed.operators.bloom import probable_matches
 from homefeed.sinks import retention
 from homefeed.sinks.archive import RawArchive, read_dated_lines
 from homefeed.sinks.archive_rollup import ArchiveRollup
-from homefeed.sinks.journal import Journal
+from homefeed.sinks.journal import Journal, Replacement
 from homefeed.sinks.lease import Lease, LeaseError
 from homefeed.sinks.retention import ArchiveSummary, expire_days
 from homefeed.streaming.flow import start_archiver
 from homefeed.streaming.runner import StreamRunner
-from tests.compare import assert_rows, files_in
+from tests.compare import assert_rows, counted_work, files_in
 from tests.tables import Feed, messages_of, naive, payload
 
 SHORT_TERM = timedelta(seconds=2)
@@ -170,6 +170,30 @@ def test_a_compaction_reads_only_the_text_of_the_days_it_changes(spark, path, ar
     assert archive.compact().isEmpty()
 
 
+def test_a_compaction_scans_no_table_just_for_its_size_or_its_days(spark, archive):
+    take_in(spark, archive, "first", {1: [line(0)]})
+    archive.compact()
+    take_in(spark, archive, "second", {2: [line(n) for n in range(500)], None: ["7"]})
+    with counted_work(spark) as work:
+        account = archive.compact()
+    assert_rows(account, [(2024, 1, 2, 1, 0), (None, None, None, 0, 0)])
+    assert 500 < work["rows_read"] < 9 * 500
+
+
+def test_a_day_without_lines_is_left_out_of_a_compactions_account(spark, archive):
+    take_in(spark, archive, "first", {1: [line(0, "A")], None: [line(1, "A")]})
+    archive.retract("A")
+    assert archive.compact().isEmpty()
+    assert archive.lines().isEmpty()
+
+
+def test_a_rewrite_stores_its_rows_in_order(spark, folder):
+    rows = spark.range(100).select((-F.col("id")).alias("key"), F.lit(1).alias("tier"))
+    Journal(spark, folder).rewrite(Replacement(f"{folder}/table", ["tier=1"], rows, order=["key"]))
+    stored = spark.read.parquet(f"{folder}/table").collect()
+    assert [row.key for row in stored] == list(range(-99, 1))
+
+
 def test_a_compressed_archive_stays_compressed(spark, path, monkeypatch):
     def endings() -> set[str]:
         return {file.suffix for file in Path(path).glob("kind=*/**/part-*")}
