@@ -182,10 +182,11 @@ def archive_crash_recovery(
     raw = RawArchive(spark, path)
     if not raw.exists():
         raw.take_in(former, "former")
+    input_days = materialize(former.select("date").distinct(), "days")
 
     def stock_after(stage: str) -> DataFrame:
         filed = raw.lines().select(F.make_date(*DATE_FOLDERS).alias("date"), "line")
-        every_day = filed.unionByName(former.select("date"), allowMissingColumns=True)
+        every_day = filed.unionByName(input_days, allowMissingColumns=True)
         stock = every_day.groupBy(F.lit(stage).alias("stage"), F.col("date").alias("day")).agg(
             F.count("line").alias("line_count"),
             F.zeroifnull(F.sum(F.octet_length("line"))).alias("line_bytes"),

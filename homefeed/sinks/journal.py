@@ -17,6 +17,8 @@ from homefeed import storage
 from homefeed.sinks.tables import in_few_files, partition_folder, partition_writer
 
 _INTENT, _DONE = "intent.json", "done.json"
+# Lies beside a table's staged rows once all of them are in place, so that recovery skips it.
+_INSTALLED = "_installed"
 _LOG = logging.getLogger(__name__)
 
 
@@ -135,7 +137,10 @@ class Journal:
             yield change._replace(options=step.get("options", {})), step["emptied"]
 
     def _finish(self, folder: str, steps: list[dict]) -> None:
-        for change, emptied in self._staged(folder, steps):
+        for number, (change, emptied) in enumerate(self._staged(folder, steps)):
             self._confirm()
-            self.install(change, emptied)
+            mark = f"{folder}/{number}/{_INSTALLED}"
+            if not storage.exists(self._spark, mark):
+                self.install(change, emptied)
+                storage.write_text(self._spark, mark)
         storage.move_folder(self._spark, f"{folder}/{_INTENT}", f"{folder}/{_DONE}")

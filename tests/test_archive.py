@@ -182,6 +182,24 @@ def test_the_lifecycle_counts_every_message_but_misses_only_events(spark, folder
     assert_rows(account, [(date(2024, 1, 1), 8, 2, 1, 3, 1, None, 1)])
 
 
+def test_the_recovery_drill_finds_its_days_once_and_keeps_those_that_run_empty(spark, folder):
+    named = '{"brokerName": "A"}'
+    lines = lines_of("/raw/2024/1/1/x", named, named)
+    lines += lines_of("/raw/2024/1/2/y", *map(str, range(100, 600)))
+    lines += lines_of("elsewhere", "100", "", None)
+    data_dir = write_tables(f"{folder}/in", archive_lines=lines)
+    days = (date(2024, 1, 1), date(2024, 1, 2), None)
+    stocks = {
+        "refused": [(2, 38), (500, 1500), (3, 3)],
+        "retracted": [(0, 0), (500, 1500), (3, 3)],
+        "compacted": [(0, 0), (500, 1500), (0, 0)],
+    }
+    expected = [(stage, day, *stock) for stage in stocks for day, stock in zip(days, stocks[stage])]
+    with counted_work(spark) as work:
+        assert_rows(plans.archive_crash_recovery(spark, data_dir, folder), expected)
+    assert 500 < work["rows_read"] < 15 * 500
+
+
 def test_a_retraction_touches_only_what_the_broker_was_part_of(spark, folder, archive):
     def line(seconds: float, broker: str, bedrooms: int) -> str:
         return payload(seconds, brokerName=broker, bedrooms=bedrooms).decode()

@@ -153,6 +153,26 @@ def test_an_archiver_finishes_a_broken_compaction_before_it_adds_to_those_days(
     assert_rows(later.rejects().select("day", "verdict", "payload"), [(1, "not_json", b"{")])
 
 
+def test_recovery_installs_only_the_tables_that_were_not_finished(
+    spark, path, archive, monkeypatch
+):
+    def fail_at_the_lines(journal, change, emptied):
+        (fail if change.table.endswith("kind=lines") else install)(journal, change, emptied)
+
+    def finished_files() -> dict:
+        return files_in(f"{path}/_index") | files_in(f"{path}/kind=rejects")
+
+    install = Journal.install
+    take_in(spark, archive, "former", {1: ["1", "1", "{"], None: ["1", "2"]})
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(Journal, "install", fail_at_the_lines)
+        archive.compact()
+    files = finished_files()
+    assert RawArchive(spark, path).recover()
+    assert files and finished_files() == files
+    assert_days(read_dated_lines(spark, f"{path}/kind=lines"), {1: ["1"], None: ["2"]})
+
+
 def test_a_compaction_reads_only_the_text_of_the_days_it_changes(spark, path, archive):
     take_in(spark, archive, "first", {2: [line(0), "[]"], 3: [line(1), line(2)], None: ["7", "8"]})
     archive.compact()
