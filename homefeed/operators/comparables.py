nearest_comparables: shuffle only what the joins need

Symptom: The search shuffled 181 MB for 54 MB of listing events.
Evidence: On the large input, 75 MB went into regrouping each spot's finished list and joining it back to all homes, though most homes have a spot to themselves. Another 44 MB went into sizing and joining grid cells, with cells that no search asks for and each position sent in two forms.
Fix: A search carries its spot's number and its home, so only homes that share a spot are joined back. Bloom filters of bounded size thin the rows ahead of each join, only crowded cells are looked up, and positions travel in degrees alone.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 634 -> 685 s, shuffle 2.03 -> 1.10 GB, spill 0.00 -> 0.00 GB, read 0.49 -> 0.81 GB, longest task 6 -> 9 s, peak JVM execution memory of a task 327 -> 327 MB; at 6 GB of input CPU 2568 -> 1915 s, shuffle 21.99 -> 6.86 GB, spill 0.00 -> 0.00 GB, read 3.37 -> 4.82 GB, longest task 17 -> 18 s, peak JVM execution memory of a task 877 -> 537 MB; with hot keys, at 1 GB of input CPU 567 -> 712 s, shuffle 2.03 -> 1.10 GB, spill 0.00 -> 0.00 GB, read 0.49 -> 0.81 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 327 -> 327 MB.

@@ -6,11 +6,20 @@ searched on a grid that fits this radius. Crowded spots get small cells, and the
 stays about the same however many homes there are.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from homefeed.functions.geo import cartesian_metres, great_circle_metres, is_on_globe, z_order
+from homefeed.functions.geo import (
+    EARTH_RADIUS_METRES,
+    cartesian_metres,
+    great_circle_metres,
+    is_on_globe,
+    z_order,
+)
 from homefeed.functions.numbers import is_positive
+from homefeed.operators.bloom import probable_matches
 from homefeed.operators.grouping import top_per_key
 from homefeed.operators.joins import join_lookup, join_salted
 from homefeed.storage import materialize
@@ -21,6 +30,8 @@ _KIND = ("home_type", "bedrooms")
 _SPOT = (*_KIND, "latitude", "longitude")
 _AXES = ("x", "y", "z")
 _CELL = ("level", "cell_x", "cell_y", "cell_z")
+# Whom a search is for: the spot's number, its first home and, only if it has more, its `_SPOT`.
+_SEEKER = ("spot", "zpid", "shared")
 
 # Each grid level has cells a quarter as wide as the one before, down to a few centimetres.
 _LEVEL_RATIO = 4
@@ -39,18 +50,21 @@ def nearest_homes(listings: DataFrame, count: int = 5, reach_metres: float = 200
     # Homes on one spot share their search, which finds one more than `count` since it finds the
     # home itself. Of a crowd on one spot, only that many smallest zpids can be anyone's nearest.
     wanted = count + 1
+    is_shared = F.count("*").over(Window.partitionBy(*_SPOT)) > 1
+    firsts = top_per_key(homes, _SPOT, ["zpid"], wanted).withColumn("is_shared", is_shared)
+    bounded = _with_radius(firsts, count, reach_metres)
     candidates = materialize(
-        _with_radius(top_per_key(homes, _SPOT, ["zpid"], wanted), count, reach_metres), "candidates"
-    )
-    found = top_per_key(
-        _within_radius(candidates, reach_metres), _SPOT, ["distance_m", "comparable_zpid"], wanted
+        bounded.withColumn("spot", F.monotonically_increasing_id()), "candidates"
     )
+    pairs = _within_radius(candidates, reach_metres)
+    found = top_per_key(pairs, ["spot"], ["distance_m", "comparable_zpid"], wanted)
     comparable = F.struct("distance_m", "comparable_zpid", "comparable_price")
-    nearest = found.groupBy(*_SPOT).agg(F.sort_array(F.collect_list(comparable)).alias("nearest"))
+    in_order = F.sort_array(F.collect_list(comparable)).alias("nearest")
+    nearest = materialize(found.groupBy(*_SEEKER).agg(in_order), "nearest")
 
     others = F.filter("nearest", lambda home: home["comparable_zpid"] != F.col("zpid"))
     return (
-        join_salted(homes, nearest, _SPOT, "zpid")
+        _for_each_home(homes, nearest)
         .select("zpid", F.posexplode(F.slice(others, 1, count)))
         .select(
             "zpid",
@@ -62,6 +76,20 @@ def nearest_homes(listings: DataFrame, count: int = 5, reach_metres: float = 200
     )
 
 
+def _for_each_home(homes: DataFrame, nearest: DataFrame) -> DataFrame:
+    """Each `zpid` with the `nearest` of its spot. Only the homes that share a spot need a join."""
+    alone = nearest.where(F.col("shared").isNull())
+    shared = nearest.where(F.col("shared").isNotNull()).select("shared.*", "nearest")
+    sharing = join_salted(_probably_among(homes, shared, _SPOT), shared, _SPOT, "zpid")
+    return alone.select("zpid", "nearest").union(sharing.select("zpid", "nearest"))
+
+
+def _probably_among(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """All `rows` whose `keys` occur in `others`, and a few more, without shuffling `rows`."""
+    key = F.xxhash64(*keys).alias("_key")
+    return probable_matches(rows.select("*", key), others.select(key), "_key").drop("_key")
+
+
 def _position() -> Column:
     return F.struct("latitude", "longitude")
 
@@ -102,7 +130,9 @@ def _within_radius(candidates: DataFrame, reach_metres: float) -> DataFrame:
     cell_width = 2 * reach_metres / F.pow(F.lit(_LEVEL_RATIO), "level")
     margin = F.col("radius") + _ROUNDING_MARGIN_METRES
 
-    probes = spots.select(*_SPOT, *_AXES, "radius", "level")
+    probes = spots.withColumn("shared", F.when(F.col("is_shared"), F.struct(*_SPOT))).select(
+        *_SEEKER, *_SPOT, *_AXES, "radius", "level"
+    )
     for axis in _AXES:
         first, last = (F.floor((F.col(axis) + side * margin) / cell_width) for side in (-1, 1))
         probes = probes.withColumn(f"cell_{axis}", F.explode(F.sequence(first, last)))
@@ -110,33 +140,38 @@ def _within_radius(candidates: DataFrame, reach_metres: float) -> DataFrame:
         *_KIND,
         "level",
         *(F.floor(F.col(axis) / cell_width).alias(f"cell_{axis}") for axis in _AXES),
-        *(F.col(axis).alias(f"other_{axis}") for axis in _AXES),
         _position().alias("other_position"),
         F.col("zpid").alias("comparable_zpid"),
         F.col("price").alias("comparable_price"),
     )
 
-    # The straight line is never longer than the arc and needs no trigonometry, so it goes first.
-    gaps = [F.col(axis) - F.col(f"other_{axis}") for axis in _AXES]
-    may_be_near = sum(gap * gap for gap in gaps) <= margin * margin
+    # No arc is shorter than its gap in latitude, which needs no trigonometry and so goes first.
+    gap = F.abs(F.radians(F.col("other_position.latitude") - F.col("latitude")))
     metres = great_circle_metres(_position(), F.col("other_position"))
     return (
         _join_by_cell(probes, residents)
-        .where(may_be_near)
-        .select(*_SPOT, metres.alias("distance_m"), "comparable_zpid", "comparable_price")
-        .where(F.col("distance_m") <= reach_metres)
+        .where(gap * EARTH_RADIUS_METRES <= margin)
+        .select(*_SEEKER, metres.alias("distance_m"), "comparable_zpid", "comparable_price")
+        .where(F.col("distance_m") <= F.least(margin, F.lit(reach_metres)))
     )
 
 
 def _join_by_cell(probes: DataFrame, residents: DataFrame) -> DataFrame:
     """A coarse cell may hold a whole dense block. Such cells are dealt into parts, and each probe
-    looks into all parts. Homes in cells that no probe asks for are not shuffled at all."""
+    looks into all parts. Of the rows whose cell the other side lacks, hardly any is shuffled."""
     cell = [*_KIND, *_CELL]
-    sizes = residents.groupBy(*cell).agg(F.ceil(F.count("*") / _HOMES_PER_PART).alias("parts"))
-    asked = materialize(sizes.join(probes.select(*cell).distinct(), cell), "cells")
-    dealt = join_lookup(residents, asked, cell, "comparable_zpid").withColumn(
+    asked = materialize(probes.select(*cell).distinct(), "asked")
+    sought = _probably_among(residents, asked, cell)
+    parts = F.ceil(F.count("*") / _HOMES_PER_PART).alias("parts")
+    sizes = materialize(sought.groupBy(*cell).agg(parts), "cells")
+    crowded = sizes.where(F.col("parts") > 1)
+
+    def with_parts(rows: DataFrame, spread_by: str) -> DataFrame:
+        return join_lookup(rows, crowded, cell, spread_by, "left").fillna(1, ["parts"])
+
+    dealt = with_parts(sought, "comparable_zpid").withColumn(
         "part", F.pmod(F.xxhash64("comparable_zpid"), F.col("parts"))
     )
     every_part = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("parts") - 1))
-    asking = join_lookup(probes, asked, cell, "x").withColumn("part", every_part)
-    return asking.join(dealt, [*cell, "parts", "part"])
+    asking = with_parts(_probably_among(probes, sizes, cell), "spot").withColumn("part", every_part)
+    return asking.drop("parts").join(dealt.drop("parts"), [*cell, "part"])

@@ -12,7 +12,7 @@ from homefeed.operators import comparables
 from homefeed.operators.addresses import last_descriptions, match_addresses
 from homefeed.plans.listings import agent_listing_matches, fuzzy_address_matching
 from homefeed.sources.tables import read_table
-from tests.compare import assert_rows
+from tests.compare import assert_rows, counted_work
 from tests.tables import frame, stored_events
 
 HOME = {
@@ -156,3 +156,32 @@ def test_the_nearest_homes_are_exact_at_any_density(spark, monkeypatch):
     found = comparables.nearest_homes(frame(spark, "listing_events", homes))
     expected = [match for home in homes for match in nearest(home)]
     assert_rows(found.select("zpid", "place", "comparable_zpid"), expected)
+
+
+def condo(zpid: str | None, latitude: float | None, longitude: float = 0.0, **other) -> dict:
+    kind = {"home_type": "CONDO", "bedrooms": 1, "price": 5e5}
+    return {"zpid": zpid, "latitude": latitude, "longitude": longitude, **kind, **other}
+
+
+def test_every_home_of_a_shared_spot_and_every_odd_row_gets_its_comparables(spark):
+    tower = [condo(zpid, -0.0 if n % 2 else 0.0) for n, zpid in enumerate("abcdefgh")]
+    twice = [condo("i", 10.0), condo("i", 10.0), condo("j", 10.001)]
+    apart = [condo("k", 20.0), condo("l", 20.001), condo("k", 30.0), condo("m", 30.001)]
+    nameless = [condo("n", 40.0), condo(None, 40.001), condo("o", 40.003)]
+    unusable = [condo("p", None), condo("q", 0.0, bedrooms=None), condo("r", 0.0, price=math.nan)]
+    homes = frame(spark, "listing_events", tower + twice + apart + nameless + unusable)
+    nearest = [("a", "bc"), ("b", "ac"), *((zpid, "ab") for zpid in "cdefgh")]
+    nearest += [("i", "j"), ("i", "j"), ("j", "ii"), ("n", "o"), ("o", "n")]
+    nearest += [("k", "l"), ("l", "k"), ("k", "m"), ("m", "k")]
+    expected = [(zpid, *match) for zpid, others in nearest for match in enumerate(others, 1)]
+    found = comparables.nearest_homes(homes, count=2)
+    assert_rows(found.select("zpid", "place", "comparable_zpid"), expected)
+
+
+def test_homes_with_a_spot_of_their_own_cost_little_shuffle(spark):
+    draw = random.Random(5)
+    homes = [condo(str(n), draw.uniform(34, 34.1), draw.uniform(8, 8.1)) for n in range(5_000)]
+    with counted_work(spark) as work:
+        found = comparables.nearest_homes(frame(spark, "listing_events", homes)).collect()
+    assert len(found) == 5 * len(homes)
+    assert 0 < work["bytes_shuffled"] < 500 * len(homes)
